@@ -1,0 +1,85 @@
+"""The few file operations that DataFrame readers and writers do not offer.
+
+The application uses the session's Hadoop file systems. Python tasks cannot reach those and open
+the same locations through PyArrow.
+"""
+
+import posixpath
+import uuid
+
+import pyarrow
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+
+def _hadoop(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder with its parents and return its fully qualified location."""
+    system, location = _hadoop(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+class TemporaryFolder:
+    """A folder that this object creates. It lasts until `remove` or the end of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._system, self._location = _hadoop(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    system, location = _hadoop(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    system, location = _hadoop(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its parent folders."""
+    system, location = _hadoop(spark, path)
+    system.create(location, False).close()
+
+
+def _arrow(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+
+
+def open_in_task(location: str) -> pyarrow.NativeFile:
+    """Open a fully qualified location for random access from inside a task."""
+    system, path = _arrow(location)
+    return system.open_input_file(path)
+
+
+def write_in_task(location: str, content: bytes) -> None:
+    """Write one file from inside a task.
+
+    The content goes to a hidden name first, so a lost or repeated task attempt never leaves half
+    a file where readers look.
+    """
+    system, path = _arrow(location)
+    pending = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    with system.open_output_stream(pending, compression=None) as stream:
+        stream.write(content)
+    system.move(pending, path)
