@@ -37,3 +37,8 @@ def even_step(
     """Point ``step`` of ``n_steps`` spread evenly from ``low`` to ``high``, both included."""
     low, high = F.lit(low), F.lit(high)
     return F.when(F.lit(n_steps) > 1, low + step * (high - low) / (n_steps - 1)).otherwise(low)
+
+
+def minmax_normalize(value: Column, low: Column, high: Column) -> Column:
+    """Scale so that ``low`` becomes 0 and ``high`` 1; null where the two are equal."""
+    return F.try_divide(value - low, high - low)
