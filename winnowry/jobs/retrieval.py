@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winnowry.operators.components import latent_topics
 from winnowry.operators.index import build_index, vocabulary_size
 from winnowry.operators.search import number_hits, search_many, search_with_scores
-from winnowry.operators.sentences import Analyzer, corpus_sentences
-from winnowry.operators.tfidf import tfidf
+from winnowry.operators.sentences import Analyzer, corpus_sentences, document_terms
+from winnowry.operators.tfidf import document_scores, tfidf
 from winnowry.sources.corpus import load_analyzer, load_documents
 from winnowry.sources.index_files import load_index, load_scores, save_index, save_scores
+from winnowry.sources.versions import Versions
 
 _log = logging.getLogger(__name__)
 
@@ -81,3 +83,18 @@ def score_books(
         return scores
     save_scores(scores, scores_folder)
     return load_scores(spark, scores_folder)
+
+
+def model_topics(
+    spark: SparkSession,
+    books: str,
+    output: str,
+    stop_list: str | None = None,
+    n_topics: int = 10,
+    rules: Analyzer = Analyzer(),
+) -> DataFrame:
+    """Place the books in a topic space; save their ``coordinates`` and the ``term_weights``."""
+    terms = document_terms(load_documents(spark, books), load_analyzer(spark, stop_list, rules))
+    coordinates, term_weights = latent_topics(document_scores(terms), n_topics)
+    saved = Versions(spark, output).publish_tables(coordinates=coordinates, term_weights=term_weights)
+    return saved["coordinates"]

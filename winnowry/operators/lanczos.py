@@ -1,0 +1,172 @@
+"""The leading singular vectors of matrices that are large in both directions.
+
+This is a restarted block Lanczos iteration on G = AᵀA, for all matrices of a table at once. G is
+never formed: applying it takes two joins with the cells. The search basis S and its image GS live
+side by side in panels of a bounded number of rows. Per matrix, only a summary whose size depends on
+the block size alone is ever in one place.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from winnowry.functions.numbers import ceil_div, div, indexes
+from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
+from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
+from winnowry.operators.joins import lookup
+from winnowry.operators.partitioning import fan_out
+from winnowry.workspace import materialize
+
+PANEL_ROWS = 1024
+
+# Each step adds this many directions per wanted vector, and a restart keeps this many steps' worth.
+_DIRECTIONS_PER_VECTOR = 4
+_KEPT_STEPS = 3
+
+# Residuals below this share of the greatest eigenvalue are floating-point noise.
+_NOISE = 1e-12
+
+_PANEL = ["matrix_id", "panel"]
+_PANEL_SCHEMA = "matrix_id bigint, panel bigint, kept binary, fresh array<double>"
+_STEP_SCHEMA = "matrix_id bigint, sigmas array<double>, converged boolean, update binary"
+
+
+def multiply_vectors(cells: DataFrame, vectors: DataFrame, along: str, count: int) -> DataFrame:
+    """Multiply each matrix with ``count`` vectors, given as ``weights`` per value of ``along``.
+
+    Along ``j`` this is A·V, with a row per ``i``; along ``i`` it is Aᵀ·U, with a row per ``j``.
+    """
+    sums = ", ".join(f"sum(v * weights[{place}])" for place in range(count))
+    return (
+        lookup(cells, vectors, ["matrix_id", along])
+        .groupBy("matrix_id", "i" if along == "j" else "j")
+        .agg(F.expr(f"array({sums})").alias("weights"))
+    )
+
+
+def leading_right_vectors(
+    cells: DataFrame,
+    widths: DataFrame,
+    k: int,
+    tolerance: float,
+    max_steps: int = 200,
+    panel_rows: int = PANEL_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``k`` greatest singular values, as ``matrix_id, sigmas``, and ``matrix_id, j, weights``.
+
+    ``cells`` must be stored and free of repeats. Its ``i`` may be of any type, while ``j`` counts
+    up to the ``width`` that ``widths`` gives for the matrix. A matrix leaves the iteration once
+    |Gv - σ²v| is within ``tolerance`` times σ² for all its wanted vectors.
+    """
+    block = _DIRECTIONS_PER_VECTOR * k
+    all_panels = widths.withColumn("panel", F.explode(indexes(ceil_div(F.col("width"), panel_rows))))
+    start = partial(_random_start, block=block, panel_rows=panel_rows)
+    panels = map_records(fan_out(all_panels, *_PANEL), start, _PANEL_SCHEMA)
+    spectra, vectors = [], []
+    for _ in range(max_steps):
+        bases = materialize(_extend(cells, panels, block, panel_rows))
+        steps = materialize(
+            aggregate_blocks(
+                bases,
+                ["matrix_id"],
+                lambda _, records: (unpack(record.basis) for record in records),
+                fold_exactly,
+                partial(_plan_step, k=k, block=block, tolerance=tolerance),
+                _STEP_SCHEMA,
+            )
+        )
+        planned = lookup(bases, steps, ["matrix_id"], rows_per_salt=64, stored=True)
+        done = F.col("converged")
+        spectra.append(steps.where(done).select("matrix_id", "sigmas"))
+        vectors.append(
+            map_records(
+                planned.where(done),
+                partial(_final_vectors, panel_rows=panel_rows),
+                "matrix_id bigint, j bigint, weights array<double>",
+            )
+        )
+        if steps.where(~done).isEmpty():
+            return reduce(DataFrame.union, spectra), reduce(DataFrame.union, vectors)
+        panels = map_records(planned.where(~done), partial(_restart, block=block), _PANEL_SCHEMA)
+    raise RuntimeError(f"the singular vectors did not converge in {max_steps} steps")
+
+
+def _random_start(panel: Record, block: int, panel_rows: int) -> Iterator[Chunk]:
+    height = min(panel_rows, panel.width - panel.panel * panel_rows)
+    fresh = np.random.default_rng(panel.panel).standard_normal((1, height * block))
+    yield vars(panel) | {"kept": pack(np.zeros((height, 0))), "fresh": fresh}
+
+
+def _extend(cells: DataFrame, panels: DataFrame, block: int, panel_rows: int) -> DataFrame:
+    """Apply G to the fresh directions and add both to the ``basis`` [S | GS] of each panel."""
+    rows = F.transform(
+        indexes(div(F.size("fresh"), block)),
+        lambda row: F.slice("fresh", (row * block + 1).cast("int"), block),
+    )
+    directions = panels.select(*_PANEL, F.posexplode(rows).alias("row", "weights")).select(
+        "matrix_id", (F.col("panel") * panel_rows + F.col("row")).alias("j"), "weights"
+    )
+    images = (
+        multiply_vectors(cells, multiply_vectors(cells, directions, "j", block), "i", block)
+        .groupBy("matrix_id", div(F.col("j"), panel_rows).alias("panel"))
+        .agg(F.collect_list(F.struct("j", "weights")).alias("rows"))
+        .select(*_PANEL, "rows.j", F.flatten("rows.weights").alias("images"))
+    )
+
+    def extended(panel: Record) -> Iterator[Chunk]:
+        fresh = panel.fresh.reshape(-1, block)
+        fresh_images = np.zeros_like(fresh)
+        fresh_images[panel.j % panel_rows] = panel.images.reshape(-1, block)
+        kept, kept_images = np.hsplit(unpack(panel.kept), 2)
+        yield vars(panel) | {"basis": pack(np.hstack([kept, fresh, kept_images, fresh_images]))}
+
+    schema = "matrix_id bigint, panel bigint, basis binary"
+    return map_records(panels.join(images, _PANEL, "left"), extended, schema)
+
+
+def _orthonormalizer(columns: np.ndarray, cutoff: float) -> np.ndarray:
+    """Coefficients that make columns orthonormal, less the directions no longer than ``cutoff``."""
+    _, lengths, axes = np.linalg.svd(columns, full_matrices=False)
+    return axes[lengths > cutoff].T / lengths[lengths > cutoff]
+
+
+def _plan_step(
+    matrix: Record, summary: np.ndarray, k: int, block: int, tolerance: float
+) -> Iterator[Chunk]:
+    """The Rayleigh-Ritz step, on a summary that has the same inner products as [S | GS].
+
+    ``update`` turns [S | GS] into the wanted vectors if they have converged, and otherwise into the
+    best vectors so far, their images, and the directions to try next.
+    """
+    basis, images = np.hsplit(summary, 2)
+    unit = _orthonormalizer(basis, 1e-4)
+    values, rotation = np.linalg.eigh((basis @ unit).T @ (images @ unit))
+    values = values[::-1].clip(0)
+    best = (unit @ rotation[:, ::-1])[:, : _KEPT_STEPS * block]
+
+    residuals = np.vstack([-best[:, :block] * values[:block], best[:, :block]])
+    errors = np.linalg.norm(summary @ residuals[:, :k], axis=0)
+    noise = _NOISE * values[0]
+    converged = bool(np.all(errors <= tolerance * values[:k] + noise))
+    if converged:
+        update = with_columns(np.vstack([best, np.zeros_like(best)]), k)
+    else:
+        fresh = residuals @ _orthonormalizer(summary @ residuals, noise / 10)
+        update = np.hstack([np.kron(np.eye(2), best), with_columns(fresh, block)])
+    sigmas = with_columns(np.sqrt(values * (values > noise))[None], k)
+    yield {"sigmas": sigmas, "converged": converged, "update": pack(update)}
+
+
+def _restart(panel: Record, block: int) -> Iterator[Chunk]:
+    updated = unpack(panel.basis) @ unpack(panel.update)
+    kept, fresh = updated[:, :-block], updated[:, -block:]
+    yield vars(panel) | {"kept": pack(kept), "fresh": fresh.reshape(1, -1)}
+
+
+def _final_vectors(panel: Record, panel_rows: int) -> Iterator[Chunk]:
+    weights = unpack(panel.basis) @ unpack(panel.update)
+    j = panel.panel * panel_rows + np.arange(len(weights))
+    yield {"matrix_id": panel.matrix_id, "j": j, "weights": weights}

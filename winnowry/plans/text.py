@@ -189,6 +189,13 @@ def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_books(tfidf.keywords(tfidf.document_scores(_terms(spark, data_dir))))
 
 
+def book_latent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every book in a ten-dimensional topic space by latent semantic analysis."""
+    books, stop_list = table_path(data_dir, "books"), table_path(data_dir, "stop_words")
+    folder = scratch_folder(spark, "topics")
+    return _of_books(retrieval.model_topics(spark, books, folder, stop_list))
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vocabulary of each day's deliveries and of all deliveries up to that day."""
     dated = _books(spark, data_dir, "received_at").select(
