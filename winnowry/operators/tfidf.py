@@ -33,23 +33,23 @@ def term_frequency(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _terms_and_marker() -> Column:
+def terms_and_marker() -> Column:
     """Each distinct token and one null, whose count is therefore the number of sentences."""
     return F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None))).alias("term")
 
 
 def inverse_doc_frequency(sentences: DataFrame) -> DataFrame:
     """Each ``term`` with ``df``, the sentences that hold it, and ``idf`` and ``idf_plain``."""
-    df = F.count("*").alias("df")
-    counts = materialize(sentences.select(_terms_and_marker()).groupBy("term").agg(df))
+    counts = sentences.select(terms_and_marker()).groupBy("term").agg(F.count("*").alias("df"))
+    return with_idf(materialize(counts))
+
+
+def with_idf(counts: DataFrame) -> DataFrame:
+    """Add ``idf`` and ``idf_plain`` to the stored ``df`` of `terms_and_marker`, less the marker."""
     marker = counts.where(F.col("term").isNull()).first()
-    n_sentences = marker.df if marker else 0
-    return counts.where(F.col("term").isNotNull()).select(
-        "term",
-        "df",
-        idf(n_sentences, F.col("df")).alias("idf"),
-        idf(n_sentences, F.col("df"), smooth=False).alias("idf_plain"),
-    )
+    n_sentences, df = marker.df if marker else 0, F.col("df")
+    weights = {"idf": idf(n_sentences, df), "idf_plain": idf(n_sentences, df, smooth=False)}
+    return counts.where(F.col("term").isNotNull()).withColumns(weights)
 
 
 def tfidf(sentences: DataFrame, smooth: bool = True) -> DataFrame:
@@ -78,7 +78,7 @@ def tfidf_lookup(
 def lowest_idf_terms(sentences: DataFrame, k: int = 5, collection: str = "doc_id") -> DataFrame:
     """The ``k`` commonest terms among each collection's sentences: ``place, term, df, idf``."""
     counts = (
-        sentences.select(collection, _terms_and_marker())
+        sentences.select(collection, terms_and_marker())
         .groupBy(collection, "term")
         .agg(F.count("*").alias("df"))
     )

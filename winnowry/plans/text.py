@@ -9,15 +9,13 @@ from winnowry.jobs import retrieval
 from winnowry.jobs.deliveries import DeliveryIndex
 from winnowry.operators import index, search, sentences, tfidf, vocabulary
 from winnowry.operators.sentences import Analyzer
+from winnowry.plans.books import BOOK_SEARCHES, book_analyzer, of_books, saved_index
 from winnowry.sources import text_files
-from winnowry.sources.corpus import as_documents, load_analyzer
+from winnowry.sources.corpus import as_documents
 from winnowry.sources.index_files import load_index, load_scores
 from winnowry.sources.tables import read_table, table_path
 from winnowry.workspace import scratch_folder
 
-# The searches that are run against the books.
-BOOK_SEARCHES = ("война мир", "университет", "школа")
-
 # The stop words and the search terms for the multilingual documents table.
 DOCUMENT_STOP_WORDS = ("the", "of", "and", "to", "in", "a", "de", "la", "der", "en")
 DOCUMENT_SEARCH = ("re", "on")
@@ -29,31 +27,16 @@ def _books(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     return as_documents(read_table(spark, data_dir, "books"), *carried)
 
 
-def _analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
-    return load_analyzer(spark, table_path(data_dir, "stop_words"))
-
-
 def _sentences_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentences.document_sentences(_books(spark, data_dir), _analyzer(spark, data_dir))
+    return sentences.document_sentences(_books(spark, data_dir), book_analyzer(spark, data_dir))
 
 
 def _corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentences.corpus_sentences(_books(spark, data_dir), _analyzer(spark, data_dir))
+    return sentences.corpus_sentences(_books(spark, data_dir), book_analyzer(spark, data_dir))
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentences.document_terms(_books(spark, data_dir), _analyzer(spark, data_dir))
-
-
-def _saved_index(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "index")
-    books, stop_list = table_path(data_dir, "books"), table_path(data_dir, "stop_words")
-    retrieval.index_books(spark, books, folder, stop_list)
-    return folder
-
-
-def _of_books(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"doc_id": "book_id", "n_documents": "n_books"})
+    return sentences.document_terms(_books(spark, data_dir), book_analyzer(spark, data_dir))
 
 
 def read_text_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,62 +59,62 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the books at every full stop, question mark and exclamation mark."""
-    return _of_books(sentences.split_sentences(_books(spark, data_dir)))
+    return of_books(sentences.split_sentences(_books(spark, data_dir)))
 
 
 def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the books into sentences that keep punctuation, initials and abbreviations."""
-    return _of_books(sentences.segment_sentences(_books(spark, data_dir)))
+    return of_books(sentences.segment_sentences(_books(spark, data_dir)))
 
 
 def clean_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence that has tokens besides stop words, numbered in the corpus and in its book."""
-    numbered = _of_books(sentences.with_sentence_numbers(_corpus_sentences(spark, data_dir)))
+    numbered = of_books(sentences.with_sentence_numbers(_corpus_sentences(spark, data_dir)))
     clean_text = join_tokens(F.col("tokens")).alias("clean_text")
     return numbered.select("sent_id", "book_id", "sent_no", "tokens", clean_text)
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the books, their sentences before and after cleaning, their tokens and terms."""
-    return _of_books(vocabulary.corpus_summary(_books(spark, data_dir), _analyzer(spark, data_dir)))
+    return of_books(vocabulary.corpus_summary(_books(spark, data_dir), book_analyzer(spark, data_dir)))
 
 
 def longest_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest cleaned sentence of each book, with the longest of all marked."""
-    return _of_books(sentences.longest_sentences(_sentences_by_book(spark, data_dir)))
+    return of_books(sentences.longest_sentences(_sentences_by_book(spark, data_dir)))
 
 
 def book_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book and term, the ascending list of the sentences that hold the term."""
-    return _of_books(index.posting_lists(_sentences_by_book(spark, data_dir)))
+    return of_books(index.posting_lists(_sentences_by_book(spark, data_dir)))
 
 
 def book_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the inverted index of all books, and return it as loaded back."""
-    postings = load_index(spark, _saved_index(spark, data_dir)).postings
-    return _of_books(postings.select("term", "sent_id", "doc_id"))
+    postings = load_index(spark, saved_index(spark, data_dir)).postings
+    return of_books(postings.select("term", "sent_id", "doc_id"))
 
 
 def book_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index, then answer `BOOK_SEARCHES` from the saved files alone."""
-    return _of_books(retrieval.search_index(spark, _saved_index(spark, data_dir), BOOK_SEARCHES))
+    return of_books(retrieval.search_index(spark, saved_index(spark, data_dir), BOOK_SEARCHES))
 
 
 def book_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries, batch by batch, into a stored index of each file's latest content."""
     deliveries = _books(spark, data_dir, "file_name", "received_at")
-    analyzer = _analyzer(spark, data_dir)
+    analyzer = book_analyzer(spark, data_dir)
     stored = DeliveryIndex(spark, scratch_folder(spark, "index"))
     for batch in range(_DELIVERY_BATCHES):
         in_batch = F.pmod(F.xxhash64("doc_id"), F.lit(_DELIVERY_BATCHES)) == batch
         stored.merge(deliveries.where(in_batch), analyzer)
     stored.compact()
-    return _of_books(stored.postings())
+    return of_books(stored.postings())
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's share of the tokens of its sentence, by book and sentence number."""
-    return _of_books(tfidf.term_frequency(_sentences_by_book(spark, data_dir)))
+    return of_books(tfidf.term_frequency(_sentences_by_book(spark, data_dir)))
 
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +124,7 @@ def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_idf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's five terms of lowest IDF, the candidates for a longer stop list."""
-    return _of_books(tfidf.lowest_idf_terms(_sentences_by_book(spark, data_dir)))
+    return of_books(tfidf.lowest_idf_terms(_sentences_by_book(spark, data_dir)))
 
 
 def book_tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,14 +169,14 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's five most characteristic terms, with whole books as the TF-IDF documents."""
-    return _of_books(tfidf.keywords(tfidf.document_scores(_terms(spark, data_dir))))
+    return of_books(tfidf.keywords(tfidf.document_scores(_terms(spark, data_dir))))
 
 
 def book_latent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every book in a ten-dimensional topic space by latent semantic analysis."""
     books, stop_list = table_path(data_dir, "books"), table_path(data_dir, "stop_words")
     folder = scratch_folder(spark, "topics")
-    return _of_books(retrieval.model_topics(spark, books, folder, stop_list))
+    return of_books(retrieval.model_topics(spark, books, folder, stop_list))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +184,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = _books(spark, data_dir, "received_at").select(
         "doc_id", utc_date(F.col("received_at")).alias("received_date"), "text"
     )
-    analyzer = _analyzer(spark, data_dir)
-    return _of_books(vocabulary.vocabulary_growth(dated, analyzer, "received_date"))
+    analyzer = book_analyzer(spark, data_dir)
+    return of_books(vocabulary.vocabulary_growth(dated, analyzer, "received_date"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,15 @@ class BatchTable:
         """Whether any batch has been applied."""
         return bool(self._batches.committed())
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch of this number has been applied."""
+        return batch_id in self._batches.committed()
+
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store one batch, unless its number is stored already. The default is the next number."""
         if batch_id is None:
             batch_id = self._batches.next_number()
-        elif batch_id in self._batches.committed():
+        elif self.has_batch(batch_id):
             return
         with self._batches.publish(batch_id) as path:
             changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(path)
