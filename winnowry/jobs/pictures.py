@@ -1,4 +1,4 @@
-"""Export, compress and decorate pictures.
+"""Export and compress pictures, find the faces in them and decorate those.
 
 ``images`` is a Parquet image table or a folder of picture files. Every job also saves the pictures
 that it had to leave out, as ``unusable``.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from winnowry.operators.boxes import MIN_FACE_SIDE, overlay_placement
 from winnowry.operators.compression import RANKS, compress
+from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import unusable_pictures
 from winnowry.operators.overlays import alpha_overlay
 from winnowry.sources.picture_files import load_images, write_images
@@ -39,6 +40,16 @@ def compress_images(
     return saved["compressed"].select("image_id", "k", "k_used", "rmse", "energy_kept")
 
 
+def find_faces(
+    spark: SparkSession, images: str, output: str, min_side: int = MIN_FACE_SIDE
+) -> DataFrame:
+    """Find the faces in every picture and the eyes in every face, and save them as ``boxes``."""
+    pictures = load_images(spark, images)
+    return Versions(spark, output).publish_tables(
+        boxes=detect_faces_and_eyes(pictures, min_side), unusable=unusable_pictures(pictures)
+    )["boxes"]
+
+
 def overlay_faces(
     spark: SparkSession, images: str, boxes: str, output: str, min_side: int = MIN_FACE_SIDE
 ) -> DataFrame:

@@ -53,6 +53,11 @@ def image_rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return compression.select_rank(_images(spark, data_dir))
 
 
+def face_and_eye_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the faces of at least 150 by 150 pixels and their eyes, in the layout of a box table."""
+    return pictures.find_faces(spark, table_path(data_dir, "images"), scratch_folder(spark, "faces"))
+
+
 def absolute_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the eye boxes from the coordinates of their faces into those of the picture."""
     return boxes.absolute_boxes(_boxes(spark, data_dir))
