@@ -4,7 +4,9 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from winnowry.sources.tables import SCHEMAS, table_path
@@ -57,3 +59,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a DataFrame as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """All rows of a standard table, read without Spark."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
+    """A result in memory, sorted by columns that must identify its rows."""
+    frame = result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+    assert not frame.duplicated(list(order)).any()
+    return frame

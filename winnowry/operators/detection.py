@@ -31,7 +31,8 @@ EYE_SIZES = (0.15, 0.27)
 class Contrast(NamedTuple):
     """Holds if a channel's mean in one rectangle is over ``ratio`` times its mean in another.
 
-    The channel is ``gray`` or ``edges``. Rectangles are left, top, right and bottom in window cells.
+    The channel is ``gray``, ``edges`` or ``level_edges``, those that run more across than down.
+    Rectangles are left, top, right and bottom in window cells.
     """
 
     channel: str
@@ -51,7 +52,7 @@ class Cascade:
 _FOREHEAD = (12, 6, 28, 11)
 _LEFT_EYE, _BRIDGE, _RIGHT_EYE = (8, 13, 17, 18), (19, 13, 21, 18), (23, 13, 32, 18)
 _CHEEKS = (9, 20, 31, 26)
-_MOUTH = (14, 28, 26, 33)
+_LEFT_LIPS, _RIGHT_LIPS = (17, 28, 20, 33), (20, 28, 23, 33)
 
 # The eyes and the mouth are rich in edges, and the skin around and between them is smooth.
 FACE_CASCADE = Cascade(
@@ -63,7 +64,8 @@ FACE_CASCADE = Cascade(
         Contrast("edges", _RIGHT_EYE, _BRIDGE, 2),
         Contrast("edges", _LEFT_EYE, _FOREHEAD, 2),
         Contrast("edges", _RIGHT_EYE, _FOREHEAD, 2),
-        Contrast("edges", _MOUTH, _CHEEKS, 1.1),
+        Contrast("level_edges", _LEFT_LIPS, _CHEEKS, 3),
+        Contrast("level_edges", _RIGHT_LIPS, _CHEEKS, 3),
     ),
 )
 
@@ -141,9 +143,13 @@ def _passing(shrunk: np.ndarray, cascade: Cascade) -> tuple[np.ndarray, np.ndarr
     # Windows may overhang a little, or a face at the border would be found by too few of them.
     margin = cascade.cells // 10
     shrunk = np.pad(shrunk, [(margin, margin), (margin, margin), (0, 0)], mode="edge")
-    edges = sum(np.abs(slope).mean(axis=2) for slope in np.gradient(shrunk, axis=(0, 1)))
-    channels = {"gray": _integral(gray_levels(shrunk)), "edges": _integral(edges)}
-    y, x = np.indices(np.subtract(edges.shape, cascade.cells - 1)).reshape(2, -1)
+    down, across = (np.abs(slope).max(axis=2) for slope in np.gradient(shrunk, axis=(0, 1)))
+    channels = {
+        "gray": _integral(gray_levels(shrunk)),
+        "edges": _integral(down + across),
+        "level_edges": _integral((down - across).clip(0)),
+    }
+    y, x = np.indices(np.subtract(down.shape, cascade.cells - 1)).reshape(2, -1)
 
     def mean(sums: np.ndarray, left: int, top: int, right: int, bottom: int) -> np.ndarray:
         inside = sums[y + bottom, x + right] - sums[y + top, x + right]
