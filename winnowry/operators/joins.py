@@ -82,14 +82,12 @@ def lookup(
 
 
 def _with_single_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    found = table.take(2)
-    if len(found) > 1:
+    found = values_if_few(table.select(F.to_json(F.struct("*"))), 1)
+    if found is None:
         raise ValueError("a lookup without keys needs a table of at most one row")
-    constants = {
-        field.name: F.lit(found[0][field.name] if found else None).cast(field.dataType)
-        for field in table.schema
-    }
-    return rows.withColumns(constants).where(F.lit(bool(found) or how == "left"))
+    constants = F.from_json(F.lit(found[0] if found else "{}"), table.schema)
+    attached = rows.withColumns({name: constants[name] for name in table.columns})
+    return attached.where(F.lit(bool(found) or how == "left"))
 
 
 def values_if_few(column: DataFrame, limit: int) -> list | None:

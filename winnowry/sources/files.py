@@ -11,7 +11,7 @@ from winnowry.sources.filesystem import list_names, make_folder, write_in_task
 
 def id_from_path(path: Column) -> Column:
     """The number that a file is named after, as in ``17.txt``, or else a hash of its path."""
-    number = F.regexp_extract(path, r"/(0|-?[1-9]\d*)(?:\.\w+)?$", 1).try_cast("long")
+    number = F.regexp_extract(path, r"(?:^|/)(0|-?[1-9]\d*)(?:\.\w+)?$", 1).try_cast("long")
     return F.coalesce(number, F.xxhash64(path))
 
 

@@ -39,6 +39,12 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one existing file."""
+    system, location = _hadoop(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _hadoop(spark, folder)

@@ -11,6 +11,7 @@ from winnowry.operators.joins import lookup
 from winnowry.operators.survey import KEYS
 from winnowry.operators.tabular import MISSING_MARKS, nullify_missing, value_columns
 from winnowry.sources.files import id_from_path
+from winnowry.sources.filesystem import is_file
 from winnowry.sources.tables import is_table
 from winnowry.workspace import materialize
 
@@ -18,6 +19,7 @@ from winnowry.workspace import materialize
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,15 +42,15 @@ def read_survey_csv(
 ) -> DataFrame:
     """Read headed CSV files, with all answers as text and missing marks as null.
 
-    Files without key columns are raw exports of one survey each: the file's name gives the
-    ``survey_id`` and a record's position the ``row_no``.
+    Files without key columns are raw exports of one survey each, in which a record's position is
+    its ``row_no``. In a folder the file's name gives the ``survey_id``; a single file is survey 0.
     """
     options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
     table = spark.read.options(**options, lineSep=_record_end(spark, path)).csv(path, schema)
     if set(KEYS) <= set(table.columns):
         table = table.withColumns({key: F.col(key).cast("long") for key in KEYS})
     else:
-        table = _with_positions(table)
+        table = _with_positions(table, is_file(spark, path))
     return nullify_missing(table, missing_marks)
 
 
@@ -58,11 +60,12 @@ def _record_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def _with_positions(records: DataFrame) -> DataFrame:
+def _with_positions(records: DataFrame, single_file: bool) -> DataFrame:
+    by_name = id_from_path(F.col("_metadata.file_name"))
     # One task reads a file from top to bottom, so these ids are consecutive within each file.
     stored = materialize(
         records.select(
-            id_from_path(F.col("_metadata.file_path")).alias("survey_id"),
+            (F.lit(0).cast("long") if single_file else by_name).alias("survey_id"),
             F.monotonically_increasing_id().alias("row_no"),
             "*",
         )
