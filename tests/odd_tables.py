@@ -192,7 +192,7 @@ def audio_samples() -> list[tuple]:
         (3, 8000): [0.25] * 100,
         (4, 133): [1],
         (5, 100): [0, 0, 0, 1, None, 1, 1, 1, 1, nan, 1, 1, 0.5, 0.5, 0.5, 1, inf, None],
-        (-6, 100): (np.rint(loudness * 16384) / 32768).tolist(),
+        (1 - 2**62, 100): (np.rint(loudness * 16384) / 32768).tolist(),
     }
     rows = [(*clip, idx, amp) for clip, amps in clips.items() for idx, amp in enumerate(amps)]
     late = [(7, 100, 3 * 10**10 + n, n / 8) for n in range(6)]

@@ -8,13 +8,14 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import PythonException
 
-from tests.comparison import rows_of, run_sql, to_pandas
+from tests.comparison import assert_same_table, rows_of, run_sql, to_pandas
 from tests.odd_tables import to_arrow
 from winnowry.jobs.speech import label_speech
 from winnowry.operators.audio import detect_activity, frame_size
 from winnowry.operators.resampling import resample
-from winnowry.plans.audio import resample_audio
-from winnowry.sources.tables import read_table
+from winnowry.plans.audio import resample_audio, resampled_voice_activity
+from winnowry.plans.audio_sql import VOICE_ACTIVITY_LABELS
+from winnowry.sources.tables import read_table, table_path
 from winnowry.sources.wav_files import read_audio, write_audio
 
 
@@ -84,6 +85,12 @@ def test_resampled_samples_exist_exactly_where_old_ones_do(spark, data_dir):
     assert result.amp.between(-1, 1).all()
 
 
+def test_activity_after_resampling_is_that_of_the_resampled_table(spark, data_dir, tmp_path):
+    resample_audio(spark, data_dir).write.parquet(table_path(str(tmp_path), "audio_samples"))
+    expected = run_sql(VOICE_ACTIVITY_LABELS, str(tmp_path))
+    assert_same_table(resampled_voice_activity(spark, data_dir).toArrow(), expected)
+
+
 def test_wav_files_of_any_depth_are_read_as_mono(spark, tmp_path):
     write_wav(tmp_path / "1.wav", bytes([0, 128, 192]), width=1)
     write_wav(tmp_path / "2.wav", np.array([16384, 0, -32768, -32768], "<i2").tobytes(), channels=2)

@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.odd_tables import to_arrow
+from tests.odd_tables import to_arrow, write_tables
+from winnowry.jobs.pictures import export_images, overlay_faces
 from winnowry.operators.boxes import absolute_boxes, faces
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import usable_pictures
-from winnowry.plans.pictures import face_and_eye_detection
-from winnowry.sources.tables import read_table
+from winnowry.plans.pictures import detected_face_overlays, face_and_eye_detection
+from winnowry.sources.tables import read_table, table_path
 
 
 def draw_face(canvas: np.ndarray, left: int, top: int, side: int, skin: tuple) -> None:
@@ -65,5 +66,22 @@ def test_accuracy_on_labeled_pictures(spark, medium_dir):
     assert share_matched(found, labeled, 0.6) >= 0.8
 
 
+def test_overlays_go_on_detected_faces_from_a_table_and_from_files(spark, tmp_path):
+    canvas = np.full((240, 240, 3), 200, np.uint8)
+    draw_face(canvas, 20, 20, 200, skin=(130, 160, 220))
+    rows = [(1, 240, 240, 2, canvas.tobytes()), (2, 1, 4, None, bytes(12)), (3, 200, 200, 2, None)]
+    data_dir = write_tables(tmp_path, {"images": rows})
+    # The eyes are 76 apart and about 40 high, around (82, 96) and (158, 96).
+    expected = [(1, 117, 155, 64, 216)]
+    covered = rows_of(detected_face_overlays(spark, data_dir).drop("face_id"))
+    np.testing.assert_allclose(covered, expected, atol=8)
+
+    files = export_images(spark, table_path(data_dir, "images"), str(tmp_path / "files"))
+    finished = overlay_faces(spark, files, str(tmp_path / "faces"), overlay_id=2).first()
+    _, top, bottom, left, right = covered[0]
+    canvas[top:bottom, left:right] = 0
+    assert finished.bgr == canvas.tobytes()
+
+
 def test_odd_pictures_hold_no_faces(spark, odd_dir):
     assert face_and_eye_detection(spark, odd_dir).isEmpty()

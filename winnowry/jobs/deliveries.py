@@ -40,19 +40,13 @@ class DeliveryIndex:
     def merge(self, deliveries: DataFrame, analyzer: Analyzer) -> None:
         """Apply ``doc_id, file_name, received_at, text`` atomically; repeating changes nothing."""
         with scratch_scope():
-            newest = top_per_group(deliveries, ["file_name"], [_recency().desc()], 1)
-            if self._table.exists():
-                stored = _deliveries_in_force(self._table.changes())
-                newest = newest.join(stored, "file_name", "left").where(
-                    F.col("in_force").isNull() | (_recency() > F.col("in_force"))
-                )
-            accepted = materialize(newest.select("doc_id", "file_name", "received_at", "text"))
+            receipts = self._winners(deliveries.select("doc_id", "file_name", "received_at"))
+            accepted = lookup(deliveries.select("doc_id", "text"), receipts, ["doc_id"], stored=True)
             postings = (
                 document_sentences(accepted, analyzer)
                 .withColumn("term", F.explode(F.array_distinct("tokens")))
                 .drop("tokens")
             )
-            receipts = accepted.drop("text")
             self._table.apply(postings.unionByName(receipts, allowMissingColumns=True))
 
     def compact(self) -> None:
@@ -65,6 +59,14 @@ class DeliveryIndex:
         stored = self._table.read().where(F.col("term").isNotNull())
         return stored.select("file_name", "term", "sent_no", "doc_id")
 
+    def _winners(self, receipts: DataFrame) -> DataFrame:
+        newest = top_per_group(receipts, ["file_name"], [_recency().desc()], 1)
+        if self._table.exists():
+            stored = _deliveries_in_force(self._table.changes())
+            is_news = F.col("in_force").isNull() | (_recency() > F.col("in_force"))
+            newest = newest.join(stored, "file_name", "left").where(is_news)
+        return materialize(newest.select(receipts.columns))
+
 
 def update_index(
     spark: SparkSession,

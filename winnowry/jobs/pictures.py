@@ -51,11 +51,23 @@ def find_faces(
 
 
 def overlay_faces(
-    spark: SparkSession, images: str, boxes: str, output: str, min_side: int = MIN_FACE_SIDE
+    spark: SparkSession,
+    images: str,
+    output: str,
+    boxes: str | None = None,
+    overlay_id: int | None = None,
+    min_side: int = MIN_FACE_SIDE,
 ) -> DataFrame:
-    """Put each picture's overlay on the eyes of its faces, and save one ``finished`` picture each."""
+    """Put an overlay on the eyes of every face, and save one ``finished`` picture per face.
+
+    Faces come from the ``boxes`` table, or else are detected. The overlay is the picture that
+    ``overlay_id`` names, or else the one that each picture names itself.
+    """
     pictures = load_images(spark, images)
-    placements = overlay_placement(read_as(spark, boxes, "boxes"), pictures)
+    if overlay_id is not None:
+        pictures = pictures.withColumn("overlay_id", F.lit(overlay_id).cast("long"))
+    found = read_as(spark, boxes, "boxes") if boxes else detect_faces_and_eyes(pictures, min_side)
+    placements = overlay_placement(found, pictures)
     large = materialize(placements.where(F.least("w", "h") >= min_side))
     return Versions(spark, output).publish_tables(
         finished=alpha_overlay(pictures, large), unusable=unusable_pictures(pictures)

@@ -106,7 +106,7 @@ def with_completions(parsed: DataFrame) -> DataFrame:
     readable = parsed.where(is_readable())
     puzzle, completion = F.col("puzzle"), F.col("completion")
     distinct = readable.groupBy("puzzle").agg(F.count("*").alias("n_replies"))
-    candidates = fan_out(distinct.where(~boards.has_repeat(puzzle)), "puzzle")
+    candidates = fan_out(distinct.where(~boards.has_repeat(puzzle)), F.xxhash64(puzzle))
     solved = map_records(candidates, _complete, "puzzle string, n_replies long, completion string")
 
     breaks_rules = (

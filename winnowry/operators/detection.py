@@ -18,7 +18,7 @@ from winnowry.functions.colors import gray_levels
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.boxes import MIN_FACE_SIDE
 from winnowry.operators.images import PICTURE, as_array, usable_pictures, with_boxes
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint
 
 # Each window size is this much larger than the last; a detection needs this many windows.
 SCALE_STEP = 1.1
@@ -113,7 +113,7 @@ def detect_eyes(images: DataFrame, faces: DataFrame, cascade: Cascade = EYE_CASC
 
 def detect_faces_and_eyes(images: DataFrame, min_side: int = MIN_FACE_SIDE) -> DataFrame:
     """`detect_faces` and their `detect_eyes` in one box table."""
-    faces = materialize(detect_faces(images, min_side))
+    faces = checkpoint(detect_faces(images, min_side))
     large_enough = images.where((F.col("height") >= min_side) & (F.col("width") >= min_side))
     return faces.unionByName(detect_eyes(large_enough, faces))
 

@@ -16,7 +16,7 @@ from winnowry.functions.numbers import ceil_div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint
 
 PICTURE = ["image_id", "height", "width", "bgr"]
 
@@ -93,7 +93,7 @@ def with_boxes(images: DataFrame, boxes: DataFrame, boxes_per_row: int = 64) ->
     different tasks, about ``boxes_per_row`` at a time.
     """
     n_rows = ceil_div(F.count("*"), boxes_per_row).alias("_rows")
-    crowded = materialize(boxes.groupBy("image_id").agg(n_rows).where(F.col("_rows") > 1))
+    crowded = checkpoint(boxes.groupBy("image_id").agg(n_rows).where(F.col("_rows") > 1))
 
     def dealt(rows: DataFrame, share: Column) -> DataFrame:
         load = F.col("_rows") * boxes_per_row

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from winnowry.functions.names import named
 from winnowry.functions.numbers import ceil_div, indexes
 from winnowry.operators.partitioning import task_count
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint
 
 ROWS_PER_SALT = 500_000
 
@@ -51,7 +51,7 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    table = table if stored else materialize(table)
+    table = table if stored else checkpoint(table)
     if not keys:
         return _with_single_row(rows, table, how)
     if size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
@@ -63,7 +63,7 @@ def lookup(
     else:
         loads = table.groupBy(key_hash).agg(F.max(weight).alias("_load"))
     n_salts = F.least(ceil_div(F.col("_load"), rows_per_salt), F.lit(task_count(rows.sparkSession)))
-    heavy = materialize(
+    heavy = checkpoint(
         loads.where(F.col("_load") > rows_per_salt)
         .orderBy(F.desc("_load"), "_key_hash")
         .limit(_SALTED_KEYS)

@@ -18,7 +18,7 @@ from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint
 
 PANEL_ROWS = 1024
 
@@ -67,8 +67,8 @@ def leading_right_vectors(
     panels = map_records(fan_out(all_panels, *_PANEL), start, _PANEL_SCHEMA)
     spectra, vectors = [], []
     for _ in range(max_steps):
-        bases = materialize(_extend(cells, panels, block, panel_rows))
-        steps = materialize(
+        bases = checkpoint(_extend(cells, panels, block, panel_rows))
+        steps = checkpoint(
             aggregate_blocks(
                 bases,
                 ["matrix_id"],

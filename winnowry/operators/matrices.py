@@ -16,7 +16,7 @@ from winnowry.operators.arrays import Chunk, Record
 from winnowry.operators.blocks import aggregate_blocks, comoments, fold_comoments
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint
 
 # Cells travel in square tiles of this side. A task multiplies blocks of 8 by 8 tiles.
 TILE = 64
@@ -140,7 +140,7 @@ def _route(left: DataFrame, right: DataFrame, shapes: DataFrame, side: int) -> D
 
     Every block also gets a row without a tile, so that blocks of zeros are produced too.
     """
-    shapes = materialize(shapes)
+    shapes = checkpoint(shapes)
     tiles = left.withColumn("operand", F.lit(_LEFT)).unionByName(
         right.withColumn("operand", F.lit(_RIGHT))
     )

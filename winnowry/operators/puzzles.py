@@ -11,6 +11,7 @@ from winnowry.functions import boards
 from winnowry.functions.numbers import div, indexes
 from winnowry.operators import quality
 from winnowry.operators.partitioning import fan_out
+from winnowry.workspace import materialize
 
 BOARDS = ("puzzle", "solution")
 
@@ -85,10 +86,20 @@ def decode_cells(parsed: DataFrame) -> DataFrame:
 
 
 def solution_uniqueness(parsed: DataFrame) -> DataFrame:
-    """Test each readable reply's solution for nine distinct digits in every group, rule by rule."""
-    checked = quality.groups_unique(
-        decode_cells(parsed), ["payload_id"], boards.board_groups(), "solution_digit", boards.SIDE
+    """Test each readable reply's solution for nine distinct digits in every group, rule by rule.
+
+    Only the solutions that fail the test on the packed board are taken apart to see where.
+    """
+    rules, is_valid = boards.board_groups(), ~boards.has_repeat(F.col("solution"), count_blanks=True)
+    solutions = materialize(
+        parsed.where(is_readable()).select("payload_id", "solution", is_valid.alias("valid"))
+    )
+    cells = board_cells(fan_out(solutions.where(~F.col("valid")), "payload_id"), digit="solution")
+    faulty = quality.groups_unique(cells, ["payload_id"], rules, "digit", boards.SIDE)
+    clean = solutions.where("valid").withColumns(
+        {"rule_name": F.explode(F.lit(list(rules))), "n_bad_groups": F.lit(0)}
     )
+    checked = faulty.unionByName(clean.drop("solution"), allowMissingColumns=True)
     return checked.withColumnRenamed("valid", "board_valid")
 
 

@@ -28,7 +28,11 @@ from winnowry.operators.ordering import row_ordinal, running_total, top_per_grou
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files, task_count
 from winnowry.workspace import materialize
 
-PASSAGE_CHARS = 32_768
+# Partitioners balance rows, not bytes, so a passage is about as long as an ordinary document.
+PASSAGE_CHARS = 2048
+
+# A text is cut once it has this many bytes for each character of a passage.
+_LONG_TEXT_FACTOR = 32
 
 _SENTENCES_PER_STRETCH = 65_536
 
@@ -169,9 +173,13 @@ def passages(documents: DataFrame, boundary: str, passage_chars: int = PASSAGE_C
     return short.unionByName(long.drop("_passage"))
 
 
+def _is_short(passage_chars: int) -> Column:
+    return F.octet_length("text") <= _LONG_TEXT_FACTOR * passage_chars
+
+
 def _cut(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
     text = F.col("text")
-    parts = F.when(F.octet_length(text) <= passage_chars, F.array(text)).otherwise(
+    parts = F.when(_is_short(passage_chars), F.array(text)).otherwise(
         cut_after(text, boundary, passage_chars)
     )
     carried = documents.drop("text").columns
@@ -181,7 +189,7 @@ def _cut(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
 def _short_and_long(
     documents: DataFrame, boundary: str, passage_chars: int
 ) -> tuple[DataFrame, DataFrame]:
-    is_short = F.octet_length("text") <= 2 * passage_chars
+    is_short = _is_short(passage_chars)
     long = _cut(documents.where(~is_short), boundary, passage_chars)
     short = fan_out_if_few_files(documents.where(is_short), "doc_id")
     return short, fan_out(long, "doc_id", "_passage")

@@ -102,20 +102,23 @@ def cleaning_report(
 def answer_counts(
     respondents: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("survey_id",)
 ) -> DataFrame:
-    """Count the normalized answers without digits per column: ``source_column, answer, n``."""
-    cells = tabular.melt(respondents, keys, columns, "source_column", "answer")
+    """Count the normalized answers per column: ``source_column, answer, n``.
+
+    Answers with a digit are codes or noise and are left out. Raw spellings are counted first, so
+    each is normalized and searched for digits once, not once per respondent.
+    """
+    answer = F.col("answer")
     return (
-        drop_digit_answers(cells)
-        .groupBy(*keys, "source_column", normalize_answer(F.col("answer")).alias("answer"))
+        tabular.melt(respondents, keys, columns, "source_column", "answer")
+        .where(answer.isNotNull())
+        .groupBy(*keys, "source_column", answer)
         .agg(F.count("*").alias("n"))
+        .groupBy(*keys, "source_column", normalize_answer(answer).alias("answer"))
+        .agg(F.sum(F.when(~has_digit(answer), F.col("n"))).alias("n"))
+        .where(F.col("n").isNotNull())
     )
 
 
-def drop_digit_answers(answers: DataFrame) -> DataFrame:
-    """Drop null answers and those with a digit, which are codes or noise."""
-    return answers.where(~has_digit(F.col("answer")))
-
-
 def pool_by_question(counts: DataFrame) -> DataFrame:
     """Add up `answer_counts` over the columns of a ``question``, such as q1 and q1_other_text."""
     question = F.substring_index("source_column", "_", 1).alias("question")

@@ -20,7 +20,7 @@ from winnowry.operators.joins import lookup
 from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
 from winnowry.operators.matrices import finite_cells, matrix_shapes
 from winnowry.operators.partitioning import explode_range
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint, materialize
 
 # At this width, the folded matrix takes up to 64 MB.
 DIRECT_WIDTH = 2048
@@ -47,7 +47,7 @@ def singular_values(cells: DataFrame) -> DataFrame:
             "energy_share": energy / energy[-1] if sigmas[0] else None,
         }
 
-    strips = _strips(_upright(cells, materialize(_layouts(cells))))
+    strips = _strips(_upright(cells, checkpoint(_layouts(cells))))
     schema = "matrix_id bigint, component int, sigma double, energy_share double"
     return aggregate_blocks(strips, ["matrix_id", "width"], _dense, fold_exactly, spectrum, schema)
 
@@ -126,7 +126,7 @@ def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> Dat
     )
     sized = lookup(finite_cells(cells), layouts, ["matrix_id"], weight=F.col("n_records"))
     keys = ["matrix_id", "width", "n_records", "rank"]
-    strips = materialize(_strips(sized))
+    strips = checkpoint(_strips(sized))
 
     def leading_directions(matrix: Record, sketch: np.ndarray) -> Iterator[Chunk]:
         padded = with_columns(sketch.T, max(len(sketch), matrix.rank)).T
@@ -138,7 +138,7 @@ def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> Dat
 
     fold = partial(fold_to_sketch, height=height)
     schema = "matrix_id bigint, width bigint, n_records bigint, basis array<double>"
-    bases = materialize(aggregate_blocks(strips, keys, _dense, fold, leading_directions, schema))
+    bases = checkpoint(aggregate_blocks(strips, keys, _dense, fold, leading_directions, schema))
     residuals = (
         map_records(_with_basis(strips, bases), squared_error, "matrix_id bigint, error double")
         .groupBy("matrix_id")
@@ -221,7 +221,7 @@ def _decompose(cells: DataFrame, k: int, direct_width: int) -> tuple[DataFrame,
 
     The vectors of the side that ``is_long`` are scaled by their singular values.
     """
-    layouts = materialize(_layouts(cells))
+    layouts = checkpoint(_layouts(cells))
     upright = _upright(cells, layouts)
     is_direct = F.col("width") <= direct_width
     parts = _decompose_directly(upright.where(is_direct), k)
@@ -256,10 +256,10 @@ def _decompose_directly(upright: DataFrame, k: int) -> list[DataFrame]:
         row_ids, rows = _rows_of(strip)
         yield {"matrix_id": strip.matrix_id, "i": row_ids, "weights": rows @ strip.basis.reshape(-1, k)}
 
-    strips = materialize(_strips(upright))
+    strips = checkpoint(_strips(upright))
     keys = ["matrix_id", "n_records"]
     schema = "matrix_id bigint, n_records bigint, sigmas array<double>, basis array<double>"
-    bases = materialize(aggregate_blocks(strips, keys, _dense, fold_exactly, right_vectors, schema))
+    bases = checkpoint(aggregate_blocks(strips, keys, _dense, fold_exactly, right_vectors, schema))
     return [
         bases.select("matrix_id", "sigmas"),
         bases.select("matrix_id", F.posexplode(_rows_of_basis(F.lit(k))).alias("j", "weights")),
@@ -273,5 +273,5 @@ def _decompose_by_iteration(upright: DataFrame, layouts: DataFrame, k: int) -> l
     cells = materialize(upright.where(F.col("v") != 0).select("matrix_id", "i", "j", "v").distinct())
     widths = layouts.select("matrix_id", "width")
     spectra, short = leading_right_vectors(cells, widths, k, _ITERATION_TOLERANCE)
-    short = materialize(short)
+    short = checkpoint(short)
     return [spectra, short, multiply_vectors(cells, short, "j", k)]

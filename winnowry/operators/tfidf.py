@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.text import idf
 from winnowry.operators.joins import lookup
 from winnowry.operators.ordering import top_per_group
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint, materialize
 
 
 def term_frequency(sentences: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def lowest_idf_terms(sentences: DataFrame, k: int = 5, collection: str = "doc_id
 def document_scores(terms: DataFrame) -> DataFrame:
     """TF-IDF with whole documents as the unit, from `document_terms`: ``doc_id, term, score``."""
     counts = materialize(terms.groupBy("doc_id", "term").agg(F.count("*").alias("n")))
-    lengths = materialize(counts.groupBy("doc_id").agg(F.sum("n").alias("n_tokens")))
+    lengths = checkpoint(counts.groupBy("doc_id").agg(F.sum("n").alias("n_tokens")))
     spread = counts.groupBy("term").agg(F.count("*").alias("df"))
     scored = lookup(counts, lengths, ["doc_id"], weight=F.col("n_tokens"), stored=True)
     scored = lookup(scored, spread, ["term"], weight=F.col("df"))

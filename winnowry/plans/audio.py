@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from winnowry.jobs import speech
 from winnowry.operators import audio
-from winnowry.operators.resampling import resample
+from winnowry.operators.resampling import STANDARD_RATE, resample
 from winnowry.sources.tables import read_table, table_path
 from winnowry.sources.wav_files import read_audio, write_audio
 from winnowry.workspace import scratch_folder
@@ -23,6 +23,11 @@ def voice_activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return speech.label_speech(spark, table_path(data_dir, "audio_samples"))
 
 
+def resampled_voice_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the frames of every recording after bringing it to 22,050 samples per second."""
+    return speech.label_speech(spark, table_path(data_dir, "audio_samples"), rate=STANDARD_RATE)
+
+
 def frame_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean absolute amplitude of every complete frame."""
     return audio.frame_energy(_samples(spark, data_dir))

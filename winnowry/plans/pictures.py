@@ -76,5 +76,13 @@ def overlay_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def face_overlay_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each large face with its overlay blended in, and return the pixels that it covers."""
-    inputs = table_path(data_dir, "images"), table_path(data_dir, "boxes")
-    return covered_pixels(pictures.overlay_faces(spark, *inputs, scratch_folder(spark, "faces")))
+    images_path, boxes_path = table_path(data_dir, "images"), table_path(data_dir, "boxes")
+    output = scratch_folder(spark, "faces")
+    return covered_pixels(pictures.overlay_faces(spark, images_path, output, boxes_path))
+
+
+def detected_face_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect faces, save each with its overlay blended in, and tell which rectangle it covers."""
+    output = scratch_folder(spark, "faces")
+    finished = pictures.overlay_faces(spark, table_path(data_dir, "images"), output)
+    return finished.select("face_id", "image_id", "top", "bottom", "left", "right")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.dates import utc_date
-from winnowry.functions.text import join_tokens
+from winnowry.functions.text import join_tokens, prose_sentence_end
 from winnowry.jobs import retrieval
 from winnowry.jobs.deliveries import DeliveryIndex
 from winnowry.operators import index, search, sentences, tfidf, vocabulary
@@ -133,6 +133,13 @@ def book_tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.score_books(spark, books, stop_list)
 
 
+def segmented_tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF over true sentences, which do not end at initials, abbreviations or decimal points."""
+    books, stop_list = table_path(data_dir, "books"), table_path(data_dir, "stop_words")
+    rules = Analyzer(sentence_end=prose_sentence_end())
+    return retrieval.score_books(spark, books, stop_list, rules=rules)
+
+
 def tfidf_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all scores, then fetch those of the first sentence and of the first book search."""
     folder = scratch_folder(spark, "scores")

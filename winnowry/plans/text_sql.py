@@ -8,12 +8,16 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
-def _analysis(books: str, stop_words: str) -> str:
+def _pieces(books: str) -> str:
     return f"""
-WITH pieces AS (
     SELECT book_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS piece_no
     FROM (SELECT book_id, regexp_split_to_array(body, '[.?!]') AS parts FROM {books})
-), words AS (
+"""
+
+
+def _analysis(pieces: str, stop_words: str) -> str:
+    return f"""
+WITH pieces AS ({pieces}), words AS (
     SELECT book_id, piece_no, lower(unnest(runs)) AS term, generate_subscripts(runs, 1) AS word_no
     FROM (SELECT *, regexp_extract_all(piece, '[а-яА-ЯёЁa-zA-Z]+') AS runs FROM pieces)
 ), kept AS (
@@ -39,7 +43,9 @@ WITH pieces AS (
 )"""
 
 
-ANALYZED_BOOKS = _analysis("books", f"SELECT {stripped('raw_line')} FROM stop_words")
+_STOP_WORDS = f"SELECT {stripped('raw_line')} FROM stop_words"
+
+ANALYZED_BOOKS = _analysis(_pieces("books"), _STOP_WORDS)
 
 MATCHED_SENTENCES = f"""{ANALYZED_BOOKS}, matches AS (
     SELECT * FROM (VALUES ('война мир'), ('университет'), ('школа')) AS searches(search_text)
@@ -156,6 +162,12 @@ QUALIFY place <= 5
 
 BOOK_TFIDF_SCORES = f"{ANALYZED_BOOKS} SELECT sent_id, term, tf, idf, tfidf FROM scores"
 
+_SEGMENTS = f"SELECT book_id, sentence AS piece, pos AS piece_no FROM ({SEGMENT_SENTENCES})"
+
+SEGMENTED_TFIDF_SCORES = f"""{_analysis(_SEGMENTS, _STOP_WORDS)}
+SELECT sent_id, term, tf, idf, tfidf FROM scores
+"""
+
 TFIDF_LOOKUP = f"""{ANALYZED_BOOKS}
 SELECT 'sentence' AS lookup, sent_id, term, tfidf FROM scores WHERE sent_id = 0
 UNION ALL
@@ -163,7 +175,7 @@ SELECT 'term', sent_id, term, tfidf FROM scores WHERE term IN ('война', 'м
 """
 
 _ANALYZED_DOCUMENTS = _analysis(
-    "(SELECT doc_id AS book_id, text AS body FROM documents)",
+    _pieces("(SELECT doc_id AS book_id, text AS body FROM documents)"),
     "'the', 'of', 'and', 'to', 'in', 'a', 'de', 'la', 'der', 'en'",
 )
 

@@ -60,7 +60,7 @@ class BatchTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch of this number has been applied."""
-        return batch_id in self._batches.committed()
+        return self._batches.is_committed(batch_id)
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store one batch, unless its number is stored already. The default is the next number."""
@@ -76,7 +76,7 @@ class BatchTable:
     def compact(self) -> None:
         """Save the merged content, so that replaced rows are never read again."""
         last_batch = self._batches.next_number() - 1
-        if last_batch not in self._snapshots.committed():
+        if not self._snapshots.is_committed(last_batch):
             with self._snapshots.publish(last_batch) as path:
                 self._merged().write.parquet(path)
 

@@ -27,6 +27,10 @@ class Versions:
         names = filesystem.list_names(self._spark, self._markers)
         return {int(name.partition("-")[0]): f"{self._folder}/{name}" for name in names}
 
+    def is_committed(self, number: int) -> bool:
+        """Whether the version of this number is finished."""
+        return filesystem.count_matches(self._spark, f"{self._markers}/{number:010d}-*") > 0
+
     def next_number(self) -> int:
         """The number that follows the last finished version."""
         return max(self.committed(), default=-1) + 1

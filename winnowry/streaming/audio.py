@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -14,6 +15,12 @@ from winnowry.streaming.runner import StreamingJob
 
 _FRAMES_PER_KEY = 64
 
+_KEY = ["clip_id", "sr", "size", "stretch"]
+_PACKED_SCHEMA = (
+    "clip_id bigint, sr int, size bigint, stretch bigint,"
+    " idx_list array<bigint>, amp_list array<double>"
+)
+
 
 class FrameEnergy(StreamingJob):
     """Stores each frame's mean absolute amplitude once its last missing sample has arrived.
@@ -31,7 +38,8 @@ class FrameEnergy(StreamingJob):
         return (
             samples.where(is_finite(F.col("amp")))
             .withColumns({"size": size, "stretch": div(F.col("idx"), size * _FRAMES_PER_KEY)})
-            .groupBy("clip_id", "sr", "size", "stretch")
+            .mapInArrow(_packed, _PACKED_SCHEMA)
+            .groupBy(*_KEY)
             .applyInPandasWithState(
                 _completed_frames,
                 outputStructType="clip_id bigint, frame_no bigint, start_s double, energy double",
@@ -42,6 +50,14 @@ class FrameEnergy(StreamingJob):
         )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather each Arrow batch's distinct samples into one row per key, ahead of the shuffle."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by([*_KEY, "idx", "amp"], use_threads=False).aggregate([])
+        by_key = distinct.group_by(_KEY, use_threads=False)
+        yield from by_key.aggregate([("idx", "list"), ("amp", "list")]).to_batches()
+
+
 def _completed_frames(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -55,9 +71,10 @@ def _completed_frames(
             seen.flat, sums[:] = np.unpackbits(np.frombuffer(bits, np.uint8)), stored_sums
     reported = seen.all(axis=1)
 
-    for samples in arrivals:
-        places, first = np.unique(samples["idx"].to_numpy() % seen.size, return_index=True)
-        magnitudes = np.abs(samples["amp"].to_numpy()[first]) * ~seen.flat[places]
+    for packs in arrivals:
+        idx, amp = (np.concatenate(packs[name].to_list()) for name in ("idx_list", "amp_list"))
+        places, first = np.unique(idx % seen.size, return_index=True)
+        magnitudes = np.abs(amp[first]) * ~seen.flat[places]
         sums += np.bincount(places // size, magnitudes, _FRAMES_PER_KEY)
         seen.flat[places] = True
 

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from winnowry.functions.names import named
 from winnowry.operators.survey import KEYS, answer_counts, drop_label_row
 from winnowry.operators.tabular import common_columns, nullify_missing, value_columns
-from winnowry.sources.batch_table import latest_per_key
+from winnowry.sources.batch_table import latest_per_key, sum_per_key
 from winnowry.streaming.runner import StreamingJob
 
 
 class LiveAnswerCounts(StreamingJob):
-    """Keeps the counts of the normalized answers in some columns current, per survey."""
+    """Keeps the counts of the normalized answers in some columns current, per survey.
 
-    output_mode = "update"
+    Counts are added up from the batches, so the stream itself holds no state.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
-        super().__init__(spark, folder, latest_per_key(["survey_id", "source_column", "answer"]))
+        super().__init__(spark, folder, sum_per_key(["survey_id", "source_column", "answer"]))
         self._columns = columns
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return answer_counts(drop_label_row(nullify_missing(responses)), self._columns)
+        answers = drop_label_row(responses).select("survey_id", *map(named, self._columns))
+        return nullify_missing(answers)
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return answer_counts(batch, self._columns)
 
 
 class MergedResponses(StreamingJob):
