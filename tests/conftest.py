@@ -17,6 +17,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def session(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the time zone of the session.

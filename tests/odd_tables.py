@@ -38,11 +38,12 @@ def _with_repeats(rows: list[tuple]) -> list[tuple]:
 
 
 def books() -> list[tuple]:
+    prose = "\ufeffУниверситет\r\nи школа\rт. е. Мир… «Война!» — сказал А. Б. Ви."
     long_book = " ".join(f"Глава {'абвгд'[n % 5] * (n % 7 + 1)} и школа." for n in range(3000))
     return [
         (5, "a.txt", _at(23.99), "Война и мир. Мир, мир! И? Кто-то ждёт café 12."),
-        (-3, "b.txt", _at(24), "﻿Университет\r\nи школа\rт. е. Мир… «Война!» — сказал А. Б. Ви."),
-        (2**62, "a.txt", _at(23.99), "Мир и война. Kelvin İstanbul 3.14 Ёж.\xa0  . См. Рис"),
+        (-3, "b.txt", _at(24), prose),
+        (2**62, "a.txt", _at(23.99), "Мир и война. \u212aelvin İzmir 3.14 Ёж.\xa0 \u2003. См. Рис"),
         (7, "c.txt", _at(1), "Война и мир. Мир, мир! И? Кто-то ждёт café 12."),
         (8, "c.txt", _at(100), None),
         (9, "d.txt", _at(-30), ""),
@@ -72,14 +73,14 @@ def search_requests() -> list[tuple]:
 
 
 def survey_choices() -> list[tuple]:
-    durations = ["120", "200", " 300 ", "+400", "500", "9000", "-5", "0121", "1.5", "\t300", "300\n"]
-    durations += [None, "", "NA", "٣٠٠", "1" * 19, "41000000000000", "250", "250", "350"]
-    genders = ["Male", " male\t", "　FEMALE", None, "None", "none", "\xa0", "r2d2", "x²"]
+    durations = ["120", "200", " 300 ", "+400", "500", "9000", "-5", "0121", "1.5", "\t300"]
+    durations += ["300\n", None, "", "NA", "٣٠٠", "1" * 19, "41000000000000", "250", "250", "350"]
+    genders = ["Male", " male\t", "\u3000FEMALE", None, "None", "none", "\xa0", "r2d2", "x²"]
     regions = ["North", "north ", None, "NA", "North", None]
     rows = [(1, 0, "Seconds", 'Gender, "as told"?', "Coded", None, "NA", "Job\r\ntitle")]
     rows += [
-        (1, n, duration, genders[n % 9], "-1", "18-21", regions[n % 6], " NA", "Pen", None, "", "-1")
-        for n, duration in enumerate(durations, 1)
+        (1, n, spent, genders[n % 9], "-1", "18-21", regions[n % 6], " NA", "Pen", None, "", "-1")
+        for n, spent in enumerate(durations, 1)
     ]
     rows += [(2, 0, "Seconds"), (3, 4, "500", "Male"), (5, 1, "soon")]
     return rows + [(-4, n, "300", "Other", None, None, "South") for n in range(4)]
@@ -92,7 +93,7 @@ def survey_freeform() -> list[tuple]:
         (1, 3, "line\r\nbreak", "lone\rreturn", "ends\n", '\\"'),
         (1, 4, "", "NaN", " padded ", '"'),
         (1, 5, None, None, None, None),
-        (1, 8, "７", "#hash", "﻿mark", "🦄" + "long " * 3000),
+        (1, 8, "７", "#hash", "\ufeffmark", "🦄" + "long " * 3000),
         (1, 18, "\r", "\n", '""', "\x00"),
         (1, 99, "no such respondent"),
         (3, 0, "only here"),
@@ -181,7 +182,8 @@ def puzzle_payloads() -> list[tuple]:
     ]
     levels = ["easy", None, "unknown", "Hard"]
     rows = [(n, _at(5 * n), levels[n % 4], 200, payload) for n, payload in enumerate(payloads)]
-    return _with_repeats(rows + [(-1, _at(0), None, 203, reply()), (-2, _at(0), None, None, reply())])
+    rows += [(-1, _at(0), None, 203, reply()), (-2, _at(0), None, None, reply())]
+    return _with_repeats(rows)
 
 
 def audio_samples() -> list[tuple]:
@@ -223,14 +225,16 @@ def images() -> list[tuple]:
 
 def boxes() -> list[tuple]:
     rows = []
-    faces = [(1, 5, 5, 150, 150), (1, -40, -90, 160, 200), (1, 5, 5, 149, 150), (1, 500, 0, 150, 150)]
+    faces = [(1, 5, 5, 150, 150), (1, -40, -90, 160, 200)]
+    faces += [(1, 5, 5, 149, 150), (1, 500, 0, 150, 150)]
     faces += [(image_id, 0, 0, 150, 150) for image_id in (3, -4, 6, 9, 404)]
     faces += [(5, -50, -70, 150, 150), (5, 3, 3, 0, 5), (5, 9, 9, -4, -4)]
     for n, (image_id, *box) in enumerate(faces):
         rows.append((10 * n, image_id, None, *box))
         rows.append((10 * n + 1, image_id, 10 * n, 90, 42, 20, 20))
         rows.append((10 * n + 2, image_id, 10 * n, 30, 40, 20 - 3 * n, 20))
-    rows += [(3, 1, 0, 90, 0, 8, 8), (4, 1, 1, 0, 0, 2, 2), (5, 3, 0, 0, 0, 2, 2), (6, 1, 777, 0, 0, 2, 2)]
+    rows += [(3, 1, 0, 90, 0, 8, 8), (4, 1, 1, 0, 0, 2, 2)]
+    rows += [(5, 3, 0, 0, 0, 2, 2), (6, 1, 777, 0, 0, 2, 2)]
     rows += [(200, 1, None, 0, 0, 150, 150), (201, 1, 200, 7, 7, 9, 9), (202, 1, 200, 7, 7, 9, 9)]
     return rows + [(300, 1, None, 0, 0, 150, 150), (301, 1, 300, 7, 7, 9, 9)]
 
@@ -240,6 +244,6 @@ def all_rows() -> dict[str, list[tuple]]:
     builders = [books, search_requests, survey_choices, survey_freeform, series_points, boxes]
     builders += [matrix_cells, embeddings, grid_cells, puzzle_payloads, audio_samples, images]
     return {build.__name__: build() for build in builders} | {
-        "stop_words": list(enumerate(["и", "\xa0и ", "", " ", "Мир", "кто то", "т\t"])),
+        "stop_words": list(enumerate(["и", "\xa0и\u2003", "", " ", "Мир", "кто то", "т\t"])),
         "documents": [(4, "Re: on, and ON. The of. re on"), (-1, None), (2, "on! re? Moon re-on")],
     }

@@ -13,7 +13,8 @@ from winnowry.operators.partitioning import explode_range
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have a null key."""
-    return spark.range(8000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id % 50) AS key")
+    ids = spark.range(8000, numPartitions=8)
+    return ids.selectExpr("id", "if(id % 2 = 0, NULL, id % 50) AS key")
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def test_a_salted_lookup_spreads_the_heavy_key(no_broadcasts, set_conf, skewed,
 
 def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, set_conf, skewed):
     # The file is tiny, because the long text compresses so well.
-    table = spark.range(50).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10**5).alias("text"))
+    table = spark.range(50).selectExpr("id AS key", "repeat('x', 100000) AS text")
     assert joins.size_in_bytes(table) >= 50 * 10**5
     assert "SortMergeJoin" not in plan_of(joins.lookup(skewed, table, ["key"]))
     set_conf("spark.sql.autoBroadcastJoinThreshold", "4MB")

@@ -24,7 +24,8 @@ def test_index_and_search(spark, tmp_path, capsys):
     (tmp_path / "1.txt").write_text("Мир и кн. Андрей. Война и мир.", encoding="utf-8")
     main(["index-books", "--books", book, "--index-folder", index, "--prose"])
     assert "n_sentences=2, n_terms=5" in capsys.readouterr().out
-    main(["search-index", "--index-folder", index, "--searches", "андрей мир", "--save-result", hits])
+    search = ["search-index", "--index-folder", index, "--searches", "андрей мир"]
+    main([*search, "--save-result", hits])
     assert rows_of(spark.read.parquet(hits)) == [("андрей мир", 0, 1, 1)]
 
 

@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from tests.comparison import run_sql, table_rows, to_pandas
 from tests.odd_tables import cells_of, to_arrow
 from winnowry.operators import matrices, svd
+from winnowry.operators.basis import approximate_basis
 from winnowry.operators.blocks import aggregate_blocks
 from winnowry.operators.components import latent_topics
 from winnowry.operators.lanczos import leading_right_vectors
@@ -113,7 +114,7 @@ def test_approximate_basis(spark, data_dir):
 
 def test_approximate_basis_of_a_matrix_wider_than_its_sketch(spark):
     matrix = np.random.default_rng(0).normal(size=(700, 300)) / np.arange(1, 301) ** 0.4
-    basis = to_pandas(svd.approximate_basis(as_cells(spark, matrix)), "component")
+    basis = to_pandas(approximate_basis(as_cells(spark, matrix)), "component")
     assert_nearly_best_basis(basis, matrix)
 
 
@@ -187,7 +188,8 @@ def test_principal_components(spark, data_dir):
     _, sigmas, axes = np.linalg.svd(centered)
     axes = np.stack([axis * np.sign(max(axis, key=abs)) for axis in axes[:10]])
 
-    result = to_pandas(queries.embedding_principal_components(spark, data_dir), "vec_id", "component")
+    components = queries.embedding_principal_components(spark, data_dir)
+    result = to_pandas(components, "vec_id", "component")
     assert list(result.vec_id.unique()) == sorted(usable)
     assert_allclose(result.score, (centered @ axes.T).ravel(), atol=1e-8)
     assert_allclose(result.explained_variance, np.tile(sigmas[:10] ** 2, len(usable)) / len(usable))
@@ -211,7 +213,7 @@ def test_latent_topics(spark, data_dir):
 
 
 def test_topic_coordinates_are_documents_times_term_weights(spark):
-    rows = [(1, "a", 3.0), (1, "b", 4.0), (2, "a", 3.0), (2, "b", 4.0), (3, "c", -2.0), (4, "a", 0.0)]
+    rows = list(zip([1, 1, 2, 2, 3, 4], "ababca", [3.0, 4.0, 3.0, 4.0, -2.0, 0.0]))
     scores = spark.createDataFrame(rows, "doc_id long, term string, score double")
     documents, terms = latent_topics(scores)
     weights = to_pandas(terms, "term", "component").weight.to_numpy().reshape(3, 3)

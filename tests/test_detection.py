@@ -50,14 +50,14 @@ def test_drawn_faces_are_found_once_and_nothing_else_is(spark):
     assert share_matched([(*face, face[-1]) for face in drawn], found_faces, 0.65) == 1
 
     center = [(F.col(f"{axis}0") + F.col(f"{axis}1")) / 2 for axis in "xy"]
-    pupils = [(n, x + eye * side, y + 0.38 * side) for n, x, y, side in drawn for eye in (0.31, 0.69)]
+    pupils = [(n, x + eye * s, y + 0.38 * s) for n, x, y, s in drawn for eye in (0.31, 0.69)]
     np.testing.assert_allclose(rows_of(absolute_boxes(found), "image_id", *center), pupils, atol=3)
 
 
 def test_accuracy_on_labeled_pictures(spark, medium_dir):
     pictures = usable_pictures(read_table(spark, medium_dir, "images"))
     labeled = faces(read_table(spark, medium_dir, "boxes")).join(pictures, "image_id")
-    visible = labeled.where("least(x, y, width - x - w, height - y - h) >= 0 AND least(w, h) >= 150")
+    visible = labeled.where("least(x, y, width - x - w, height - y - h, w - 150, h - 150) >= 0")
     labeled, visible, found = (
         rows_of(boxes, "image_id", *"xywh")
         for boxes in (labeled, visible, faces(face_and_eye_detection(spark, medium_dir)))

@@ -1,9 +1,8 @@
-"""Sketch-based queries stay within their error bounds, and generators follow their distributions."""
+"""Sketches stay within their error bounds, and generators follow their distributions."""
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, run_sql, table_rows, to_pandas
 from winnowry.operators import generators

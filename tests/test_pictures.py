@@ -36,6 +36,10 @@ def truncated(matrix: np.ndarray, k: int) -> np.ndarray:
     return left @ (left.T @ matrix)
 
 
+def energy_kept(matrix: np.ndarray, k: int) -> float:
+    return np.sum(truncated(matrix, k) ** 2) / np.sum(matrix**2)
+
+
 def test_compression_reports_the_loss_of_each_rank(spark, data_dir):
     result = to_pandas(queries.image_svd_compression(spark, data_dir), "image_id", "k")
     grays = {image_id: gray_of(bgr) for image_id, bgr in usable_arrays(data_dir).items()}
@@ -45,7 +49,7 @@ def test_compression_reports_the_loss_of_each_rank(spark, data_dir):
         best = truncated(gray, row.k)
         assert row.k_used == min(row.k, *gray.shape)
         assert row.rmse == pytest.approx(np.sqrt(np.mean((gray - best) ** 2)), abs=1e-8)
-        assert_allclose(row.energy_kept, np.sum(best**2) / np.sum(gray**2) if gray.any() else np.nan)
+        assert_allclose(row.energy_kept, energy_kept(gray, row.k) if gray.any() else np.nan)
 
 
 def test_saved_factors_restore_the_compressed_pictures(spark, odd_dir, tmp_path):
@@ -80,7 +84,7 @@ def test_rank_selection(spark, data_dir):
         gray = gray_of(pictures[row.image_id])
         assert row.size_ratio == pytest.approx(row.k * (sum(gray.shape) + 1) / gray.size)
         if gray.any():
-            fewer, kept = (np.sum(truncated(gray, k) ** 2) / np.sum(gray**2) for k in (row.k - 1, row.k))
+            fewer, kept = energy_kept(gray, row.k - 1), energy_kept(gray, row.k)
             assert fewer < 0.999 <= kept == pytest.approx(row.energy_kept)
         else:
             assert row.k == 0 and np.isnan(row.energy_kept)
@@ -114,7 +118,8 @@ def test_overlay_composite(spark, data_dir):
             in_face = 0 <= down < face["h"] and 0 <= across < face["w"]
             if in_face and 0 <= y < picture.shape[0] and 0 <= x < picture.shape[1]:
                 *color, alpha = interpolated(layers, row, column, *size)
-                expected[face["box_id"], y, x] = (1 - alpha) * picture[y, x] + alpha * np.array(color)
+                blend = (1 - alpha) * picture[y, x] + alpha * np.array(color)
+                expected[face["box_id"], y, x] = blend
 
     result = to_pandas(queries.face_overlay_composite(spark, data_dir), "face_id", "y", "x")
     assert list(zip(result.face_id, result.y, result.x)) == sorted(expected) != []

@@ -43,9 +43,9 @@ def first_by_trial(board: str) -> str | None:
 
 
 def test_completions_are_those_of_plain_trial(spark, data_dir):
-    sql = f"{CHECKED_REPLIES} SELECT payload_id, list(quoted[2:82] ORDER BY board) FROM boards GROUP BY 1"
+    sql = "SELECT payload_id, list(quoted[2:82] ORDER BY board) FROM boards GROUP BY payload_id"
     verdicts, differences = [], []
-    for row in run_sql(sql, data_dir).to_pylist():
+    for row in run_sql(f"{CHECKED_REPLIES} {sql}", data_dir).to_pylist():
         payload_id, (puzzle, solution) = row.values()
         completion = None if has_clash(puzzle) else first_by_trial(puzzle)
         wrong = [
@@ -61,19 +61,21 @@ def test_completions_are_those_of_plain_trial(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "puzzle, solvable",
+    "puzzle",
     [
-        ("000000000000003085001020000000507000004000100090000000500000073002010000000040009", True),
-        ("800000000003600000070090200050007000000045700000100030001000068008500010090000400", True),
-        ("000005080000601043000000000010500000000106000300000005530000061000000004000000000", False),
+        "000000000000003085001020000000507000004000100090000000500000073002010000000040009",
+        "800000000003600000070090200050007000000045700000100030001000068008500010090000400",
     ],
 )
-def test_puzzles_that_defeat_plain_trial(puzzle, solvable):
+def test_puzzles_that_defeat_plain_trial(puzzle):
     completion = least_completion(puzzle)
-    assert (completion is not None) == solvable
-    if solvable:
-        assert "0" not in completion and not has_clash(completion)
-        assert all(clue in ("0", digit) for clue, digit in zip(puzzle, completion))
+    assert "0" not in completion and not has_clash(completion)
+    assert all(clue in ("0", digit) for clue, digit in zip(puzzle, completion))
+
+
+def test_a_sparse_puzzle_with_a_hidden_contradiction():
+    puzzle = "000005080000601043000000000010500000000106000300000005530000061000000004000000000"
+    assert not has_clash(puzzle) and least_completion(puzzle) is None
 
 
 def test_validation_separates_boards_from_quarantine(spark, odd_dir, tmp_path):

@@ -1,8 +1,11 @@
-"""Every named query against its SQL, and on tables without rows."""
+"""Every named query against its SQL, on tables without rows, and by the shape of its plans."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, plan_of, run_sql
 from winnowry.plans.catalog import named_queries, sql_of
 
 QUERIES = named_queries()
@@ -14,7 +17,47 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of everything that is written or checkpointed during a test."""
+    seen = []
+
+    def record(owner: type, method: str, frame_of) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            seen.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    return seen
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    rows = [tuple(row) for row in QUERIES[name](spark, empty_dir).collect()]
-    assert rows == ([(0, 0, 0, 0, 0)] if name == "corpus_summary" else [])
+def test_query_accepts_empty_tables_and_has_scalable_plans(spark, empty_dir, plans, name):
+    result = QUERIES[name](spark, empty_dir)
+    everything = "\n".join([*plans, plan_of(result)])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", everything)
+    # The one window over a whole table has a row per calendar day.
+    if name != "approx_vocabulary_size":
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", everything)
+    assert result.collect() == ([(0, 0, 0, 0, 0)] if name == "corpus_summary" else [])
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("book_index_search", "In(term, [война,мир,университет,школа])"),
+        ("tfidf_lookup", "EqualTo(sent_id,0)"),
+    ],
+)
+def test_lookups_reach_the_scan_of_the_saved_table(spark, odd_dir, name, pushed):
+    assert pushed in plan_of(QUERIES[name](spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", ["frame_energy", "grid_neighbor_sums", "puzzle_cell_conflicts"])
+def test_repeats_are_dropped_in_the_shuffle_that_does_the_work(spark, odd_dir, name):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange hashpartitioning") == 1

@@ -42,7 +42,8 @@ def survives(spark, odd_dir, tmp_path, monkeypatch):
         rows = getattr(odd_tables, table)()
         random.Random(table).shuffle(rows)
         (tmp_path / table).mkdir(exist_ok=True)
-        pq.write_table(odd_tables.to_arrow(table, rows[half::2]), tmp_path / table / f"{half}.parquet")
+        delivery = odd_tables.to_arrow(table, rows[half::2])
+        pq.write_table(delivery, tmp_path / table / f"{half}.parquet")
 
     def check(job_type, options: list, tables: list[str], sql: str):
         def run():

@@ -19,6 +19,8 @@ from winnowry.sources.tables import read_table
 
 SAMPLE = "Война и мир. Мир, мир! И? Кто-то ждёт café 12."
 
+ANALYSES = (sentences.document_sentences, sentences.corpus_sentences, sentences.document_terms)
+
 
 def documents_of(spark, *texts: str):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -85,7 +87,7 @@ def test_cutting_into_passages_changes_nothing(odd_books, passage_chars):
     for split in sentences.split_sentences, sentences.segment_sentences:
         assert rows_of(split(odd_books, passage_chars=passage_chars)) == rows_of(split(odd_books))
     whole, cut = Analyzer(["и"], passage_chars=10**6), Analyzer(["и"], passage_chars=passage_chars)
-    for analyze in sentences.document_sentences, sentences.corpus_sentences, sentences.document_terms:
+    for analyze in ANALYSES:
         assert rows_of(analyze(odd_books, cut)) == rows_of(analyze(odd_books, whole))
 
 
@@ -93,7 +95,7 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, odd_books):
     words = spark.createDataFrame([("и",), ("мир",), ("мир",), (None,)], "word string")
     inline, joined = (Analyzer().with_stop_list(words, limit) for limit in (10, 1))
     assert inline.stop_table is None and not joined.stop_words
-    for analyze in sentences.document_sentences, sentences.corpus_sentences, sentences.document_terms:
+    for analyze in ANALYSES:
         expected = analyze(odd_books, inline)
         assert rows_of(analyze(odd_books, joined), *expected.columns) == rows_of(expected)
 

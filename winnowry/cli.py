@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(command, parameter)
         if signature.return_annotation is DataFrame:
-            command.add_argument("--save-result", metavar="PATH", help="new folder for Parquet files")
+            command.add_argument("--save-result", metavar="PATH", help="new Parquet folder")
     return parser
 
 

@@ -31,6 +31,14 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
+def chunks_of(items: Column, length: Column) -> Column:
+    """Cut an array into consecutive arrays of the given length."""
+    return F.transform(
+        indexes(ceil_div(F.size(items), length)),
+        lambda chunk: F.slice(items, (chunk * length + 1).cast("int"), length.cast("int")),
+    )
+
+
 def even_step(
     step: Column, n_steps: Column | int, low: Column | float, high: Column | float
 ) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from winnowry.operators.joins import lookup
 from winnowry.operators.ordering import top_per_group
@@ -9,6 +10,7 @@ from winnowry.operators.sentences import Analyzer, document_sentences
 from winnowry.sources.batch_table import BatchTable
 from winnowry.sources.corpus import as_documents, load_analyzer
 from winnowry.sources.tables import read_as
+from winnowry.streaming.runner import start_batches
 from winnowry.workspace import materialize, scratch_scope
 
 
@@ -35,13 +37,15 @@ class DeliveryIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._table = BatchTable(spark, folder, _without_replaced)
 
     def merge(self, deliveries: DataFrame, analyzer: Analyzer) -> None:
         """Apply ``doc_id, file_name, received_at, text`` atomically; repeating changes nothing."""
         with scratch_scope():
             receipts = self._winners(deliveries.select("doc_id", "file_name", "received_at"))
-            accepted = lookup(deliveries.select("doc_id", "text"), receipts, ["doc_id"], stored=True)
+            texts = deliveries.select("doc_id", "text")
+            accepted = lookup(texts, receipts, ["doc_id"], stored=True)
             postings = (
                 document_sentences(accepted, analyzer)
                 .withColumn("term", F.explode(F.array_distinct("tokens")))
@@ -49,6 +53,14 @@ class DeliveryIndex:
             )
             self._table.apply(postings.unionByName(receipts, allowMissingColumns=True))
 
+    def follow(
+        self, deliveries: DataFrame, analyzer: Analyzer, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start to `merge` every batch of a stream of deliveries; see `start_batches`."""
+        return start_batches(
+            deliveries, lambda rows, _: self.merge(rows, analyzer), self._folder, interval=interval
+        )
+
     def compact(self) -> None:
         """Rewrite the index without the postings of replaced deliveries."""
         with scratch_scope():

@@ -96,5 +96,6 @@ def model_topics(
     """Place the books in a topic space; save their ``coordinates`` and the ``term_weights``."""
     terms = document_terms(load_documents(spark, books), load_analyzer(spark, stop_list, rules))
     coordinates, term_weights = latent_topics(document_scores(terms), n_topics)
-    saved = Versions(spark, output).publish_tables(coordinates=coordinates, term_weights=term_weights)
-    return saved["coordinates"]
+    return Versions(spark, output).publish_tables(
+        coordinates=coordinates, term_weights=term_weights
+    )["coordinates"]

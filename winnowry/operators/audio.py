@@ -28,11 +28,12 @@ def frame_size(frame_seconds: float = FRAME_SECONDS) -> Column:
     length = Fraction(str(frame_seconds))
     if length <= 0:
         raise ValueError("a frame must have a positive length")
-    return F.greatest(div(F.col("sr").cast("long") * length.numerator, length.denominator), F.lit(1))
+    size = div(F.col("sr").cast("long") * length.numerator, length.denominator)
+    return F.greatest(size, F.lit(1))
 
 
 def present_samples() -> Column:
-    """Aggregate: the distinct ``idx, amp`` that are not missing, of a bounded range of positions."""
+    """Aggregate: the distinct ``idx, amp`` that are not missing, of a short range of a clip."""
     return F.collect_set(F.when(is_finite(F.col("amp")), F.struct("idx", "amp")))
 
 
@@ -157,7 +158,8 @@ def remove_silence(
 ) -> DataFrame:
     """The samples of the speech frames, with ``new_idx``, their position in the shortened clip."""
     speech = _normalized(_frames(samples, frame_seconds)).where(_is_speech(threshold))
-    placed = _count_earlier(speech.select("clip_id", "sr", "size", "frame_no", "samples"), "frame_no")
+    speech = speech.select("clip_id", "sr", "size", "frame_no", "samples")
+    placed = _count_earlier(speech, "frame_no")
     kept = placed.select("*", F.posexplode(F.sort_array("samples")).alias("offset", "sample"))
     new_idx = F.col("before") * F.col("size") + F.col("offset")
     return kept.select("clip_id", new_idx.alias("new_idx"), "sample.idx", "sr", "sample.amp")

@@ -53,7 +53,7 @@ def aggregate_blocks(
 def _stacked(
     blocks: Iterable[np.ndarray], shrink: Callable[[np.ndarray], np.ndarray], height: int | None
 ) -> np.ndarray:
-    """Stack blocks, shrinking the stack whenever it is over twice ``height``, or twice its width."""
+    """Stack blocks, and shrink the stack at twice ``height``, which defaults to its width."""
     pending, n_rows = [], 0
     for block in blocks:
         pending.append(block)

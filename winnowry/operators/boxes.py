@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import floor_div
-from winnowry.operators.joins import lookup
+from winnowry.operators.joins import ROWS_PER_SALT, lookup
 from winnowry.operators.ordering import top_per_group
 
 # The least width and height, in pixels, of a face that is looked for or decorated.
@@ -25,9 +25,8 @@ def faces(boxes: DataFrame) -> DataFrame:
 
 def absolute_boxes(boxes: DataFrame) -> DataFrame:
     """The eyes with their corners ``x0, y0, x1, y1`` in the coordinates of the picture."""
-    origins = faces(boxes).select(
-        "image_id", F.col("box_id").alias("parent_id"), F.col("x").alias("left"), F.col("y").alias("top")
-    )
+    as_origin = {"box_id": "parent_id", "x": "left", "y": "top"}
+    origins = faces(boxes).drop("w", "h").withColumnsRenamed(as_origin)
     x0, y0 = F.col("left") + F.col("x"), F.col("top") + F.col("y")
     return boxes.join(origins, ["image_id", "parent_id"]).select(
         "box_id",
@@ -43,9 +42,10 @@ def absolute_boxes(boxes: DataFrame) -> DataFrame:
 def leftmost_pair(boxes: DataFrame) -> DataFrame:
     """The faces that have two eyes or more, with ``eyes``, the first two by x and then by id."""
     of_face = ["image_id", "parent_id"]
-    leftmost = top_per_group(boxes.where(F.col("parent_id").isNotNull()), of_face, ["x", "box_id"], 2)
+    eyes = boxes.where(F.col("parent_id").isNotNull())
     pairs = (
-        leftmost.groupBy(*of_face)
+        top_per_group(eyes, of_face, ["x", "box_id"], 2)
+        .groupBy(*of_face)
         .agg(F.sort_array(F.collect_list(F.struct("x", "box_id", "y", "w"))).alias("eyes"))
         .where(F.size("eyes") == 2)
     )
@@ -85,8 +85,11 @@ def overlay_placement(
     )
 
 
-def with_overlays(rows: DataFrame, images: DataFrame, overlays: DataFrame, **options) -> DataFrame:
+def with_overlays(
+    rows: DataFrame, images: DataFrame, overlays: DataFrame, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Join on ``overlay_id`` those ``overlays`` that a picture names, of which a few serve most."""
     uses = images.groupBy("overlay_id").agg(F.count("*").alias("_uses"))
-    named = overlays.join(uses, "overlay_id")
-    return lookup(rows, named, ["overlay_id"], weight=F.col("_uses"), **options).drop("_uses")
+    used = overlays.join(uses, "overlay_id")
+    joined = lookup(rows, used, ["overlay_id"], weight=F.col("_uses"), rows_per_salt=rows_per_salt)
+    return joined.drop("_uses")

@@ -121,7 +121,7 @@ def with_completions(parsed: DataFrame) -> DataFrame:
 
 
 def agreement(completed: DataFrame) -> DataFrame:
-    """Per reply: ``solvable``, the cells where completion and solution are equal, and if all are."""
+    """Per reply: ``solvable``, ``n_equal`` cells of completion and solution, and ``agrees``."""
     completion, solution = F.col("completion"), F.col("solution")
     return completed.select(
         "payload_id",

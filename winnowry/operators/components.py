@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import is_finite
@@ -19,10 +19,11 @@ _VECTORS_PER_BATCH = 4096
 
 
 def principal_components(vectors: DataFrame, dimensions: int, k: int = 10) -> DataFrame:
-    """Project ``vec_id, embedding`` on its ``k`` main axes: ``component, score, explained_variance``.
+    """Project each ``vec_id, embedding`` on the ``k`` axes of greatest variance.
 
-    Only vectors of exactly ``dimensions`` finite values take part. An axis points so that its entry
-    of greatest magnitude is positive. The vectors are read twice and never shuffled.
+    Returns ``vec_id, component, score, explained_variance``. Only vectors of exactly ``dimensions``
+    finite values take part. An axis points so that its entry of greatest magnitude is positive.
+    The vectors are read twice and never shuffled; only the ``k`` axes are collected.
     """
     complete = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     usable = vectors.where(complete).select(F.lit(0).alias("space"), "vec_id", "embedding")
@@ -41,8 +42,8 @@ def principal_components(vectors: DataFrame, dimensions: int, k: int = 10) -> Da
         }
 
     schema = "variance double, axis array<double>, center double"
-    model = aggregate_blocks(usable, ["space"], summaries, fold_comoments, main_axes, schema).collect()
-    variances, axes, centers = (np.array([row[field] for row in model]) for field in range(3))
+    model = aggregate_blocks(usable, ["space"], summaries, fold_comoments, main_axes, schema)
+    variances, axes, centers = (np.array(field.to_pylist()) for field in model.toArrow().columns)
 
     def scores(space: Record, records: Iterator[Record]) -> Iterator[Chunk]:
         for ids, rows in _in_batches(records):
@@ -62,6 +63,10 @@ def _in_batches(records: Iterator[Record]) -> Iterator[tuple[list[int], np.ndarr
         yield [row.vec_id for row in batch], np.array([row.embedding for row in batch], np.float64)
 
 
+def _ratio_or_zero(value: Column, scale: Column) -> Column:
+    return F.coalesce(F.try_divide(value, scale), F.lit(0.0))
+
+
 def latent_topics(
     scores: DataFrame, k: int = 10, tolerance: float = 0.03
 ) -> tuple[DataFrame, DataFrame]:
@@ -71,9 +76,8 @@ def latent_topics(
     ``component, term, weight``. Neither all documents nor all terms are ever in one place.
     """
     scores = materialize(scores)
-    lengths = scores.groupBy("doc_id").agg(
-        F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length"), F.count("*").alias("n_terms")
-    )
+    length = F.sqrt(F.sum(F.col("score") * F.col("score")))
+    lengths = scores.groupBy("doc_id").agg(length.alias("length"), F.count("*").alias("n_terms"))
     documents = row_ordinal(lengths.orderBy("doc_id"), "j")
     n_documents = documents.count()
     n_components = min(n_documents, scores.select("term").distinct().limit(k).count())
@@ -85,15 +89,16 @@ def latent_topics(
             the_matrix,
             F.col("term").alias("i"),
             "j",
-            F.coalesce(F.try_divide("score", "length"), F.lit(0.0)).alias("v"),
+            _ratio_or_zero(F.col("score"), F.col("length")).alias("v"),
         )
     )
     widths = documents.groupBy(the_matrix).agg(F.count("*").alias("width"))
     spectra, document_axes = leading_right_vectors(cells, widths, k, tolerance)
     sigmas = F.lit([sigma for row in spectra.take(1) for sigma in row.sigmas]).cast("array<double>")
 
-    unit = F.zip_with("weights", sigmas, lambda w, sigma: F.coalesce(F.try_divide(w, sigma), F.lit(0.0)))
-    term_axes = materialize(multiply_vectors(cells, document_axes, "j", k).withColumn("weights", unit))
+    scaled_axes = multiply_vectors(cells, document_axes, "j", k)
+    unit_weights = F.zip_with("weights", sigmas, _ratio_or_zero)
+    term_axes = materialize(scaled_axes.withColumn("weights", unit_weights))
     coordinates = multiply_vectors(cells, term_axes, "i", k).join(documents, "j")
 
     entries = F.posexplode(F.slice("weights", 1, n_components)).alias("place", "weight")

@@ -58,9 +58,11 @@ def decompress(compressed: DataFrame) -> DataFrame:
     def restored(row: Record) -> Iterator[Chunk]:
         left = row.left_factor.view(_FACTOR_TYPE).reshape(row.height, -1)
         right = row.right_factor.view(_FACTOR_TYPE).reshape(-1, row.width)
-        return pixel_chunks({"restored": left @ right.astype(float)}, image_id=row.image_id, k=row.k)
+        planes = {"restored": left @ right.astype(float)}
+        return pixel_chunks(planes, image_id=row.image_id, k=row.k)
 
-    return map_records(compressed, restored, "image_id bigint, k int, y int, x int, restored double")
+    schema = "image_id bigint, k int, y int, x int, restored double"
+    return map_records(compressed, restored, schema)
 
 
 def low_rank_pixels(images: DataFrame, k: int = 10) -> DataFrame:

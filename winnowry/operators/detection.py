@@ -94,8 +94,8 @@ def detect_faces(
         for windows in _windows(as_array(picture), cascade, min_side, np.inf):
             yield windows | {"image_id": picture.image_id, "parent_id": None}
 
-    large_enough = images.where((F.col("height") >= min_side) & (F.col("width") >= min_side))
-    return _group(map_records(usable_pictures(large_enough), scan, _WINDOW_SCHEMA))
+    pictures = usable_pictures(_large_enough(images, min_side))
+    return _group(map_records(pictures, scan, _WINDOW_SCHEMA))
 
 
 def detect_eyes(images: DataFrame, faces: DataFrame, cascade: Cascade = EYE_CASCADE) -> DataFrame:
@@ -114,8 +114,11 @@ def detect_eyes(images: DataFrame, faces: DataFrame, cascade: Cascade = EYE_CASC
 def detect_faces_and_eyes(images: DataFrame, min_side: int = MIN_FACE_SIDE) -> DataFrame:
     """`detect_faces` and their `detect_eyes` in one box table."""
     faces = checkpoint(detect_faces(images, min_side))
-    large_enough = images.where((F.col("height") >= min_side) & (F.col("width") >= min_side))
-    return faces.unionByName(detect_eyes(large_enough, faces))
+    return faces.unionByName(detect_eyes(_large_enough(images, min_side), faces))
+
+
+def _large_enough(images: DataFrame, min_side: int) -> DataFrame:
+    return images.where((F.col("height") >= min_side) & (F.col("width") >= min_side))
 
 
 def _integral(values: np.ndarray) -> np.ndarray:
@@ -129,7 +132,7 @@ def _windows(picture: np.ndarray, cascade: Cascade, least: float, most: float) -
     side = max(least, cascade.cells)
     while side <= min(most, *picture.shape[:2]):
         cell = side / cascade.cells
-        ys, xs = (np.rint(np.arange(0, length + 0.5, cell)).astype(int) for length in picture.shape[:2])
+        ys, xs = (np.rint(np.arange(0, end + 0.4, cell)).astype(int) for end in picture.shape[:2])
         totals = np.diff(np.diff(sums[np.ix_(ys, xs)], axis=0), axis=1)
         top, left = _passing(totals / np.outer(np.diff(ys), np.diff(xs))[..., None], cascade)
         if len(top):

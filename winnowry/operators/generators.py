@@ -51,7 +51,7 @@ def linear_dataset(
     noise: float = 1.0,
     seed: int = SEED,
 ) -> DataFrame:
-    """For each ``series_id``, evenly spaced points ``step_no, x, y`` on a line with normal noise."""
+    """For each ``series_id``, evenly spaced ``step_no, x, y`` on a line with normal noise."""
     step = F.col("position")
     x = even_step(step, n_points, *x_range)
     y = slope * x + intercept + noise * standard_normal(seed, "series_id", step)

@@ -124,10 +124,9 @@ def crop_regions(images: DataFrame, boxes: DataFrame) -> DataFrame:
     def crops(row: Record) -> Iterator[Chunk]:
         for box_id, x, y, w, h in zip(row.box_id, row.x, row.y, row.w, row.h):
             ys, xs = overlap(y, h, range(row.height)), overlap(x, w, range(row.width))
-            region = as_array(row)[ys.start : ys.stop, xs.start : xs.stop]
-            yield from pixel_chunks(
-                channels_of(region), ys.start - y, xs.start - x, box_id=box_id, image_id=row.image_id
-            )
+            planes = channels_of(as_array(row)[ys.start : ys.stop, xs.start : xs.stop])
+            corner = ys.start - y, xs.start - x
+            yield from pixel_chunks(planes, *corner, box_id=box_id, image_id=row.image_id)
 
     regions = boxes.select("image_id", "box_id", "x", "y", "w", "h")
     boxed = with_boxes(images.select(*PICTURE), regions)

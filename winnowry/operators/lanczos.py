@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import ceil_div, div, indexes
+from winnowry.functions.numbers import ceil_div, chunks_of, div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
 from winnowry.operators.joins import lookup
@@ -62,12 +62,13 @@ def leading_right_vectors(
     |Gv - σ²v| is within ``tolerance`` times σ² for all its wanted vectors.
     """
     block = _DIRECTIONS_PER_VECTOR * k
-    all_panels = widths.withColumn("panel", F.explode(indexes(ceil_div(F.col("width"), panel_rows))))
+    panel_numbers = F.explode(indexes(ceil_div(F.col("width"), panel_rows)))
+    empty_panels = fan_out(widths.withColumn("panel", panel_numbers), *_PANEL)
     start = partial(_random_start, block=block, panel_rows=panel_rows)
-    panels = map_records(fan_out(all_panels, *_PANEL), start, _PANEL_SCHEMA)
+    panels = map_records(empty_panels, start, _PANEL_SCHEMA)
     spectra, vectors = [], []
     for _ in range(max_steps):
-        bases = checkpoint(_extend(cells, panels, block, panel_rows))
+        bases = checkpoint(_extend(cells, checkpoint(panels), block, panel_rows))
         steps = checkpoint(
             aggregate_blocks(
                 bases,
@@ -102,10 +103,7 @@ def _random_start(panel: Record, block: int, panel_rows: int) -> Iterator[Chunk]
 
 def _extend(cells: DataFrame, panels: DataFrame, block: int, panel_rows: int) -> DataFrame:
     """Apply G to the fresh directions and add both to the ``basis`` [S | GS] of each panel."""
-    rows = F.transform(
-        indexes(div(F.size("fresh"), block)),
-        lambda row: F.slice("fresh", (row * block + 1).cast("int"), block),
-    )
+    rows = chunks_of(F.col("fresh"), F.lit(block))
     directions = panels.select(*_PANEL, F.posexplode(rows).alias("row", "weights")).select(
         "matrix_id", (F.col("panel") * panel_rows + F.col("row")).alias("j"), "weights"
     )

@@ -76,9 +76,7 @@ def matmul(left: DataFrame, right: DataFrame, tile: int = TILE) -> DataFrame:
     fitting = (
         matrix_shapes(left)
         .select("matrix_id", "n_rows", F.col("n_cols").alias("n_inner"))
-        .join(
-            matrix_shapes(right).withColumnRenamed("n_rows", "n_inner"), ["matrix_id", "n_inner"]
-        )
+        .join(matrix_shapes(right).withColumnRenamed("n_rows", "n_inner"), ["matrix_id", "n_inner"])
     )
 
     def products(block: Record, tiles: Iterator[Record]) -> Iterator[np.ndarray]:
@@ -96,7 +94,8 @@ def matmul(left: DataFrame, right: DataFrame, tile: int = TILE) -> DataFrame:
 def column_covariance(cells: DataFrame, tile: int = TILE) -> DataFrame:
     """The population ``covariance`` of every pair of columns ``j1 <= j2`` of every matrix."""
     side = tile * _TILES_PER_BLOCK
-    shapes = matrix_shapes(cells).withColumns({"n_inner": F.col("n_rows"), "n_rows": F.col("n_cols")})
+    columns_by_columns = {"n_rows": F.col("n_cols"), "n_inner": F.col("n_rows")}
+    shapes = matrix_shapes(cells).withColumns(columns_by_columns)
 
     def summaries(block: Record, tiles: Iterator[Record]) -> Iterator[np.ndarray]:
         return (comoments(a, b) for a, b in _operands(block, tiles, side))

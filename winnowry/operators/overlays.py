@@ -19,6 +19,8 @@ from winnowry.operators.images import (
     with_boxes,
 )
 
+_PICTURES_PER_TASK = 256
+
 _FINISHED_SCHEMA = (
     "face_id bigint, image_id bigint, height int, width int, bgr binary,"
     " top int, bottom int, left int, right int"
@@ -37,7 +39,8 @@ def alpha_overlay(images: DataFrame, placements: DataFrame) -> DataFrame:
         F.col("bgr").alias("source_bgr"),
     )
     boxed = with_boxes(images, placements.where(F.col("overlay_h").isNotNull()))
-    return map_records(with_overlays(boxed, images, overlays, rows_per_salt=256), _finish, _FINISHED_SCHEMA)
+    paired = with_overlays(boxed, images, overlays, _PICTURES_PER_TASK)
+    return map_records(paired, _finish, _FINISHED_SCHEMA)
 
 
 def _finish(row: Record) -> Iterator[Chunk]:

@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import ceil_div, indexes
+from winnowry.workspace import is_local
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _POSITIONS_PER_CHUNK = 65_536
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a full-width stage has in this session."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -49,9 +49,10 @@ def is_readable() -> Column:
 
 
 def outcome(check_clues: bool = True) -> Column:
-    """The first fault of a parsed reply, or ``ok``. Without ``check_clues`` only the solution counts.
+    """The first fault of a parsed reply, or ``ok``.
 
-    A solution passes if no group repeats a digit, the blank included.
+    A solution passes if no group repeats a digit, the blank included. Without ``check_clues`` the
+    puzzle only has to be readable.
     """
     puzzle, solution = F.col("puzzle"), F.col("solution")
     return (
@@ -90,7 +91,8 @@ def solution_uniqueness(parsed: DataFrame) -> DataFrame:
 
     Only the solutions that fail the test on the packed board are taken apart to see where.
     """
-    rules, is_valid = boards.board_groups(), ~boards.has_repeat(F.col("solution"), count_blanks=True)
+    rules = boards.board_groups()
+    is_valid = ~boards.has_repeat(F.col("solution"), count_blanks=True)
     solutions = materialize(
         parsed.where(is_readable()).select("payload_id", "solution", is_valid.alias("valid"))
     )
@@ -105,10 +107,8 @@ def solution_uniqueness(parsed: DataFrame) -> DataFrame:
 
 def conflicting_cells(parsed: DataFrame) -> DataFrame:
     """The filled cells of either ``board`` whose ``digit`` repeats in a row, column or block."""
-    packed = _readable_boards(parsed).select(
-        "payload_id",
-        F.explode(F.map_from_arrays(F.lit(list(BOARDS)), F.array(*BOARDS))).alias("board", "packed"),
-    )
+    both = F.explode(F.map_from_arrays(F.lit(list(BOARDS)), F.array(*BOARDS)))
+    packed = _readable_boards(parsed).select("payload_id", both.alias("board", "packed"))
     cells = board_cells(packed.where(boards.has_repeat(F.col("packed"))), digit="packed")
     return quality.cell_conflicts(cells, ["payload_id", "board"], boards.board_groups(), "digit", 0)
 

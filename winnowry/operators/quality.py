@@ -18,12 +18,12 @@ def groups_unique(
     Returns ``rule_name, n_bad_groups, first_bad_group`` and whether the entity is ``valid`` under
     all rules. To enforce a domain as well, turn the values outside it into null first.
     """
-    memberships = F.array(
-        *(F.struct(F.lit(name).alias("rule_name"), key.alias("group")) for name, key in rules.items())
-    )
+    memberships = [
+        F.struct(F.lit(name).alias("rule_name"), key.alias("group")) for name, key in rules.items()
+    ]
     is_bad = F.col("n_values") != expected
     return (
-        cells.select(*entity, value, F.inline(memberships))
+        cells.select(*entity, value, F.inline(F.array(*memberships)))
         .groupBy(*entity, "rule_name", "group")
         .agg(F.count_distinct(value).alias("n_values"))
         .groupBy(*entity, "rule_name")
@@ -57,7 +57,7 @@ def cell_conflicts(
 def compare_cells(
     computed: DataFrame, expected: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
-    """Line two cell tables up by ``keys``: ``computed, expected, equal``, null where one has none."""
+    """Line two cell tables up by ``keys``: ``computed, expected, equal``. Absent cells are null."""
     left = computed.select(*keys, F.col(value).alias("computed"))
     right = expected.select(*keys, F.col(value).alias("expected"))
     paired = left.join(right, list(keys), "full")

@@ -50,7 +50,7 @@ def _with_model(points: DataFrame, fits: DataFrame, keys: Sequence[str], how: st
 
 
 def moments(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per data set: ``n_points``, means, population variances and covariance, and the range of x."""
+    """Per data set: ``n_points``, means, population variances and covariance, and range of x."""
     return points.groupBy(*keys).agg(*_moment_aggregates(is_usable()))
 
 
@@ -148,6 +148,7 @@ def refit_without_outliers(
     kept = F.col("residual").between(
         F.col("lower_fence") - tolerance, F.col("upper_fence") + tolerance
     )
-    rest = fenced.groupBy(*keys).agg(*_moment_aggregates(kept), F.count_if(~kept).alias("n_dropped"))
+    n_dropped = F.count_if(~kept).alias("n_dropped")
+    rest = fenced.groupBy(*keys).agg(*_moment_aggregates(kept), n_dropped)
     n_kept = F.col("n_points").alias("n_kept")
     return _with_weights(rest).select(*keys, n_kept, "n_dropped", "w0", "w1")

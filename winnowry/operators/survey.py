@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.functions.counting import approx_distinct_with_null, distinct_with_null
 from winnowry.functions.names import named
 from winnowry.functions.text import has_digit, normalize_answer
 from winnowry.operators import tabular
@@ -127,7 +128,7 @@ def pool_by_question(counts: DataFrame) -> DataFrame:
 
 
 def top_answers(counts: DataFrame, keys: Sequence[str], k: int = 6) -> DataFrame:
-    """The ``k`` commonest entries per group with their ``place``; ties go by answer, then column."""
+    """The ``k`` commonest entries per group with their ``place``; ties go by answer and column."""
     others = tabular.value_columns(counts, keys)
     order = [F.desc("n"), "answer", *(name for name in others if name not in ("answer", "n"))]
     return top_per_group(counts, keys, order, k).select(*keys, "place", *others)
@@ -165,13 +166,13 @@ def before_and_after_merge(
 
 
 def shared_column_profile(choices: DataFrame, freeform: DataFrame) -> DataFrame:
-    """Per survey and shared column, the distinct values, null included, before and after merging."""
+    """Per survey and shared column, `distinct_with_null` before and after merging."""
     shared = tabular.common_columns(choices, freeform, KEYS)
     versions = before_and_after_merge(choices, freeform, shared)
     counts = (
         tabular.melt(versions, ["source_table", "survey_id"], shared, "column_name", "value")
         .groupBy("survey_id", "column_name", "source_table")
-        .agg(tabular.distinct_with_null(F.col("value")).alias("n"))
+        .agg(distinct_with_null(F.col("value")).alias("n"))
     )
     per_source = [
         F.sum(F.when(F.col("source_table") == source, F.col("n")).otherwise(0)).alias(f"n_{source}")
@@ -181,13 +182,13 @@ def shared_column_profile(choices: DataFrame, freeform: DataFrame) -> DataFrame:
 
 
 def distinct_answer_estimates(responses: DataFrame) -> DataFrame:
-    """Per survey and column: ``n_filled`` cells and an estimate of ``n_distinct``, null included."""
+    """Per survey and column: ``n_filled`` cells and estimated ``n_distinct``, null included."""
     columns = tabular.value_columns(responses, KEYS)
     return (
         tabular.melt(responses, ["survey_id"], columns, "column_name", "value")
         .groupBy("survey_id", "column_name")
         .agg(
             F.count("value").alias("n_filled"),
-            tabular.approx_distinct_with_null(F.col("value")).alias("n_distinct"),
+            approx_distinct_with_null(F.col("value")).alias("n_distinct"),
         )
     )

@@ -5,21 +5,21 @@ strips are folded to a short matrix that one task can decompose; the long side n
 A matrix whose shorter side exceeds ``direct_width`` is decomposed by iteration instead.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import div, indexes
+from winnowry.functions.numbers import chunks_of
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.operators.blocks import aggregate_blocks, fold_exactly, fold_to_sketch, with_columns
+from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
 from winnowry.operators.matrices import finite_cells, matrix_shapes
 from winnowry.operators.partitioning import explode_range
+from winnowry.operators.strips import dense_blocks, rows_of, to_strips, with_basis
 from winnowry.workspace import checkpoint, materialize
 
 # At this width, the folded matrix takes up to 64 MB.
@@ -28,28 +28,40 @@ DIRECT_WIDTH = 2048
 # Singular values no greater than this share of the first are not part of a factorization.
 RANK_CUTOFF = 1e-4
 
-_STRIP_CELLS = 8192
 _ITERATION_TOLERANCE = 1e-9
 
 
+class _Factors(NamedTuple):
+    """Upright matrices as ``sigmas``, unit ``weights`` per ``j`` and scaled ones per ``i``."""
+
+    spectra: DataFrame
+    short_side: DataFrame
+    long_side: DataFrame
+
+
 def singular_values(cells: DataFrame) -> DataFrame:
     """All singular values, descending: ``component, sigma`` and the cumulative ``energy_share``.
 
     A whole spectrum needs memory in one task for the square of the matrix's shorter side.
     """
+    return aggregate_blocks(
+        to_strips(_upright(cells, _layouts(cells))),
+        ["matrix_id", "width"],
+        dense_blocks,
+        fold_exactly,
+        _spectrum,
+        "matrix_id bigint, component int, sigma double, energy_share double",
+    )
 
-    def spectrum(matrix: Record, folded: np.ndarray) -> Iterator[Chunk]:
-        sigmas = with_columns(np.linalg.svd(folded, compute_uv=False)[None], matrix.width)[0]
-        energy = np.cumsum((sigmas / (sigmas[0] or 1)) ** 2)
-        yield {
-            "component": np.arange(matrix.width) + 1,
-            "sigma": np.abs(sigmas),
-            "energy_share": energy / energy[-1] if sigmas[0] else None,
-        }
 
-    strips = _strips(_upright(cells, checkpoint(_layouts(cells))))
-    schema = "matrix_id bigint, component int, sigma double, energy_share double"
-    return aggregate_blocks(strips, ["matrix_id", "width"], _dense, fold_exactly, spectrum, schema)
+def _spectrum(matrix: Record, folded: np.ndarray) -> Iterator[Chunk]:
+    sigmas = with_columns(np.linalg.svd(folded, compute_uv=False)[None], matrix.width)[0]
+    energy = np.cumsum((sigmas / (sigmas[0] or 1)) ** 2)
+    yield {
+        "component": np.arange(matrix.width) + 1,
+        "sigma": np.abs(sigmas),
+        "energy_share": energy / energy[-1] if sigmas[0] else None,
+    }
 
 
 def svd(cells: DataFrame, k: int = 10, direct_width: int = DIRECT_WIDTH) -> DataFrame:
@@ -84,25 +96,26 @@ def svd(cells: DataFrame, k: int = 10, direct_width: int = DIRECT_WIDTH) -> Data
 
 
 def low_rank(cells: DataFrame, ranks: Sequence[int], direct_width: int = DIRECT_WIDTH) -> DataFrame:
-    """The best approximation of each rank ``k`` in ``ranks``, from one decomposition: ``k, i, j, v``.
+    """The best approximation of each rank ``k``, from a single decomposition: ``k, i, j, v``.
 
     Every row that has a record gets all its cells. They are neither rounded nor clipped.
     """
     _, vectors = _decompose(cells, max(ranks), direct_width)
-    short = vectors.where(~F.col("is_long")).select(
+    long_side = vectors.where("is_long")
+    short_side = vectors.where(~F.col("is_long")).select(
         "matrix_id",
         F.col("pos").alias("short_pos"),
         F.col("weights").alias("short_weights"),
         (F.col("length") * F.col("width")).alias("n_cells"),
     )
-    pairs = lookup(vectors.where("is_long"), short, ["matrix_id"], weight=F.col("n_cells"), stored=True)
+    new_cells = lookup(long_side, short_side, ["matrix_id"], weight=F.col("n_cells"), stored=True)
 
     def approximation(k: int) -> Column:
-        terms = (F.col("weights")[place] * F.col("short_weights")[place] for place in range(k))
-        return F.struct(F.lit(k).alias("k"), _balanced_sum(list(terms)).alias("v"))
+        terms = [F.col("weights")[place] * F.col("short_weights")[place] for place in range(k)]
+        return F.struct(F.lit(k).alias("k"), _balanced_sum(terms).alias("v"))
 
     is_tall = F.col("side") == "u"
-    return pairs.select("*", F.inline(F.array(*map(approximation, ranks)))).select(
+    return new_cells.select("*", F.inline(F.array(*map(approximation, ranks)))).select(
         "matrix_id",
         "k",
         F.when(is_tall, F.col("pos")).otherwise(F.col("short_pos")).alias("i"),
@@ -111,62 +124,26 @@ def low_rank(cells: DataFrame, ranks: Sequence[int], direct_width: int = DIRECT_
     )
 
 
-def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> DataFrame:
-    """Up to ``k`` orthonormal directions for each matrix's rows: ``component, direction, residual``.
-
-    The residual, the Frobenius norm of what the directions miss, is at most ``1 + slack`` times the
-    least possible. Work and memory grow with the number of columns, not with its square.
-    """
-    height = k + math.ceil(k / ((1 + slack) ** 2 - 1))
-    layouts = matrix_shapes(cells).select(
-        "matrix_id",
-        "n_records",
-        F.col("n_cols").alias("width"),
-        F.least(F.lit(k), "n_rows", "n_cols").alias("rank"),
-    )
-    sized = lookup(finite_cells(cells), layouts, ["matrix_id"], weight=F.col("n_records"))
-    keys = ["matrix_id", "width", "n_records", "rank"]
-    strips = checkpoint(_strips(sized))
-
-    def leading_directions(matrix: Record, sketch: np.ndarray) -> Iterator[Chunk]:
-        padded = with_columns(sketch.T, max(len(sketch), matrix.rank)).T
-        yield {"basis": np.linalg.svd(padded, full_matrices=False).Vh[: matrix.rank].reshape(1, -1)}
-
-    def squared_error(strip: Record) -> Iterator[Chunk]:
-        rows, basis = _rows_of(strip)[1], strip.basis.reshape(-1, strip.width)
-        yield {"matrix_id": strip.matrix_id, "error": np.sum((rows - rows @ basis.T @ basis) ** 2)}
-
-    fold = partial(fold_to_sketch, height=height)
-    schema = "matrix_id bigint, width bigint, n_records bigint, basis array<double>"
-    bases = checkpoint(aggregate_blocks(strips, keys, _dense, fold, leading_directions, schema))
-    residuals = (
-        map_records(_with_basis(strips, bases), squared_error, "matrix_id bigint, error double")
-        .groupBy("matrix_id")
-        .agg(F.sqrt(F.sum("error")).alias("residual"))
-    )
-    directions = F.posexplode(_rows_of_basis(F.col("width"))).alias("place", "direction")
-    return (
-        bases.join(residuals, "matrix_id")
-        .select("matrix_id", directions, "residual")
-        .select("matrix_id", (F.col("place") + 1).alias("component"), "direction", "residual")
-    )
+def _balanced_sum(terms: list[Column]) -> Column:
+    """A sum whose expression tree stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
 
 
 def _layouts(cells: DataFrame) -> DataFrame:
-    return matrix_shapes(cells).withColumns(
-        {
-            "is_turned": F.col("n_cols") > F.col("n_rows"),
-            "width": F.least("n_rows", "n_cols"),
-            "length": F.least(F.greatest("n_rows", "n_cols"), F.greatest("n_records", "n_cols")),
-        }
+    """`matrix_shapes` with the short side's ``width`` and a bound on the long side's entries."""
+    length = F.least(F.greatest("n_rows", "n_cols"), F.greatest("n_records", "n_cols"))
+    return checkpoint(
+        matrix_shapes(cells)
+        .withColumn("is_turned", F.col("n_cols") > F.col("n_rows"))
+        .withColumns({"width": F.least("n_rows", "n_cols"), "length": length})
     )
 
 
 def _upright(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The cells with ``i`` along the long side and ``j`` along the short side, of length ``width``."""
-    laid_out = lookup(finite_cells(cells), layouts, ["matrix_id"], weight=F.col("n_records"), stored=True)
-    turned, i, j = F.col("is_turned"), F.col("i"), F.col("j")
-    return laid_out.select(
+    """The cells with ``i`` along the long side and ``j`` along the short side."""
+    turned, i, j, load = F.col("is_turned"), F.col("i"), F.col("j"), F.col("n_records")
+    return lookup(finite_cells(cells), layouts, ["matrix_id"], weight=load, stored=True).select(
         "matrix_id",
         "width",
         "n_records",
@@ -176,102 +153,79 @@ def _upright(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _strips(cells: DataFrame) -> DataFrame:
-    strip = div(F.col("i"), F.greatest(div(F.lit(_STRIP_CELLS), F.col("width")), F.lit(1)))
-    per_matrix = cells.drop("i", "j", "v").columns
-    return (
-        cells.groupBy(*per_matrix, strip)
-        .agg(F.collect_set(F.struct("i", "j", "v")).alias("cells"))
-        .select(*per_matrix, "cells.i", "cells.j", "cells.v")
-    )
-
-
-def _rows_of(strip: Record) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of a strip's rows that have a record, and those rows in full."""
-    row_ids, places = np.unique(strip.i, return_inverse=True)
-    rows = np.zeros((len(row_ids), strip.width))
-    rows[places, strip.j] = strip.v
-    return row_ids, rows
-
-
-def _dense(matrix: Record, strips: Iterator[Record]) -> Iterator[np.ndarray]:
-    return (_rows_of(strip)[1] for strip in strips)
-
-
-def _with_basis(strips: DataFrame, bases: DataFrame) -> DataFrame:
-    per_matrix = bases.select("matrix_id", F.col("n_records").alias("load"), "basis")
-    return lookup(strips, per_matrix, ["matrix_id"], weight=F.col("load"), stored=True)
-
-
-def _rows_of_basis(length: Column) -> Column:
-    return F.transform(
-        indexes(div(F.size("basis"), length)),
-        lambda row: F.slice("basis", (row * length + 1).cast("int"), length.cast("int")),
-    )
-
-
-def _balanced_sum(terms: list[Column]) -> Column:
-    """A sum whose expression tree stays shallow however many terms it has."""
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
-
-
 def _decompose(cells: DataFrame, k: int, direct_width: int) -> tuple[DataFrame, DataFrame]:
     """Each matrix's ``sigmas``, and ``k`` ``weights`` for every ``side`` and ``pos``.
 
     The vectors of the side that ``is_long`` are scaled by their singular values.
     """
-    layouts = checkpoint(_layouts(cells))
+    layouts = _layouts(cells)
     upright = _upright(cells, layouts)
-    is_direct = F.col("width") <= direct_width
-    parts = _decompose_directly(upright.where(is_direct), k)
-    if not layouts.where(~is_direct).isEmpty():
-        more = _decompose_by_iteration(upright.where(~is_direct), layouts.where(~is_direct), k)
-        parts = [direct.unionByName(iterated) for direct, iterated in zip(parts, more)]
-    spectra, short, long = parts
-
-    found = short.select("matrix_id", F.lit(False).alias("is_long"), F.col("j").alias("pos"), "weights")
-    found = found.union(long.select("matrix_id", F.lit(True), "i", "weights"))
-    rows = cells.select("matrix_id", F.col("i").cast("long").alias("pos")).distinct()
-    rows = lookup(rows, layouts, ["matrix_id"], weight=F.col("length"), stored=True)
-    columns = explode_range(layouts, "matrix_id", "n_cols", "pos")
+    is_large = F.col("width") > direct_width
+    factors = _factor_directly(upright.where(~is_large), k)
+    if not layouts.where(is_large).isEmpty():
+        iterated = _factor_by_iteration(upright.where(is_large), layouts.where(is_large), k)
+        factors = _Factors(*map(DataFrame.unionByName, factors, iterated))
+
+    found = (
+        factors.short_side.select("matrix_id", F.lit(False), "j", "weights")
+        .union(factors.long_side.select("matrix_id", F.lit(True), "i", "weights"))
+        .toDF("matrix_id", "is_long", "pos", "weights")
+    )
     vectors = (
-        rows.withColumn("side", F.lit("u"))
-        .unionByName(columns.withColumn("side", F.lit("v")))
-        .withColumn("is_long", F.col("is_turned") == (F.col("side") == "v"))
+        _positions(cells, layouts)
         .join(found.hint("merge"), ["matrix_id", "is_long", "pos"], "left")
         .withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(0.0), k)))
-        .select("matrix_id", "length", "width", "side", "is_long", "pos", "weights")
     )
-    return spectra, materialize(vectors)
+    return factors.spectra, materialize(vectors)
+
+
+def _positions(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows that have a record, and all columns."""
+    stored_rows = cells.select("matrix_id", F.col("i").cast("long").alias("pos")).distinct()
+    rows = lookup(stored_rows, layouts, ["matrix_id"], weight=F.col("length"), stored=True)
+    columns = explode_range(layouts, "matrix_id", "n_cols", "pos")
+    is_long = F.col("is_turned") == (F.col("side") == "v")
+    return (
+        rows.withColumn("side", F.lit("u"))
+        .unionByName(columns.withColumn("side", F.lit("v")))
+        .select("matrix_id", "length", "width", "side", is_long.alias("is_long"), "pos")
+    )
 
 
-def _decompose_directly(upright: DataFrame, k: int) -> list[DataFrame]:
+def _factor_directly(upright: DataFrame, k: int) -> _Factors:
     def right_vectors(matrix: Record, folded: np.ndarray) -> Iterator[Chunk]:
         _, sigmas, directions = np.linalg.svd(folded, full_matrices=False)
         basis = with_columns(directions.T, k).reshape(1, -1)
         yield {"sigmas": with_columns(sigmas[None], k), "basis": basis}
 
     def projections(strip: Record) -> Iterator[Chunk]:
-        row_ids, rows = _rows_of(strip)
-        yield {"matrix_id": strip.matrix_id, "i": row_ids, "weights": rows @ strip.basis.reshape(-1, k)}
-
-    strips = checkpoint(_strips(upright))
-    keys = ["matrix_id", "n_records"]
-    schema = "matrix_id bigint, n_records bigint, sigmas array<double>, basis array<double>"
-    bases = checkpoint(aggregate_blocks(strips, keys, _dense, fold_exactly, right_vectors, schema))
-    return [
-        bases.select("matrix_id", "sigmas"),
-        bases.select("matrix_id", F.posexplode(_rows_of_basis(F.lit(k))).alias("j", "weights")),
-        map_records(
-            _with_basis(strips, bases), projections, "matrix_id long, i long, weights array<double>"
-        ),
-    ]
-
-
-def _decompose_by_iteration(upright: DataFrame, layouts: DataFrame, k: int) -> list[DataFrame]:
-    cells = materialize(upright.where(F.col("v") != 0).select("matrix_id", "i", "j", "v").distinct())
-    widths = layouts.select("matrix_id", "width")
-    spectra, short = leading_right_vectors(cells, widths, k, _ITERATION_TOLERANCE)
-    short = checkpoint(short)
-    return [spectra, short, multiply_vectors(cells, short, "j", k)]
+        row_ids, rows = rows_of(strip)
+        weights = rows @ strip.basis.reshape(-1, k)
+        yield {"matrix_id": strip.matrix_id, "i": row_ids, "weights": weights}
+
+    strips = checkpoint(to_strips(upright))
+    bases = checkpoint(
+        aggregate_blocks(
+            strips,
+            ["matrix_id", "n_records"],
+            dense_blocks,
+            fold_exactly,
+            right_vectors,
+            "matrix_id bigint, n_records bigint, sigmas array<double>, basis array<double>",
+        )
+    )
+    basis_rows = F.posexplode(chunks_of(F.col("basis"), F.lit(k))).alias("j", "weights")
+    projected_schema = "matrix_id bigint, i bigint, weights array<double>"
+    return _Factors(
+        spectra=bases.select("matrix_id", "sigmas"),
+        short_side=bases.select("matrix_id", basis_rows),
+        long_side=map_records(with_basis(strips, bases), projections, projected_schema),
+    )
+
+
+def _factor_by_iteration(upright: DataFrame, layouts: DataFrame, k: int) -> _Factors:
+    nonzero = upright.where(F.col("v") != 0).select("matrix_id", "i", "j", "v")
+    cells, widths = materialize(nonzero.distinct()), layouts.select("matrix_id", "width")
+    spectra, vectors = leading_right_vectors(cells, widths, k, _ITERATION_TOLERANCE)
+    vectors = checkpoint(vectors)
+    return _Factors(spectra, vectors, multiply_vectors(cells, vectors, "j", k))

@@ -3,12 +3,11 @@
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.names import named
 from winnowry.operators.joins import lookup
-from winnowry.operators.vocabulary import SKETCH_BITS
 from winnowry.workspace import materialize
 
 # The spellings of a missing value. They are matched exactly: 'none' and ' NA' are values.
@@ -28,9 +27,9 @@ def common_columns(left: DataFrame, right: DataFrame, keys: Collection[str]) ->
 def nullify_missing(table: DataFrame, marks: Collection[str] = MISSING_MARKS) -> DataFrame:
     """Turn every text cell that spells a missing value into null."""
     missing = F.lit(list(marks)).cast("array<string>")
-    text_columns = [name for name, kind in table.dtypes if kind == "string"]
+    cells = {name: named(name) for name, kind in table.dtypes if kind == "string"}
     return table.withColumns(
-        {name: F.when(~F.array_contains(missing, named(name)), named(name)) for name in text_columns}
+        {name: F.when(~F.array_contains(missing, cell), cell) for name, cell in cells.items()}
     )
 
 
@@ -94,13 +93,3 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .withColumn("place", F.sum("_tied").over(commoner_first) - F.col("_tied") + 1)
     )
     return lookup(counts, places, [*keys, "n"], weight=F.col("_tied")).drop("_tied")
-
-
-def distinct_with_null(value: Column) -> Column:
-    """Aggregate: the exact number of distinct values, with null as one of them."""
-    return F.count_distinct(value.isNull(), F.coalesce(value.cast("string"), F.lit("")))
-
-
-def approx_distinct_with_null(value: Column) -> Column:
-    """Aggregate: `distinct_with_null` from a HyperLogLog sketch, typically within 1%."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS))

@@ -5,12 +5,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from winnowry.functions.counting import distinct_sketch
 from winnowry.functions.text import without_blanks
 from winnowry.operators.sentences import Analyzer, document_sentences, document_terms, passages
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
-SKETCH_BITS = 14
-
 _SKETCH_MERGERS = 128
 
 
@@ -45,7 +43,7 @@ def vocabulary_growth(documents: DataFrame, analyzer: Analyzer, date: str) -> Da
     sketches = (
         document_terms(documents, analyzer)
         .groupBy(date)
-        .agg(F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"))
+        .agg(distinct_sketch(F.col("term")).alias("sketch"))
     )
     dates = documents.groupBy(date).agg(F.count("*").alias("n_documents"))
     so_far = F.hll_union_agg("sketch").over(Window.orderBy(date))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from winnowry.operators import generators, matrices, svd
+from winnowry.operators.basis import approximate_basis
 from winnowry.operators.components import principal_components
 from winnowry.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def matrix_low_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_matrix_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best ten-dimensional basis for the rows of each matrix, from a sketch."""
-    return svd.approximate_basis(_cells(spark, data_dir), RANK)
+    return approximate_basis(_cells(spark, data_dir), RANK)
 
 
 def embedding_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def image_rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def face_and_eye_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the faces of at least 150 by 150 pixels and their eyes, in the layout of a box table."""
-    return pictures.find_faces(spark, table_path(data_dir, "images"), scratch_folder(spark, "faces"))
+    output = scratch_folder(spark, "faces")
+    return pictures.find_faces(spark, table_path(data_dir, "images"), output)
 
 
 def absolute_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def survey_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_overlay_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the choices, update the stored table from the free text, and show the shared columns."""
+    """Store the choices, update them from the free text, and show the shared columns."""
     choices, freeform = _paths(data_dir)
     folder = scratch_folder(spark, "responses")
     surveys.store_responses(spark, choices, folder)

@@ -14,14 +14,13 @@ from winnowry.sources import text_files
 from winnowry.sources.corpus import as_documents
 from winnowry.sources.index_files import load_index, load_scores
 from winnowry.sources.tables import read_table, table_path
+from winnowry.streaming.feeds import replay
 from winnowry.workspace import scratch_folder
 
 # The stop words and the search terms for the multilingual documents table.
 DOCUMENT_STOP_WORDS = ("the", "of", "and", "to", "in", "a", "de", "la", "der", "en")
 DOCUMENT_SEARCH = ("re", "on")
 
-_DELIVERY_BATCHES = 3
-
 
 def _books(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     return as_documents(read_table(spark, data_dir, "books"), *carried)
@@ -76,7 +75,8 @@ def clean_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the books, their sentences before and after cleaning, their tokens and terms."""
-    return of_books(vocabulary.corpus_summary(_books(spark, data_dir), book_analyzer(spark, data_dir)))
+    analyzer = book_analyzer(spark, data_dir)
+    return of_books(vocabulary.corpus_summary(_books(spark, data_dir), analyzer))
 
 
 def longest_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +102,9 @@ def book_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries, batch by batch, into a stored index of each file's latest content."""
-    deliveries = _books(spark, data_dir, "file_name", "received_at")
-    analyzer = book_analyzer(spark, data_dir)
+    deliveries = as_documents(replay(spark, data_dir, "books"), "file_name", "received_at")
     stored = DeliveryIndex(spark, scratch_folder(spark, "index"))
-    for batch in range(_DELIVERY_BATCHES):
-        in_batch = F.pmod(F.xxhash64("doc_id"), F.lit(_DELIVERY_BATCHES)) == batch
-        stored.merge(deliveries.where(in_batch), analyzer)
+    stored.follow(deliveries, book_analyzer(spark, data_dir)).awaitTermination()
     stored.compact()
     return of_books(stored.postings())
 
@@ -162,7 +159,7 @@ def document_search_with_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def batch_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the whole search log: how many sentences each request finds, the first and the last."""
+    """Answer the whole search log: each request's number of hits, and its first and last."""
     book_index = index.build_index(_corpus_sentences(spark, data_dir))
     requests = read_table(spark, data_dir, "search_requests")
     return search.answer_requests(book_index, requests).drop("n_documents")

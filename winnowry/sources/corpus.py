@@ -25,7 +25,7 @@ def load_documents(spark: SparkSession, path: str) -> DataFrame:
 def load_analyzer(
     spark: SparkSession, stop_list: str | None, rules: Analyzer = Analyzer()
 ) -> Analyzer:
-    """Add to ``rules`` the stop words of a text file or of a table of its lines, if one is given."""
+    """Add to ``rules`` the stop words of a text file or of a table of its lines, if given."""
     if stop_list is None:
         return rules
     if is_table(spark, stop_list):

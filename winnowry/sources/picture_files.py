@@ -65,7 +65,8 @@ def read_image_pixels(spark: SparkSession, path: str) -> DataFrame:
     """Read picture files as ``image_id, y, x, red, green, blue, alpha``, opaque unless they say."""
 
     def unpacked(picture: Record) -> Iterator[Chunk]:
-        return pixel_chunks(channels_of(_in_color(picture)), image_id=picture.image_id, alpha=OPAQUE)
+        planes = channels_of(_in_color(picture))
+        return pixel_chunks(planes, image_id=picture.image_id, alpha=OPAQUE)
 
     pictures = _decoded(spark, path).where(F.col("height") > 0)
     return map_records(pictures, unpacked, f"{PIXEL_SCHEMA}, alpha int")

@@ -82,8 +82,9 @@ def _decode_slice(part: Record) -> Iterator[Chunk]:
         raise ValueError(f"{part.path} does not hold what its header says: {header}")
 
     # Every depth is widened to 32 bits; only 8-bit samples are stored without a sign.
+    signed = raw ^ 128 if width == 1 else raw
     widened = np.zeros((end - start, header.nchannels, 4), np.uint8)
-    widened[..., 4 - width :] = (raw ^ 128 if width == 1 else raw).reshape(-1, header.nchannels, width)
+    widened[..., 4 - width :] = signed.reshape(-1, header.nchannels, width)
     yield {
         "clip_id": part.clip_id,
         "idx": part.first_idx + np.arange(start, end),
@@ -94,4 +95,6 @@ def _decode_slice(part: Record) -> Iterator[Chunk]:
 
 def load_recordings(spark: SparkSession, path: str) -> DataFrame:
     """Load samples from a Parquet table or from WAV files."""
-    return read_as(spark, path, "audio_samples") if is_table(spark, path) else read_audio(spark, path)
+    if is_table(spark, path):
+        return read_as(spark, path, "audio_samples")
+    return read_audio(spark, path)

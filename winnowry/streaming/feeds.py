@@ -20,7 +20,7 @@ def watch_folder(
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of ``n_batches`` batches or more, to backfill a streaming job.
 
     A table of enough files is streamed in place. A smaller one is first copied into more files.
     """
@@ -30,4 +30,4 @@ def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -
         folder = f"{scratch_folder(spark, 'replay')}/{table}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
     n_files = count_matches(spark, f"{folder}/*.parquet")
-    return watch_folder(spark, folder, table, math.ceil(n_files / n_batches))
+    return watch_folder(spark, folder, table, max(n_files // n_batches, 1))

@@ -1,13 +1,51 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from winnowry.operators.partitioning import SHUFFLE_PARTITIONS, task_count
 from winnowry.sources.batch_table import BatchTable, Merge
 from winnowry.workspace import scratch_scope
 
+# Without a watermark, state grows with the keys that were seen, so it must not live in the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_batches(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    folder: str,
+    output_mode: str = "append",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand each batch of a stream to ``write``, resuming from the progress kept in ``folder``.
+
+    With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped, and without one
+    until the input is worked off. State settings that the session leaves open are chosen here, for
+    this query only.
+    """
+    conf = stream.sparkSession.conf
+    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: task_count(stream.sparkSession)}
+    unset = [key for key in defaults if conf.get(key, None) is None]
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
+    try:
+        for key in unset:
+            conf.set(key, defaults[key])
+        return writer.start(checkpointLocation=f"{folder}/progress")
+    finally:
+        for key in unset:
+            conf.unset(key)
+
 
 class StreamingJob(ABC):
     """A stream transformation whose output, state and progress are kept in one folder.
@@ -27,7 +65,7 @@ class StreamingJob(ABC):
         """The streaming part of the work, whose batches go to `changes`."""
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch changes in the output. Side tables are written here, so they commit first."""
+        """What a batch changes in the output. Side tables are written here, to commit first."""
         return batch
 
     def result(self) -> DataFrame:
@@ -35,16 +73,9 @@ class StreamingJob(ABC):
         return self._output.read()
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start a query that runs at an ``interval``, or else ends when the input is worked off."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._write)
-            .option("checkpointLocation", f"{self._folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        """Start the job in the background; see `start_batches`."""
+        stream = self.transform(*streams)
+        return start_batches(stream, self._write, self._folder, self.output_mode, interval)
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Work off all input that has arrived and return the `result`."""

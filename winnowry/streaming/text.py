@@ -86,7 +86,8 @@ class SearchAnswers(StreamingJob):
         return requests.select("request_id", "terms").dropDuplicates(["request_id"])
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return answer_requests(load_index(batch.sparkSession, self._index_folder), materialize(batch))
+        index = load_index(batch.sparkSession, self._index_folder)
+        return answer_requests(index, materialize(batch))
 
 
 class DailySearchTerms(StreamingJob):
