@@ -12,14 +12,28 @@ from winnowry.workspace import scratch_scope
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# On tiny inputs most time goes to Hadoop, which starts a process for every local file it creates.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory) -> SparkSession:
     settings = {
+        **_FOR_TINY_JOBS,
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the time zone of the session.
@@ -56,6 +70,13 @@ def no_broadcasts(set_conf) -> None:
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def state_on_disk(set_conf) -> None:
+    """Keep streaming state in RocksDB, as sessions outside the tests do."""
+    provider = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+    set_conf("spark.sql.streaming.stateStore.providerClass", provider)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

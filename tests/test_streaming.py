@@ -99,11 +99,11 @@ def test_merged_responses_keep_all_choice_columns(survives):
     assert stored == sorted(row[:3] for row in odd_tables.survey_choices())
 
 
-def test_frame_energy(survives):
+def test_frame_energy(state_on_disk, survives):
     survives(FrameEnergy, [], ["audio_samples"], streams_sql.STREAM_FRAME_ENERGY)
 
 
-def test_live_regression(survives):
+def test_live_regression(state_on_disk, survives):
     survives(LiveRegression, [], ["series_points"], streams_sql.STREAM_REGRESSION_WEIGHTS)
 
 

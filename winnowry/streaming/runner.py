@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +11,6 @@ from winnowry.operators.partitioning import SHUFFLE_PARTITIONS, task_count
 from winnowry.sources.batch_table import BatchTable, Merge
 from winnowry.workspace import scratch_scope
 
-# Without a watermark, state grows with the keys that were seen, so it must not live in the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_batches(
     stream: DataFrame,
@@ -30,21 +22,17 @@ def start_batches(
     """Hand each batch of a stream to ``write``, resuming from the progress kept in ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped, and without one
-    until the input is worked off. State settings that the session leaves open are chosen here, for
-    this query only.
+    until the input is worked off.
     """
-    conf = stream.sparkSession.conf
-    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: task_count(stream.sparkSession)}
-    unset = [key for key in defaults if conf.get(key, None) is None]
+    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-    try:
-        for key in unset:
-            conf.set(key, defaults[key])
+    with ExitStack() as restore:
+        # A query keeps its first number of state partitions for good and never merges small ones.
+        if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+            spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+            restore.callback(spark.conf.unset, SHUFFLE_PARTITIONS)
         return writer.start(checkpointLocation=f"{folder}/progress")
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 class StreamingJob(ABC):
