@@ -144,6 +144,14 @@ def test_iteration_works_across_panels_and_reports_a_failure_to_converge(spark):
         leading_right_vectors(cells, widths, 2, 1e-9, max_steps=1)
 
 
+def test_iteration_finds_the_few_values_that_stand_out_of_a_flat_spectrum(spark):
+    diagonal = "if(id < 2, 1.06 - id / 50, 1 + sin(id) / 1000) AS v"
+    cells = materialize(spark.range(2000).selectExpr("0L AS matrix_id", "id i", "id j", diagonal))
+    widths = spark.createDataFrame([(0, 2000)], "matrix_id long, width long")
+    spectra, _ = leading_right_vectors(cells, widths, 2, tolerance=0.03)
+    assert_allclose(spectra.first().sigmas, [1.06, 1.04], rtol=0.002)
+
+
 def test_products_and_covariances_across_many_blocks(spark):
     random = np.random.default_rng(3)
     left, right = random.normal(size=(19, 27)), random.normal(size=(27, 11))

@@ -10,7 +10,9 @@ from winnowry.operators.boxes import absolute_boxes, faces
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import usable_pictures
 from winnowry.plans.pictures import detected_face_overlays, face_and_eye_detection
+from winnowry.sources.picture_files import read_images
 from winnowry.sources.tables import read_table, table_path
+from winnowry.sources.versions import Versions
 
 
 def draw_face(canvas: np.ndarray, left: int, top: int, side: int, skin: tuple) -> None:
@@ -77,10 +79,13 @@ def test_overlays_go_on_detected_faces_from_a_table_and_from_files(spark, tmp_pa
     np.testing.assert_allclose(covered, expected, atol=8)
 
     files = export_images(spark, table_path(data_dir, "images"), str(tmp_path / "files"))
-    finished = overlay_faces(spark, files, str(tmp_path / "faces"), overlay_id=2).first()
+    output = str(tmp_path / "faces")
+    finished = overlay_faces(spark, files, output, overlay_id=2, png_files=True).first()
     _, top, bottom, left, right = covered[0]
     canvas[top:bottom, left:right] = 0
     assert finished.bgr == canvas.tobytes()
+    saved = read_images(spark, f"{Versions(spark, output).latest()}/pictures")
+    assert rows_of(saved, "image_id", "bgr") == [(finished.face_id, finished.bgr)]
 
 
 def test_odd_pictures_hold_no_faces(spark, odd_dir):

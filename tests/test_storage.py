@@ -22,6 +22,7 @@ def test_a_stopped_run_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert output.read("numbers").count() == 1
     output.publish_tables(numbers=spark.range(3))
     assert output.read("numbers").count() == 3
+    assert output.superseded() == [output.committed()[0]]
 
 
 @pytest.mark.parametrize(
@@ -40,6 +41,9 @@ def test_batches_count_once_before_and_after_compaction(spark, tmp_path, merge,
     assert rows_of(table.read()) == expected
     table.compact()
     assert rows_of(table.changes(), "key", "n") == expected
+    in_use = " ".join(table.changes().inputFiles())
+    assert len(table.superseded()) == (4 if merge else 3)
+    assert not any(path in in_use for path in table.superseded())
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
+from winnowry import filesystem
 from winnowry.jobs.retrieval import parse_searches
 from winnowry.plans import streams_sql
 from winnowry.plans.books import BOOK_SEARCHES, book_analyzer, of_books, saved_index
 from winnowry.plans.streams import SINGLE_CHOICE_COLUMNS
 from winnowry.plans.text_sql import ANALYZED_BOOKS
-from winnowry.sources import filesystem
 from winnowry.sources.corpus import as_documents
 from winnowry.streaming.audio import FrameEnergy
 from winnowry.streaming.feeds import replay, watch_folder

@@ -1,6 +1,8 @@
 """String expressions: white space, sentence boundaries, tokens and term weights."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,7 +93,7 @@ def join_tokens(tokens: Column) -> Column:
 def matching_searches(tokens: Column, searches: Mapping[str, Collection[str]]) -> Column:
     """The names of the searches whose terms are all among the tokens; no terms match nothing."""
     matches = [
-        F.when(F.size(F.array_except(F.lit(sorted(terms)), tokens)) == 0, F.lit(name))
+        F.when(reduce(and_, (F.array_contains(tokens, term) for term in terms)), F.lit(name))
         for name, terms in searches.items()
         if terms
     ]

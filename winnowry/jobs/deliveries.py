@@ -38,7 +38,7 @@ class DeliveryIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = BatchTable(spark, folder, _without_replaced)
+        self.table = BatchTable(spark, folder, _without_replaced)
 
     def merge(self, deliveries: DataFrame, analyzer: Analyzer) -> None:
         """Apply ``doc_id, file_name, received_at, text`` atomically; repeating changes nothing."""
@@ -51,7 +51,7 @@ class DeliveryIndex:
                 .withColumn("term", F.explode(F.array_distinct("tokens")))
                 .drop("tokens")
             )
-            self._table.apply(postings.unionByName(receipts, allowMissingColumns=True))
+            self.table.apply(postings.unionByName(receipts, allowMissingColumns=True))
 
     def follow(
         self, deliveries: DataFrame, analyzer: Analyzer, interval: str | None = None
@@ -64,17 +64,17 @@ class DeliveryIndex:
     def compact(self) -> None:
         """Rewrite the index without the postings of replaced deliveries."""
         with scratch_scope():
-            self._table.compact()
+            self.table.compact()
 
     def postings(self) -> DataFrame:
         """The index as it stands: ``file_name, term, sent_no, doc_id``."""
-        stored = self._table.read().where(F.col("term").isNotNull())
+        stored = self.table.read().where(F.col("term").isNotNull())
         return stored.select("file_name", "term", "sent_no", "doc_id")
 
     def _winners(self, receipts: DataFrame) -> DataFrame:
         newest = top_per_group(receipts, ["file_name"], [_recency().desc()], 1)
-        if self._table.exists():
-            stored = _deliveries_in_force(self._table.changes())
+        if self.table.exists():
+            stored = _deliveries_in_force(self.table.changes())
             is_news = F.col("in_force").isNull() | (_recency() > F.col("in_force"))
             newest = newest.join(stored, "file_name", "left").where(is_news)
         return materialize(newest.select(receipts.columns))

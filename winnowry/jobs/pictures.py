@@ -57,11 +57,13 @@ def overlay_faces(
     boxes: str | None = None,
     overlay_id: int | None = None,
     min_side: int = MIN_FACE_SIDE,
+    png_files: bool = False,
 ) -> DataFrame:
     """Put an overlay on the eyes of every face, and save one ``finished`` picture per face.
 
     Faces come from the ``boxes`` table, or else are detected. The overlay is the picture that
-    ``overlay_id`` names, or else the one that each picture names itself.
+    ``overlay_id`` names, or else the one that each picture names itself. With ``png_files`` the
+    results are also saved as ``pictures/<face_id>.png``.
     """
     pictures = load_images(spark, images)
     if overlay_id is not None:
@@ -69,6 +71,10 @@ def overlay_faces(
     found = read_as(spark, boxes, "boxes") if boxes else detect_faces_and_eyes(pictures, min_side)
     placements = overlay_placement(found, pictures)
     large = materialize(placements.where(F.least("w", "h") >= min_side))
-    return Versions(spark, output).publish_tables(
-        finished=alpha_overlay(pictures, large), unusable=unusable_pictures(pictures)
-    )["finished"]
+    with Versions(spark, output).publish() as path:
+        alpha_overlay(pictures, large).write.parquet(f"{path}/finished")
+        unusable_pictures(pictures).write.parquet(f"{path}/unusable")
+        finished = spark.read.parquet(f"{path}/finished")
+        if png_files:
+            write_images(finished.withColumn("image_id", F.col("face_id")), f"{path}/pictures")
+    return finished

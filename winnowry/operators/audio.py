@@ -68,7 +68,7 @@ def _normalized(frames: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
     )
     scaled = minmax_normalize(F.col("energy"), F.col("quietest"), F.col("loudest"))
-    joined = lookup(frames, clips, ["clip_id"], weight=F.col("n_records"), rows_per_salt=50_000)
+    joined = lookup(frames, clips, ["clip_id"], weight=F.col("n_records"))
     return joined.withColumn("norm_energy", scaled)
 
 

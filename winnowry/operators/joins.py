@@ -14,7 +14,7 @@ from winnowry.functions.numbers import ceil_div, indexes
 from winnowry.operators.partitioning import task_count
 from winnowry.workspace import checkpoint
 
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 50_000
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and joins well without a salt.
 _SALTED_KEYS = 10_000

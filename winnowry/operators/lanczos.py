@@ -26,6 +26,10 @@ PANEL_ROWS = 1024
 _DIRECTIONS_PER_VECTOR = 4
 _KEPT_STEPS = 3
 
+# In a nearly flat spectrum even random vectors have small residuals. Only an exact result ends the
+# iteration before it has had this many steps to bring the greatest values out.
+_TRIAL_STEPS = 4
+
 # Residuals below this share of the greatest eigenvalue are floating-point noise.
 _NOISE = 1e-12
 
@@ -67,7 +71,8 @@ def leading_right_vectors(
     start = partial(_random_start, block=block, panel_rows=panel_rows)
     panels = map_records(empty_panels, start, _PANEL_SCHEMA)
     spectra, vectors = [], []
-    for _ in range(max_steps):
+    for step_no in range(max_steps):
+        accepted = tolerance if step_no >= _TRIAL_STEPS else 0.0
         bases = checkpoint(_extend(cells, checkpoint(panels), block, panel_rows))
         steps = checkpoint(
             aggregate_blocks(
@@ -75,7 +80,7 @@ def leading_right_vectors(
                 ["matrix_id"],
                 lambda _, records: (unpack(record.basis) for record in records),
                 fold_exactly,
-                partial(_plan_step, k=k, block=block, tolerance=tolerance),
+                partial(_plan_step, k=k, block=block, tolerance=accepted),
                 _STEP_SCHEMA,
             )
         )

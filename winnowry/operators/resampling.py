@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from winnowry.functions.numbers import ceil_div, div, is_finite
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.audio import present_samples
-from winnowry.sources.tables import SCHEMAS
 
 # The rate, in samples per second, at which recordings are usually analyzed.
 STANDARD_RATE = 22_050
@@ -19,9 +18,7 @@ _ZERO_CROSSINGS = 16
 _KAISER_BETA = 8.6
 
 
-def resample(
-    samples: DataFrame, rate: int = STANDARD_RATE, block_samples: int = 4096
-) -> DataFrame:
+def resample(samples: DataFrame, rate: int = STANDARD_RATE, block_samples: int = 4096) -> DataFrame:
     """Bring a sample table to one ``rate``; a whole clip of n samples gets ceil(n * rate / sr).
 
     Frequencies that the lower of the two rates cannot carry are filtered out. Gaps stay gaps: a new
@@ -45,7 +42,7 @@ def resample(
         new_idx, amp = _resample_block(block, block.block * block_samples, block_samples, rate)
         yield {"clip_id": block.clip_id, "sr": rate, "idx": new_idx, "amp": amp}
 
-    return map_records(blocks, convert, SCHEMAS["audio_samples"])
+    return map_records(blocks, convert, "clip_id bigint, sr int, idx bigint, amp double")
 
 
 def _resample_block(

@@ -1,6 +1,6 @@
 """From whole texts to sentences and tokens.
 
-A document table has a unique ``doc_id`` and a ``text``; its other columns are carried along.
+A document table has a unique, non-null ``doc_id`` and a ``text``; other columns are carried along.
 Short texts are analysed where they are read. Long ones are cut at sentence ends into passages that
 go to different tasks, so one huge book does not hold up a stage.
 """
@@ -178,12 +178,14 @@ def _is_short(passage_chars: int) -> Column:
 
 
 def _cut(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
+    """One row per passage. ``_passage`` rises through a text and is 0 for its last one."""
     text = F.col("text")
     parts = F.when(_is_short(passage_chars), F.array(text)).otherwise(
-        cut_after(text, boundary, passage_chars)
+        F.reverse(cut_after(text, boundary, passage_chars))
     )
     carried = documents.drop("text").columns
-    return documents.select(*carried, F.posexplode(parts).alias("_passage", "text"))
+    numbered = documents.select(*carried, F.posexplode(parts).alias("_passage", "text"))
+    return numbered.withColumn("_passage", -F.col("_passage"))
 
 
 def _short_and_long(
@@ -204,11 +206,16 @@ def _explode_in_order(
     item: str,
 ) -> DataFrame:
     short, long = _short_and_long(documents, boundary, passage_chars)
+    # The join below infers this filter for one side only, which would keep the two sides from
+    # sharing their scan and shuffle.
+    long = long.where(F.col("doc_id").isNotNull())
     items = items_of(F.col("text"))
+    # Nothing follows the last passage, so its items need not be counted.
+    size = F.when(F.col("_passage") < 0, F.size(items)).otherwise(0)
     earlier = Window.partitionBy("doc_id").orderBy("_passage")
     offsets = (
         long.groupBy("doc_id", "_passage")
-        .agg(F.sum(F.size(items)).alias("_size"))
+        .agg(F.sum(size).alias("_size"))
         .withColumn("_offset", F.sum("_size").over(earlier) - F.col("_size"))
         .drop("_size")
     )

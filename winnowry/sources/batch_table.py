@@ -89,6 +89,12 @@ class BatchTable:
             raise FileNotFoundError(f"{self._folder} holds no finished batch")
         return self._spark.read.parquet(*paths)
 
+    def superseded(self) -> list[str]:
+        """The paths of the batches and snapshots that the last snapshot has made unnecessary."""
+        first_needed = self._snapshots.next_number()
+        batches = self._batches.committed().items()
+        return [path for n, path in batches if n < first_needed] + self._snapshots.superseded()
+
     def read(self) -> DataFrame:
         """The content of the table after the last finished batch."""
         return self._merged().drop(BATCH)

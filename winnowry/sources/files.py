@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.filesystem import list_names, make_folder, write_in_task
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.sources.filesystem import list_names, make_folder, write_in_task
 
 
 def id_from_path(path: Column) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from winnowry.filesystem import is_file
 from winnowry.functions.names import named
 from winnowry.operators.joins import lookup
 from winnowry.operators.survey import KEYS
 from winnowry.operators.tabular import MISSING_MARKS, nullify_missing, value_columns
 from winnowry.sources.files import id_from_path
-from winnowry.sources.filesystem import is_file
 from winnowry.sources.tables import is_table
 from winnowry.workspace import materialize
 

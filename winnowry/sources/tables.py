@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winnowry.sources.filesystem import count_matches
+from winnowry.filesystem import count_matches
 
 SCHEMAS = {
     "books": "book_id bigint, file_name string, received_at timestamp, body string",

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winnowry.sources import filesystem
+from winnowry import filesystem
 
 
 class Versions:
@@ -42,6 +42,10 @@ class Versions:
             raise FileNotFoundError(f"{self._folder} holds no finished version")
         return committed[max(committed)]
 
+    def superseded(self) -> list[str]:
+        """The paths of the finished versions that are no longer in force."""
+        return list(self.committed().values())[:-1]
+
     def read(self, table: str) -> DataFrame:
         """One Parquet table of the version in force."""
         return self._spark.read.parquet(f"{self.latest()}/{table}")

@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnowry.filesystem import open_in_task
 from winnowry.functions.numbers import ceil_div, div, indexes, is_finite
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.audio import present_samples
 from winnowry.operators.partitioning import fan_out
 from winnowry.sources.files import id_from_path, write_files
-from winnowry.sources.filesystem import open_in_task
 from winnowry.sources.tables import is_table, read_as
 
 _FULL_SCALE = 32_768

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winnowry.sources.filesystem import count_matches
+from winnowry.filesystem import count_matches
 from winnowry.sources.tables import SCHEMAS, read_table, table_path
 from winnowry.workspace import scratch_folder
 

@@ -46,7 +46,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, merge: Merge | None = None):
         self._folder = folder
-        self._output = BatchTable(spark, f"{folder}/output", merge)
+        self.output = BatchTable(spark, f"{folder}/output", merge)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class StreamingJob(ABC):
 
     def result(self) -> DataFrame:
         """The output as of the last finished batch."""
-        return self._output.read()
+        return self.output.read()
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job in the background; see `start_batches`."""
@@ -72,8 +72,8 @@ class StreamingJob(ABC):
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            if self._output.has_batch(batch_id):
+            if self.output.has_batch(batch_id):
                 # The batch is repeated after a failure. Its state is saved only if it is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                self._output.apply(self.changes(batch, batch_id), batch_id)
+                self.output.apply(self.changes(batch, batch_id), batch_id)
