@@ -78,6 +78,12 @@ def test_a_sparse_puzzle_with_a_hidden_contradiction():
     assert not has_clash(puzzle) and least_completion(puzzle) is None
 
 
+def test_unsolvable_puzzles_have_null_counts_without_ansi_mode(spark, odd_dir, set_conf):
+    set_conf("spark.sql.ansi.enabled", False)
+    unsolvable = queries.puzzle_solve_and_compare(spark, odd_dir).where(~F.col("solvable"))
+    assert rows_of(unsolvable) == [(payload_id, False, None, None) for payload_id in (4, 5, 7)]
+
+
 def test_validation_separates_boards_from_quarantine(spark, odd_dir, tmp_path):
     validate_replies(spark, table_path(odd_dir, "puzzle_payloads"), str(tmp_path))
     saved = Versions(spark, str(tmp_path))

@@ -44,7 +44,7 @@ def has_repeat(board: Column, count_blanks: bool = False) -> Column:
 def count_equal(board: Column, other: Column) -> Column:
     """How many cells are filled with the same digit on both boards."""
     equal = F.zip_with(F.split(board, ""), F.split(other, ""), lambda a, b: (a == b) & (a != "0"))
-    return F.size(F.array_remove(equal, False))
+    return F.array_size(F.array_remove(equal, False))
 
 
 def keeps_clues(puzzle: Column, solution: Column) -> Column:

@@ -126,7 +126,7 @@ def agreement(completed: DataFrame) -> DataFrame:
     return completed.select(
         "payload_id",
         completion.isNotNull().alias("solvable"),
-        F.when(completion.isNotNull(), boards.count_equal(completion, solution)).alias("n_equal"),
+        boards.count_equal(completion, solution).alias("n_equal"),
         (completion == solution).alias("agrees"),
     )
 

@@ -114,6 +114,8 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.StringType() | T.BinaryType():
             content = F.octet_length(value)
+        case T.ArrayType(elementType=T.NumericType()):
+            content = slot * F.array_size(value)
         case T.ArrayType(elementType=element):
             content = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, element))
         case T.StructType():

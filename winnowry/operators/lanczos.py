@@ -36,6 +36,7 @@ _NOISE = 1e-12
 _PANEL = ["matrix_id", "panel"]
 _PANEL_SCHEMA = "matrix_id bigint, panel bigint, kept binary, fresh array<double>"
 _STEP_SCHEMA = "matrix_id bigint, sigmas array<double>, converged boolean, update binary"
+_VECTOR_SCHEMA = "matrix_id bigint, j bigint, weights array<double>"
 
 
 def multiply_vectors(cells: DataFrame, vectors: DataFrame, along: str, count: int) -> DataFrame:
@@ -86,15 +87,12 @@ def leading_right_vectors(
         )
         planned = lookup(bases, steps, ["matrix_id"], rows_per_salt=64, stored=True)
         done = F.col("converged")
-        spectra.append(steps.where(done).select("matrix_id", "sigmas"))
-        vectors.append(
-            map_records(
-                planned.where(done),
-                partial(_final_vectors, panel_rows=panel_rows),
-                "matrix_id bigint, j bigint, weights array<double>",
-            )
-        )
-        if steps.where(~done).isEmpty():
+        n_done, n_open = steps.agg(F.count_if(done), F.count_if(~done)).first()
+        if n_done or not n_open:
+            finish = partial(_final_vectors, panel_rows=panel_rows)
+            spectra.append(steps.where(done).select("matrix_id", "sigmas"))
+            vectors.append(map_records(planned.where(done), finish, _VECTOR_SCHEMA))
+        if not n_open:
             return reduce(DataFrame.union, spectra), reduce(DataFrame.union, vectors)
         panels = map_records(planned.where(~done), partial(_restart, block=block), _PANEL_SCHEMA)
     raise RuntimeError(f"the singular vectors did not converge in {max_steps} steps")

@@ -1,8 +1,6 @@
 """From whole texts to sentences and tokens.
 
 A document table has a unique, non-null ``doc_id`` and a ``text``; other columns are carried along.
-Short texts are analysed where they are read. Long ones are cut at sentence ends into passages that
-go to different tasks, so one huge book does not hold up a stage.
 """
 
 from collections.abc import Callable, Collection
@@ -25,15 +23,9 @@ from winnowry.functions.text import (
 )
 from winnowry.operators.joins import lookup, values_if_few
 from winnowry.operators.ordering import row_ordinal, running_total, top_per_group
-from winnowry.operators.partitioning import fan_out, fan_out_if_few_files, task_count
+from winnowry.operators.passages import PASSAGE_CHARS, explode_in_order, passages, sorted_passages
 from winnowry.workspace import materialize
 
-# Partitioners balance rows, not bytes, so a passage is about as long as an ordinary document.
-PASSAGE_CHARS = 2048
-
-# A text is cut once it has this many bytes for each character of a passage.
-_LONG_TEXT_FACTOR = 32
-
 _SENTENCES_PER_STRETCH = 65_536
 
 
@@ -52,7 +44,7 @@ class Analyzer:
     passage_chars: int = PASSAGE_CHARS
     stop_table: DataFrame | None = None
 
-    def with_stop_list(self, words: DataFrame, inline_limit: int = 5_000) -> "Analyzer":
+    def with_stop_list(self, words: DataFrame, inline_limit: int = 2_000) -> "Analyzer":
         """Use a table of stop words: a short one inside the expressions, a long one by a join."""
         few = values_if_few(words.select("word").dropna(), inline_limit)
         if few is None:
@@ -75,7 +67,7 @@ def split_sentences(documents: DataFrame, passage_chars: int = PASSAGE_CHARS) ->
     def pieces(text: Column) -> Column:
         return without_blanks(F.split(text, SENTENCE_MARK))
 
-    return _explode_in_order(documents, pieces, SENTENCE_MARK, passage_chars, "pos", "sentence")
+    return explode_in_order(documents, pieces, SENTENCE_MARK, passage_chars, "pos", "sentence")
 
 
 def segment_sentences(
@@ -93,12 +85,12 @@ def segment_sentences(
     def pieces(text: Column) -> Column:
         return without_blanks(cut_after(text, end))
 
-    return _explode_in_order(documents, pieces, end, passage_chars, "pos", "sentence")
+    return explode_in_order(documents, pieces, end, passage_chars, "pos", "sentence")
 
 
 def document_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Cleaned sentences, numbered from 0 within each document: ``sent_no, tokens``."""
-    sentences = _explode_in_order(
+    sentences = explode_in_order(
         documents,
         analyzer.sentences,
         analyzer.sentence_end,
@@ -123,13 +115,8 @@ def sorted_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     if analyzer.stop_table is not None:
         return document_sentences(documents, analyzer).orderBy("doc_id", "sent_no").drop("sent_no")
     # Sorting passages rather than sentences lets the range partitioner sample without tokenizing.
-    passages = (
-        _cut(documents, analyzer.sentence_end, analyzer.passage_chars)
-        .repartitionByRange(task_count(documents.sparkSession), "doc_id", "_passage")
-        .sortWithinPartitions("doc_id", "_passage")
-    )
-    tokens = F.explode(analyzer.sentences(F.col("text")))
-    return passages.withColumn("tokens", tokens).drop("text", "_passage")
+    parts = sorted_passages(documents, analyzer.sentence_end, analyzer.passage_chars)
+    return parts.withColumn("tokens", F.explode(analyzer.sentences(F.col("text")))).drop("text")
 
 
 def corpus_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -167,69 +154,6 @@ def longest_sentences(sentences: DataFrame) -> DataFrame:
     return longest.withColumn("longest_overall", F.col("doc_id").isin([row[0] for row in winner]))
 
 
-def passages(documents: DataFrame, boundary: str, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """All text in evenly spread passages that end at ``boundary``, in no particular order."""
-    short, long = _short_and_long(documents, boundary, passage_chars)
-    return short.unionByName(long.drop("_passage"))
-
-
-def _is_short(passage_chars: int) -> Column:
-    return F.octet_length("text") <= _LONG_TEXT_FACTOR * passage_chars
-
-
-def _cut(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
-    """One row per passage. ``_passage`` rises through a text and is 0 for its last one."""
-    text = F.col("text")
-    parts = F.when(_is_short(passage_chars), F.array(text)).otherwise(
-        F.reverse(cut_after(text, boundary, passage_chars))
-    )
-    carried = documents.drop("text").columns
-    numbered = documents.select(*carried, F.posexplode(parts).alias("_passage", "text"))
-    return numbered.withColumn("_passage", -F.col("_passage"))
-
-
-def _short_and_long(
-    documents: DataFrame, boundary: str, passage_chars: int
-) -> tuple[DataFrame, DataFrame]:
-    is_short = _is_short(passage_chars)
-    long = _cut(documents.where(~is_short), boundary, passage_chars)
-    short = fan_out_if_few_files(documents.where(is_short), "doc_id")
-    return short, fan_out(long, "doc_id", "_passage")
-
-
-def _explode_in_order(
-    documents: DataFrame,
-    items_of: Callable[[Column], Column],
-    boundary: str,
-    passage_chars: int,
-    position: str,
-    item: str,
-) -> DataFrame:
-    short, long = _short_and_long(documents, boundary, passage_chars)
-    # The join below infers this filter for one side only, which would keep the two sides from
-    # sharing their scan and shuffle.
-    long = long.where(F.col("doc_id").isNotNull())
-    items = items_of(F.col("text"))
-    # Nothing follows the last passage, so its items need not be counted.
-    size = F.when(F.col("_passage") < 0, F.size(items)).otherwise(0)
-    earlier = Window.partitionBy("doc_id").orderBy("_passage")
-    offsets = (
-        long.groupBy("doc_id", "_passage")
-        .agg(F.sum(size).alias("_size"))
-        .withColumn("_offset", F.sum("_size").over(earlier) - F.col("_size"))
-        .drop("_size")
-    )
-    # As a left join on unique keys, this is optimized away when nobody reads the position.
-    placed = long.join(offsets.hint("shuffle_hash"), ["doc_id", "_passage"], "left")
-    return (
-        short.withColumn("_offset", F.lit(0))
-        .unionByName(placed.drop("_passage"))
-        .select("*", F.posexplode(items).alias(position, item))
-        .withColumn(position, (F.col("_offset") + F.col(position)).cast("int"))
-        .drop("text", "_offset")
-    )
-
-
 def _unlisted(terms: DataFrame, stop_table: DataFrame) -> DataFrame:
     listed = stop_table.select(F.col("word").alias("term"), F.lit(True).alias("_listed"))
     marked = lookup(terms, listed.distinct(), ["term"], "left")

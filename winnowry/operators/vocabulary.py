@@ -1,13 +1,15 @@
 """The size and the heavy terms of a corpus, exactly and from sketches."""
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.counting import distinct_sketch
 from winnowry.functions.text import without_blanks
-from winnowry.operators.sentences import Analyzer, document_sentences, document_terms, passages
+from winnowry.operators.passages import passages
+from winnowry.operators.sentences import Analyzer, document_sentences, document_terms
 
 _SKETCH_MERGERS = 128
 
@@ -29,9 +31,7 @@ def corpus_summary(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
             F.count_distinct("col").alias("n_terms"),
         ),
     ]
-    together = counts[0]
-    for more in counts[1:]:
-        together = together.unionByName(more, allowMissingColumns=True)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     return together.agg(*(F.sum(name).alias(name) for name in together.columns)).fillna(0)
 
 
@@ -67,12 +67,12 @@ def frequent_terms(terms: DataFrame, share: float = 0.001) -> DataFrame:
     """
     # A sketch of m counters is off by at most 3.5 / m of all tokens; this keeps it to share / 4.
     counters = math.ceil(14 / share)
-    partial = terms.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+    sketches = terms.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
         F.count("*").alias("n"),
     )
     # Grouping by a constant gives no row, rather than an untyped sketch, for an empty corpus.
-    merged = partial.groupBy(F.lit(True)).agg(
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("n").alias("n_tokens"),
     )

@@ -75,9 +75,8 @@ class BatchTable:
 
     def compact(self) -> None:
         """Save the merged content, so that replaced rows are never read again."""
-        last_batch = self._batches.next_number() - 1
-        if not self._snapshots.is_committed(last_batch):
-            with self._snapshots.publish(last_batch) as path:
+        if not self._is_compact():
+            with self._snapshots.publish(self._batches.next_number() - 1) as path:
                 self._merged().write.parquet(path)
 
     def changes(self) -> DataFrame:
@@ -99,5 +98,10 @@ class BatchTable:
         """The content of the table after the last finished batch."""
         return self._merged().drop(BATCH)
 
+    def _is_compact(self) -> bool:
+        return self._snapshots.next_number() == self._batches.next_number()
+
     def _merged(self) -> DataFrame:
-        return self._merge(self.changes()) if self._merge else self.changes()
+        if self._merge is None or self._is_compact():
+            return self.changes()
+        return self._merge(self.changes())
