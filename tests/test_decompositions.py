@@ -165,6 +165,12 @@ def test_products_and_covariances_across_many_blocks(spark):
     assert_allclose(covariance.covariance, expected[np.triu_indices(27)], atol=1e-12)
 
 
+@pytest.mark.parametrize("may_repeat", [True, False])
+def test_a_zero_column_counts_at_any_position(spark, may_repeat):
+    checks = matrices.matrix_checks(as_cells(spark, np.array([[3.0, 0, 0], [0, 0, 9]])), may_repeat)
+    assert checks.collect() == [(0, 2, 3, 2.0, 3.0, 1, True)]
+
+
 def test_a_distant_row_costs_nothing(spark):
     cells = spark.createDataFrame(to_arrow("matrix_cells", [(1, 0, 0, 3.0), (1, 10**15, 1, -4.0)]))
     assert list(to_pandas(svd.singular_values(cells), "component").sigma) == [4, 3]

@@ -54,6 +54,16 @@ def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark
     assert outer.is_dir() and not inner.exists()
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    bare = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [shared_folder(bare)] == chosen
+    assert Path(chosen[0].removeprefix("file:")).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,13 @@
 """Sentences, searches and stored indexes."""
 
+import random
 from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.odd_tables import write_tables
 from winnowry.functions.text import prose_sentence_end
 from winnowry.jobs import retrieval
 from winnowry.jobs.deliveries import DeliveryIndex
@@ -91,6 +93,22 @@ def test_cutting_into_passages_changes_nothing(odd_books, passage_chars):
         assert rows_of(analyze(odd_books, cut)) == rows_of(analyze(odd_books, whole))
 
 
+def test_made_up_gibberish_is_cut_as_the_sql_says(spark, tmp_path):
+    dice = random.Random(0)
+    parts = [*'...?!…»")«(—   \r\n\xa0\x85\x1c', *"Я я г Гг стр ул É 7 🙂".split(), "\N{BOM}"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 200))) for _ in range(2000)]
+    rows = [(book_id, None, None, body) for book_id, body in enumerate(texts)]
+    data_dir = write_tables(tmp_path, {"books": rows, "stop_words": [(0, "я")]})
+    books = as_documents(read_table(spark, data_dir, "books"))
+    analyzer = Analyzer(["я"], sentence_end=prose_sentence_end(), passage_chars=3)
+    for result, sql in [
+        (sentences.split_sentences(books, passage_chars=3), text_sql.SPLIT_SENTENCES),
+        (sentences.segment_sentences(books, passage_chars=3), text_sql.SEGMENT_SENTENCES),
+        (tfidf.tfidf(sentences.corpus_sentences(books, analyzer)), text_sql.SEGMENTED_TFIDF_SCORES),
+    ]:
+        assert_same_table(of_books(result).toArrow(), run_sql(sql, data_dir))
+
+
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, odd_books):
     words = spark.createDataFrame([("и",), ("мир",), ("мир",), (None,)], "word string")
     inline, joined = (Analyzer().with_stop_list(words, limit) for limit in (10, 1))

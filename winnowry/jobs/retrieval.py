@@ -53,7 +53,8 @@ def index_books(
 
 def search_index(spark: SparkSession, index_folder: str, searches: Iterable[str]) -> DataFrame:
     """Find the sentences of a saved index that hold all words of each search."""
-    return number_hits(search_many(load_index(spark, index_folder), parse_searches(searches)))
+    hits = search_many(load_index(spark, index_folder), parse_searches(searches))
+    return number_hits(hits).orderBy("search_text", "hit_no")
 
 
 def search_books(

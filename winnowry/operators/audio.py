@@ -59,8 +59,7 @@ def _frames(samples: DataFrame, frame_seconds: float) -> DataFrame:
 
 
 def _normalized(frames: DataFrame) -> DataFrame:
-    """Add ``norm_energy``, scaled to each clip's extremes, and the ``length`` of the clip."""
-    frames = materialize(frames)
+    """Add to stored frames ``norm_energy``, scaled to the clip's extremes, and its ``length``."""
     clips = frames.groupBy("clip_id").agg(
         F.min("energy").alias("quietest"),
         F.max("energy").alias("loudest"),
@@ -72,6 +71,10 @@ def _normalized(frames: DataFrame) -> DataFrame:
     return joined.withColumn("norm_energy", scaled)
 
 
+def _energies(samples: DataFrame, frame_seconds: float) -> DataFrame:
+    return _normalized(materialize(_frames(samples, frame_seconds).drop("samples")))
+
+
 def _is_speech(threshold: Column | float) -> Column:
     return F.coalesce(F.col("norm_energy") > threshold, F.lit(False))
 
@@ -94,7 +97,7 @@ def detect_activity(
 
     A clip whose frames are all equally loud has a null ``norm_energy`` and no speech.
     """
-    frames = _normalized(_frames(samples, frame_seconds).drop("samples"))
+    frames = _energies(samples, frame_seconds)
     length = F.col("length")
     time_s = even_step(F.col("frame_no"), div(length, F.col("size")), 0.0, length / F.col("sr"))
     return frames.where(F.col("energy").isNotNull()).select(
@@ -112,7 +115,7 @@ def speech_share(
 ) -> DataFrame:
     """Per clip and ``threshold``: ``n_frames, n_speech, speech_s, speech_share``."""
     return (
-        _normalized(_frames(samples, frame_seconds).drop("samples"))
+        _energies(samples, frame_seconds)
         .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
         .groupBy("clip_id", "threshold", "size", "sr")
         .agg(
@@ -129,7 +132,7 @@ def speech_segments(
     samples: DataFrame, frame_seconds: float = FRAME_SECONDS, threshold: float = SPEECH_THRESHOLD
 ) -> DataFrame:
     """Merge consecutive speech frames into timed segments, numbered from 0 within each clip."""
-    frames = _normalized(_frames(samples, frame_seconds).drop("samples"))
+    frames = _energies(samples, frame_seconds)
     speech = _count_earlier(frames.where(_is_speech(threshold)), "frame_no")
     # The frames of one run have the same number of pauses and gaps before them.
     run = F.col("frame_no") - F.col("before")
@@ -157,9 +160,10 @@ def remove_silence(
     samples: DataFrame, frame_seconds: float = FRAME_SECONDS, threshold: float = SPEECH_THRESHOLD
 ) -> DataFrame:
     """The samples of the speech frames, with ``new_idx``, their position in the shortened clip."""
-    speech = _normalized(_frames(samples, frame_seconds)).where(_is_speech(threshold))
-    speech = speech.select("clip_id", "sr", "size", "frame_no", "samples")
-    placed = _count_earlier(speech, "frame_no")
+    frames = materialize(_frames(samples, frame_seconds))
+    speech = _normalized(frames.drop("samples")).where(_is_speech(threshold))
+    places = _count_earlier(speech, "frame_no").select("clip_id", "frame_no", "before")
+    placed = lookup(frames, places, ["clip_id", "frame_no"], weight=F.lit(1))
     kept = placed.select("*", F.posexplode(F.sort_array("samples")).alias("offset", "sample"))
     new_idx = F.col("before") * F.col("size") + F.col("offset")
     return kept.select("clip_id", new_idx.alias("new_idx"), "sample.idx", "sr", "sample.amp")

@@ -41,12 +41,14 @@ def matrix_shapes(cells: DataFrame) -> DataFrame:
     )
 
 
-def matrix_checks(cells: DataFrame) -> DataFrame:
-    """Per matrix: its shape, mean and main-diagonal sum, and how many columns are all zero."""
+def matrix_checks(cells: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """Per matrix: its shape, mean and main-diagonal sum, and how many columns are all zero.
+
+    If no record ``may_repeat``, only sums per column are shuffled and never the cells.
+    """
     v = F.col("v")
     columns = (
-        finite_cells(cells)
-        .distinct()
+        finite_cells(cells.distinct() if may_repeat else cells)
         .groupBy("matrix_id", "j")
         .agg(
             F.max("i").alias("last_row"),

@@ -15,7 +15,7 @@ from winnowry.operators.index import InvertedIndex
 from winnowry.operators.joins import lookup, values_if_few
 from winnowry.operators.ordering import row_ordinal, running_total, top_per_group
 from winnowry.operators.sentences import Analyzer, sorted_sentences
-from winnowry.workspace import materialize
+from winnowry.workspace import checkpoint, materialize
 
 _SENTENCES_PER_STRETCH = 1_000_000
 
@@ -126,7 +126,7 @@ def _canonical(requests: DataFrame) -> DataFrame:
 def _distinct_searches(requests: DataFrame) -> DataFrame:
     """Each answerable set of terms once, however often it was asked for."""
     answerable = (F.size("terms") > 0) & F.forall("terms", F.isnotnull)
-    return materialize(
+    return checkpoint(
         requests.where(answerable)
         .groupBy("terms")
         .agg(F.min("request_id").alias("search_id"), F.count("*").alias("n_requests"))

@@ -18,7 +18,7 @@ from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_colum
 from winnowry.operators.joins import lookup
 from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
 from winnowry.operators.matrices import finite_cells, matrix_shapes
-from winnowry.operators.partitioning import explode_range
+from winnowry.operators.partitioning import explode_range, fan_out
 from winnowry.operators.strips import dense_blocks, rows_of, to_strips, with_basis
 from winnowry.workspace import checkpoint, materialize
 
@@ -101,7 +101,7 @@ def low_rank(cells: DataFrame, ranks: Sequence[int], direct_width: int = DIRECT_
     Every row that has a record gets all its cells. They are neither rounded nor clipped.
     """
     _, vectors = _decompose(cells, max(ranks), direct_width)
-    long_side = vectors.where("is_long")
+    long_side = fan_out(vectors.where("is_long"), "matrix_id", "pos")
     short_side = vectors.where(~F.col("is_long")).select(
         "matrix_id",
         F.col("pos").alias("short_pos"),

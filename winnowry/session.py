@@ -10,14 +10,15 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Cell and sample tables compress so well that a few megabytes are work for several tasks.
+    "spark.sql.files.openCostInBytes": "1MB",
     # The streaming jobs remember every key they have seen, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Iterations and micro-batches repeat their plans; these two let them reuse the compiled code.
+    # Iterations and micro-batches repeat their plans, and can reuse the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

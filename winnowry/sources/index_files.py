@@ -13,6 +13,8 @@ from winnowry.operators.index import InvertedIndex
 from winnowry.operators.tfidf import tfidf_lookup
 from winnowry.sources.versions import Versions
 
+_POSTINGS_SCHEMA = "term string, sent_id bigint, doc_id bigint, tf double"
+
 
 def _write_sorted(rows: DataFrame, path: str, *order: str) -> None:
     rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
@@ -21,17 +23,18 @@ def _write_sorted(rows: DataFrame, path: str, *order: str) -> None:
 def save_index(index: InvertedIndex, folder: str) -> None:
     """Save an index. Ranges go by term and sentence, so a common term is split over files."""
     spark = index.postings.sparkSession
-    summary = spark.range(1, numPartitions=1).select(F.lit(index.n_sentences).alias("n_sentences"))
+    n_sentences = F.lit(index.n_sentences).cast("long").alias("n_sentences")
     with Versions(spark, folder).publish() as path:
         _write_sorted(index.postings, f"{path}/postings", "term", "sent_id")
-        summary.write.parquet(f"{path}/summary")
+        spark.range(1, numPartitions=1).select(n_sentences).write.parquet(f"{path}/summary")
 
 
 def load_index(spark: SparkSession, folder: str) -> InvertedIndex:
     """Load the index that was last saved to a folder."""
     path = Versions(spark, folder).latest()
-    summary = spark.read.parquet(f"{path}/summary").first()
-    return InvertedIndex(spark.read.parquet(f"{path}/postings"), summary.n_sentences)
+    postings = spark.read.schema(_POSTINGS_SCHEMA).parquet(f"{path}/postings")
+    summary = spark.read.schema("n_sentences bigint").parquet(f"{path}/summary").first()
+    return InvertedIndex(postings, summary.n_sentences)
 
 
 def save_scores(scores: DataFrame, folder: str) -> None:
