@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.text import normalize_answer
 from winnowry.jobs import surveys
 from winnowry.operators import quantiles, survey, tabular
+from winnowry.operators.partitioning import fan_out_if_few_files
 from winnowry.operators.regression import linear_fit
 from winnowry.operators.survey import DURATION, KEYS
 from winnowry.sources.survey_files import read_survey_csv, write_survey_csv
@@ -31,7 +32,7 @@ def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _as_csv(table: DataFrame) -> str:
     path = f"{scratch_folder(table.sparkSession, 'export')}/csv"
-    write_survey_csv(table, path)
+    write_survey_csv(fan_out_if_few_files(table, *KEYS), path)
     return path
 
 
