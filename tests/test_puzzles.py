@@ -1,5 +1,7 @@
 """Completing and checking digit puzzles."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,19 @@ def test_puzzles_that_defeat_plain_trial(puzzle):
     assert all(clue in ("0", digit) for clue, digit in zip(puzzle, completion))
 
 
+@pytest.mark.parametrize(
+    "puzzle",
+    [
+        "000050000000000000093000000000000040000000020040701000000000050000030060000000030",
+        "600000000007000000008000020000009036005000000000000080000000000100000000000028705",
+    ],
+)
+def test_sparse_puzzles_do_not_stall_a_task(puzzle):
+    started = time.process_time()
+    least_completion(puzzle)
+    assert time.process_time() - started < 5
+
+
 def test_a_sparse_puzzle_with_a_hidden_contradiction():
     puzzle = "000005080000601043000000000010500000000106000300000005530000061000000004000000000"
     assert not has_clash(puzzle) and least_completion(puzzle) is None

@@ -6,7 +6,7 @@ problem: bit ``9 * cell + digit - 1`` of an integer says that the digit may stil
 and each of 324 constraints must end up with exactly one of its nine bits.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
@@ -43,32 +43,37 @@ _COMPATIBLE = [
 ]
 
 
-def _propagate(options: int, unmet: list[int]) -> tuple[int, list[int]]:
+def _propagate(options: int, unmet: list[int], dead_ends: Counter) -> tuple[int, list[int]]:
     """Take every option that is the last of its constraint. No options are left at a dead end."""
     while True:
         before, still_unmet = options, []
         for constraint in unmet:
             left = options & constraint
             if not left:
+                dead_ends[constraint] += 1
                 return 0, []
             if left.bit_count() == 1:
                 options &= _COMPATIBLE[left.bit_length() - 1]
             else:
-                still_unmet.append(left)
+                still_unmet.append(constraint)
         unmet = still_unmet
         if options == before:
             return options, unmet
 
 
-def _any_cover(options: int, unmet: list[int]) -> int:
-    """Some completion within the options, or 0, branching on the tightest constraint."""
-    options, unmet = _propagate(options, unmet)
+def _any_cover(options: int, unmet: list[int], dead_ends: Counter) -> int:
+    """Some completion within the options, or 0.
+
+    The search branches on tight constraints that have often failed (Boussemart et al., 2004).
+    Tightness alone lets one sparse puzzle in thousands stall its task.
+    """
+    options, unmet = _propagate(options, unmet, dead_ends)
     if not unmet:
         return options
-    tightest = min(unmet, key=int.bit_count)
-    choice = tightest & -tightest
-    taken = _any_cover(options & _COMPATIBLE[choice.bit_length() - 1], unmet)
-    return taken or _any_cover(options & ~choice, unmet)
+    left = options & min(unmet, key=lambda c: (options & c).bit_count() / (1 + dead_ends.get(c, 0)))
+    choice = left & -left
+    taken = _any_cover(options & _COMPATIBLE[choice.bit_length() - 1], unmet, dead_ends)
+    return taken or _any_cover(options & ~choice, unmet, dead_ends)
 
 
 def least_completion(puzzle: str) -> str | None:
@@ -77,8 +82,9 @@ def least_completion(puzzle: str) -> str | None:
     for cell, clue in enumerate(map(int, puzzle)):
         if clue:
             options &= _COMPATIBLE[SIDE * cell + clue - 1]
-    options, unmet = _propagate(options, _CONSTRAINTS)
-    witness = _any_cover(options, unmet)
+    dead_ends = Counter()
+    options, unmet = _propagate(options, _CONSTRAINTS, dead_ends)
+    witness = _any_cover(options, unmet, dead_ends)
     if not witness:
         return None
 
@@ -86,14 +92,14 @@ def least_completion(puzzle: str) -> str | None:
     for cell in range(CELLS):
         of_cell = ((1 << SIDE) - 1) << SIDE * cell
         while lower := options & of_cell & ((witness & of_cell) - 1):
-            better = _any_cover(options & ~of_cell | lower, unmet)
+            better = _any_cover(options & ~of_cell | lower, unmet, dead_ends)
             if not better:
                 break
             witness = better
         option = (witness & of_cell).bit_length() - 1
         digits.append(str(option % SIDE + 1))
         if options & of_cell != 1 << option:
-            options, unmet = _propagate(options & _COMPATIBLE[option], unmet)
+            options, unmet = _propagate(options & _COMPATIBLE[option], unmet, dead_ends)
     return "".join(digits)
 
 

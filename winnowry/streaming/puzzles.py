@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.dates import utc_date
 from winnowry.operators.puzzles import is_readable, outcome, parse_replies
 from winnowry.sources.batch_table import BatchTable, sum_per_key
+from winnowry.streaming.repeats import thin_repeats
 from winnowry.streaming.runner import StreamingJob
 from winnowry.workspace import materialize
 
@@ -22,7 +23,8 @@ class PuzzleIntake(StreamingJob):
         self._quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def transform(self, replies: DataFrame) -> DataFrame:
-        return parse_replies(replies).withColumn("reason", outcome(check_clues=False))
+        parsed = parse_replies(thin_repeats(replies, "payload_id"))
+        return parsed.withColumn("reason", outcome(check_clues=False))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         judged, is_valid = materialize(batch), F.col("reason") == "ok"

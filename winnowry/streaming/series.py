@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winnowry.operators.regression import is_usable, linear_fit
 from winnowry.sources.batch_table import latest_per_key
+from winnowry.streaming.repeats import drop_repeats
 from winnowry.streaming.runner import StreamingJob
 
 
@@ -19,5 +20,5 @@ class LiveRegression(StreamingJob):
         super().__init__(spark, folder, latest_per_key(["series_id"]))
 
     def transform(self, points: DataFrame) -> DataFrame:
-        fits = linear_fit(points.where(is_usable()).dropDuplicates(["point_id"]), ["series_id"])
+        fits = linear_fit(drop_repeats(points.where(is_usable()), "point_id"), ["series_id"])
         return fits.select("series_id", "n_points", "w0", "w1")

@@ -12,6 +12,7 @@ from winnowry.operators.sentences import Analyzer, document_sentences
 from winnowry.operators.tfidf import terms_and_marker, with_idf
 from winnowry.sources.batch_table import BatchTable, latest_per_key, sum_per_key
 from winnowry.sources.index_files import load_index
+from winnowry.streaming.repeats import drop_repeats
 from winnowry.streaming.runner import StreamingJob
 from winnowry.workspace import materialize
 
@@ -83,7 +84,7 @@ class SearchAnswers(StreamingJob):
         self._index_folder = index_folder
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        return requests.select("request_id", "terms").dropDuplicates(["request_id"])
+        return drop_repeats(requests.select("request_id", "terms"), "request_id")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         index = load_index(batch.sparkSession, self._index_folder)
@@ -100,7 +101,7 @@ class DailySearchTerms(StreamingJob):
 
     def transform(self, requests: DataFrame) -> DataFrame:
         return (
-            requests.dropDuplicates(["request_id"])
+            drop_repeats(requests, "request_id")
             .withColumn("term", F.explode(F.array_distinct(F.array_compact("terms"))))
             .groupBy(utc_date(F.col("requested_at")).alias("request_date"), "term")
             .agg(F.count("*").alias("n_requests"))
