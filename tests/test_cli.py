@@ -1,9 +1,12 @@
 """The command line."""
 
+import shutil
+
 import pytest
 
 from tests.comparison import rows_of
 from winnowry.cli import JOBS, build_parser, main
+from winnowry.sources.tables import table_path
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +32,28 @@ def test_index_and_search(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(hits)) == [("андрей мир", 0, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    "command, table, column",
+    [
+        ("watch-books", "books", "idf"),
+        ("watch-books --searches мир", "books", "clean_text"),
+        ("watch-searches", "search_requests", "n_requests"),
+        ("watch-answers --columns q1", "survey_choices", "answer"),
+        ("watch-responses --freeform-inbox {inbox}", "survey_choices", "has_freeform"),
+        ("watch-points", "series_points", "w1"),
+        ("watch-samples", "audio_samples", "energy"),
+        ("watch-replies", "puzzle_payloads", "n_valid"),
+    ],
+)
+def test_watching_an_inbox(spark, odd_dir, tmp_path, command, table, column):
+    inbox, output, result = (str(tmp_path / name) for name in ("inbox", "output", "result"))
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(table_path(odd_dir, table), inbox)
+    paths = ["--inbox", inbox, "--output", output, "--save-result", result]
+    main([word.format(inbox=inbox) for word in command.split()] + paths)
+    assert rows_of(spark.read.parquet(result), column)
+
+
 def test_named_query(small_dir, capsys):
     main(["query", "--name", "matrix_checks", "--data-dir", small_dir])
     assert "has_zero_column" in capsys.readouterr().out

@@ -119,3 +119,20 @@ def test_a_replayed_table_comes_in_several_batches(spark, small_dir, tmp_path):
     query = LiveRegression(spark, str(tmp_path)).start(replay(spark, small_dir, "series_points"))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+
+
+def test_a_running_job_is_current_after_every_delivery(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LiveRegression(spark, str(tmp_path / "job"))
+    query = job.start(watch_folder(spark, str(inbox), "series_points"), interval="100 milliseconds")
+    try:
+        for point, expected in [((0, 7, 0, 1), (7, 1, None, None)), ((1, 7, 1, 3), (7, 2, 1, 2))]:
+            pq.write_table(odd_tables.to_arrow("series_points", [point]), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{point[0]}.parquet")
+            # The first call may return for a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result()) == [expected]
+    finally:
+        query.stop()

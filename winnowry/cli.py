@@ -9,7 +9,16 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from winnowry.functions.text import LETTERS, SENTENCE_MARK, prose_sentence_end
-from winnowry.jobs import deliveries, pictures, puzzles, retrieval, speech, surveys
+from winnowry.jobs import (
+    deliveries,
+    numerics,
+    pictures,
+    puzzles,
+    retrieval,
+    speech,
+    surveys,
+    watching,
+)
 from winnowry.operators.sentences import Analyzer
 from winnowry.plans.catalog import named_queries
 from winnowry.session import get_session
@@ -36,6 +45,8 @@ JOBS: tuple[Callable, ...] = (
     surveys.save_questions,
     surveys.store_responses,
     surveys.update_responses,
+    numerics.fit_lines,
+    numerics.check_matrices,
     speech.label_speech,
     speech.cut_pauses,
     puzzles.validate_replies,
@@ -45,6 +56,13 @@ JOBS: tuple[Callable, ...] = (
     pictures.compress_images,
     pictures.find_faces,
     pictures.overlay_faces,
+    watching.watch_books,
+    watching.watch_searches,
+    watching.watch_answers,
+    watching.watch_responses,
+    watching.watch_points,
+    watching.watch_samples,
+    watching.watch_replies,
     query,
 )
 

@@ -81,7 +81,7 @@ def overlay_placement(
         *faces(boxes).columns,
         eyes[0]["box_id"].alias("first_eye_id"),
         eyes[1]["box_id"].alias("second_eye_id"),
-        *(value.cast("int").alias(name) for name, value in geometry.items()),
+        *(value.try_cast("int").alias(name) for name, value in geometry.items()),
     )
 
 

@@ -68,7 +68,7 @@ def _ratio_or_zero(value: Column, scale: Column) -> Column:
 
 
 def latent_topics(
-    scores: DataFrame, k: int = 10, tolerance: float = 0.03
+    scores: DataFrame, k: int = 10, tolerance: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
     """Latent semantic analysis of `document_scores`, with each document scaled to unit length.
 

@@ -56,22 +56,33 @@ def lookup(
         return _with_single_row(rows, table, how)
     if size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
         return join_on_keys(rows, F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how, weight, rows_per_salt)
 
-    key_hash = F.xxhash64(*map(named, keys)).alias("_key_hash")
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    weight: Column | None,
+    rows_per_salt: int,
+) -> DataFrame:
+    key_hash, load = F.xxhash64(*map(named, keys)).alias("_key_hash"), F.col("_load")
     if weight is None:
         loads = rows.groupBy(key_hash).agg(F.count("*").alias("_load"))
     else:
-        loads = table.groupBy(key_hash).agg(F.max(weight).alias("_load"))
-    n_salts = F.least(ceil_div(F.col("_load"), rows_per_salt), F.lit(task_count(rows.sparkSession)))
-    heavy = checkpoint(
-        loads.where(F.col("_load") > rows_per_salt)
-        .orderBy(F.desc("_load"), "_key_hash")
+        heavy_rows = table.where(weight > rows_per_salt)
+        loads = heavy_rows.groupBy(key_hash).agg(F.max(weight).alias("_load"))
+    n_salts = F.least(ceil_div(load, rows_per_salt), F.lit(task_count(rows.sparkSession)))
+    heavy_keys = checkpoint(
+        loads.where(load > rows_per_salt)
+        .orderBy(load.desc(), "_key_hash")
         .limit(_SALTED_KEYS)
         .select("_key_hash", n_salts.alias("_salts"))
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
+        marked = side.select("*", key_hash).join(F.broadcast(heavy_keys), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     # Salting by input partition also splits copies of one row, and a repeated task salts alike.

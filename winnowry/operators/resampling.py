@@ -63,10 +63,10 @@ def _resample_block(
         return new_idx, signal[place]
 
     phases, phase_no = np.unique(phase, return_inverse=True)
-    distance = np.arange(1 - block.reach, block.reach + 1) - phases[:, None] / rate
+    offsets = np.arange(1 - block.reach, block.reach + 1)
+    distance = offsets[:, None] - phases / rate
     window = np.i0(_KAISER_BETA * np.sqrt(1 - (distance / block.reach) ** 2))
     taps = np.sinc(min(1, rate / block.sr) * distance) * window
-    taps /= taps.sum(axis=1, keepdims=True)
-    around = np.lib.stride_tricks.sliding_window_view(signal, 2 * block.reach)
-    amp = np.einsum("nt,nt->n", around[place + 1 - block.reach], taps[phase_no])
+    taps /= taps.sum(axis=0)
+    amp = sum(signal[place + offset] * weights[phase_no] for offset, weights in zip(offsets, taps))
     return new_idx, amp.clip(-1, 1)

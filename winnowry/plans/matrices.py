@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winnowry.jobs.numerics import check_matrices
 from winnowry.operators import generators, matrices, svd
 from winnowry.operators.basis import approximate_basis
 from winnowry.operators.components import principal_components
-from winnowry.sources.tables import read_table
+from winnowry.sources.tables import read_table, table_path
 
 RANK = 10
 
@@ -20,7 +21,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix's shape, mean and main-diagonal sum, and whether a column is entirely zero."""
-    return matrices.matrix_checks(_cells(spark, data_dir))
+    return check_matrices(spark, table_path(data_dir, "matrix_cells"))
 
 
 def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winnowry.jobs.numerics import fit_lines
 from winnowry.operators import generators, regression
 from winnowry.operators.quantiles import iqr_fences
-from winnowry.sources.tables import read_table
+from winnowry.sources.tables import read_table, table_path
 
 _SERIES = ["series_id"]
 
@@ -20,7 +21,7 @@ def series_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_fitted_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a least-squares line to each series and predict along it at 100 even steps."""
-    return regression.fitted_line(regression.linear_fit(_points(spark, data_dir), _SERIES), _SERIES)
+    return fit_lines(spark, table_path(data_dir, "series_points"))
 
 
 def regression_predict(spark: SparkSession, data_dir: str) -> DataFrame:

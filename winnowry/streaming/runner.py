@@ -65,9 +65,9 @@ class StreamingJob(ABC):
         stream = self.transform(*streams)
         return start_batches(stream, self._write, self._folder, self.output_mode, interval)
 
-    def run(self, *streams: DataFrame) -> DataFrame:
-        """Work off all input that has arrived and return the `result`."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
+        """`start` the job, wait for it to end and return the `result`."""
+        self.start(*streams, interval=interval).awaitTermination()
         return self.result()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
