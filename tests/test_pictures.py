@@ -137,6 +137,16 @@ def test_placement_follows_the_two_leftmost_eyes(spark):
     assert rows_of(placed, *columns) == [(3, 2, 120, 48, 30, 76)]
 
 
+def test_a_gliding_overlay_starts_out_of_sight_and_ends_in_place(spark, odd_dir, tmp_path):
+    paths = table_path(odd_dir, "images"), str(tmp_path), table_path(odd_dir, "boxes")
+    runs = (jobs.overlay_faces(spark, *paths, n_frames=n_frames) for n_frames in (1, 4))
+    (still,), frames = (rows_of(run.where("face_id = 0"), "frame_no", "bgr") for run in runs)
+    assert [frame_no for frame_no, _ in frames] == [0, 1, 2, 3]
+    assert len({bgr for _, bgr in frames}) == 4
+    assert frames[0][1] == usable_arrays(odd_dir)[1].astype(np.uint8).tobytes()
+    assert frames[-1][1] == still[1]
+
+
 def test_the_boxes_of_a_crowded_picture_are_dealt_over_many_rows(spark):
     pictures = spark.createDataFrame(to_arrow("images", [(n, 1, 1, None, b"abc") for n in (0, 1)]))
     found = spark.createDataFrame(to_arrow("boxes", [(n, int(n > 2)) for n in range(300)]))

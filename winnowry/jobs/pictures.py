@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.operators.boxes import MIN_FACE_SIDE, overlay_placement
+from winnowry.operators.boxes import MIN_FACE_SIDE, descent_frames, overlay_placement
 from winnowry.operators.compression import RANKS, compress
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import unusable_pictures
@@ -57,13 +57,15 @@ def overlay_faces(
     boxes: str | None = None,
     overlay_id: int | None = None,
     min_side: int = MIN_FACE_SIDE,
+    n_frames: int = 1,
     png_files: bool = False,
 ) -> DataFrame:
     """Put an overlay on the eyes of every face, and save one ``finished`` picture per face.
 
     Faces come from the ``boxes`` table, or else are detected. The overlay is the picture that
-    ``overlay_id`` names, or else the one that each picture names itself. With ``png_files`` the
-    results are also saved as ``pictures/<face_id>.png``.
+    ``overlay_id`` names, or else the one that each picture names itself. With several ``n_frames``
+    it glides down into place, and every frame is saved. With ``png_files`` the last frames are also
+    saved as ``pictures/<face_id>.png``.
     """
     pictures = load_images(spark, images)
     if overlay_id is not None:
@@ -72,9 +74,10 @@ def overlay_faces(
     placements = overlay_placement(found, pictures)
     large = materialize(placements.where(F.least("w", "h") >= min_side))
     with Versions(spark, output).publish() as path:
-        alpha_overlay(pictures, large).write.parquet(f"{path}/finished")
+        alpha_overlay(pictures, descent_frames(large, n_frames)).write.parquet(f"{path}/finished")
         unusable_pictures(pictures).write.parquet(f"{path}/unusable")
         finished = spark.read.parquet(f"{path}/finished")
         if png_files:
-            write_images(finished.withColumn("image_id", F.col("face_id")), f"{path}/pictures")
+            last = finished.where(F.col("frame_no") == n_frames - 1)
+            write_images(last.withColumn("image_id", F.col("face_id")), f"{path}/pictures")
     return finished

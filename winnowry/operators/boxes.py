@@ -7,7 +7,7 @@ within its picture. An eye names a face of the same picture and is placed within
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import floor_div
+from winnowry.functions.numbers import div, floor_div, indexes
 from winnowry.operators.joins import ROWS_PER_SALT, lookup
 from winnowry.operators.ordering import top_per_group
 
@@ -23,12 +23,17 @@ def faces(boxes: DataFrame) -> DataFrame:
     return boxes.where(F.col("parent_id").isNull()).drop("parent_id")
 
 
+def eyes(boxes: DataFrame) -> DataFrame:
+    """The boxes that name a parent."""
+    return boxes.where(F.col("parent_id").isNotNull())
+
+
 def absolute_boxes(boxes: DataFrame) -> DataFrame:
     """The eyes with their corners ``x0, y0, x1, y1`` in the coordinates of the picture."""
     as_origin = {"box_id": "parent_id", "x": "left", "y": "top"}
     origins = faces(boxes).drop("w", "h").withColumnsRenamed(as_origin)
     x0, y0 = F.col("left") + F.col("x"), F.col("top") + F.col("y")
-    return boxes.join(origins, ["image_id", "parent_id"]).select(
+    return lookup(eyes(boxes), origins, ["image_id", "parent_id"]).select(
         "box_id",
         "image_id",
         "parent_id",
@@ -42,9 +47,8 @@ def absolute_boxes(boxes: DataFrame) -> DataFrame:
 def leftmost_pair(boxes: DataFrame) -> DataFrame:
     """The faces that have two eyes or more, with ``eyes``, the first two by x and then by id."""
     of_face = ["image_id", "parent_id"]
-    eyes = boxes.where(F.col("parent_id").isNotNull())
     pairs = (
-        top_per_group(eyes, of_face, ["x", "box_id"], 2)
+        top_per_group(eyes(boxes), of_face, ["x", "box_id"], 2)
         .groupBy(*of_face)
         .agg(F.sort_array(F.collect_list(F.struct("x", "box_id", "y", "w"))).alias("eyes"))
         .where(F.size("eyes") == 2)
@@ -67,24 +71,37 @@ def overlay_placement(
     proportions = with_overlays(images.select("image_id", "overlay_id"), images, sizes)
     paired = lookup(leftmost_pair(boxes), proportions, ["image_id"], "left")
 
-    eyes = [F.col("eyes")[place] for place in (0, 1)]
-    centers = [eye["x"] + floor_div(eye["w"], 2) for eye in eyes]
+    pair = [F.col("eyes")[place] for place in (0, 1)]
+    centers = [eye["x"] + floor_div(eye["w"], 2) for eye in pair]
     width = 2 * F.abs(centers[1] - centers[0])
     height = floor_div(width * F.col("height"), F.col("width"))
     geometry = {
         "overlay_w": width,
         "overlay_h": height,
         "gx": F.least(*centers) - floor_div(width, 4) + shift[0],
-        "gy": F.least(*(eye["y"] for eye in eyes)) - floor_div(height, 2) + shift[1],
+        "gy": F.least(*(eye["y"] for eye in pair)) - floor_div(height, 2) + shift[1],
     }
     return paired.select(
         *faces(boxes).columns,
-        eyes[0]["box_id"].alias("first_eye_id"),
-        eyes[1]["box_id"].alias("second_eye_id"),
+        pair[0]["box_id"].alias("first_eye_id"),
+        pair[1]["box_id"].alias("second_eye_id"),
         *(value.try_cast("int").alias(name) for name, value in geometry.items()),
     )
 
 
+def descent_frames(placements: DataFrame, n_frames: int = 30) -> DataFrame:
+    """Repeat each `overlay_placement` with a ``frame_no``, for an overlay that glides into place.
+
+    ``gy`` goes in even steps from just above the face to its own value in the last frame.
+    """
+    n_moves = max(n_frames - 1, 1)
+    moves_left = n_frames - 1 - F.col("frame_no")
+    target = F.col("gy").cast("long")
+    gy = div(target * n_moves - (target + F.col("overlay_h")) * moves_left, n_moves)
+    frames = placements.withColumn("frame_no", F.explode(indexes(F.lit(n_frames))))
+    return frames.withColumn("gy", gy.cast("int"))
+
+
 def with_overlays(
     rows: DataFrame, images: DataFrame, overlays: DataFrame, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -22,17 +22,19 @@ from winnowry.operators.images import (
 _PICTURES_PER_TASK = 256
 
 _FINISHED_SCHEMA = (
-    "face_id bigint, image_id bigint, height int, width int, bgr binary,"
+    "face_id bigint, frame_no int, image_id bigint, height int, width int, bgr binary,"
     " top int, bottom int, left int, right int"
 )
 
 
 def alpha_overlay(images: DataFrame, placements: DataFrame) -> DataFrame:
-    """One finished picture per face of `overlay_placement`, each blended onto the original.
+    """One finished picture per row of `overlay_placement` or of its `descent_frames`.
 
-    The overlay's white background is transparent. ``top, bottom, left, right`` bound the pixels
-    that it covers within the face and the picture.
+    Each is blended onto the original, and the overlay's white background is transparent.
+    ``top, bottom, left, right`` bound the pixels that it covers within the face and the picture.
     """
+    if "frame_no" not in placements.columns:
+        placements = placements.withColumn("frame_no", F.lit(0))
     overlays = images.where(is_usable()).select(
         F.col("image_id").alias("overlay_id"),
         F.col("width").alias("source_width"),
@@ -58,7 +60,8 @@ def _finish(row: Record) -> Iterator[Chunk]:
             covered = picture[ys.start : ys.stop, xs.start : xs.stop]
             covered[:] = np.rint(covered + alpha * (scaled - covered))
         bounds = {"top": ys.start, "bottom": ys.stop, "left": xs.start, "right": xs.stop}
-        yield vars(row) | bounds | {"face_id": face_id, "bgr": picture.tobytes()}
+        identity = {"face_id": face_id, "frame_no": row.frame_no[face]}
+        yield vars(row) | bounds | identity | {"bgr": picture.tobytes()}
 
 
 def covered_pixels(finished: DataFrame) -> DataFrame:

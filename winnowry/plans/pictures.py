@@ -75,6 +75,12 @@ def overlay_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.drop("x", "y", "w", "h").withColumnRenamed("box_id", "face_id")
 
 
+def overlay_descent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each face's overlay is in the 30 frames in which it glides down onto the eyes."""
+    frames = boxes.descent_frames(overlay_placement(spark, data_dir).dropna())
+    return frames.select("face_id", "frame_no", "gx", "gy", "overlay_w", "overlay_h")
+
+
 def face_overlay_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each large face with its overlay blended in, and return the pixels that it covers."""
     images_path, boxes_path = table_path(data_dir, "images"), table_path(data_dir, "boxes")

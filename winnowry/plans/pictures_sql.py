@@ -62,3 +62,10 @@ LEFT JOIN images AS picture ON picture.image_id = a.image_id
 LEFT JOIN images AS layer
        ON layer.image_id = picture.overlay_id AND layer.height > 0 AND layer.width > 0
 """
+
+OVERLAY_DESCENT_FRAMES = f"""
+SELECT face_id, frame_no, gx, trunc((gy + overlay_h) * frame_no / 29 - overlay_h)::INT AS gy,
+       overlay_w, overlay_h
+FROM (SELECT *, unnest(range(30))::INT AS frame_no FROM ({OVERLAY_PLACEMENT}))
+WHERE overlay_h IS NOT NULL
+"""
