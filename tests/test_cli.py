@@ -1,6 +1,7 @@
 """The command line."""
 
 import shutil
+from contextlib import nullcontext
 
 import pytest
 
@@ -11,7 +12,7 @@ from winnowry.sources.tables import table_path
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("winnowry.cli.get_session", lambda: spark)
+    monkeypatch.setattr("winnowry.cli.get_session", lambda: nullcontext(spark))
 
 
 def test_every_job_explains_itself(capsys):

@@ -107,10 +107,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         sentence_end = prose_sentence_end() if options.pop("prose") else SENTENCE_MARK
         options["rules"] = Analyzer(letters=options.pop("letters"), sentence_end=sentence_end)
 
-    result = job(get_session(), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=60)
-    elif result is not None:
-        print(result)
+    with get_session() as spark:
+        result = job(spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        elif isinstance(result, DataFrame):
+            result.show(truncate=60)
+        elif result is not None:
+            print(result)
