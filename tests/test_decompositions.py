@@ -10,7 +10,7 @@ from tests.comparison import run_sql, table_rows, to_pandas
 from tests.odd_tables import cells_of, to_arrow
 from winnowry.operators import matrices, svd
 from winnowry.operators.basis import approximate_basis
-from winnowry.operators.blocks import aggregate_blocks
+from winnowry.operators.blocks import aggregate_blocks, thin_svd
 from winnowry.operators.components import latent_topics
 from winnowry.operators.lanczos import leading_right_vectors
 from winnowry.plans import matrices as queries
@@ -177,6 +177,22 @@ def test_a_distant_row_costs_nothing(spark):
     assert_allclose(to_pandas(svd.low_rank(cells, [1]), "i", "j").v, [0, 0, 0, -4])
 
 
+def test_a_decomposition_survives_failures_to_converge(monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(5, 8))
+    expected, decompose, failures = sigmas_of(matrix), np.linalg.svd, iter([True, True, False])
+
+    def unreliable(*arguments, **options):
+        if next(failures):
+            raise np.linalg.LinAlgError("made-up failure")
+        return decompose(*arguments, **options)
+
+    monkeypatch.setattr(np.linalg, "svd", unreliable)
+    left, sigmas, right = thin_svd(matrix)
+    assert_allclose(sigmas, expected)
+    assert_allclose(left * sigmas @ right, matrix, atol=1e-12)
+    assert_allclose(right @ right.T, np.eye(5), atol=1e-12)
+
+
 def test_blocks_are_merged_in_a_tree(spark):
     rows = spark.range(200, numPartitions=8).selectExpr("id % 3 AS key", "id")
     totals = aggregate_blocks(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import chunks_of
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.operators.blocks import aggregate_blocks, fold_to_sketch, with_columns
+from winnowry.operators.blocks import aggregate_blocks, fold_to_sketch, thin_svd, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.matrices import finite_cells, matrix_shapes
 from winnowry.operators.strips import dense_blocks, rows_of, to_strips, with_basis
@@ -57,7 +57,8 @@ def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> Dat
 def _leading_directions(matrix: Record, sketch: np.ndarray) -> Iterator[Chunk]:
     # Rows of zeros make the decomposition complete the basis of a matrix with few stored rows.
     padded = with_columns(sketch.T, max(len(sketch), matrix.rank)).T
-    yield {"basis": np.linalg.svd(padded, full_matrices=False).Vh[: matrix.rank].reshape(1, -1)}
+    _, _, directions = thin_svd(padded)
+    yield {"basis": directions[: matrix.rank].reshape(1, -1)}
 
 
 def _squared_error(strip: Record) -> Iterator[Chunk]:

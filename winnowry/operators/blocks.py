@@ -81,7 +81,7 @@ def fold_to_sketch(blocks: Iterable[np.ndarray], height: int) -> np.ndarray:
     """
 
     def shrink(stack: np.ndarray) -> np.ndarray:
-        _, sigmas, directions = np.linalg.svd(stack, full_matrices=False)
+        _, sigmas, directions = thin_svd(stack)
         dropped = sigmas[height] if len(sigmas) > height else 0.0
         return np.sqrt(sigmas[:height] ** 2 - dropped**2)[:, None] * directions[:height]
 
@@ -113,6 +113,23 @@ def fold_comoments(summaries: Iterable[np.ndarray]) -> np.ndarray:
     return reduce(merge, summaries)
 
 
+def thin_svd(matrix: np.ndarray, retries: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The left vectors as columns, the singular values, and the right vectors as rows.
+
+    LAPACK now and then fails to converge when many singular values are nearly equal. A reflection
+    of the matrix has the same singular values but other floating-point errors, so that is tried.
+    """
+    try:
+        return np.linalg.svd(matrix, full_matrices=False)
+    except np.linalg.LinAlgError:
+        if not retries:
+            raise
+    normal = np.random.default_rng(retries).standard_normal(matrix.shape[1])
+    normal *= math.sqrt(2) / np.linalg.norm(normal)
+    left, sigmas, right = thin_svd(matrix - np.outer(matrix @ normal, normal), retries - 1)
+    return left, sigmas, right - np.outer(right @ normal, normal)
+
+
 def with_columns(matrix: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` columns of a matrix, with columns of zeros if it has fewer."""
     return np.pad(matrix[:, :count], ((0, 0), (0, max(count - matrix.shape[1], 0))))

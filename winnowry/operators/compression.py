@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.colors import gray_levels
 from winnowry.operators.arrays import Chunk, Record, map_records
+from winnowry.operators.blocks import thin_svd
 from winnowry.operators.images import as_array, pixel_chunks, usable_pictures
 
 # The ranks at which pictures are compressed unless others are asked for.
@@ -37,7 +38,7 @@ def compress(images: DataFrame, ranks: Sequence[int] = RANKS) -> DataFrame:
     """
 
     def factors(picture: Record) -> Iterator[Chunk]:
-        left, sigmas, right = np.linalg.svd(_gray(picture), full_matrices=False)
+        left, sigmas, right = thin_svd(_gray(picture))
         energy = sigmas**2
         for k in ranks:
             yield vars(picture) | {
@@ -70,7 +71,7 @@ def low_rank_pixels(images: DataFrame, k: int = 10) -> DataFrame:
 
     def side_by_side(picture: Record) -> Iterator[Chunk]:
         gray = _gray(picture)
-        left, sigmas, right = np.linalg.svd(gray, full_matrices=False)
+        left, sigmas, right = thin_svd(gray)
         planes = {"gray": gray, "restored": left[:, :k] * sigmas[:k] @ right[:k]}
         return pixel_chunks(planes, image_id=picture.image_id)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import ceil_div, chunks_of, div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
-from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
+from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out
 from winnowry.workspace import checkpoint
@@ -130,7 +130,7 @@ def _extend(cells: DataFrame, panels: DataFrame, block: int, panel_rows: int) ->
 
 def _orthonormalizer(columns: np.ndarray, cutoff: float) -> np.ndarray:
     """Coefficients that make columns orthonormal, less the directions no longer than ``cutoff``."""
-    _, lengths, axes = np.linalg.svd(columns, full_matrices=False)
+    _, lengths, axes = thin_svd(columns)
     return axes[lengths > cutoff].T / lengths[lengths > cutoff]
 
 

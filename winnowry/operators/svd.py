@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import chunks_of
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.operators.blocks import aggregate_blocks, fold_exactly, with_columns
+from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
 from winnowry.operators.matrices import finite_cells, matrix_shapes
@@ -194,7 +194,7 @@ def _positions(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _factor_directly(upright: DataFrame, k: int) -> _Factors:
     def right_vectors(matrix: Record, folded: np.ndarray) -> Iterator[Chunk]:
-        _, sigmas, directions = np.linalg.svd(folded, full_matrices=False)
+        _, sigmas, directions = thin_svd(folded)
         basis = with_columns(directions.T, k).reshape(1, -1)
         yield {"sigmas": with_columns(sigmas[None], k), "basis": basis}
 
