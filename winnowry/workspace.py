@@ -11,6 +11,8 @@ from winnowry.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,6 +54,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint in the shared folder.
 
@@ -65,9 +81,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and return that table.
 
     The table outlives any executor, its readers prune columns and push filters down, and the
-    planner sees its true size.
+    planner sees its true size. The shuffles that made it are released at once, so that a chain of
+    tables needs disk for the shuffles of one.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
