@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two  WORDS \n",
-    "Ünï cödé nbsp      em \x1c sep\x85 日本語 🙂 İ\x00nul",
+    "Ünï cödé\xa0nbsp  \xa0 \u2003 em \x1c sep\x85 日本語 🙂 İ\x00nul",
     "it's they'll 'quoted' x'r. 12,5% a.b <|endoftext|> b<|endoftext|>. <s>x</s> <unk> ▁ a▁ b",
     "line\nline\n\n \n \nline\r\nline\r\nother #*$%&|<>",
     "a b c d e f g h a b c d e f g h i",

@@ -24,7 +24,7 @@ def at_cosine(random, vectors, cosine):
 
 
 def planted_vectors(count):
-    """Random vectors with pairs on both sides of the threshold, a chain, copies and two clusters."""
+    """Random vectors with pairs around the threshold, a chain, copies and two clusters."""
     random = np.random.default_rng(0)
     base = unit(random.normal(size=(count, 48)))
     chain = [base[0]]

@@ -23,14 +23,16 @@ LAYOUTS = {
     f"<aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
     "class names": f'<div id="topNav">Home</div><div class="post">{STORY}</div>'
     f'<div class="cookie-notice">{CHATTER}</div><div id=sidebar>{CHATTER}</div>',
-    "no names": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights kept</div>",
-    "long comments": f'<div>{STORY}</div><section id="comments"><article>{CHATTER}</article></section>',
+    "no names": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights kept",
+    "long comments": f'<div>{STORY}</div><section id="comments">'
+    f"<article>{CHATTER}</article></section>",
     "sibling parts": f'<div><div>{ONE}</div><div class="ad">Buy</div><div>{TWO}</div></div>',
-    "nested parts": f"<div><section><div><p>{ONE}</div></section><section><div><p>{TWO}</div></div>",
+    "nested parts": f"<div><section><div><p>{ONE}</div></section><section><div><p>{TWO}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ONE}<br>{TWO}<tr><td>Imprint</table>",
     "wrapping form": f"<form><div class='has-sidebar'><main>{STORY}</main></div></form>",
     "inside the article": f"<article><p>{ONE}<form>Your name, please<input></form><ul>{MENU}</ul>"
-    f"<p hidden>No</p><p style='DISPLAY: none'>No<p>{TWO}<div class=share>Pass it on</div></article>",
+    f"<p hidden>No</p><p style='DISPLAY: none'>No<p>{TWO}"
+    "<div class=share>Pass it on</div></article>",
     "scripts": f"<title>No</title><script>a='</p><!--'</script><P title='a>b'>{ONE}<!-- <p>No -->"
     f"<style>p>a{{}}</STYLE><svg><path d='M1'/><text>No</text></svg><p><b>{TWO}<script>cut off",
 }
@@ -50,7 +52,7 @@ def test_the_story_is_found_in_any_layout(layout):
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
         ("<nav>Home</nav><div class='ad'>Buy, buy, buy</div><footer>Imprint</footer>", ""),
         (
-            f"<article><h1>Hi</h1><div>{STORY}</div><ul><li>a<li>b</ul><p><a href=x>See</a></article>",
+            f"<article><h1>Hi</h1><div>{STORY}</div><ul><li>a<li>b</ul><p><a href=x>See</a>",
             f"Hi {ONE} {TWO} a b See",
         ),
         (f"<article><p>{ONE}</article><article><p>{ONE.upper()}</article>", ONE),

@@ -56,8 +56,10 @@ def test_dense_overlaps_without_an_original_match_brute_force(spark, width, perc
 
 
 def test_the_threshold_itself_links(spark):
-    texts = [" ".join(f"{kind}{n}" for n in range(size + 4)) for kind, size in zip("aabb", (100, 75, 100, 74))]
-    assert rows_of(jaccard_components(documents(spark, texts)), "component_id") == [(0,), (0,), (2,), (3,)]
+    sizes = zip("aabb", (100, 75, 100, 74))
+    texts = [" ".join(f"{kind}{n}" for n in range(size + 4)) for kind, size in sizes]
+    found = jaccard_components(documents(spark, texts))
+    assert rows_of(found, "component_id") == [(0,), (0,), (2,), (3,)]
 
 
 def test_a_large_group_is_connected_without_its_pairs(spark, monkeypatch):

@@ -40,7 +40,7 @@ def assert_meets_targets(rates):
 
 def test_rates_are_exponentially_tilted_and_meet_capped_targets(spark, no_broadcasts):
     random = np.random.default_rng(0)
-    counts = {"B": 6, "a": 300, "b": 12, "c": 75, "é": 30, "￿": 40, "🙂": 1, None: 25}
+    counts = {"B": 6, "a": 300, "b": 12, "c": 75, "é": 30, "\uffff": 40, "🙂": 1, None: 25}
     sources = [source for source, count in counts.items() for _ in range(count)]
     texts = ["w " * int(size) for size in random.lognormal(3, 1, len(sources))]
     docs = documents(spark, texts, sources=sources)
@@ -62,7 +62,8 @@ def test_odd_rows_are_copied_with_all_their_columns(spark):
     ids = [*range(len(ODD_TEXTS)), 50, 50, None, 51, 52]
     sources = [*["a", None] * 6, "b", "b", "b", "wordless", "unlisted"]
     docs = with_clashes(documents(spark, texts, ids, sources=sources), "size", "rate", "copies")
-    weights = spark.createDataFrame([("a", 1.0), (None, 1.0), ("b", 1.0), ("wordless", 9.0)], WEIGHTS)
+    given = [("a", 1.0), (None, 1.0), ("b", 1.0), ("wordless", 9.0)]
+    weights = spark.createDataFrame(given, WEIGHTS)
     mixture = Mixture(docs, weights)
     copies = Counter()
     for doc_id, count in rows_of(mixture.rates(), "doc_id", "copies"):

@@ -65,7 +65,7 @@ def test_partitions_with_gaps_exchange_pieces_and_save_sequences(spark, no_broad
     packing = pack_pieces(with_clashes(pieces, "item", "offset"), 100, partition_size=60)
     rows, certificates = packing.pieces.collect(), packing.certificates.toPandas()
     assert sorted(row.id for row in rows) == list(range(3000)) and rows[0].item == "extra"
-    first, later = (certificates[flags] for flags in (certificates.exchange == 0, certificates.exchange > 0))
+    first, later = certificates.query("exchange == 0"), certificates.query("exchange > 0")
     saved = (later.sequences_before - later.sequences).sum()
     assert saved > 0 and (certificates.lower_bound <= certificates.sequences).all()
     assert count_gapless_sequences(rows, 100) == first.sequences.sum() - saved

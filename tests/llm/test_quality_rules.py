@@ -62,7 +62,8 @@ def test_signals_of_odd_rows_match_brute_force(spark, no_broadcasts):
 def test_each_stratum_gets_its_own_cutoffs_and_keeps_its_good_documents(spark):
     random, rows = np.random.default_rng(0), []
     # Good "markup" has as many symbols as bad documents without a language.
-    for lang, good, bad, count in ((None, 0.02, 0.4, 900), ("markup", 0.4, 1, 900), ("rare", 0, 1, 60)):
+    strata = (None, 0.02, 0.4, 900), ("markup", 0.4, 1, 900), ("rare", 0, 1, 60)
+    for lang, good, bad, count in strata:
         for place in range(count):
             is_good = place % 5 > 0
             rows.append((with_symbols(random, good if is_good else bad), lang, is_good))

@@ -17,8 +17,8 @@ def sized(spark, sizes):
 def split_by_hand(rows, limit, name="h"):
     if sum(size for _, size, _ in rows) <= limit or len(rows) == 1:
         return [(key, name) for key, _, _ in rows]
-    halves = {bit: [row for row in rows if (row[2] >> (64 - len(name))) & 1 == bit] for bit in (0, 1)}
-    return [pair for bit, half in halves.items() for pair in split_by_hand(half, limit, f"{name}{bit}")]
+    zeros, ones = ([row for row in rows if row[2] >> (64 - len(name)) & 1 == bit] for bit in (0, 1))
+    return split_by_hand(zeros, limit, f"{name}0") + split_by_hand(ones, limit, f"{name}1")
 
 
 def test_only_oversized_buckets_split(spark, no_broadcasts):
@@ -32,8 +32,9 @@ def test_only_oversized_buckets_split(spark, no_broadcasts):
 
 
 def test_growth_only_refines_shards(spark):
+    size = F.col("size")
     before, after = (
-        dict(rows_of(assign_shards(sized(spark, [10] * n), "key", F.col("size"), 300), "key", "shard"))
+        {r.key: r.shard for r in assign_shards(sized(spark, [10] * n), "key", size, 300).collect()}
         for n in (200, 260)
     )
     assert all(after[key].startswith(shard) for key, shard in before.items())

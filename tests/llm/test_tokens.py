@@ -16,7 +16,7 @@ from winnowry.llm.tokenizing import Encoder, load_vocabulary, tokenizer_file
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [
-    *"   \n\n\r\t\x0b\x1c\x85  ᠎   　▁'.,;){é’日🙂\x00",
+    *"   \n\n\r\t\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u3000▁'.,;){é’日🙂\x00",
     *("the", "ing", "s", "ll", "re", "T", "12", "<|endoftext|>", "<s>", "<0x41>", "|>"),
 ]
 
@@ -76,8 +76,9 @@ def test_no_documents_give_no_counts(spark):
 
 
 def test_the_query_equals_the_library(spark, medium_dir):
+    encode = library(FILES[0])
     expected = [
-        (row["doc_id"], len(row["text"].encode()), n := len(library(FILES[0])(row["text"])), n > 4096)
+        (row["doc_id"], len(row["text"].encode()), n := len(encode(row["text"])), n > 4096)
         for row in table_rows(medium_dir, "documents")
     ]
     assert rows_of(queries.document_token_counts(spark, medium_dir)) == sorted(expected)

@@ -13,7 +13,7 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     """
     openers, offsets = np.empty((2, len(sizes)), np.int64)
     bins_by_room: dict[int, list[int]] = {}
-    # Bit r is set while a bin has exactly r free, so the best fit is the lowest bit from the size up.
+    # Bit r is set while a bin has exactly r free: the best fit is the lowest bit from the size up.
     rooms = 0
     order = np.argsort(-sizes, kind="stable")
     for item, size in zip(order.tolist(), sizes[order].tolist()):

@@ -1,12 +1,12 @@
 """Near-duplicate vectors, found through one small-world graph per shard.
 
 Equal vectors are merged first. The distinct ones of each label are hashed into shards of bounded
-size, and each shard's graph is built once. Every shard is then queried with its own vectors and with
-those of every later shard of its label, one task per pair. A task returns counts and one link per
-vector, never the pairs themselves, and the links are united into components.
+size, and each shard's graph is built once. Every shard is then queried with its own vectors and
+with those of every later shard of its label, one task per pair. A task returns counts and one link
+per vector, never the pairs themselves, and the links are united into components.
 
-The number of tasks grows with the square of a label's shards. For billions of vectors, let the label
-be a coarse cluster, as is usual in semantic deduplication.
+The number of tasks grows with the square of a label's shards. For billions of vectors, let the
+label be a coarse cluster, as is usual in semantic deduplication.
 """
 
 import sys

@@ -152,4 +152,5 @@ class Graph:
         for place in range(candidates.shape[1] - 1):
             later = slice(place + 1, None)
             is_covered[:, later] |= leads_to[:, place, later] & ~is_covered[:, place, None]
-        return np.take_along_axis(candidates, np.argsort(is_covered, 1, kind="stable")[:, :count], 1)
+        chosen = np.argsort(is_covered, axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(candidates, chosen, axis=1)

@@ -21,11 +21,13 @@ from winnowry.llm.texts import text_function
 
 # Tags, ARIA roles and words in class names and ids that mark what is not the article.
 _BOILERPLATE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _SUSPECT_TAGS = frozenset(("form", "header"))
 _BOILERPLATE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _COMMENT_WORDS = frozenset(
     "comment commentlist comments discussion disqus replies reply respond responses".split()

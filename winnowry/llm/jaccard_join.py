@@ -142,7 +142,7 @@ def _postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """
     top, bottom = ratio.numerator, ratio.denominator
     prefix = F.slice("shared", 1, F.size(F.col("prefixes")[0]))
-    counted = sets.select("node", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix"))
+    counted = sets.withColumns({"n_shared": F.size("shared"), "prefix": prefix})
     tokens = counted.select("*", F.posexplode("prefix").alias("place", "token"))
     room = F.expr(f"bigint(n_shared - place) * {top + bottom} div {top} - size")
     return tokens.select("token", "node", "size", room.alias("room"))

@@ -31,7 +31,9 @@ _WEIGHTS = np.linspace(0.02, 0.9, 45)
 _RATIO_STEPS_PER_OCTAVE = 2
 _RATIO_BINS = 256
 
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 def score_documents(

@@ -5,8 +5,8 @@ are closest in relative entropy to taking every document once have the form
 
     rate = min(cap, exp(tilt * size))
 
-with one tilt per source. The tilts minimize the convex dual, whose gradient is the tokens taken less
-the target. Each Newton step is one distributed aggregation over the histogram of sizes.
+with one tilt per source. The tilts minimize the convex dual, whose gradient is the tokens taken
+less the target. Each Newton step is one distributed aggregation over the histogram of sizes.
 
 Rates become whole copies by Pareto order sampling (Rosén, 1997): documents are ranked by a draw
 weighted with their rate's fraction, and round up in that order until the target is reached.
@@ -42,12 +42,12 @@ class Mixture:
 
     ``weights`` has ``source`` and ``weight``; a source without a positive weight is left out. The
     sources share ``budget`` times the corpus's words by weight. No target exceeds ``max_copies``
-    times its source, and what is cut off goes to the others. The words taken from a source miss
-    its target by at most half its longest document. The result depends only on the rows and ``seed``.
+    times its source, and what is cut off goes to the others. The words taken from a source miss its
+    target by at most half its longest document. The result depends only on the rows and ``seed``.
 
     Null is a source like any other. Null and wordless texts have size 0 and are taken once, unless
-    their source is left out. Long texts count whole. Rows with the same id, source and text get
-    the same number of copies, and round as one long document. Ids may be null. No rows give no rows.
+    their source is left out. Long texts count whole. Rows with the same id, source and text get the
+    same number of copies, and round as one long document. Ids may be null. No rows give no rows.
     """
 
     def __init__(

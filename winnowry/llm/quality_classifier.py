@@ -46,7 +46,7 @@ class QualityClassifier:
 def train_classifier(
     docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, dimensions: int = 64
 ) -> QualityClassifier:
-    """Learn word vectors from all of ``docs`` (``doc_id``, ``text``), and a network from ``labels``.
+    """Learn word vectors from all ``docs`` (``doc_id``, ``text``) and a network from ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality``. The network is fitted in the application's own
     process, on a fixed random sample of at most ``max_examples`` labelled documents. A repeated

@@ -5,7 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from winnowry.llm import ragged
-from winnowry.llm.texts import Spans, repeated, split_words, terminated_bytes, text_function, windows
+from winnowry.llm.texts import (
+    Spans,
+    repeated,
+    split_words,
+    terminated_bytes,
+    text_function,
+    windows,
+)
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8

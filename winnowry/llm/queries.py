@@ -41,7 +41,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -71,7 +71,7 @@ class TextBlocks:
         tallies: Sequence[Tally],
         schema: str,
     ) -> DataFrame:
-        """Apply ``work`` to each block and, per tally, the totals of its keys in ascending order."""
+        """Apply ``work`` to each block and, per tally, the totals of its ascending keys."""
         parts = len(tallies)
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:

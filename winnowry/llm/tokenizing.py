@@ -115,7 +115,7 @@ class _JsonVocabulary(Vocabulary):
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
         )
         if self._is_byte_level:
-            blanks = [c for c in map(chr, range(0x3001)) if c.isspace() or c == "᠎"]
+            blanks = [c for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
             visible = sorted(set(range(0xC0)) - {blank.encode()[-1] for blank in blanks})
             alphanumeric = list((string.ascii_letters + string.digits).encode())
             self.cuts[np.ix_(visible, list(string.whitespace.encode()))] = True
