@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-holds the ``labels``. All but the last return rows of their input with all its columns, whatever
-those are named, and an empty input gives an empty output.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which holds the ``labels``. All but the last return rows of their input with all its columns,
+whatever those are named, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
