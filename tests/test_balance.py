@@ -38,6 +38,21 @@ def test_a_salted_lookup_spreads_the_heavy_key(no_broadcasts, set_conf, skewed,
     assert loads.max() < 3000
 
 
+def test_a_key_is_split_within_one_partition_and_by_what_it_emits(spark, no_broadcasts, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "7 AS key")
+    table = spark.range(20).selectExpr("id AS partner", "7 AS key", "400 AS n")
+    joined = joins.lookup(rows, table, ["key"], weight=F.col("n"), rows_per_salt=500)
+    tasks = to_pandas(joined.withColumn("task", F.spark_partition_id()), "id", "partner").task
+    assert len(tasks) == 8000 and tasks.value_counts().max() < 4000
+
+
+def test_rows_without_a_match_are_dropped_where_they_lie(spark, no_broadcasts):
+    kept = joins.possible_matches(spark.range(-500, 500), spark.range(-500, 500, 7), "id")
+    assert rows_of(kept) == [(key,) for key in range(-500, 500, 7)]
+    assert "SortMergeJoin" not in plan_of(kept)
+
+
 def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, set_conf, skewed):
     # The file is tiny, because the long text compresses so well.
     table = spark.range(50).selectExpr("id AS key", "repeat('x', 100000) AS text")

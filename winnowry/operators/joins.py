@@ -19,6 +19,11 @@ ROWS_PER_SALT = 50_000
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and joins well without a salt.
 _SALTED_KEYS = 10_000
 
+_SALT_TYPES = T.IntegralType | T.StringType
+
+# A key filter has at most this many 64-bit words, enough for tens of millions of keys.
+_FILTER_WORDS = 1 << 20
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -46,8 +51,9 @@ def lookup(
     broadcast and ``rows`` stay where they are. Beyond that both sides are shuffled, and heavy keys
     are salted so that a task gets about ``rows_per_salt`` rows of a key. Null keys match.
 
-    ``weight`` is an expression over ``table`` that tells roughly how many rows have each key; it
-    saves the pass that would count them. Pass ``stored`` if ``table`` is cheap to read again.
+    ``weight`` is an expression over ``table`` that tells roughly how many ``rows`` each of its rows
+    meets. It saves the pass that would count them, and a key then weighs as much as it emits. Pass
+    ``stored`` if ``table`` is cheap to read again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -59,6 +65,19 @@ def lookup(
     return _salted_join(rows, table, keys, how, weight, rows_per_salt)
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, nearly all ``rows`` whose ``key`` is not in ``table``.
+
+    The keys of ``table`` set bits in a filter of bounded size, which is broadcast.
+    """
+    place = F.pmod(F.xxhash64(named(key).cast("string")), F.lit(64 * _FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return marked.where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -71,8 +90,7 @@ def _salted_join(
     if weight is None:
         loads = rows.groupBy(key_hash).agg(F.count("*").alias("_load"))
     else:
-        heavy_rows = table.where(weight > rows_per_salt)
-        loads = heavy_rows.groupBy(key_hash).agg(F.max(weight).alias("_load"))
+        loads = table.groupBy(key_hash).agg(F.sum(weight).alias("_load"))
     n_salts = F.least(ceil_div(load, rows_per_salt), F.lit(task_count(rows.sparkSession)))
     heavy_keys = checkpoint(
         loads.where(load > rows_per_salt)
@@ -85,9 +103,11 @@ def _salted_join(
         marked = side.select("*", key_hash).join(F.broadcast(heavy_keys), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    # Salting by input partition also splits copies of one row, and a repeated task salts alike.
+    # Values split a key within an input partition, and the partition splits copies of one row.
+    # Neither depends on the order of rows, so a repeated task salts alike.
+    values = [named(field.name) for field in rows.schema if isinstance(field.dataType, _SALT_TYPES)]
     salts = F.coalesce("_salts", F.lit(1))
-    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    spread_rows = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts))
     repeated_table = salted(table, F.explode(indexes(salts))).hint("merge")
     return join_on_keys(spread_rows, repeated_table, [*keys, "_salt"], how).drop("_salt")
 

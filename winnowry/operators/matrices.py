@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.numbers import ceil_div, div, indexes, is_finite
 from winnowry.operators.arrays import Chunk, Record
 from winnowry.operators.blocks import aggregate_blocks, comoments, fold_comoments
-from winnowry.operators.joins import lookup
+from winnowry.operators.joins import lookup, possible_matches
 from winnowry.operators.partitioning import fan_out
 from winnowry.workspace import checkpoint
 
@@ -75,7 +75,7 @@ def matmul(left: DataFrame, right: DataFrame, tile: int = TILE) -> DataFrame:
     Each pair of blocks is multiplied in a task of its own, so any shape is spread out.
     """
     side = tile * _TILES_PER_BLOCK
-    fitting = (
+    fitting = checkpoint(
         matrix_shapes(left)
         .select("matrix_id", "n_rows", F.col("n_cols").alias("n_inner"))
         .join(matrix_shapes(right).withColumnRenamed("n_rows", "n_inner"), ["matrix_id", "n_inner"])
@@ -88,6 +88,7 @@ def matmul(left: DataFrame, right: DataFrame, tile: int = TILE) -> DataFrame:
         i, j = _coordinates(block, product, side)
         yield {"i": i, "j": j, "v": product.ravel()}
 
+    left, right = (possible_matches(cells, fitting, "matrix_id") for cells in (left, right))
     routed = _route(_tiles(left, "i", "j", tile), _tiles(right, "j", "i", tile), fitting, side)
     schema = "matrix_id bigint, i bigint, j int, v double"
     return aggregate_blocks(routed, _RESULT_BLOCK, products, sum, cells_of, schema, ["block_k"])
@@ -97,7 +98,7 @@ def column_covariance(cells: DataFrame, tile: int = TILE) -> DataFrame:
     """The population ``covariance`` of every pair of columns ``j1 <= j2`` of every matrix."""
     side = tile * _TILES_PER_BLOCK
     columns_by_columns = {"n_rows": F.col("n_cols"), "n_inner": F.col("n_rows")}
-    shapes = matrix_shapes(cells).withColumns(columns_by_columns)
+    shapes = checkpoint(matrix_shapes(cells).withColumns(columns_by_columns))
 
     def summaries(block: Record, tiles: Iterator[Record]) -> Iterator[np.ndarray]:
         return (comoments(a, b) for a, b in _operands(block, tiles, side))
@@ -141,7 +142,6 @@ def _route(left: DataFrame, right: DataFrame, shapes: DataFrame, side: int) -> D
 
     Every block also gets a row without a tile, so that blocks of zeros are produced too.
     """
-    shapes = checkpoint(shapes)
     tiles = left.withColumn("operand", F.lit(_LEFT)).unionByName(
         right.withColumn("operand", F.lit(_RIGHT))
     )

@@ -1,10 +1,13 @@
 """Spreading work whose cost the size of its input does not show."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import ceil_div, indexes
-from winnowry.workspace import is_local
+from winnowry.workspace import is_local, session_setting
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,6 +30,19 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+@contextmanager
+def fixed_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Give all shuffles `task_count` partitions and plan without adaptive execution.
+
+    A checkpoint made in this block remembers how it is partitioned, so joins need not move it.
+    """
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))),
+    ):
+        yield
+
+
 def fan_out_if_few_files(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Like `fan_out`, but a scan that has a file for every core is left where it is read."""
     if len(rows._jdf.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
