@@ -6,17 +6,17 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.comparison import run_sql, table_rows, to_pandas
+from tests.comparison import plan_of, run_sql, table_rows, to_pandas
 from tests.odd_tables import cells_of, to_arrow
-from winnowry.operators import matrices, svd
+from winnowry.operators import jacobi, matrices, svd
 from winnowry.operators.basis import approximate_basis
 from winnowry.operators.blocks import aggregate_blocks, thin_svd
 from winnowry.operators.components import latent_topics
-from winnowry.operators.lanczos import leading_right_vectors
+from winnowry.operators.subspace import leading_right_vectors
+from winnowry.operators.tiles import TiledMatrices, vector_rows
 from winnowry.plans import matrices as queries
 from winnowry.plans.text import book_latent_topics
 from winnowry.plans.text_sql import SCORED_BOOKS
-from winnowry.workspace import materialize
 
 
 def dense_matrices(data_dir: str) -> dict[int, tuple[np.ndarray, list[int]]]:
@@ -134,24 +134,78 @@ def test_large_matrices_are_factored_by_iteration(spark):
 
 def test_iteration_works_across_panels_and_reports_a_failure_to_converge(spark):
     matrix = np.random.default_rng(2).normal(size=(50, 45)) * 0.7 ** np.arange(45)
-    cells = materialize(as_cells(spark, matrix))
-    widths = spark.createDataFrame([(0, 45)], "matrix_id long, width long")
-    spectra, vectors = leading_right_vectors(cells, widths, 2, 1e-4, panel_rows=7)
+    tiled = TiledMatrices(as_cells(spark, matrix), panel_rows=7)
+    spectra, vectors = leading_right_vectors(tiled, 2, 1e-4)
     assert_allclose(spectra.first().sigmas, sigmas_of(matrix)[:2], rtol=1e-6)
-    found = np.stack(to_pandas(vectors, "j").weights)
+    found = np.stack(to_pandas(vector_rows(vectors, "j"), "j").weights)
     assert_allclose(np.abs(np.linalg.svd(matrix).Vh[:2] @ found), np.eye(2), atol=1e-3)
     with pytest.raises(RuntimeError, match="did not converge"):
-        leading_right_vectors(cells, widths, 2, 1e-9, max_steps=1)
+        leading_right_vectors(tiled, 2, 1e-9, max_steps=1)
 
 
 def test_iteration_finds_the_few_values_that_stand_out_of_a_flat_spectrum(spark):
     diagonal = "if(id < 2, 1.06 - id / 50, 1 + sin(id) / 1000) AS v"
-    cells = materialize(spark.range(2000).selectExpr("0L AS matrix_id", "id i", "id j", diagonal))
-    widths = spark.createDataFrame([(0, 2000)], "matrix_id long, width long")
-    spectra, _ = leading_right_vectors(cells, widths, 2, tolerance=0.03)
+    cells = spark.range(2000).selectExpr("0L AS matrix_id", "id i", "id j", diagonal)
+    spectra, _ = leading_right_vectors(TiledMatrices(cells), 2, tolerance=0.03)
     assert_allclose(spectra.first().sigmas, [1.06, 1.04], rtol=0.002)
 
 
+def test_a_clustered_spectrum_is_resolved_beside_a_small_matrix(spark):
+    clustered = 2 * np.eye(150) - np.eye(150, k=1) - np.eye(150, k=-1)
+    small = np.random.default_rng(5).normal(size=(12, 11))
+    cells = as_cells(spark, clustered, small)
+    factors = to_pandas(svd.svd(cells, direct_width=20), "matrix_id", "component", "side", "pos")
+    approximations = to_pandas(svd.low_rank(cells, [10], direct_width=20), "matrix_id", "i", "j")
+    for matrix_id, matrix in enumerate([clustered, small]):
+        own = factors[factors.matrix_id == matrix_id]
+        assert_factors(own, matrix, list(range(len(matrix))), 10)
+        left, sigmas, right = np.linalg.svd(matrix)
+        best = left[:, :10] * sigmas[:10] @ right[:10]
+        assert_allclose(approximations.query(f"matrix_id == {matrix_id}").v, best.flat, atol=1e-6)
+
+
+def test_a_product_shuffles_vectors_but_no_cells(spark, no_broadcasts):
+    tiled = TiledMatrices(as_cells(spark, np.ones((9, 9))), panel_rows=4)
+    product = tiled.multiply(tiled.random_vectors(2), "j")
+    # The vectors go to their routes, their rows to the tiles, and the partial sums together.
+    assert plan_of(product).count("Exchange") == 3
+
+
+def test_a_whole_spectrum_is_found_from_tiles(spark, monkeypatch):
+    random, rotation = np.random.default_rng(6), jacobi._rotation
+
+    def of_a_small_part(pair, folded):
+        if folded.shape[0] > 24 or folded.shape[1] > 8:
+            raise ValueError(f"a task holds {folded.shape} numbers")
+        return rotation(pair, folded)
+
+    monkeypatch.setattr(jacobi, "_rotation", of_a_small_part)
+    arrays = [
+        random.normal(size=(30, 18)) * 0.3 ** np.arange(18),
+        random.normal(size=(17, 2)) @ random.normal(size=(2, 19)),
+        np.zeros((17, 17)),
+        random.normal(size=(5, 3)),
+    ]
+    spectra = svd.singular_values(as_cells(spark, *arrays), direct_width=16)
+    result = to_pandas(spectra, "matrix_id", "component")
+    for matrix_id, matrix in enumerate(arrays):
+        found, sigmas = result[result.matrix_id == matrix_id], sigmas_of(matrix)
+        assert_allclose(found.sigma, sigmas, atol=1e-10 * sigmas[0])
+        if matrix.any():
+            assert_allclose(found.energy_share, np.cumsum(sigmas**2) / np.sum(matrix**2))
+
+
+def test_the_basis_of_a_wide_matrix_is_found_from_tiles(spark):
+    random, lone = np.random.default_rng(7), np.zeros((12, 90))
+    lone[11, 89] = 3
+    arrays = [random.normal(size=(25, 1500)), lone, random.normal(size=(3, 70)), np.ones((20, 5))]
+    cells = as_cells(spark, *arrays).where("v <> 0")
+    found = approximate_basis(cells.union(cells), sketch_width=50)
+    basis = to_pandas(found, "matrix_id", "component")
+    for matrix_id, matrix in enumerate(arrays):
+        assert_nearly_best_basis(basis[basis.matrix_id == matrix_id], matrix)
+
+
 def test_products_and_covariances_across_many_blocks(spark):
     random = np.random.default_rng(3)
     left, right = random.normal(size=(19, 27)), random.normal(size=(27, 11))

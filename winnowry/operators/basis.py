@@ -8,20 +8,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import chunks_of
+from winnowry.functions.numbers import chunks_of, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.blocks import aggregate_blocks, fold_to_sketch, thin_svd, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.matrices import finite_cells, matrix_shapes
 from winnowry.operators.strips import dense_blocks, rows_of, to_strips, with_basis
+from winnowry.operators.subspace import leading_right_vectors
+from winnowry.operators.tiles import TiledMatrices, vector_rows
 from winnowry.workspace import checkpoint
 
+# At this width, a sketch takes about 30 MB.
+SKETCH_WIDTH = 16_384
 
-def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> DataFrame:
+# A difference of two sums of squares that is a smaller share of them than this is rounding error.
+_ROUNDING = 5e-14
+
+_SCHEMA = "matrix_id bigint, component int, direction array<double>, residual double"
+
+
+def approximate_basis(
+    cells: DataFrame, k: int = 10, slack: float = 0.05, sketch_width: int = SKETCH_WIDTH
+) -> DataFrame:
     """Up to ``k`` orthonormal directions per matrix: ``component, direction, residual``.
 
     The residual, the Frobenius norm of what the directions miss, is at most ``1 + slack`` times the
-    least possible. Work and memory grow with the number of columns, not with its square.
+    least possible. Rows are sketched in one pass. Those longer than ``sketch_width`` do not fit a
+    sketch, so their matrix is cut into tiles and iterated on.
     """
     layouts = matrix_shapes(cells).select(
         "matrix_id",
@@ -29,12 +42,49 @@ def approximate_basis(cells: DataFrame, k: int = 10, slack: float = 0.05) -> Dat
         F.col("n_cols").alias("width"),
         F.least(F.lit(k), "n_rows", "n_cols").alias("rank"),
     )
-    sized = lookup(finite_cells(cells), layouts, ["matrix_id"], weight=F.col("n_records"))
+    layouts, is_wide = checkpoint(layouts), F.col("width") > sketch_width
+    load = F.col("n_records")
+    sized = lookup(finite_cells(cells), layouts, ["matrix_id"], weight=load, stored=True)
+    sketched = _from_sketches(sized.where(~is_wide), k, slack)
+    if layouts.where(is_wide).isEmpty():
+        return sketched
+    return sketched.union(_from_tiles(sized.where(is_wide), layouts.where(is_wide), k, slack))
+
+
+def _from_tiles(cells: DataFrame, layouts: DataFrame, k: int, slack: float) -> DataFrame:
+    # Zeros in an extra row bring in enough columns for a basis of a matrix with few cells.
+    padding = layouts.select("matrix_id", F.lit(-1), F.explode(indexes(F.col("rank"))), F.lit(0.0))
+    cells = cells.select("matrix_id", *"ijv").distinct().union(padding)
+    matrices = TiledMatrices(cells)
+    _, vectors = leading_right_vectors(matrices, k, slack**2)
+
+    kept = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    projected = vector_rows(matrices.multiply(vectors, "j"), "i").select("matrix_id", -kept)
+    energies = cells.select("matrix_id", (F.col("v") * F.col("v")).alias("energy")).union(projected)
+    is_real = F.sum("energy") > _ROUNDING * F.sum(F.abs("energy"))
+    residual = F.when(is_real, F.sqrt(F.sum("energy"))).otherwise(0.0).alias("residual")
+    weights = F.posexplode("weights").alias("place", "weight")
+    entries = vector_rows(vectors, "j").select("*", weights)
+    directions = (
+        entries.groupBy("matrix_id", (F.col("place") + 1).alias("component"))
+        .agg(F.collect_list(F.struct("j", "weight")).alias("entries"))
+        .join(layouts.join(energies.groupBy("matrix_id").agg(residual), "matrix_id"), "matrix_id")
+        .where("component <= rank")
+        .select("matrix_id", "component", "width", "residual", "entries.j", "entries.weight")
+    )
+    return map_records(directions, _in_full, _SCHEMA)
+
+
+def _in_full(sparse: Record) -> Iterator[Chunk]:
+    yield vars(sparse) | {"direction": np.bincount(sparse.j, sparse.weight, sparse.width)[None]}
+
+
+def _from_sketches(sized: DataFrame, k: int, slack: float) -> DataFrame:
     strips = checkpoint(to_strips(sized))
     bases = checkpoint(
         aggregate_blocks(
             strips,
-            layouts.columns,
+            ["matrix_id", "n_records", "width", "rank"],
             dense_blocks,
             partial(fold_to_sketch, height=k + math.ceil(k / ((1 + slack) ** 2 - 1))),
             _leading_directions,

@@ -1,21 +1,24 @@
 """Low-dimensional coordinates: principal components of vectors and latent topics of documents."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import is_finite
-from winnowry.operators.arrays import Chunk, Record, map_runs
+from winnowry.operators.arrays import Chunk, Record, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, comoments, fold_comoments
 from winnowry.operators.joins import lookup
-from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
-from winnowry.operators.ordering import row_ordinal
-from winnowry.workspace import materialize
+from winnowry.operators.partitioning import fixed_partitioning
+from winnowry.operators.subspace import leading_right_vectors
+from winnowry.operators.tiles import TiledMatrices, vector_rows
+from winnowry.workspace import checkpoint, materialize
 
-_VECTORS_PER_BATCH = 4096
+# Few documents hold any one term, so their tiles can be larger than those of a dense matrix.
+_TOPIC_PANEL_ROWS = 4096
 
 
 def principal_components(vectors: DataFrame, dimensions: int, k: int = 10) -> DataFrame:
@@ -26,10 +29,19 @@ def principal_components(vectors: DataFrame, dimensions: int, k: int = 10) -> Da
     The vectors are read twice and never shuffled; only the ``k`` axes are collected.
     """
     complete = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
-    usable = vectors.where(complete).select(F.lit(0).alias("space"), "vec_id", "embedding")
+    usable = vectors.where(complete).select("vec_id", "embedding")
+
+    def rows_of(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["embedding"].flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (comoments(rows, rows) for rows in map(rows_of, batches))
+        if (first := next(summaries, None)) is not None:
+            summary = fold_comoments(chain([first], summaries))
+            yield pa.record_batch({"space": [0], "summary": [pack(summary)]})
 
     def summaries(space: Record, records: Iterator[Record]) -> Iterator[np.ndarray]:
-        return (comoments(rows, rows) for _, rows in _in_batches(records))
+        return (unpack(record.summary) for record in records)
 
     def main_axes(space: Record, summary: np.ndarray) -> Iterator[Chunk]:
         variances, axes = np.linalg.eigh(summary[:-1, :-1] / summary[-1, -1])
@@ -42,28 +54,27 @@ def principal_components(vectors: DataFrame, dimensions: int, k: int = 10) -> Da
         }
 
     schema = "variance double, axis array<double>, center double"
-    model = aggregate_blocks(usable, ["space"], summaries, fold_comoments, main_axes, schema)
+    partial = usable.select("embedding").mapInArrow(summarize, "space bigint, summary binary")
+    model = aggregate_blocks(partial, ["space"], summaries, fold_comoments, main_axes, schema)
     variances, axes, centers = (np.array(field.to_pylist()) for field in model.toArrow().columns)
 
-    def scores(space: Record, records: Iterator[Record]) -> Iterator[Chunk]:
-        for ids, rows in _in_batches(records):
-            yield {
-                "vec_id": np.repeat(ids, len(axes)),
-                "component": np.tile(np.arange(len(axes)) + 1, len(ids)),
-                "score": (rows @ axes.T - centers).ravel(),
-                "explained_variance": np.tile(variances, len(ids)),
-            }
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, axis = np.indices((len(batch), len(axes)), np.int32).reshape(2, -1)
+            yield pa.record_batch(
+                {
+                    "vec_id": batch["vec_id"].take(row).cast(pa.int64()),
+                    "component": axis + 1,
+                    "score": (rows_of(batch) @ axes.T - centers).ravel(),
+                    "explained_variance": variances[axis],
+                }
+            )
 
     schema = "vec_id bigint, component int, score double, explained_variance double"
-    return map_runs(usable, ["space"], scores, schema)
-
-
-def _in_batches(records: Iterator[Record]) -> Iterator[tuple[list[int], np.ndarray]]:
-    for batch in batched(records, _VECTORS_PER_BATCH):
-        yield [row.vec_id for row in batch], np.array([row.embedding for row in batch], np.float64)
+    return usable.mapInArrow(scores, schema)
 
 
-def _ratio_or_zero(value: Column, scale: Column) -> Column:
+def _ratio_or_zero(value: Column | str, scale: Column) -> Column:
     return F.coalesce(F.try_divide(value, scale), F.lit(0.0))
 
 
@@ -78,37 +89,32 @@ def latent_topics(
     scores = materialize(scores)
     length = F.sqrt(F.sum(F.col("score") * F.col("score")))
     lengths = scores.groupBy("doc_id").agg(length.alias("length"), F.count("*").alias("n_terms"))
-    documents = row_ordinal(lengths.orderBy("doc_id"), "j")
-    n_documents = documents.count()
-    n_components = min(n_documents, scores.select("term").distinct().limit(k).count())
-
-    # Documents are the columns, so that only they need dense numbers and terms stay strings.
-    the_matrix = F.lit(0).cast("long").alias("matrix_id")
-    cells = materialize(
-        lookup(scores, documents, ["doc_id"], weight=F.col("n_terms"), stored=True).select(
-            the_matrix,
-            F.col("term").alias("i"),
-            "j",
+    with fixed_partitioning(scores.sparkSession):
+        cells = lookup(scores, lengths, ["doc_id"], weight=F.col("n_terms")).select(
+            F.lit(0).cast("long").alias("matrix_id"),
+            F.xxhash64("term").alias("i"),
+            F.col("doc_id").alias("j"),
             _ratio_or_zero(F.col("score"), F.col("length")).alias("v"),
         )
-    )
-    widths = documents.groupBy(the_matrix).agg(F.count("*").alias("width"))
-    spectra, document_axes = leading_right_vectors(cells, widths, k, tolerance)
-    sigmas = F.lit([sigma for row in spectra.take(1) for sigma in row.sigmas]).cast("array<double>")
-
-    scaled_axes = multiply_vectors(cells, document_axes, "j", k)
-    unit_weights = F.zip_with("weights", sigmas, _ratio_or_zero)
-    term_axes = materialize(scaled_axes.withColumn("weights", unit_weights))
-    coordinates = multiply_vectors(cells, term_axes, "i", k).join(documents, "j")
-
-    entries = F.posexplode(F.slice("weights", 1, n_components)).alias("place", "weight")
-    component = (F.col("place") + 1).alias("component")
+        n_components = min(k, *scores.agg(*map(F.count_distinct, ("doc_id", "term"))).first())
+    matrix = TiledMatrices(cells, _TOPIC_PANEL_ROWS)
+    # A singular value is off by half as large a share as its square.
+    spectra, document_axes = leading_right_vectors(matrix, k, 2 * tolerance)
+    sigmas = F.lit([sigma for row in spectra.collect() for sigma in row.sigmas])
+    sigma = sigmas.cast("array<double>")[F.col("place")]
+    with fixed_partitioning(scores.sparkSession):
+        term_axes = checkpoint(matrix.multiply(document_axes, "j"))
+        coordinates = checkpoint(matrix.multiply(term_axes, "i"))
+
+    entries = F.posexplode(F.slice("weights", 1, n_components)).alias("place", "scaled")
+    component, unscaled = (F.col("place") + 1).alias("component"), _ratio_or_zero("scaled", sigma)
+    names = scores.select(F.xxhash64("term").alias("i"), "term").distinct()
     return (
-        coordinates.select("doc_id", entries).select(
-            "doc_id",
-            component,
-            sigmas[F.col("place")].alias("sigma"),
-            F.col("weight").alias("coordinate"),
-        ),
-        term_axes.select("i", entries).select(component, F.col("i").alias("term"), "weight"),
+        vector_rows(coordinates, "doc_id")
+        .select("doc_id", entries)
+        .select("doc_id", component, sigma.alias("sigma"), unscaled.alias("coordinate")),
+        vector_rows(term_axes, "i")
+        .join(names, "i")
+        .select("term", entries)
+        .select(component, "term", unscaled.alias("weight")),
     )

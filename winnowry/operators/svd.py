@@ -2,7 +2,7 @@
 
 A matrix is turned so that it is at least as tall as wide, and cut into strips of whole rows. The
 strips are folded to a short matrix that one task can decompose; the long side never comes together.
-A matrix whose shorter side exceeds ``direct_width`` is decomposed by iteration instead.
+A matrix whose shorter side exceeds ``direct_width`` is cut both ways and decomposed by iteration.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from winnowry.functions.numbers import chunks_of
 from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
+from winnowry.operators.jacobi import orthogonal_column_lengths
 from winnowry.operators.joins import lookup
-from winnowry.operators.lanczos import leading_right_vectors, multiply_vectors
 from winnowry.operators.matrices import finite_cells, matrix_shapes
+from winnowry.operators.ordering import running_total
 from winnowry.operators.partitioning import explode_range, fan_out
 from winnowry.operators.strips import dense_blocks, rows_of, to_strips, with_basis
+from winnowry.operators.subspace import leading_right_vectors
+from winnowry.operators.tiles import TiledMatrices, vector_rows
 from winnowry.workspace import checkpoint, materialize
 
 # At this width, the folded matrix takes up to 64 MB.
@@ -28,7 +31,10 @@ DIRECT_WIDTH = 2048
 # Singular values no greater than this share of the first are not part of a factorization.
 RANK_CUTOFF = 1e-4
 
-_ITERATION_TOLERANCE = 1e-9
+# Factors need small residuals. An approximation needs the subspace itself, whose error is the
+# residual over the gap to the next singular value.
+_FACTOR_TOLERANCE = 1e-6
+_SUBSPACE_TOLERANCE = 1e-9
 
 
 class _Factors(NamedTuple):
@@ -39,19 +45,36 @@ class _Factors(NamedTuple):
     long_side: DataFrame
 
 
-def singular_values(cells: DataFrame) -> DataFrame:
-    """All singular values, descending: ``component, sigma`` and the cumulative ``energy_share``.
-
-    A whole spectrum needs memory in one task for the square of the matrix's shorter side.
-    """
-    return aggregate_blocks(
-        to_strips(_upright(cells, _layouts(cells))),
+def singular_values(cells: DataFrame, direct_width: int = DIRECT_WIDTH) -> DataFrame:
+    """All singular values, descending: ``component, sigma`` and the cumulative ``energy_share``."""
+    layouts = _layouts(cells)
+    upright, is_large = _upright(cells, layouts), F.col("width") > direct_width
+    spectra = aggregate_blocks(
+        to_strips(upright.where(~is_large)),
         ["matrix_id", "width"],
         dense_blocks,
         fold_exactly,
         _spectrum,
         "matrix_id bigint, component int, sigma double, energy_share double",
     )
+    if layouts.where(is_large).isEmpty():
+        return spectra
+    lengths = orthogonal_column_lengths(upright.where(is_large), max(direct_width // 4, 1))
+    return spectra.unionByName(_ranked_spectra(lengths, layouts.where(is_large)))
+
+
+def _ranked_spectra(lengths: DataFrame, layouts: DataFrame) -> DataFrame:
+    widths = layouts.select("matrix_id", "width")
+    columns = explode_range(widths, "matrix_id", "width", "j").drop("width")
+    sigma, rank = F.col("sigma"), F.struct(-F.col("sigma"), "j")
+    values = columns.join(lengths, ["matrix_id", "j"], "full").fillna(0.0).withColumn("rank", rank)
+    counted = running_total(materialize(values), ["matrix_id"], "rank", F.lit(1))
+    component = (F.col("before") + 1).cast("int").alias("component")
+    ranked = counted.select("matrix_id", component, sigma)
+    summed = running_total(materialize(ranked), ["matrix_id"], "component", sigma * sigma)
+    share = F.try_divide(F.col("before") + sigma * sigma, "total").alias("energy_share")
+    sized = lookup(summed, widths, ["matrix_id"], weight=F.col("width"), stored=True)
+    return sized.where("component <= width").select(*ranked.columns, share)
 
 
 def _spectrum(matrix: Record, folded: np.ndarray) -> Iterator[Chunk]:
@@ -70,7 +93,7 @@ def svd(cells: DataFrame, k: int = 10, direct_width: int = DIRECT_WIDTH) -> Data
     Side ``u`` has an entry for each row with a record, and side ``v`` for every column. Signs are
     chosen so that the entry of greatest magnitude in each ``v`` is positive.
     """
-    spectra, vectors = _decompose(cells, k, direct_width)
+    spectra, vectors = _decompose(cells, k, direct_width, _FACTOR_TOLERANCE)
     entries = vectors.select("*", F.posexplode("weights").alias("place", "weight"))
     sign = F.when(F.max("weight") + F.min("weight") < 0, -1).otherwise(1)
     signs = (
@@ -100,13 +123,13 @@ def low_rank(cells: DataFrame, ranks: Sequence[int], direct_width: int = DIRECT_
 
     Every row that has a record gets all its cells. They are neither rounded nor clipped.
     """
-    _, vectors = _decompose(cells, max(ranks), direct_width)
+    _, vectors = _decompose(cells, max(ranks), direct_width, _SUBSPACE_TOLERANCE)
     long_side = fan_out(vectors.where("is_long"), "matrix_id", "pos")
     short_side = vectors.where(~F.col("is_long")).select(
         "matrix_id",
         F.col("pos").alias("short_pos"),
         F.col("weights").alias("short_weights"),
-        (F.col("length") * F.col("width")).alias("n_cells"),
+        F.col("length").alias("n_cells"),
     )
     new_cells = lookup(long_side, short_side, ["matrix_id"], weight=F.col("n_cells"), stored=True)
 
@@ -153,7 +176,9 @@ def _upright(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _decompose(cells: DataFrame, k: int, direct_width: int) -> tuple[DataFrame, DataFrame]:
+def _decompose(
+    cells: DataFrame, k: int, direct_width: int, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
     """Each matrix's ``sigmas``, and ``k`` ``weights`` for every ``side`` and ``pos``.
 
     The vectors of the side that ``is_long`` are scaled by their singular values.
@@ -163,7 +188,7 @@ def _decompose(cells: DataFrame, k: int, direct_width: int) -> tuple[DataFrame,
     is_large = F.col("width") > direct_width
     factors = _factor_directly(upright.where(~is_large), k)
     if not layouts.where(is_large).isEmpty():
-        iterated = _factor_by_iteration(upright.where(is_large), layouts.where(is_large), k)
+        iterated = _factor_by_iteration(upright.where(is_large), k, tolerance)
         factors = _Factors(*map(DataFrame.unionByName, factors, iterated))
 
     found = (
@@ -223,9 +248,8 @@ def _factor_directly(upright: DataFrame, k: int) -> _Factors:
     )
 
 
-def _factor_by_iteration(upright: DataFrame, layouts: DataFrame, k: int) -> _Factors:
-    nonzero = upright.where(F.col("v") != 0).select("matrix_id", "i", "j", "v")
-    cells, widths = materialize(nonzero.distinct()), layouts.select("matrix_id", "width")
-    spectra, vectors = leading_right_vectors(cells, widths, k, _ITERATION_TOLERANCE)
-    vectors = checkpoint(vectors)
-    return _Factors(spectra, vectors, multiply_vectors(cells, vectors, "j", k))
+def _factor_by_iteration(upright: DataFrame, k: int, tolerance: float) -> _Factors:
+    matrices = TiledMatrices(upright.where(F.col("v") != 0))
+    spectra, vectors = leading_right_vectors(matrices, k, tolerance)
+    scaled = matrices.multiply(vectors, "j")
+    return _Factors(spectra, vector_rows(vectors, "j"), vector_rows(scaled, "i"))
