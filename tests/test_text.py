@@ -6,7 +6,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.comparison import assert_same_table, plan_of, rows_of, run_sql
 from tests.odd_tables import write_tables
 from winnowry.functions.text import prose_sentence_end
 from winnowry.jobs import retrieval
@@ -14,6 +14,7 @@ from winnowry.jobs.deliveries import DeliveryIndex
 from winnowry.operators import search, sentences, tfidf
 from winnowry.operators.index import build_index
 from winnowry.operators.sentences import Analyzer
+from winnowry.operators.vocabulary import corpus_summary
 from winnowry.plans import text, text_sql
 from winnowry.plans.books import book_analyzer, of_books
 from winnowry.sources.corpus import as_documents
@@ -118,6 +119,31 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, odd_books):
         assert rows_of(analyze(odd_books, joined), *expected.columns) == rows_of(expected)
 
 
+@pytest.mark.parametrize("passage_chars", [3, 2048])
+def test_a_corpus_search_agrees_with_the_scores_of_all_sentences(odd_books, passage_chars):
+    analyzer = Analyzer(["и", "глава"], passage_chars=passage_chars)
+    everything = tfidf.tfidf(sentences.corpus_sentences(odd_books, analyzer))
+    for terms in ["школа"], ["мир", "война"], ["глава"], ["Мир"], ["ми"]:
+        scores = tfidf.tfidf_lookup(everything, terms=terms)
+        hits = scores.groupBy("sent_id").count().where(F.col("count") == len(terms))
+        found = search.search_with_scores(odd_books, analyzer, terms).select(scores.columns)
+        assert_same_table(found.toArrow(), scores.join(hits, "sent_id", "semi").toArrow())
+
+
+def test_the_text_is_read_once_for_a_summary(odd_books):
+    assert plan_of(corpus_summary(odd_books, Analyzer(["и"]))).count("FileScan") == 1
+
+
+def test_one_more_stop_word_than_fits_inline_changes_nothing(spark, odd_books):
+    results = []
+    for count in 2000, 2001:
+        words = spark.range(count).selectExpr("if(id = 0, 'и', if(id = 1, 'ок', id || '')) AS word")
+        analyzer = Analyzer().with_stop_list(words)
+        hits = search.search_with_scores(odd_books, analyzer, ["мир"])
+        results.append((rows_of(corpus_summary(odd_books, analyzer)), rows_of(hits)))
+    assert analyzer.stop_table is not None and results[0] == results[1]
+
+
 def test_a_log_with_too_many_terms_to_push_down(spark, medium_dir):
     terms = read_table(spark, medium_dir, "search_requests").select(F.explode("terms"))
     assert terms.distinct().count() > search.PUSHED_TERMS

@@ -78,6 +78,14 @@ def tokenize(text: Column, letters: str = LETTERS) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"[{letters}]+"), 0), F.lower)
 
 
+def mentions_any(text: Column, terms: Collection[str], letters: str = LETTERS) -> Column:
+    """A quick test that holds at least wherever `tokenize` would find one of the terms."""
+    # The dotted capital I is the one letter whose lower case is two characters.
+    spellings = {s for term in terms for s in (term, term.replace("İ".lower(), "İ"))}
+    literal = ("".join(f"\\x{{{ord(c):x}}}" for c in spelling) for spelling in sorted(spellings))
+    return text.rlike(f"(?<![{letters}])(?iu:{'|'.join(literal)})(?![{letters}])")
+
+
 def remove_stopwords(tokens: Column, stop_words: Collection[str]) -> Column:
     """Drop stop words, keeping the order and the repeats of all other tokens."""
     if not stop_words:

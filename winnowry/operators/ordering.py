@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.names import named
+from winnowry.functions.numbers import indexes
 from winnowry.operators.joins import join_on_keys
 from winnowry.workspace import materialize
 
@@ -15,15 +16,20 @@ from winnowry.workspace import materialize
 _PLACE_BITS = 33
 
 
-def row_ordinal(sorted_rows: DataFrame, name: str) -> DataFrame:
+def row_ordinal(sorted_rows: DataFrame, name: str, span: str | None = None) -> DataFrame:
     """Number the rows of a globally sorted DataFrame from 0, without gaps.
 
     Each partition numbers its own rows and is shifted by the sizes of those before it, so only one
     count per partition is collected. The result is stored: numbers never change once given.
+
+    A row that stands for as many items as its ``span`` column says gets the number of its first
+    one, and is dropped if it has none.
     """
-    placed = materialize(sorted_rows.withColumn(name, F.monotonically_increasing_id()))
+    items = sorted_rows.withColumn("_item", F.explode(indexes(F.col(span))) if span else F.lit(0))
+    numbered = items.withColumn(name, F.monotonically_increasing_id())
+    placed = materialize(numbered.where(F.col("_item") == 0).drop("_item"))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    sizes = dict(placed.groupBy(partition).agg(F.sum(span or F.lit(1))).collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
     return placed.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.text import cut_after
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files, task_count
+from winnowry.workspace import materialize
 
 # Partitioners balance rows, not bytes, so a passage is about as long as an ordinary document.
 PASSAGE_CHARS = 2048
@@ -26,6 +27,29 @@ def passages(documents: DataFrame, boundary: str, passage_chars: int) -> DataFra
     return short.unionByName(long.drop("_passage"))
 
 
+def passages_in_one_scan(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
+    """Like `passages`, but those of a table with a file for every core stay where they are read."""
+    return fan_out_if_few_files(_cut(documents, boundary, passage_chars), "doc_id", "_passage")
+
+
+def summarize_passages(
+    documents: DataFrame, summary_of: Callable[[Column], Column], boundary: str, passage_chars: int
+) -> DataFrame:
+    """Store a small ``summary`` of every passage, with ``doc_id`` and a rising ``_passage``.
+
+    The table is read once. Short texts are summarized on the spot, and only long ones travel.
+    """
+    text, is_short = F.col("text"), F.col("_is_short")
+    marked = documents.withColumn("_is_short", _is_short(passage_chars))
+    parts = _cut(marked, boundary, passage_chars)
+    at_once = F.when(is_short, summary_of(text)).alias("summary")
+    waiting = F.when(~is_short, text).alias("text")
+    stored = materialize(parts.select("doc_id", "_passage", at_once, waiting))
+    long = fan_out(stored.where(text.isNotNull()), "doc_id", "_passage")
+    later = materialize(long.withColumn("summary", summary_of(text)).drop("text"))
+    return stored.where(text.isNull()).drop("text").union(later)
+
+
 def sorted_passages(documents: DataFrame, boundary: str, passage_chars: int) -> DataFrame:
     """All ``text`` in evenly spread passages, sorted by ``doc_id`` and then by position."""
     return (

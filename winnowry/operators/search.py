@@ -13,8 +13,8 @@ from winnowry.functions.numbers import div
 from winnowry.functions.text import idf, matching_searches
 from winnowry.operators.index import InvertedIndex
 from winnowry.operators.joins import lookup, values_if_few
-from winnowry.operators.ordering import row_ordinal, running_total, top_per_group
-from winnowry.operators.sentences import Analyzer, sorted_sentences
+from winnowry.operators.ordering import running_total, top_per_group
+from winnowry.operators.sentences import Analyzer, sentences_mentioning
 from winnowry.workspace import checkpoint, materialize
 
 _SENTENCES_PER_STRETCH = 1_000_000
@@ -50,19 +50,12 @@ def number_hits(hits: DataFrame) -> DataFrame:
 def search_with_scores(
     documents: DataFrame, analyzer: Analyzer, terms: Collection[str]
 ) -> DataFrame:
-    """Search a corpus that has no index: ``sent_id, term, doc_id, tf, idf, tfidf`` of all hits.
-
-    The text is tokenized once. Of a sentence only its length and its search terms are kept.
-    """
+    """Search a corpus that has no index: ``sent_id, term, doc_id, tf, idf, tfidf`` of all hits."""
     wanted = sorted(set(terms))
-    found = F.filter("tokens", lambda token: token.isin(wanted)).alias("found")
-    slim = sorted_sentences(documents, analyzer).select(
-        "doc_id", F.size("tokens").alias("n_tokens"), found
-    )
-    sentences = row_ordinal(slim, "sent_id")
-    n_sentences, *dfs = sentences.agg(
-        F.count("*"), *(F.count_if(F.array_contains("found", term)) for term in wanted)
-    ).first()
+    sentences, n_sentences = sentences_mentioning(documents, analyzer, wanted)
+    mentioned = sentences.select(F.explode(F.array_distinct("found")).alias("term"))
+    spread = dict(mentioned.groupBy("term").count().collect())
+    dfs = [spread.get(term, 0) for term in wanted]
 
     df_of = F.map_from_arrays(F.lit(wanted).cast("array<string>"), F.lit(dfs).cast("array<long>"))
     occurrences = F.size("found") - F.size(F.array_remove("found", F.col("term")))

@@ -5,6 +5,7 @@ A document table has a unique, non-null ``doc_id`` and a ``text``; other columns
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from winnowry.functions.text import (
     SENTENCE_MARK,
     cut_after,
     join_tokens,
+    mentions_any,
     prose_sentence_end,
     remove_stopwords,
     tokenize,
@@ -23,7 +25,14 @@ from winnowry.functions.text import (
 )
 from winnowry.operators.joins import lookup, values_if_few
 from winnowry.operators.ordering import row_ordinal, running_total, top_per_group
-from winnowry.operators.passages import PASSAGE_CHARS, explode_in_order, passages, sorted_passages
+from winnowry.operators.passages import (
+    PASSAGE_CHARS,
+    explode_in_order,
+    passages,
+    passages_in_one_scan,
+    sorted_passages,
+    summarize_passages,
+)
 from winnowry.workspace import materialize
 
 _SENTENCES_PER_STRETCH = 65_536
@@ -51,14 +60,17 @@ class Analyzer:
             return replace(self, stop_table=words)
         return replace(self, stop_words={*self.stop_words, *few})
 
-    def tokens(self, text: Column) -> Column:
-        """The tokens of a text, less the inline stop words."""
-        return remove_stopwords(tokenize(text, self.letters), self.stop_words)
 
-    def sentences(self, text: Column) -> Column:
-        """The token lists of a text's sentences, less the empty ones."""
-        cleaned = F.transform(F.split(text, self.sentence_end), self.tokens)
-        return F.filter(cleaned, lambda tokens: F.size(tokens) > 0)
+def _tokens(text: Column, analyzer: Analyzer) -> Column:
+    """The tokens of a text, less the inline stop words. A stop table is left to the caller."""
+    return remove_stopwords(tokenize(text, analyzer.letters), analyzer.stop_words)
+
+
+def _sentences(text: Column, analyzer: Analyzer) -> Column:
+    """The `_tokens` of each sentence of a text that has any."""
+    pieces = F.split(text, analyzer.sentence_end)
+    cleaned = F.transform(pieces, lambda piece: _tokens(piece, analyzer))
+    return F.filter(cleaned, lambda tokens: F.size(tokens) > 0)
 
 
 def split_sentences(documents: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
@@ -92,7 +104,7 @@ def document_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Cleaned sentences, numbered from 0 within each document: ``sent_no, tokens``."""
     sentences = explode_in_order(
         documents,
-        analyzer.sentences,
+        lambda text: _sentences(text, analyzer),
         analyzer.sentence_end,
         analyzer.passage_chars,
         "sent_no",
@@ -116,7 +128,7 @@ def sorted_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
         return document_sentences(documents, analyzer).orderBy("doc_id", "sent_no").drop("sent_no")
     # Sorting passages rather than sentences lets the range partitioner sample without tokenizing.
     parts = sorted_passages(documents, analyzer.sentence_end, analyzer.passage_chars)
-    return parts.withColumn("tokens", F.explode(analyzer.sentences(F.col("text")))).drop("text")
+    return parts.withColumn("tokens", F.explode(_sentences(F.col("text"), analyzer))).drop("text")
 
 
 def corpus_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -124,6 +136,70 @@ def corpus_sentences(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     return row_ordinal(sorted_sentences(documents, analyzer), "sent_id")
 
 
+def sentences_mentioning(
+    documents: DataFrame, analyzer: Analyzer, terms: Collection[str]
+) -> tuple[DataFrame, int]:
+    """The sentences that hold any of ``terms``, and the number of all sentences.
+
+    The columns are ``sent_id, doc_id, n_tokens`` and ``found``, the tokens among ``terms``. The
+    text is read once and stays where it lies: only a count and the finds of each passage are
+    sorted.
+    """
+    texts = documents.select("doc_id", "text")
+    if analyzer.stop_table is None:
+        summary = partial(_mentions, analyzer=analyzer, terms=terms)
+        parts = summarize_passages(texts, summary, analyzer.sentence_end, analyzer.passage_chars)
+    else:
+        alone = F.array(_mention(F.col("tokens"), F.lit(0), terms))
+        parts = document_sentences(texts, analyzer).select("doc_id", "sent_no", alone)
+    parts = parts.toDF("doc_id", "part", "sentences").select(
+        "doc_id",
+        "part",
+        F.size("sentences").alias("n_sentences"),
+        F.filter("sentences", lambda sentence: F.size(sentence["found"]) > 0).alias("mentions"),
+    )
+    numbered = row_ordinal(parts.orderBy("doc_id", "part"), "first_id", span="n_sentences")
+    found = numbered.select("first_id", "doc_id", F.inline("mentions"))
+    sent_id = (F.col("first_id") + F.col("place")).alias("sent_id")
+    n_sentences = numbered.agg(F.sum("n_sentences")).first()[0] or 0
+    return found.select(sent_id, "doc_id", "n_tokens", "found"), n_sentences
+
+
+def _mention(tokens: Column, place: Column, terms: Collection[str]) -> Column:
+    found = F.filter(tokens, lambda token: token.isin(list(terms)))
+    return F.struct(place.alias("place"), F.size(tokens).alias("n_tokens"), found.alias("found"))
+
+
+def _mentions(text: Column, analyzer: Analyzer, terms: Collection[str]) -> Column:
+    """An entry for each sentence of a text: its `_mention`, or null if it cannot hold a term."""
+    # Few pieces have to be tokenized: most show at once a word that is longer than any stop word.
+    long_word = f"[{analyzer.letters}]{{{max(map(len, analyzer.stop_words), default=0) + 1}}}"
+
+    def is_sentence(piece: Column) -> Column:
+        return piece.rlike(long_word) | (F.size(_tokens(piece, analyzer)) > 0)
+
+    def entry(piece: Column, place: Column) -> Column:
+        # Passing through an array of one makes both uses of the tokens share one tokenization.
+        once = F.transform(F.array(_tokens(piece, analyzer)), lambda t: _mention(t, place, terms))
+        return F.when(mentions_any(piece, terms, analyzer.letters), once[0])
+
+    return F.transform(F.filter(F.split(text, analyzer.sentence_end), is_sentence), entry)
+
+
+def piece_tokens(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The ``tokens`` of every piece that holds more than white space, even if none is left."""
+    parts = passages_in_one_scan(documents, analyzer.sentence_end, analyzer.passage_chars)
+    pieces = parts.select(F.explode(without_blanks(F.split("text", analyzer.sentence_end))))
+    tokenized = pieces.select(_tokens(F.col("col"), analyzer).alias("tokens"))
+    if analyzer.stop_table is None:
+        return tokenized
+    stored = materialize(tokenized.withColumn("piece", F.monotonically_increasing_id()))
+    tokens = stored.select("piece", F.explode("tokens").alias("term"))
+    terms = _unlisted(tokens, analyzer.stop_table)
+    kept = terms.unionByName(stored.select("piece"), allowMissingColumns=True)
+    return kept.groupBy("piece").agg(F.collect_list("term").alias("tokens")).drop("piece")
+
+
 def with_sentence_numbers(sentences: DataFrame) -> DataFrame:
     """Add to `corpus_sentences` the ``sent_no`` of each within its document."""
     starts = sentences.groupBy("doc_id").agg(
@@ -137,7 +213,7 @@ def with_sentence_numbers(sentences: DataFrame) -> DataFrame:
 def document_terms(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per token, as ``term``. Passages end at any word, so endless sentences spread too."""
     parts = passages(documents, f"[^{analyzer.letters}]", analyzer.passage_chars)
-    terms = parts.withColumn("term", F.explode(analyzer.tokens(F.col("text")))).drop("text")
+    terms = parts.withColumn("term", F.explode(_tokens(F.col("text"), analyzer))).drop("text")
     return terms if analyzer.stop_table is None else _unlisted(terms, analyzer.stop_table)
 
 

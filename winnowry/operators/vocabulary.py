@@ -1,15 +1,12 @@
 """The size and the heavy terms of a corpus, exactly and from sketches."""
 
 import math
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.counting import distinct_sketch
-from winnowry.functions.text import without_blanks
-from winnowry.operators.passages import passages
-from winnowry.operators.sentences import Analyzer, document_sentences, document_terms
+from winnowry.operators.sentences import Analyzer, document_terms, piece_tokens
 
 _SKETCH_MERGERS = 128
 
@@ -19,20 +16,14 @@ def corpus_summary(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 
     Pieces are the sentences before cleaning: all that hold more than white space.
     """
-    pieces = without_blanks(F.split("text", analyzer.sentence_end))
-    parts = passages(documents, analyzer.sentence_end, analyzer.passage_chars)
-    tokens = document_sentences(documents, analyzer).select(F.posexplode("tokens"))
-    counts = [
-        documents.agg(F.count("*").alias("n_documents")),
-        parts.agg(F.sum(F.size(pieces)).alias("n_pieces")),
-        tokens.agg(
-            F.count_if(F.col("pos") == 0).alias("n_sentences"),
-            F.count("*").alias("n_tokens"),
-            F.count_distinct("col").alias("n_terms"),
-        ),
-    ]
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-    return together.agg(*(F.sum(name).alias(name) for name in together.columns)).fillna(0)
+    tokens = piece_tokens(documents, analyzer).select(F.posexplode_outer("tokens"))
+    return tokens.agg(
+        F.lit(documents.count()).cast("long").alias("n_documents"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_pieces"),
+        F.count_if(F.col("pos") == 0).alias("n_sentences"),
+        F.count("col").alias("n_tokens"),
+        F.count_distinct("col").alias("n_terms"),
+    )
 
 
 def vocabulary_growth(documents: DataFrame, analyzer: Analyzer, date: str) -> DataFrame:
