@@ -1,14 +1,16 @@
 """Completing and checking digit puzzles."""
 
+import json
+import random
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, run_sql
-from tests.odd_tables import SOLVED
+from tests.odd_tables import SOLVED, write_tables
 from winnowry.jobs.puzzles import validate_replies
-from winnowry.operators.completion import least_completion
+from winnowry.operators.completion import least_completion, least_completions
 from winnowry.operators.quality import compare_cells
 from winnowry.plans import puzzles as queries
 from winnowry.plans.puzzles_sql import CHECKED_REPLIES
@@ -93,6 +95,28 @@ def test_a_sparse_puzzle_with_a_hidden_contradiction():
     assert not has_clash(puzzle) and least_completion(puzzle) is None
 
 
+def test_a_batch_gets_the_completions_of_its_single_boards():
+    dice = random.Random(0)
+    puzzles = [
+        "".join(dice.choices([digit, "0", "5"], [share, 1 - share, 0.004])[0] for digit in SOLVED)
+        for share in (0.1, 0.25, 0.4, 0.7, 1)
+        for _ in range(40)
+    ]
+    expected = [least_completion(puzzle) for puzzle in puzzles]
+    assert least_completions(puzzles) == expected and 10 < expected.count(None) < 100
+
+
+def test_ordinary_empty_and_nearly_empty_boards_are_solved(spark, tmp_path):
+    ordinary = "".join(digit if cell * 7 % 5 < 2 else "0" for cell, digit in enumerate(SOLVED))
+    puzzles = [ordinary, "0" * 81, "5" + "0" * 9 + "3" + "0" * 70]
+    # The extra field is a number too long for the JSON parser.
+    replies = [{"puzzle": p, "solution": first_by_trial(p), "seed": 10**1200} for p in puzzles]
+    rows = [(n, None, None, 200, json.dumps(reply)) for n, reply in enumerate(replies)]
+    data_dir = write_tables(tmp_path, {"puzzle_payloads": rows})
+    result = queries.puzzle_solve_and_compare(spark, data_dir)
+    assert rows_of(result) == [(n, True, 81, True) for n in range(3)]
+
+
 def test_unsolvable_puzzles_have_null_counts_without_ansi_mode(spark, odd_dir, set_conf):
     set_conf("spark.sql.ansi.enabled", False)
     unsolvable = queries.puzzle_solve_and_compare(spark, odd_dir).where(~F.col("solvable"))

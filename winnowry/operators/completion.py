@@ -1,7 +1,8 @@
 """Completing 9x9 digit puzzles.
 
 Spark finds the distinct puzzles, rules out those with clashing clues, spreads the rest, validates
-what comes back and hands it to every reply. A task solves one board at a time as an exact-cover
+what comes back and hands it to every reply. A task fills a whole batch of boards at once with array
+operations. Only a board that needs backtracking is then searched on its own, as an exact-cover
 problem: bit ``9 * cell + digit - 1`` of an integer says that the digit may still go in the cell,
 and each of 324 constraints must end up with exactly one of its nine bits.
 """
@@ -11,16 +12,16 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions import boards
 from winnowry.functions.boards import BLOCK, CELLS, SIDE
-from winnowry.operators.arrays import Chunk, Record, map_records
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out
 from winnowry.operators.puzzles import board_cells, is_readable
-from winnowry.operators.quality import compare_cells
 
 
 def _constraints() -> list[int]:
@@ -103,8 +104,69 @@ def least_completion(puzzle: str) -> str | None:
     return "".join(digits)
 
 
-def _complete(row: Record) -> Iterator[Chunk]:
-    yield vars(row) | {"completion": least_completion(row.puzzle)}
+_ALL_DIGITS = (1 << SIDE) - 1
+_ROWS = np.arange(CELLS).reshape(SIDE, SIDE)
+_GROUPS = np.vstack([_ROWS, _ROWS.T, _ROWS.reshape([BLOCK] * 4).swapaxes(1, 2).reshape(SIDE, SIDE)])
+_GROUPS_OF_CELL = (np.argsort(_GROUPS, axis=None, kind="stable") // SIDE).reshape(CELLS, -1).T
+
+
+def _apply_singles(options: np.ndarray) -> np.ndarray:
+    """Narrow boards in place by naked and hidden singles, and tell which can still be completed.
+
+    ``options`` has a row per cell and a column per board, with a bit for each possible digit.
+    """
+    alive, active = np.ones(options.shape[1], bool), np.arange(options.shape[1])
+    while len(active):
+        before = options.take(active, axis=1)
+        is_fixed = before & (before - 1) == 0
+        fixed = (before * is_fixed)[_GROUPS.T]
+        taken = np.bitwise_or.reduce(fixed)
+        once, twice = np.zeros_like(taken), np.zeros_like(taken)
+        for cells in before[_GROUPS.T]:
+            twice |= once & cells
+            once |= cells
+        free = before & ~(np.bitwise_or.reduce(taken[_GROUPS_OF_CELL]) * ~is_fixed)
+        only_here = free & np.bitwise_or.reduce((once & ~twice)[_GROUPS_OF_CELL])
+        options[:, active] = after = only_here | free * (only_here == 0)
+        is_sound = (once == _ALL_DIGITS) & (taken == fixed.sum(axis=0, dtype=taken.dtype))
+        alive[active] = is_sound.all(axis=0) & after.all(axis=0)
+        active = active[alive[active] & (after != before).any(axis=0)]
+    return alive
+
+
+def least_completions(puzzles: list[str]) -> list[str | None]:
+    """The `least_completion` of each puzzle.
+
+    In lockstep, every board gives its first open cell the lowest digit that singles do not refute.
+    A board that fills up this way has no smaller completion. One that runs into a dead end is
+    searched.
+    """
+    clues = np.frombuffer("".join(puzzles).encode(), np.uint8).reshape(-1, CELLS).T - ord("0")
+    options = np.where(clues > 0, 1 << clues.astype(np.int16) >> 1, _ALL_DIGITS).copy()
+    solvable = _apply_singles(options)
+    stuck, active = np.zeros_like(solvable), np.flatnonzero(solvable)
+    while len(active := active[(np.bitwise_count(options[:, active]) > 1).any(axis=0)]):
+        trial, board = options.take(active, axis=1), np.arange(len(active))
+        cell = (np.bitwise_count(trial) > 1).argmax(axis=0)
+        trial[cell, board] = lowest = trial[cell, board] & -trial[cell, board]
+        refuted = ~_apply_singles(trial)
+        options[cell, active] ^= lowest
+        without = options.take(active[refuted], axis=1)
+        stuck[active[refuted]] = ~_apply_singles(without)
+        trial[:, refuted] = without
+        options[:, active] = trial
+        active = active[~stuck[active]]
+
+    digits = (np.bitwise_count(options - 1) + ord("1")).T.copy().view(f"S{CELLS}").ravel()
+    completions = np.where(solvable, digits.astype(str), None)
+    completions[stuck] = [least_completion(puzzles[board]) for board in np.flatnonzero(stuck)]
+    return completions.tolist()
+
+
+def _complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        completions = least_completions(batch["puzzle"].to_pylist())
+        yield batch.append_column("completion", pa.array(completions, pa.string()))
 
 
 def with_completions(parsed: DataFrame) -> DataFrame:
@@ -113,7 +175,7 @@ def with_completions(parsed: DataFrame) -> DataFrame:
     puzzle, completion = F.col("puzzle"), F.col("completion")
     distinct = readable.groupBy("puzzle").agg(F.count("*").alias("n_replies"))
     candidates = fan_out(distinct.where(~boards.has_repeat(puzzle)), F.xxhash64(puzzle))
-    solved = map_records(candidates, _complete, "puzzle string, n_replies long, completion string")
+    solved = candidates.mapInArrow(_complete, "puzzle string, n_replies long, completion string")
 
     breaks_rules = (
         (boards.count_filled(completion) < CELLS)
@@ -140,9 +202,6 @@ def agreement(completed: DataFrame) -> DataFrame:
 def differing_cells(completed: DataFrame) -> DataFrame:
     """The cells whose ``computed`` digit is not the ``expected`` one of the supplied solution."""
     disputed = completed.where(F.col("completion") != F.col("solution"))
-    computed, expected = (
-        board_cells(disputed.select("payload_id", board), digit=board)
-        for board in ("completion", "solution")
-    )
-    compared = compare_cells(computed, expected, ["payload_id", "r", "c"], "digit")
-    return compared.where(~F.col("equal")).drop("equal")
+    both = disputed.select("payload_id", "completion", "solution")
+    cells = board_cells(both, computed="completion", expected="solution")
+    return cells.where(F.col("computed") != F.col("expected"))

@@ -27,7 +27,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows a JSON value. So the payload is parsed as the first
     # of two array items, and is well-formed only if the second, its own digest, comes out intact.
     seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    # The parser refuses very long numbers. Shortened, they are as well-formed and still no board.
+    shortened = F.regexp_replace("payload", r"(?<!\d)(\d{100})\d+", "$1")
+    sealed = F.concat(F.lit("["), shortened, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = replies.withColumn("_items", F.from_json(sealed, _REPLY_SCHEMA, _STRICT_JSON))
 
     def field(item: int, name: str) -> Column:
