@@ -42,10 +42,19 @@ def test_batches_count_once_before_and_after_compaction(spark, tmp_path, merge,
     table.compact()
     assert rows_of(table.changes(), "key", "n") == expected
     in_use = " ".join(table.changes().inputFiles())
-    assert len(table.superseded()) == (4 if merge else 3)
+    assert len(table.superseded()) == 4
     assert not any(path in in_use for path in table.superseded())
 
 
+def test_an_append_only_table_is_compacted_in_tiers(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_every=2)
+    for batch_id in range(7):
+        table.apply(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows_of(table.read()) == [(n,) for n in range(7)]
+    # Seven batches are parts of four, two and one.
+    assert len({Path(file).parent for file in table.changes().inputFiles()}) == 3
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     outer = Path(scratch_folder(spark, "outer").removeprefix("file:"))
     with scratch_scope():

@@ -99,6 +99,17 @@ def test_merged_responses_keep_all_choice_columns(survives):
     assert stored == sorted(row[:3] for row in odd_tables.survey_choices())
 
 
+def test_merged_responses_keep_no_state(spark, odd_dir, tmp_path):
+    halves = (replay(spark, odd_dir, table) for table in ("survey_choices", "survey_freeform"))
+    job = MergedResponses(spark, str(tmp_path))
+    query = job.start(*halves)
+    query.awaitTermination()
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    before = rows_of(job.result())
+    job.output.compact()
+    assert rows_of(job.result()) == before
+
+
 def test_frame_energy(state_on_disk, survives):
     survives(FrameEnergy, [], ["audio_samples"], streams_sql.STREAM_FRAME_ENERGY)
 

@@ -1,8 +1,9 @@
 """Parquet tables that grow or change batch by batch."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.names import named
@@ -10,6 +11,8 @@ from winnowry.sources.versions import Versions
 
 BATCH = "_batch"
 
+_TIERS = 3
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -24,6 +27,18 @@ def latest_per_key(keys: Sequence[str]) -> Merge:
     return merge
 
 
+def fill_per_key(keys: Sequence[str]) -> Merge:
+    """Merge rule for rows that arrive in parts: each column takes its latest non-null value."""
+
+    def latest(name: str) -> Column:
+        return F.max_by(named(name), F.when(named(name).isNotNull(), F.col(BATCH))).alias(name)
+
+    def merge(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*keys).agg(*(latest(n) for n in changes.columns if n not in keys))
+
+    return merge
+
+
 def sum_per_key(keys: Sequence[str]) -> Merge:
     """Merge rule for counters: every batch adds its amounts to those stored for the key."""
 
@@ -41,7 +56,8 @@ class BatchTable:
     Applying a batch costs as much as the batch is large, whatever the size of the table, and a
     batch number is applied only once, which makes ``foreachBatch`` sinks exactly-once. After
     ``compact_every`` batches the merged content is saved as a snapshot for readers to start from.
-    A table without a merge rule is append-only.
+    A table without a merge rule is append-only. There, that many batches are rewritten as one part,
+    and that many parts as one of the next tier, so readers open few and no row is rewritten often.
     """
 
     def __init__(
@@ -53,6 +69,8 @@ class BatchTable:
         self._compact_every = compact_every
         self._batches = Versions(spark, f"{folder}/batches")
         self._snapshots = Versions(spark, f"{folder}/snapshots")
+        tiers = range(0 if merge else _TIERS)
+        self._tiers = [self._batches, *(Versions(spark, f"{folder}/tier-{n + 1}") for n in tiers)]
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -70,8 +88,15 @@ class BatchTable:
             return
         with self._batches.publish(batch_id) as path:
             changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(path)
-        if self._merge and (batch_id + 1) % self._compact_every == 0:
+        if (batch_id + 1) % self._compact_every:
+            return
+        if self._merge:
             self.compact()
+        for lower, upper in pairwise(self._tiers):
+            parts = self._in_use()[lower]
+            if lower is self._batches or len(parts) >= self._compact_every:
+                with upper.publish(batch_id) as path:
+                    self._spark.read.parquet(*parts).write.parquet(path)
 
     def compact(self) -> None:
         """Save the merged content, so that replaced rows are never read again."""
@@ -81,23 +106,29 @@ class BatchTable:
 
     def changes(self) -> DataFrame:
         """The rows of the last snapshot and of all later batches, not merged."""
-        covered, snapshot = max(self._snapshots.committed().items(), default=(-1, None))
-        paths = [snapshot] if snapshot else []
-        paths += [path for number, path in self._batches.committed().items() if number > covered]
+        paths = list(chain.from_iterable(self._in_use().values()))
         if not paths:
             raise FileNotFoundError(f"{self._folder} holds no finished batch")
         return self._spark.read.parquet(*paths)
 
     def superseded(self) -> list[str]:
-        """The paths of the batches and snapshots that the last snapshot has made unnecessary."""
-        first_needed = self._snapshots.next_number()
-        batches = self._batches.committed().items()
-        return [path for n, path in batches if n < first_needed] + self._snapshots.superseded()
+        """The paths that compaction has made unnecessary."""
+        in_use = self._in_use().items()
+        return [path for of, used in in_use for path in of.committed().values() if path not in used]
 
     def read(self) -> DataFrame:
         """The content of the table after the last finished batch."""
         return self._merged().drop(BATCH)
 
+    def _in_use(self) -> dict[Versions, list[str]]:
+        """The paths that make up the table. Each is numbered after the last batch it covers."""
+        covered, snapshot = max(self._snapshots.committed().items(), default=(-1, None))
+        paths = {self._snapshots: [snapshot] if snapshot else []}
+        for tier in reversed(self._tiers):
+            later = {number: path for number, path in tier.committed().items() if number > covered}
+            paths[tier], covered = list(later.values()), max(later, default=covered)
+        return paths
+
     def _is_compact(self) -> bool:
         return self._snapshots.next_number() == self._batches.next_number()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.names import named
 from winnowry.operators.survey import KEYS, answer_counts, drop_label_row
 from winnowry.operators.tabular import common_columns, nullify_missing, value_columns
-from winnowry.sources.batch_table import latest_per_key, sum_per_key
+from winnowry.sources.batch_table import fill_per_key, sum_per_key
 from winnowry.streaming.runner import StreamingJob
 
 
@@ -33,28 +33,27 @@ class LiveAnswerCounts(StreamingJob):
 class MergedResponses(StreamingJob):
     """Merges the two halves of each response, which may come in any order and any time apart.
 
-    A response is stored as soon as its choices arrive, and replaced when its free text follows.
-    A stream-stream outer join would hold it back until a watermark had given up on the other half.
+    Each half is stored as it arrives, and the table folds the halves of a response into one row. So
+    the stream holds no state, and no response waits for a half that may never come.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, latest_per_key(KEYS))
+        super().__init__(spark, folder, fill_per_key(KEYS))
 
     def transform(self, choices: DataFrame, freeform: DataFrame) -> DataFrame:
         columns, shared = value_columns(choices, KEYS), common_columns(choices, freeform, KEYS)
-        halves = choices.select(*KEYS, F.struct(*map(named, columns)).alias("chosen")).unionByName(
+        return choices.select(*KEYS, F.struct(*map(named, columns)).alias("chosen")).unionByName(
             freeform.select(*KEYS, F.struct(*map(named, shared)).alias("written")),
             allowMissingColumns=True,
         )
-        chosen, written = F.col("chosen"), F.col("written")
+
+    def result(self) -> DataFrame:
+        halves, chosen, written = super().result(), F.col("chosen"), F.col("written")
+        columns, shared = (halves.schema[half].dataType.names for half in ("chosen", "written"))
         cells = {name: chosen[name] for name in columns}
         cells |= {name: F.coalesce(written[name], chosen[name]) for name in shared}
         return (
-            halves.groupBy(*KEYS)
-            .agg(*(F.first(half, ignorenulls=True).alias(half) for half in ("chosen", "written")))
-            .where(chosen.isNotNull())
+            halves.where(chosen.isNotNull())
             .withColumns({**cells, "has_freeform": written.isNotNull()})
             .drop("chosen", "written")
         )
