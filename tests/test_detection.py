@@ -1,12 +1,13 @@
 """Face and eye detection on drawn portraits and on labeled pictures."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import rows_of, table_rows
 from tests.odd_tables import to_arrow, write_tables
 from winnowry.jobs.pictures import export_images, overlay_faces
-from winnowry.operators.boxes import absolute_boxes, faces
+from winnowry.operators.boxes import absolute_boxes, eyes, faces
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import usable_pictures
 from winnowry.plans.pictures import detected_face_overlays, face_and_eye_detection
@@ -68,6 +69,20 @@ def test_accuracy_on_labeled_pictures(spark, medium_dir):
     assert share_matched(found, labeled, 0.6) >= 0.8
 
 
+@pytest.mark.parametrize("gain, offset", [(1, 0), (1, 60), (0.5, 64), (0.5, 0)])
+def test_eyes_are_found_at_any_exposure(spark, medium_dir, tmp_path, gain, offset):
+    rows = []
+    for row in table_rows(medium_dir, "images"):
+        levels = np.frombuffer(row["bgr"] or b"", np.uint8).astype(float) * gain + offset
+        rows.append((*list(row.values())[:4], levels.clip(0, 255).astype(np.uint8).tobytes()))
+    data_dir = write_tables(tmp_path, {"images": rows})
+    found = face_and_eye_detection(spark, data_dir)
+    n_faces = faces(found).count()
+    pairs = eyes(found).groupBy("parent_id").count().where("count = 2")
+    assert n_faces >= 5 and pairs.count() >= 0.9 * n_faces
+    assert detected_face_overlays(spark, data_dir).count() >= 0.5 * n_faces
+
+
 def test_overlays_go_on_detected_faces_from_a_table_and_from_files(spark, tmp_path):
     canvas = np.full((240, 240, 3), 200, np.uint8)
     draw_face(canvas, 20, 20, 200, skin=(130, 160, 220))

@@ -29,16 +29,17 @@ EYE_SIZES = (0.15, 0.27)
 
 
 class Contrast(NamedTuple):
-    """Holds if a channel's mean in one rectangle is over ``ratio`` times its mean in another.
+    """Holds if a channel's mean in one rectangle exceeds its mean in another by a ``margin``.
 
-    The channel is ``gray``, ``edges`` or ``level_edges``, those that run more across than down.
+    For ``gray`` the margin is in standard deviations of the window, so exposure does not matter.
+    For ``edges`` and ``level_edges``, those that run more across than down, it is a factor.
     Rectangles are left, top, right and bottom in window cells.
     """
 
     channel: str
     greater: tuple[int, int, int, int]
     lesser: tuple[int, int, int, int]
-    ratio: float
+    margin: float
 
 
 @dataclass(frozen=True)
@@ -75,10 +76,10 @@ _PUPIL = (7, 7, 13, 13)
 EYE_CASCADE = Cascade(
     cells=20,
     tests=(
-        Contrast("gray", (2, 8, 5, 12), _PUPIL, 3),
-        Contrast("gray", (15, 8, 18, 12), _PUPIL, 3),
-        Contrast("gray", (7, 0, 13, 4), _PUPIL, 1.3),
-        Contrast("gray", (7, 16, 13, 20), _PUPIL, 1.3),
+        Contrast("gray", (2, 8, 5, 12), _PUPIL, 2.2),
+        Contrast("gray", (15, 8, 18, 12), _PUPIL, 2.2),
+        Contrast("gray", (7, 0, 13, 4), _PUPIL, 0.3),
+        Contrast("gray", (7, 16, 13, 20), _PUPIL, 0.3),
     ),
 )
 
@@ -147,8 +148,10 @@ def _passing(shrunk: np.ndarray, cascade: Cascade) -> tuple[np.ndarray, np.ndarr
     margin = cascade.cells // 10
     shrunk = np.pad(shrunk, [(margin, margin), (margin, margin), (0, 0)], mode="edge")
     down, across = (np.abs(slope).max(axis=2) for slope in np.gradient(shrunk, axis=(0, 1)))
+    gray = gray_levels(shrunk).astype(float)
     channels = {
-        "gray": _integral(gray_levels(shrunk)),
+        "gray": _integral(gray),
+        "squares": _integral(gray**2),
         "edges": _integral(down + across),
         "level_edges": _integral((down - across).clip(0)),
     }
@@ -160,9 +163,14 @@ def _passing(shrunk: np.ndarray, cascade: Cascade) -> tuple[np.ndarray, np.ndarr
         return inside / ((right - left) * (bottom - top))
 
     for test in cascade.tests:
-        sums = channels[test.channel]
+        sums, whole = channels[test.channel], (0, 0, cascade.cells, cascade.cells)
+        greater, lesser = mean(sums, *test.greater), mean(sums, *test.lesser)
         # The added level keeps noise on a flat area from passing for contrast.
-        holds = mean(sums, *test.greater) > test.ratio * (mean(sums, *test.lesser) + 1)
+        if test.channel == "gray":
+            variance = mean(channels["squares"], *whole) - mean(sums, *whole) ** 2
+            holds = greater - lesser > test.margin * (np.sqrt(variance.clip(0)) + 1)
+        else:
+            holds = greater > test.margin * (lesser + 1)
         y, x = y[holds], x[holds]
     return y - margin, x - margin
 
