@@ -94,7 +94,8 @@ def test_activity_after_resampling_is_that_of_the_resampled_table(spark, data_di
 def test_wav_files_of_any_depth_are_read_as_mono(spark, tmp_path):
     write_wav(tmp_path / "1.wav", bytes([0, 128, 192]), width=1)
     write_wav(tmp_path / "2.wav", np.array([16384, 0, -32768, -32768], "<i2").tobytes(), channels=2)
-    write_wav(tmp_path / "3_50.wav", (-(2**22)).to_bytes(3, "little", signed=True), width=3)
+    stretch = tmp_path / "clip_id=3.idx=50.wav"
+    write_wav(stretch, (-(2**22)).to_bytes(3, "little", signed=True), width=3)
     write_wav(tmp_path / "4.wav", np.array([2**29], "<i4").tobytes(), width=4, rate=44_100)
     write_wav(tmp_path / "5.wav", b"")
     assert rows_of(read_audio(spark, str(tmp_path))) == [
@@ -116,6 +117,19 @@ def test_how_files_are_cut_and_sliced_does_not_matter(spark, tmp_path):
     assert rows_of(loaded, *samples.columns) == rows_of(samples)
 
 
+def test_an_unbroken_recording_becomes_one_large_file(spark, tmp_path):
+    samples = spark.range(100_000).selectExpr("1L clip_id", "8000 sr", "id idx", "id % 9 / 32 amp")
+    assert write_audio(samples, str(tmp_path)) == 1
+    assert read_audio(spark, str(tmp_path)).where("amp = idx % 9 / 32").count() == 100_000
+
+
+def test_files_named_by_date_are_separate_clips(spark, tmp_path):
+    for name, hertz in ("2024_01.wav", 300), ("2024_02.wav", 500):
+        write_wav(tmp_path / name, (tone(hertz, 8000, 2400) * 32767).astype("<i2").tobytes())
+    frames = label_speech(spark, str(tmp_path)).groupBy("clip_id").count()
+    assert rows_of(frames, "count") == [(10,), (10,)]
+
+
 @pytest.mark.parametrize("kept_bytes, complaint", [(20, "is not a PCM WAV"), (60, "does not hold")])
 def test_a_damaged_file_is_reported_by_name(spark, tmp_path, kept_bytes, complaint):
     path = tmp_path / "cut.wav"

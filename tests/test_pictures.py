@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.comparison import rows_of, run_sql, table_rows, to_pandas
+from tests.comparison import plan_of, rows_of, run_sql, table_rows, to_pandas
 from tests.odd_tables import to_arrow
 from winnowry.jobs import pictures as jobs
 from winnowry.operators import boxes, compression, images
@@ -40,6 +40,41 @@ def energy_kept(matrix: np.ndarray, k: int) -> float:
     return np.sum(truncated(matrix, k) ** 2) / np.sum(matrix**2)
 
 
+def test_restored_files_hold_the_rounded_approximations(spark, data_dir):
+    result = to_pandas(queries.restore_compressed_images(spark, data_dir), "image_id", "k", "y")
+    grays = {image_id: gray_of(bgr) for image_id, bgr in usable_arrays(data_dir).items()}
+    files = result.groupby(["image_id", "k"])
+    assert set(files.groups) == {(image_id, k) for image_id in grays for k in compression.RANKS}
+    for (image_id, k), rows in files:
+        expected = truncated(grays[image_id], k).clip(0, 255)
+        assert_allclose(np.stack(rows.levels), expected, atol=0.505)
+
+
+def test_a_rank_that_was_not_stored_cannot_be_restored(spark, odd_dir, tmp_path):
+    jobs.compress_images(spark, table_path(odd_dir, "images"), str(tmp_path / "store"), [5])
+    with pytest.raises(ValueError, match="rank 5 at most"):
+        jobs.restore_images(spark, str(tmp_path / "store"), str(tmp_path / "files"), [6])
+
+
+def test_marked_pictures_differ_only_at_their_outlines(spark, odd_dir, tmp_path):
+    tables = table_path(odd_dir, "images"), table_path(odd_dir, "boxes")
+    outlined = jobs.annotate_images(spark, *tables, str(tmp_path)).collect()
+    expected = usable_arrays(odd_dir)
+    for pixel in outlined:
+        expected[pixel.image_id][pixel.y, pixel.x] = pixel.blue, pixel.green, pixel.red
+    saved = picture_files.read_images(spark, f"{Versions(spark, str(tmp_path)).latest()}/pictures")
+    marked = sorted({pixel.image_id for pixel in outlined})
+    assert marked and rows_of(saved, "image_id", "bgr") == [
+        (image_id, expected[image_id].astype(np.uint8).tobytes()) for image_id in marked
+    ]
+
+
+def test_pictures_without_boxes_are_dropped_before_any_shuffle(spark, odd_dir, no_broadcasts):
+    pictures, found = (read_table(spark, odd_dir, name) for name in ("images", "boxes"))
+    above_the_scan = plan_of(images.with_boxes(pictures, found)).partition("FileScan")[0]
+    assert above_the_scan.rindex("Exchange") < above_the_scan.rindex("getbit(_bits")
+
+
 def test_compression_reports_the_loss_of_each_rank(spark, data_dir):
     result = to_pandas(queries.image_svd_compression(spark, data_dir), "image_id", "k")
     grays = {image_id: gray_of(bgr) for image_id, bgr in usable_arrays(data_dir).items()}

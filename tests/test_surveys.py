@@ -85,6 +85,35 @@ def test_each_export_of_a_folder_is_a_survey_with_its_own_positions(spark, tmp_p
     assert rows_of(read_survey_csv(spark, str(tmp_path))) == expected
 
 
+def test_exports_with_either_line_ending_load_together(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'a,b\r\n"x\ny",z\r\n')
+    (tmp_path / "2.csv").write_bytes(b'a,b\n"x\r\ny",z\n')
+    loaded = read_survey_csv(spark, str(tmp_path))
+    assert rows_of(loaded) == [(1, 0, "x\ny", "z"), (2, 0, "x\r\ny", "z")]
+
+
+def test_exports_cut_into_files_are_merged_by_position(spark, tmp_path):
+    files = {
+        "choices/7/part 2.csv": b'q1,other\r\nWho?,\r\n"two\nlines",-1\r\n',
+        "choices/7/part 10.csv": b"q1,other\n,\nlast,-1\n",
+        "choices/8.csv": b"q1,other\nNA,Else?\n",
+        "free/7.csv": b"other,remark\nElse?,x\nNone,\n robot ,\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    choices, freeform, output = (str(tmp_path / name) for name in ("choices", "free", "output"))
+    assert rows_of(surveys.merge_exports(spark, choices, freeform, output)) == [
+        (7, 0, "Who?", "Else?"),
+        (7, 1, "two\nlines", "-1"),
+        (7, 2, None, " robot "),
+        (7, 3, "last", "-1"),
+        (8, 0, None, "Else?"),
+    ]
+    saved = Path(Versions(spark, output).latest(), "questions", "8.json")
+    assert json.loads(saved.read_text()) == {"q1": None, "other": "Else?"}
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     dice = random.Random(0)
     alphabet = [*'a ,"\'\\#\t\r\n\x00\x85', "\N{BOM}", "\N{UNICORN FACE}"]

@@ -40,6 +40,7 @@ JOBS: tuple[Callable, ...] = (
     retrieval.model_topics,
     deliveries.update_index,
     surveys.clean_surveys,
+    surveys.merge_exports,
     surveys.audit_durations,
     surveys.rank_answers,
     surveys.save_questions,
@@ -54,7 +55,9 @@ JOBS: tuple[Callable, ...] = (
     puzzles.solve_puzzles,
     pictures.export_images,
     pictures.compress_images,
+    pictures.restore_images,
     pictures.find_faces,
+    pictures.annotate_images,
     pictures.overlay_faces,
     watching.watch_books,
     watching.watch_searches,

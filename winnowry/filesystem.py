@@ -6,6 +6,8 @@ the same locations through PyArrow.
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow
 import pyarrow.fs
@@ -53,6 +55,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, from the root of its file system."""
+    system, location = _hadoop(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The non-empty files at and under a path or glob, found lazily. Hidden names are skipped."""
+    system, location = _hadoop(spark, pattern)
+
+    def walk(statuses) -> Iterator[str]:
+        for status in statuses:
+            if status.isDirectory():
+                inside = system.listStatus(status.getPath())
+                yield from walk(s for s in inside if not _is_hidden(s.getPath().getName()))
+            elif status.getLen():
+                yield status.getPath().toString()
+
+    return walk(system.globStatus(location) or ())
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    system, location = _hadoop(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     system, location = _hadoop(spark, pattern)
@@ -86,6 +120,7 @@ def write_in_task(location: str, content: bytes) -> None:
     """
     system, path = _arrow(location)
     pending = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(pending, compression=None) as stream:
         stream.write(content)
     system.move(pending, path)

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.operators.boxes import MIN_FACE_SIDE, descent_frames, overlay_placement
-from winnowry.operators.compression import RANKS, compress
+from winnowry.operators.compression import RANKS, compress, restore
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import unusable_pictures
+from winnowry.operators.outlines import outline_colors, outline_pixels, paint_outlines
 from winnowry.operators.overlays import alpha_overlay
-from winnowry.sources.picture_files import load_images, write_images
+from winnowry.sources.picture_files import (
+    load_images,
+    read_images,
+    write_images,
+    write_restored_images,
+)
 from winnowry.sources.tables import read_as
 from winnowry.sources.versions import Versions
 from winnowry.workspace import materialize
@@ -40,6 +46,29 @@ def compress_images(
     return saved["compressed"].select("image_id", "k", "k_used", "rmse", "energy_kept")
 
 
+def restore_images(
+    spark: SparkSession, compressed: str, output: str, ranks: Sequence[int] = RANKS
+) -> str:
+    """Turn the output of compress-images into gray PNG files, and return their folder."""
+    restored = restore(Versions(spark, compressed).read("compressed"), ranks)
+    with Versions(spark, output).publish() as path:
+        write_restored_images(restored, f"{path}/pictures")
+    return f"{path}/pictures"
+
+
+def annotate_images(spark: SparkSession, images: str, boxes: str, output: str) -> DataFrame:
+    """Outline faces in red and their eyes in green, and save the marked ``pictures`` as PNG files.
+
+    Returns the outlined pixels with their colors as saved, and the box that is on top there.
+    """
+    pictures = load_images(spark, images)
+    outlines = materialize(outline_pixels(pictures, read_as(spark, boxes, "boxes")))
+    with Versions(spark, output).publish() as path:
+        write_images(paint_outlines(pictures, outlines), f"{path}/pictures")
+        unusable_pictures(pictures).write.parquet(f"{path}/unusable")
+    return outline_colors(read_images(spark, f"{path}/pictures"), outlines)
+
+
 def find_faces(
     spark: SparkSession, images: str, output: str, min_side: int = MIN_FACE_SIDE
 ) -> DataFrame:

@@ -6,14 +6,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from winnowry.operators import survey
 from winnowry.operators.survey import DURATION, KEYS, MIN_SECONDS
-from winnowry.operators.tabular import require_unique, update_from
+from winnowry.operators.tabular import require_unique, update_from, value_columns
 from winnowry.sources.survey_files import (
     load_survey,
+    read_flat_questions,
     read_question_json,
     read_survey_csv,
+    read_survey_exports,
+    write_flat_questions,
     write_question_json,
     write_survey_csv,
 )
@@ -48,6 +53,35 @@ def clean_surveys(
     return read_survey_csv(spark, f"{path}/responses", kept.schema)
 
 
+def merge_exports(
+    spark: SparkSession,
+    choices: str,
+    freeform: str,
+    output: str,
+    choice_columns: Sequence[str] = (),
+    freeform_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Merge two folders of raw exports, which carry no ids, by the position of their records.
+
+    The new version of ``output`` holds the ``responses`` as CSV, and in ``questions`` a flat JSON
+    file per survey. Columns that are named must match every header. Returns all records as saved.
+    """
+
+    def read(folder: str, columns: Sequence[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in columns])
+        return read_survey_exports(spark, folder, schema or None)
+
+    exports = read(choices, choice_columns), read(freeform, freeform_columns)
+    merged = materialize(survey.merge_responses(*exports))
+    with Versions(spark, output).publish() as path:
+        write_survey_csv(survey.drop_label_row(merged), f"{path}/responses")
+        write_flat_questions(survey.question_dictionary(merged), f"{path}/questions")
+    wordings = (F.col("questions")[name] for name in value_columns(merged, KEYS))
+    questions = read_flat_questions(spark, f"{path}/questions")
+    labels = questions.select("survey_id", F.lit(0), *wordings)
+    return read_survey_csv(spark, f"{path}/responses", merged.schema).union(labels)
+
+
 def audit_durations(
     spark: SparkSession,
     choices: str,

@@ -1,7 +1,7 @@
 """Compressing gray pictures by keeping their leading singular values.
 
 A picture is a single row, so it is decomposed in the task that reads it, once for all ranks.
-Approximations are neither rounded nor clipped.
+Approximations are neither rounded nor clipped, except by `restore`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,14 +53,37 @@ def compress(images: DataFrame, ranks: Sequence[int] = RANKS) -> DataFrame:
     return map_records(usable_pictures(images), factors, _COMPRESSED_SCHEMA)
 
 
+def _product(row: Record, k: int) -> np.ndarray:
+    left = row.left_factor.view(_FACTOR_TYPE).reshape(row.height, -1)
+    right = row.right_factor.view(_FACTOR_TYPE).reshape(-1, row.width)
+    return left[:, :k] @ right[:k].astype(float)
+
+
+def restore(compressed: DataFrame, ranks: Sequence[int] = RANKS) -> DataFrame:
+    """Pictures from `compress` as bytes, at each rank: ``image_id, k, height, width, levels``.
+
+    Levels are rounded and clipped to 0 to 255. Every rank is cut from the lowest stored one that
+    serves them all; asking for more than was stored is an error.
+    """
+    stored = {k for (k,) in compressed.select("k").distinct().collect()}
+    source = min((k for k in stored if k >= max(ranks)), default=None)
+    if stored and source is None:
+        raise ValueError(f"the pictures were stored at rank {max(stored)} at most")
+
+    def restored(row: Record) -> Iterator[Chunk]:
+        for k in sorted(set(ranks)):
+            levels = np.rint(_product(row, k)).clip(0, 255).astype(np.uint8)
+            yield vars(row) | {"k": k, "levels": levels.tobytes()}
+
+    schema = "image_id bigint, k int, height int, width int, levels binary"
+    return map_records(compressed.where(F.col("k") == source), restored, schema)
+
+
 def decompress(compressed: DataFrame) -> DataFrame:
     """The pixels of pictures from `compress`: ``image_id, k, y, x, restored``."""
 
     def restored(row: Record) -> Iterator[Chunk]:
-        left = row.left_factor.view(_FACTOR_TYPE).reshape(row.height, -1)
-        right = row.right_factor.view(_FACTOR_TYPE).reshape(-1, row.width)
-        planes = {"restored": left @ right.astype(float)}
-        return pixel_chunks(planes, image_id=row.image_id, k=row.k)
+        return pixel_chunks({"restored": _product(row, row.k)}, image_id=row.image_id, k=row.k)
 
     schema = "image_id bigint, k int, y int, x int, restored double"
     return map_records(compressed, restored, schema)

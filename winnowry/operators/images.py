@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.colors import background_alpha, to_grayscale
 from winnowry.functions.numbers import ceil_div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.operators.joins import lookup
+from winnowry.operators.joins import lookup, possible_matches
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files
 from winnowry.workspace import checkpoint
 
@@ -89,11 +89,12 @@ def gray_and_alpha(pixel_rows: DataFrame) -> DataFrame:
 def with_boxes(images: DataFrame, boxes: DataFrame, boxes_per_row: int = 64) -> DataFrame:
     """Each usable picture with its boxes, whose columns become parallel arrays.
 
-    A picture is shuffled once, not once per box. A crowded one is repeated so that its boxes go to
-    different tasks, about ``boxes_per_row`` at a time.
+    A picture is shuffled once, and not at all if it has no box. A crowded one is repeated so that
+    its boxes go to different tasks, about ``boxes_per_row`` at a time.
     """
     n_rows = ceil_div(F.count("*"), boxes_per_row).alias("_rows")
-    crowded = checkpoint(boxes.groupBy("image_id").agg(n_rows).where(F.col("_rows") > 1))
+    boxed = checkpoint(boxes.groupBy("image_id").agg(n_rows))
+    crowded = boxed.where(F.col("_rows") > 1)
 
     def dealt(rows: DataFrame, share: Column) -> DataFrame:
         load = F.col("_rows") * boxes_per_row
@@ -108,7 +109,8 @@ def with_boxes(images: DataFrame, boxes: DataFrame, boxes_per_row: int = 64) ->
         .agg(F.collect_list(F.struct(*fields)).alias("_boxes"))
         .select("image_id", "_share", *(F.col("_boxes")[name].alias(name) for name in fields))
     )
-    copies = dealt(images.where(is_usable()), F.explode(indexes(n_shares)))
+    pictures = possible_matches(images.where(is_usable()), boxed, "image_id")
+    copies = dealt(pictures, F.explode(indexes(n_shares)))
     return copies.join(shares.hint("shuffle_hash"), ["image_id", "_share"]).drop("_share")
 
 

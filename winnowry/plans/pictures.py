@@ -43,6 +43,13 @@ def image_svd_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     return pictures.compress_images(spark, table_path(data_dir, "images"), output)
 
 
+def restore_compressed_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pictures compressed, restore them at five ranks as PNG files and read those."""
+    store, output = scratch_folder(spark, "compressed"), scratch_folder(spark, "restored")
+    pictures.compress_images(spark, table_path(data_dir, "images"), store, [max(compression.RANKS)])
+    return picture_files.read_restored_rows(spark, pictures.restore_images(spark, store, output))
+
+
 def image_low_rank_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore every gray picture, pixel by pixel, from its ten leading singular values."""
     return compression.low_rank_pixels(_images(spark, data_dir))
@@ -59,6 +66,14 @@ def face_and_eye_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return pictures.find_faces(spark, table_path(data_dir, "images"), output)
 
 
+def annotate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the pictures with faces and eyes outlined, and return the outlined pixels as saved."""
+    images_path, boxes_path = table_path(data_dir, "images"), table_path(data_dir, "boxes")
+    output = scratch_folder(spark, "marked")
+    marked = pictures.annotate_images(spark, images_path, boxes_path, output)
+    return marked.withColumnsRenamed({"y": "py", "x": "px"})
+
+
 def absolute_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the eye boxes from the coordinates of their faces into those of the picture."""
     return boxes.absolute_boxes(_boxes(spark, data_dir))

@@ -38,6 +38,24 @@ FROM boxes AS b JOIN pixels AS p USING (image_id)
 WHERE parent_id IS NULL AND crop_y >= 0 AND crop_y < h AND crop_x >= 0 AND crop_x < w
 """
 
+ANNOTATE_DETECTIONS = f"""{_PIXELS}, faces AS (
+    SELECT * FROM boxes WHERE parent_id IS NULL AND w > 0 AND h > 0
+), drawn AS (
+    SELECT image_id, box_id AS face_id, 0 AS eye, box_id, x::BIGINT AS x, y::BIGINT AS y, w, h
+    FROM faces
+    UNION ALL
+    SELECT e.image_id, f.box_id, 1, e.box_id, f.x::BIGINT + e.x, f.y::BIGINT + e.y, e.w, e.h
+    FROM boxes AS e JOIN faces AS f ON e.parent_id = f.box_id AND e.image_id = f.image_id
+    WHERE e.w > 0 AND e.h > 0
+)
+SELECT image_id, p.y AS py, p.x AS px, box_id, 255 - 255 * eye AS red, 255 * eye AS green, 0 AS blue
+FROM drawn AS b JOIN pixels AS p USING (image_id)
+WHERE p.x BETWEEN b.x - 1 AND b.x + w + 1 AND p.y BETWEEN b.y - 1 AND b.y + h + 1
+  AND NOT (p.x > b.x AND p.x < b.x + w AND p.y > b.y AND p.y < b.y + h)
+QUALIFY row_number() OVER (
+    PARTITION BY image_id, p.y, p.x ORDER BY face_id DESC, eye DESC, box_id DESC) = 1
+"""
+
 ABSOLUTE_BOXES = """
 SELECT eye.box_id, eye.image_id, eye.parent_id,
        face.x + eye.x AS x0, face.y + eye.y AS y0, x0 + eye.w AS x1, y0 + eye.h AS y1

@@ -9,7 +9,7 @@ from winnowry.operators import quantiles, survey, tabular
 from winnowry.operators.partitioning import fan_out_if_few_files
 from winnowry.operators.regression import linear_fit
 from winnowry.operators.survey import DURATION, KEYS
-from winnowry.sources.survey_files import read_survey_csv, write_survey_csv
+from winnowry.sources.survey_files import read_survey_csv, write_survey_csv, write_survey_exports
 from winnowry.sources.tables import SCHEMAS, read_table, table_path
 from winnowry.workspace import scratch_folder
 
@@ -53,6 +53,17 @@ def survey_clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.clean_surveys(spark, choices, freeform, scratch_folder(spark, "cleaned"))
 
 
+def survey_merge_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both tables without ids, merge the files by position and return what is saved."""
+    folder, tables = scratch_folder(spark, "exports"), _tables(spark, data_dir)
+    exports = [f"{folder}/{name}" for name in _TABLES]
+    for table, export in zip(tables, exports):
+        write_survey_exports(table, export)
+    headers = [tabular.value_columns(table, KEYS) for table in tables]
+    merged = surveys.merge_exports(spark, *exports, f"{folder}/merged", *headers)
+    return merged.withColumnRenamed("row_no", "record_no")
+
+
 def survey_top_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six commonest answers of each cleaned survey to the gender question."""
     return surveys.rank_answers(spark, *_paths(data_dir), GENDER_COLUMNS)

@@ -31,6 +31,11 @@ def _merged(choices: str, freeform: str) -> str:
 )"""
 
 
+def _by_position(table: str) -> str:
+    position = "row_number() OVER (PARTITION BY survey_id ORDER BY row_no) - 1"
+    return f"(SELECT * REPLACE ({position} AS row_no) FROM {without_marks(table)})"
+
+
 def _fenced(table: str, group: str = "survey_id") -> str:
     return f"""(
     SELECT *, p25 - 1.5 * (p75 - p25) AS lower_fence, p75 + 1.5 * (p75 - p25) AS upper_fence
@@ -65,6 +70,11 @@ _VERSIONS = f"""(
 
 SURVEY_CLEAN_RESPONSES = f"SELECT * FROM {_kept(_RESPONSES)}"
 
+SURVEY_MERGE_RAW_EXPORTS = f"""
+SELECT * RENAME (row_no AS record_no)
+FROM {_merged(_by_position("survey_choices"), _by_position("survey_freeform"))}
+"""
+
 SURVEY_TOP_ANSWERS = f"""
 SELECT survey_id,
        row_number() OVER (PARTITION BY survey_id ORDER BY n DESC, answer, source_column)::INT

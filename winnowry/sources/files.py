@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.filesystem import list_names, make_folder, write_in_task
@@ -15,6 +15,19 @@ def id_from_path(path: Column) -> Column:
     return F.coalesce(number, F.xxhash64(path))
 
 
+def list_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """The ``path`` and ``length`` of the files that a reader would find; none is opened."""
+    return spark.read.format("binaryFile").options(**options).load(path).select("path", "length")
+
+
+def refuse_shared_ids(files: DataFrame, *ids: Column | str) -> None:
+    """Raise ``ValueError`` now if two files, such as ``a/1.txt`` and ``b/1.txt``, get one id."""
+    named_alike = files.groupBy(*ids or [id_from_path(F.col("path"))])
+    clashes = named_alike.agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if clash := clashes.where("one <> other").first():
+        raise ValueError(f"{clash.one} and {clash.other} would get the same id")
+
+
 def write_files(
     rows: DataFrame, folder: str, encode: Callable[[Record], Iterable[tuple[str, bytes]]]
 ) -> int:

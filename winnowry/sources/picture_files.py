@@ -17,43 +17,70 @@ from winnowry.operators.images import (
     pixel_chunks,
     usable_pictures,
 )
-from winnowry.sources.files import id_from_path, write_files
+from winnowry.sources.files import id_from_path, list_files, refuse_shared_ids, write_files
 from winnowry.sources.tables import SCHEMAS, is_table, read_as
 
+# The first bytes of a PNG file, and two of its color types.
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_GRAY, _TRUE_COLOR = 0, 2
 
 
 def write_images(images: DataFrame, folder: str) -> int:
     """Write every usable picture to ``<image_id>.png``; return the number of files."""
-    return write_files(usable_pictures(images), folder, _encode_png)
 
+    def encode(picture: Record) -> Iterator[tuple[str, bytes]]:
+        yield f"{picture.image_id}.png", _as_png(as_array(picture)[..., ::-1], _TRUE_COLOR)
 
-def _encode_png(picture: Record) -> Iterator[tuple[str, bytes]]:
-    rgb_rows = as_array(picture)[..., ::-1].reshape(picture.height, -1)
+    return write_files(usable_pictures(images), folder, encode)
+
+
+def write_restored_images(restored: DataFrame, folder: str) -> int:
+    """Write each gray picture to ``rank-<k>/<image_id>.png``; return the number of files."""
+
+    def encode(picture: Record) -> Iterator[tuple[str, bytes]]:
+        levels = picture.levels.reshape(picture.height, picture.width)
+        yield f"rank-{picture.k}/{picture.image_id}.png", _as_png(levels, _GRAY)
+
+    return write_files(restored, folder, encode)
+
+
+def _as_png(pixels: np.ndarray, color_type: int) -> bytes:
+    height, width = pixels.shape[:2]
+    unfiltered_rows = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))
     sections = {
-        b"IHDR": struct.pack(">IIBBBBB", picture.width, picture.height, 8, 2, 0, 0, 0),
-        b"IDAT": zlib.compress(np.pad(rgb_rows, ((0, 0), (1, 0))).tobytes(), level=1),
+        b"IHDR": struct.pack(">IIBBBBB", width, height, 8, color_type, 0, 0, 0),
+        b"IDAT": zlib.compress(unfiltered_rows.tobytes(), level=1),
         b"IEND": b"",
     }
     content = b"".join(
         len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4)
         for kind, data in sections.items()
     )
-    yield f"{picture.image_id}.png", _PNG_SIGNATURE + content
+    return _PNG_SIGNATURE + content
 
 
-def _decoded(spark: SparkSession, path: str) -> DataFrame:
+def _decode(spark: SparkSession, path: str, **listing: object) -> DataFrame:
     """One, three or four channels per pixel; a file that is no picture has a negative size."""
-    return (
-        spark.read.format("image")
-        .load(path)
-        .select(
-            id_from_path(F.col("image.origin")).alias("image_id"),
-            "image.height",
-            "image.width",
-            F.col("image.data").alias("bgr"),
-        )
-    )
+    images = spark.read.format("image").options(**listing).load(path).select("image.*")
+    image_id = id_from_path(F.col("origin")).alias("image_id")
+    return images.select(image_id, "origin", "height", "width", F.col("data").alias("bgr"))
+
+
+def _decoded(spark: SparkSession, path: str) -> DataFrame:
+    refuse_shared_ids(list_files(spark, path))
+    return _decode(spark, path).drop("origin")
+
+
+def read_restored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files of `write_restored_images` as ``image_id, k, y, height, width, levels``."""
+
+    def rows(picture: Record) -> Iterator[Chunk]:
+        yield vars(picture) | {"y": np.arange(picture.height), "levels": as_array(picture)[..., 0]}
+
+    k = F.regexp_extract("origin", r"/rank-(\d+)/[^/]*$", 1).cast("int")
+    pictures = _decode(spark, folder, recursiveFileLookup=True).withColumn("k", k)
+    schema = "image_id bigint, k int, y int, height int, width int, levels array<int>"
+    return map_records(pictures, rows, schema)
 
 
 def _in_color(picture: Record) -> np.ndarray:

@@ -1,17 +1,24 @@
 """Survey tables as headed CSV files, and question dictionaries as JSON."""
 
-from collections.abc import Collection
+import json
+import re
+from collections.abc import Collection, Iterator
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from winnowry.filesystem import is_file
+from winnowry.filesystem import is_file, qualified
 from winnowry.functions.names import named
+from winnowry.functions.numbers import div
+from winnowry.operators.arrays import Record
 from winnowry.operators.joins import lookup
+from winnowry.operators.partitioning import fan_out
 from winnowry.operators.survey import KEYS
 from winnowry.operators.tabular import MISSING_MARKS, nullify_missing, value_columns
-from winnowry.sources.files import id_from_path
+from winnowry.sources.files import id_from_path, list_files, refuse_shared_ids, write_files
 from winnowry.sources.tables import is_table
 from winnowry.workspace import materialize
 
@@ -45,36 +52,88 @@ def read_survey_csv(
     Files without key columns are raw exports of one survey each, in which a record's position is
     its ``row_no``. In a folder the file's name gives the ``survey_id``; a single file is survey 0.
     """
-    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
-    table = spark.read.options(**options, lineSep=_record_end(spark, path)).csv(path, schema)
-    if set(KEYS) <= set(table.columns):
-        table = table.withColumns({key: F.col(key).cast("long") for key in KEYS})
+    records = _read_records(spark, path, schema)
+    if set(KEYS) <= set(records.columns):
+        table = records.drop("_file").withColumns({key: F.col(key).cast("long") for key in KEYS})
+    elif is_file(spark, path):
+        table = _with_positions(records, F.lit(0).cast("long"))
     else:
-        table = _with_positions(table, is_file(spark, path))
+        refuse_shared_ids(list_files(spark, path), _id_from_name(F.col("path")))
+        table = _with_positions(records, _id_from_name(F.col("_file")))
     return nullify_missing(table, missing_marks)
 
 
-def _record_end(spark: SparkSession, path: str) -> str:
-    """How the header line ends. Left to guess, the parser also alters line breaks inside cells."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def write_survey_exports(table: DataFrame, folder: str, file_rows: int = _ROWS_PER_FILE) -> None:
+    """Write each survey's rows in order and without their keys, for `read_survey_exports`."""
+    files = ["survey_id", "file_no"]
+    numbered = fan_out(table.withColumn("file_no", div(F.col("row_no"), file_rows)), *files)
+    in_order = numbered.sortWithinPartitions(*files, "row_no").drop("row_no")
+    in_order.write.partitionBy(*files).options(**_CSV_DIALECT).csv(folder)
 
 
-def _with_positions(records: DataFrame, single_file: bool) -> DataFrame:
-    by_name = id_from_path(F.col("_metadata.file_name"))
+def read_survey_exports(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read raw exports, which have no key columns, with missing marks as null.
+
+    Each entry of ``folder`` is one survey: a file, or a folder of files that continue each other in
+    the order of their paths, ``2.csv`` before ``10.csv``. A name such as ``7``, ``7.csv`` or
+    ``survey_id=7`` gives the ``survey_id``, any other name its hash. ``row_no`` counts the records.
+    """
+    depth = len(re.split("/+", qualified(spark, folder)))
+    entry = F.split("_file", "/+")[depth]
+    records = _read_records(spark, folder, schema, recursiveFileLookup=True)
+    survey_id = id_from_path(F.substring_index(entry, "=", -1))
+    return nullify_missing(_with_positions(records, survey_id))
+
+
+def _id_from_name(path: Column) -> Column:
+    return id_from_path(F.substring_index(path, "/", -1))
+
+
+def _read_records(
+    spark: SparkSession, path: str, schema: StructType | str | None, **listing: object
+) -> DataFrame:
+    """All records with their ``_file``. Each file's first line tells how its records end.
+
+    Left to guess that, the parser would also alter the line breaks inside cells.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+
+    def read(paths: str | list[str], record_end: str) -> DataFrame:
+        options = {**_CSV_DIALECT, **listing, "multiLine": True, "enforceSchema": False}
+        reader = spark.read.options(**options, lineSep=record_end)
+        return reader.csv(paths, schema).select("*", file)
+
+    lines = spark.read.options(**listing).text(path, lineSep="\n")
+    ending = F.when(F.first(F.col("value").endswith("\r")), "\r\n").otherwise("\n")
+    # This is one short row per file, as in the listing that Spark itself keeps.
+    endings = lines.where("_metadata.file_block_start = 0").groupBy(file).agg(ending).collect()
+    alike: dict[str, list[str]] = {}
+    for location, record_end in endings:
+        as_glob = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(location))
+        alike.setdefault(record_end, []).append(as_glob)
+    if len(alike) < 2:
+        return read(path, next(iter(alike), "\n"))
+    return reduce(DataFrame.unionByName, (read(paths, end) for end, paths in alike.items()))
+
+
+def _with_positions(records: DataFrame, survey_id: Column) -> DataFrame:
+    """Replace ``_file`` by the keys, counting on through the files of a survey."""
     # One task reads a file from top to bottom, so these ids are consecutive within each file.
-    stored = materialize(
-        records.select(
-            (F.lit(0).cast("long") if single_file else by_name).alias("survey_id"),
-            F.monotonically_increasing_id().alias("row_no"),
-            "*",
-        )
-    )
-    files = stored.groupBy("survey_id").agg(
-        F.min("row_no").alias("_first"), F.count("*").alias("_size")
+    stored = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
+    padded = F.regexp_replace("_file", r"\d+", "0" * 19 + "$0")
+    by_number = F.regexp_replace(padded, r"0*(\d{19})", "$1")
+    by_name = Window.partitionBy("survey_id").orderBy(by_number, "_file")
+    files = (
+        stored.groupBy("_file")
+        .agg(F.min("row_no").alias("_first"), F.count("*").alias("_size"))
+        .withColumn("survey_id", survey_id)
+        .withColumn("_shift", F.sum("_size").over(by_name) - F.col("_size") - F.col("_first"))
     )
-    placed = lookup(stored, files, ["survey_id"], weight=F.col("_size"))
-    return placed.withColumn("row_no", F.col("row_no") - F.col("_first")).drop("_first", "_size")
+    placed = lookup(stored, files, ["_file"], weight=F.col("_size"))
+    row_no = (F.col("row_no") + F.col("_shift")).alias("row_no")
+    return placed.select("survey_id", row_no, *map(named, records.drop("_file").columns))
 
 
 def load_survey(
@@ -95,3 +154,21 @@ def read_question_json(spark: SparkSession, path: str) -> DataFrame:
     """Read saved dictionaries as ``survey_id, column_name, question``."""
     saved = spark.read.json(path, "survey_id bigint, questions map<string,string>", mode="FAILFAST")
     return saved.select("survey_id", F.explode("questions").alias("column_name", "question"))
+
+
+def write_flat_questions(dictionary: DataFrame, folder: str) -> int:
+    """Write each survey's dictionary to ``<survey_id>.json``, one object from column to wording."""
+
+    def encode(survey: Record) -> Iterator[tuple[str, bytes]]:
+        content = json.dumps(dict(survey.questions), ensure_ascii=False, indent=4)
+        yield f"{survey.survey_id}.json", content.encode()
+
+    return write_files(dictionary, folder, encode)
+
+
+def read_flat_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files of `write_flat_questions` as ``survey_id, questions``."""
+    return spark.read.text(folder, wholetext=True).select(
+        id_from_path(F.col("_metadata.file_name")).alias("survey_id"),
+        F.from_json("value", "map<string,string>", {"mode": "FAILFAST"}).alias("questions"),
+    )

@@ -1,8 +1,13 @@
 """The standard input tables and their schemas."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from winnowry.filesystem import count_matches
+from winnowry.filesystem import data_files, first_bytes
+
+_PARQUET_MARK = b"PAR1"
+_PROBED_FILES = 16
 
 SCHEMAS = {
     "books": "book_id bigint, file_name string, received_at timestamp, body string",
@@ -38,8 +43,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds a Parquet table rather than files of another kind."""
-    return path.rstrip("/").endswith(".parquet") or count_matches(spark, f"{path}/*.parquet") > 0
+    """Whether a path holds a Parquet table, flat or partitioned, rather than files of another kind.
+
+    A path that ends in ``.parquet`` is one. Otherwise the content of the first files decides, and a
+    mixture is an error; a glob such as ``books/*.txt`` then says which files are meant.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    probed = islice(data_files(spark, path), _PROBED_FILES)
+    kinds = {first_bytes(spark, file, len(_PARQUET_MARK)) == _PARQUET_MARK for file in probed}
+    if len(kinds) > 1:
+        raise ValueError(f"{path} holds both Parquet and other files; choose some with a glob")
+    return kinds == {True}
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:

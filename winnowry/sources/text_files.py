@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from winnowry.functions.text import normalize_line_endings, strip
 from winnowry.operators.arrays import Record
 from winnowry.operators.partitioning import fan_out_if_few_files
-from winnowry.sources.files import id_from_path, write_files
+from winnowry.sources.files import id_from_path, list_files, refuse_shared_ids, write_files
 
 
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read each file whole, with LF line endings: ``doc_id, file_name, text``."""
+    """Read each file whole, with LF line endings: ``doc_id, file_name, text``.
+
+    Two files that are named after the same number are an error.
+    """
+    refuse_shared_ids(list_files(spark, path))
     return spark.read.text(path, wholetext=True).select(
         id_from_path(F.col("_metadata.file_path")).alias("doc_id"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -32,5 +36,8 @@ def write_text_corpus(documents: DataFrame, folder: str) -> int:
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """Read a stop list of one word per line: each stripped ``word`` once, with its ``n_lines``."""
-    words = spark.read.text(path).select(strip(F.col("value")).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("n_lines"))
+    # The line reader would drop a byte-order mark, but only from the first line of a file.
+    content = F.regexp_replace(normalize_line_endings(F.col("value")), r"\n\z", "")
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    lines = files.select(F.explode(F.split(content, "\n")).alias("line"))
+    return lines.groupBy(strip(F.col("line")).alias("word")).agg(F.count("*").alias("n_lines"))

@@ -1,7 +1,7 @@
 """Recordings as PCM WAV files.
 
-``<clip_id>_<idx>.wav`` holds an unbroken stretch of a clip that starts at that position. Any other
-file is a whole clip, whose id is the number that it is named after or a hash of its path.
+``clip_id=7.idx=4000.wav`` holds an unbroken stretch of clip 7 that starts at that position. Any
+other file is a whole clip, whose id is the number that it is named after or a hash of its path.
 """
 
 import io
@@ -14,56 +14,89 @@ from pyspark.sql import functions as F
 
 from winnowry.filesystem import open_in_task
 from winnowry.functions.numbers import ceil_div, div, indexes, is_finite
-from winnowry.operators.arrays import Chunk, Record, map_records
+from winnowry.operators.arrays import Chunk, Record, map_records, map_runs
 from winnowry.operators.audio import present_samples
-from winnowry.operators.partitioning import fan_out
-from winnowry.sources.files import id_from_path, write_files
+from winnowry.operators.partitioning import fan_out, task_count
+from winnowry.sources.files import id_from_path, list_files, refuse_shared_ids, write_files
 from winnowry.sources.tables import is_table, read_as
 
 _FULL_SCALE = 32_768
 
-_STRETCH_NAME = r"/(-?\d+)_(\d+)\.\w+$"
+_STRETCH_NAME = r"/clip_id=(-?\d+)\.idx=(\d+)\.\w+$"
 
+_SAMPLES_PER_BLOCK = 16_384
+_SUBFOLDERS = 256
 
-def write_audio(samples: DataFrame, folder: str, file_samples: int = 16_384) -> int:
-    """Write a sample table as 16-bit mono files, cut at every gap; return the number of files."""
+
+def write_audio(samples: DataFrame, folder: str, file_samples: int = 1 << 24) -> int:
+    """Write a sample table as 16-bit mono files, cut at every gap; return the number of files.
+
+    By default a file holds up to 32 MB. The files are spread over numbered subfolders.
+    """
+    keys = ["clip_id", "sr", "file_no"]
+    subfolders = min(_SUBFOLDERS, task_count(samples.sparkSession))
+    present = samples.where(is_finite(F.col("amp")))
     blocks = (
-        samples.where(is_finite(F.col("amp")))
-        .groupBy("clip_id", "sr", div(F.col("idx"), file_samples))
+        present.withColumn("file_no", div(F.col("idx"), file_samples))
+        .groupBy(*keys, div(F.col("idx"), _SAMPLES_PER_BLOCK).alias("block_no"))
         .agg(F.sort_array(present_samples()).alias("samples"))
-        .select("clip_id", "sr", "samples.idx", "samples.amp")
+        .select(*keys, "block_no", "samples.idx", "samples.amp")
     )
-    return write_files(blocks, folder, _encode_stretches)
 
-
-def _encode_stretches(block: Record) -> Iterator[tuple[str, bytes]]:
-    levels = np.floor(block.amp * _FULL_SCALE + 0.5).clip(-_FULL_SCALE, _FULL_SCALE - 1)
-    starts = np.flatnonzero(np.diff(block.idx, prepend=block.idx[0] - 2) > 1)
-    for start, stretch in zip(starts, np.split(levels.astype(np.int16), starts[1:])):
-        content = io.BytesIO()
-        with wave.open(content, "wb") as recording:
-            recording.setnchannels(1)
-            recording.setsampwidth(2)
-            recording.setframerate(block.sr)
-            recording.writeframes(stretch.tobytes())
-        yield f"{block.clip_id}_{block.idx[start]}.wav", content.getvalue()
+    def encode(file: Record, own_blocks: Iterator[Record]) -> Iterator[Chunk]:
+        for first_idx, frames in _stretches(own_blocks):
+            subfolder = hash((file.clip_id, file.file_no)) % subfolders
+            name = f"{subfolder:03d}/clip_id={file.clip_id}.idx={first_idx}.wav"
+            yield {"name": name, "content": _as_wav(frames, file.sr)}
+
+    schema = "name string, content binary"
+    files = map_runs(fan_out(blocks, *keys), keys, encode, schema, ["block_no"])
+    return write_files(files, folder, lambda file: [(file.name, file.content)])
+
+
+def _stretches(blocks: Iterator[Record]) -> Iterator[tuple[int, bytearray]]:
+    """The first position and the 16-bit frames of each unbroken run of samples."""
+    first_idx, frames = 0, bytearray()
+    for block in blocks:
+        levels = np.floor(block.amp * _FULL_SCALE + 0.5).clip(-_FULL_SCALE, _FULL_SCALE - 1)
+        starts = np.flatnonzero(np.diff(block.idx, prepend=block.idx[0] - 2) > 1)
+        runs = np.split(levels.astype(np.int16), starts[1:])
+        for idx, run in zip(block.idx[starts].tolist(), runs):
+            if idx != first_idx + len(frames) // 2:
+                if frames:
+                    yield first_idx, frames
+                first_idx, frames = idx, bytearray()
+            frames += run.tobytes()
+    yield first_idx, frames
+
+
+def _as_wav(frames: bytearray, rate: int) -> bytes:
+    content = io.BytesIO()
+    with wave.open(content, "wb") as recording:
+        recording.setnchannels(1)
+        recording.setsampwidth(2)
+        recording.setframerate(rate)
+        recording.writeframes(frames)
+    return content.getvalue()
 
 
 def read_audio(spark: SparkSession, path: str, slice_bytes: int = 4 << 20) -> DataFrame:
-    """Read 8- to 32-bit PCM files at their own rates as ``clip_id, idx, sr, amp``.
+    """Read 8- to 32-bit PCM files, subfolders included, as ``clip_id, idx, sr, amp``.
 
     Channels are averaged to mono. A long file is read in slices by many tasks. A file whose header
     is not PCM WAV, or promises more samples than there are, fails the query with its path.
     """
     name = F.col("path")
     clip_id, first_idx = (F.regexp_extract(name, _STRETCH_NAME, n).try_cast("long") for n in (1, 2))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wav,WAV}").load(path)
-    slices = files.select(
+    files = list_files(spark, path, pathGlobFilter="*.[wW][aA][vV]", recursiveFileLookup=True)
+    files = files.select(
         "path",
         F.coalesce(clip_id, id_from_path(name)).alias("clip_id"),
         F.coalesce(first_idx, F.lit(0)).alias("first_idx"),
         ceil_div(F.col("length"), slice_bytes).alias("n_slices"),
-    ).withColumn("slice_no", F.explode(indexes(F.col("n_slices"))))
+    )
+    refuse_shared_ids(files, "clip_id", "first_idx")
+    slices = files.withColumn("slice_no", F.explode(indexes(F.col("n_slices"))))
     schema = "clip_id bigint, idx bigint, sr int, amp double"
     return map_records(fan_out(slices, "path", "slice_no"), _decode_slice, schema)
 
