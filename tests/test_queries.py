@@ -11,12 +11,6 @@ from winnowry.plans.catalog import named_queries, sql_of
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
-
-
 @pytest.fixture
 def plans(spark, monkeypatch) -> list[str]:
     """The physical plans of everything that is written or checkpointed during a test."""
@@ -36,14 +30,30 @@ def plans(spark, monkeypatch) -> list[str]:
     return seen
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables_and_has_scalable_plans(spark, empty_dir, plans, name):
-    result = QUERIES[name](spark, empty_dir)
-    everything = "\n".join([*plans, plan_of(result)])
+def assert_scalable(name: str, plans: list[str]) -> None:
+    everything = "\n".join(plans)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", everything)
     # The one window over a whole table has a row per calendar day.
     if name != "approx_vocabulary_size":
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", everything)
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
+def test_query_matches_its_sql_with_scalable_plans(spark, data_dir, plans, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_scalable(name, [*plans, plan_of(result)])
+    assert_same_table(result.toArrow(), run_sql(sql_of(QUERIES[name]), data_dir))
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
+def test_query_without_sql_has_scalable_plans(spark, odd_dir, no_broadcasts, plans, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert_scalable(name, [*plans, plan_of(result)])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_accepts_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
     assert result.collect() == ([(0, 0, 0, 0, 0)] if name == "corpus_summary" else [])
 
 
