@@ -4,15 +4,16 @@ No n-gram is pruned and the model is never in one place: counts are added up by
 block of texts compiles the states that it can reach into a `BackoffAutomaton`.
 
 Smoothing is Jelinek-Mercer interpolation down to an add-half unigram model. The weight of a history
-depends on how often it was seen, and is fitted by leaving each training token out in turn.
+depends on how often it was seen, and is fitted by leaving each training document out in turn.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -127,22 +128,28 @@ def _count_class(counts: np.ndarray) -> np.ndarray:
 
 def _left_out_ratios(unigrams: _Unigrams, block: pa.RecordBatch, totals: list[np.ndarray]):
     """A histogram, by n-gram length and count class, of how much likelier each training token is
-    after its history than after the next shorter one, when that token is not counted.
+    after its history than after the next shorter one, judged by all documents but its own.
     """
     tokens = _Tokens(block)
-    predicted = tokens.trains.copy()
-    predicted[tokens.starts] = False
+    text = ragged.owners(np.diff(tokens.bounds))
+    predicted = np.setdiff1d(np.flatnonzero(tokens.trains), tokens.starts, assume_unique=True)
+
+    def counts_elsewhere(counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        gram = np.unique(keys, return_inverse=True)[1]
+        in_text = pd.factorize(text * len(counts) + gram)[0]
+        return counts[gram] - np.bincount(in_text)[in_text]
+
+    elsewhere = list(map(counts_elsewhere, totals, tokens.gram_keys()))
     histogram = np.zeros((len(totals) - 1, _COUNT_CLASSES * _RATIO_BINS))
-    lower = unigrams.probability(np.maximum(totals[0] - 1, 0))
-    for level, (grams, which) in enumerate(islice(tokens.grams(totals), 1, None)):
-        history_count = np.maximum(totals[level][grams.history] - 1, 0)
-        frequency = np.maximum(grams.count - 1, 0) / np.maximum(history_count, 1)
-        lower = lower[grams.suffix]
+    lower = unigrams.probability(elsewhere[0][predicted])
+    for level, (shorter, longer) in enumerate(pairwise(elsewhere)):
+        history_count = shorter[predicted - 1]
+        frequency = longer[predicted] / np.maximum(history_count, 1)
         with np.errstate(divide="ignore"):
             steps = np.rint(_RATIO_STEPS_PER_OCTAVE * np.log2(frequency / lower))
         ratio_bin = np.clip(steps + _RATIO_BINS // 2, 0, _RATIO_BINS - 1).astype(np.int64)
         cells = _count_class(history_count) * _RATIO_BINS + ratio_bin
-        histogram[level] = np.bincount(cells[which[predicted]], minlength=histogram.shape[1])
+        histogram[level] = np.bincount(cells, minlength=histogram.shape[1])
         # Even weights stand in for the shorter histories' own, so one pass serves all lengths.
         lower = np.where(history_count > 0, (frequency + lower) / 2, lower)
     cells = np.flatnonzero(histogram)
