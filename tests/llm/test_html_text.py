@@ -26,6 +26,9 @@ LAYOUTS = {
     "no names": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights kept",
     "long comments": f'<div>{STORY}</div><section id="comments">'
     f"<article>{CHATTER}</article></section>",
+    "unnamed extras": f"<div class=k1>We use cookies, as most do.</div><div class=k2><p>{ONE}</p>"
+    f"<div class=k3><p><a href=x>Buy this, now</a></div><p>{TWO}</div>"
+    f"<div class=k4>{'<div><a href=u>Sam</a><p>Nice one, thanks for writing it.</div>' * 6}</div>",
     "sibling parts": f'<div><div>{ONE}</div><div class="ad">Buy</div><div>{TWO}</div></div>',
     "nested parts": f"<div><section><div><p>{ONE}</div></section><section><div><p>{TWO}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ONE}<br>{TWO}<tr><td>Imprint</table>",

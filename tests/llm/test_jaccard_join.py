@@ -7,14 +7,16 @@ from tests.comparison import assert_same_table, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 from winnowry.llm import jaccard_join, queries, queries_sql
-from winnowry.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from winnowry.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+
+
+def shingles_by_hand(text, width=5):
+    words = words_of(text, lower=True)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 def components_by_hand(texts, width=5, percent=75):
-    sets = []
-    for words in (words_of(text, lower=True) for text in texts):
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in starts})
+    sets = [shingles_by_hand(text, width) for text in texts]
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -55,6 +57,17 @@ def test_dense_overlaps_without_an_original_match_brute_force(spark, width, perc
     assert 50 < len({root for _, _, root in expected}) < 390
 
 
+def test_every_link_between_different_texts_is_listed(spark):
+    random = np.random.default_rng(0)
+    base = prose(random, 100)
+    texts = [base, base.upper(), None, None] + [edited(random, base, 1 + n % 3) for n in range(40)]
+    sets = {i: shingles_by_hand(texts[i]) for i in (0, *range(4, 44))}
+    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets.items(), 2)]
+    links, membership = jaccard_links(documents(spark, texts))
+    assert rows_of(links) == [pair for pair in pairs if pair[2] >= 0.75]
+    assert rows_of(membership) == [(i, 0 if i == 1 else i) for i in range(44)]
+
+
 def test_the_threshold_itself_links(spark):
     sizes = zip("aabb", (100, 75, 100, 74))
     texts = [" ".join(f"{kind}{n}" for n in range(size + 4)) for kind, size in sizes]

@@ -41,17 +41,21 @@ _SUSPECT_WORDS = _COMMENT_WORDS | frozenset(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 _PARAGRAPH_TAGS = HEADINGS | {"address", "blockquote", "dd", "dt", "li", "p", "pre"}
-_LIST_TAGS = frozenset(("dl", "ol", "ul"))
+_PROSE_TAGS = _PARAGRAPH_TAGS | {"dl", "ol", "ul"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",،、，"
 
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 2.0
+
+# A sibling needs a share of the best score, and either these points or a much larger share.
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 10
+_PEER_SHARE = 0.7
+
 _PROSE_LINK_DENSITY = 0.25
-_MENU_LINK_DENSITY = 0.8
+_MENU_LINK_DENSITY = 0.6
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -78,15 +82,8 @@ def main_text(html: str) -> str:
     paragraphs = _paragraphs(page, _boilerplate(page))
     if not paragraphs:
         return ""
-    kept = [False] * len(page.elements)
-    for container in _Scores(page.elements, paragraphs).article():
-        end = page.elements[container].end
-        kept[container:end] = [True] * (end - container)
-    return " ".join(
-        paragraph.text
-        for paragraph in paragraphs
-        if kept[paragraph.element] and not _is_menu_entry(paragraph, page.elements)
-    )
+    kept = _Scores(page.elements, paragraphs).kept_elements()
+    return " ".join(paragraph.text for paragraph in paragraphs if kept[paragraph.element])
 
 
 @dataclass(slots=True)
@@ -139,7 +136,7 @@ def _boilerplate(page: Page) -> list[bool]:
     """Which elements are, or lie in, boilerplate.
 
     Some sites wrap everything in a form, or in a class such as "has-sidebar". So a suspect is
-    spared if it holds most of the text and a part that is marked as content.
+    spared if it holds much of the text and most of the parts that are marked as content.
     """
     elements = page.elements
     removed = _inherited(elements, [_is_never_content(element) for element in elements])
@@ -155,7 +152,7 @@ def _boilerplate(page: Page) -> list[bool]:
     _subtree_sums(elements, marks)
     for index, (element, words) in enumerate(zip(elements, names)):
         if element.tag in _SUSPECT_TAGS or words & _SUSPECT_WORDS:
-            wraps_article = 2 * marks[index] > marks[0] and 2 * chars[index] > chars[0]
+            wraps_article = 2 * marks[index] > marks[0] and 4 * chars[index] > chars[0]
             if element.tag == "header":
                 wraps_article &= any(map(_is_landmark, elements[index : element.end]))
             removed[index] |= not wraps_article or bool(words and words <= _COMMENT_WORDS)
@@ -178,62 +175,69 @@ def _paragraphs(page: Page, removed: list[bool]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _is_menu_entry(paragraph: _Paragraph, elements: list[Element]) -> bool:
-    tag = elements[paragraph.element].tag
-    is_links = paragraph.link_chars > _MENU_LINK_DENSITY * len(paragraph.text)
-    return is_links and tag != "p" and tag not in HEADINGS
-
-
 class _Scores:
     """The points of every container of a page."""
 
     def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
         self._elements = elements
         self._chars, self._link_chars = [0] * len(elements), [0] * len(elements)
+        self._own, self._passed_up = [0.0] * len(elements), defaultdict(float)
+        self._headlined = set()
         container = [0] * len(elements)
         for index, element in enumerate(elements):
-            is_prose = element.tag in _PARAGRAPH_TAGS or element.tag in _LIST_TAGS
-            contains = element.tag in BLOCKS and not is_prose
+            contains = element.tag in BLOCKS and element.tag not in _PROSE_TAGS
             container[index] = index if contains else container[element.parent]
-        points: dict[int, float] = defaultdict(float)
         for paragraph in paragraphs:
             self._chars[paragraph.element] += len(paragraph.text)
             self._link_chars[paragraph.element] += paragraph.link_chars
             ancestor, earned = container[paragraph.element], paragraph.points()
+            self._own[ancestor] += earned
+            if ancestor and elements[paragraph.element].tag == "h1":
+                self._headlined.add(ancestor)
             for share in _ANCESTOR_SHARES:
-                points[ancestor] += share * earned
+                self._passed_up[ancestor] += share * earned
                 if not ancestor:
                     break
                 ancestor = container[elements[ancestor].parent]
         _subtree_sums(elements, self._chars)
         _subtree_sums(elements, self._link_chars)
-        self._plain = {at: total * (1 - self._link_density(at)) for at, total in points.items()}
 
-    def article(self) -> list[int]:
+    def kept_elements(self) -> list[bool]:
+        """Which elements lie in the article, less the lists and boxes of links inside it."""
+        parts, kept = self._article(), [False] * len(self._elements)
+        for index, element in enumerate(self._elements):
+            is_box = element.tag in BLOCKS and element.tag not in _PARAGRAPH_TAGS
+            is_menu = is_box and self._link_density(index) > _MENU_LINK_DENSITY
+            kept[index] = index in parts or (kept[element.parent] and not is_menu)
+        return kept
+
+    def _article(self) -> set[int]:
         """The best container, and those of its siblings that belong with it."""
-        best = self._whole(min(self._plain, key=lambda at: (-self._score(at), at)))
+        best = self._whole(min(self._passed_up, key=lambda at: (-self._score(at), at)))
         if not best or _is_landmark(self._elements[best]):
-            return [best]
-        parent = self._elements[best].parent
-        least = _SIBLING_SHARE * self._best_score_in(best)
-        siblings, at = [], parent + 1
+            return {best}
+        parent, points = self._elements[best].parent, self._densest_part(best)
+        least = max(_SIBLING_SHARE * points, min(_SIBLING_POINTS, _PEER_SHARE * points))
+        parts, at = {best}, parent + 1
         while at < self._elements[parent].end:
-            if at == best or self._continues(at, best) or self._best_score_in(at) > least:
-                siblings.append(at)
+            if self._continues(at, best) or self._densest_part(at) > least:
+                parts.add(at)
             at = self._elements[at].end
-        return siblings
+        return parts
 
     def _link_density(self, at: int) -> float:
         return self._link_chars[at] / max(self._chars[at], 1)
 
     def _score(self, at: int) -> float:
+        """One that is marked as content, or has the headline, counts its own points twice."""
         element = self._elements[at]
         is_marked = _is_landmark(element) or _name_words(element) & _CONTENT_WORDS
-        return self._plain[at] * (_CONTENT_BONUS if is_marked else 1)
+        bonus = self._own[at] if is_marked or at in self._headlined else 0
+        return (self._passed_up[at] + bonus) * (1 - self._link_density(at))
 
-    def _best_score_in(self, at: int) -> float:
-        inside = range(at, self._elements[at].end)
-        return max((self._score(index) for index in inside if index in self._plain), default=0)
+    def _densest_part(self, at: int) -> float:
+        """The most points that one container inside has of its own; low for a thread of remarks."""
+        return max(self._own[at : self._elements[at].end]) * (1 - self._link_density(at))
 
     def _whole(self, best: int) -> int:
         """The article element around a container, or else its outermost wrapper."""
@@ -255,5 +259,5 @@ class _Scores:
         kind = model.attributes.get("class")
         is_alike = element.tag == model.tag and element.attributes.get("class") == kind
         is_part = is_alike and (kind is not None or model.tag == "section")
-        is_prose = element.tag in _PARAGRAPH_TAGS or element.tag in _LIST_TAGS
+        is_prose = element.tag in _PROSE_TAGS
         return (is_part or is_prose) and self._link_density(sibling) < _PROSE_LINK_DENSITY

@@ -52,6 +52,34 @@ def jaccard_components(
     return grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
 
+def jaccard_links(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.75,
+    orders: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind `jaccard_components`, between classes of documents with equal sets.
+
+    Returns the links, as ``left_id, right_id, similarity``, and the membership, as ``doc_id,
+    class_id``. A class is named after its smallest id. Odd rows are taken as described there. A
+    group of n different near copies has about n²/2 links, so prefer components for deduplication.
+    """
+    ratio = _ratio(threshold)
+    documents, sets = _profiled(docs, width, ratio, orders, block_bytes)
+    classes = _with_leaders(documents, sets.select("node", F.col("node").alias("component")))
+    members = materialize(_open_buckets(_postings(sets, ratio), 0))
+    links = _verified(_passing_all_orders(_remaining_pairs(members, members), sets), sets, ratio)
+    names = documents.groupBy("node").agg(F.min("doc_id").alias("name"))
+    named = links.join(names, "node").join(names.toDF("other", "other_name"), "other")
+    ids = F.sort_array(F.array("name", "other_name"))
+    return (
+        named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity"),
+        classes.select("doc_id", F.col("leader.doc_id").alias("class_id")),
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     *,
@@ -88,9 +116,23 @@ def _grouped(
     docs: DataFrame, width: int, threshold: float, orders: int, block_bytes: int
 ) -> DataFrame:
     """Every document with the ``leader`` of its component."""
-    if width < 1 or orders < 2 or not 0 < threshold <= 1:
-        raise ValueError("need a positive width, two or more orders and a threshold in (0, 1]")
-    ratio = Fraction(threshold).limit_denominator(10**6)
+    ratio = _ratio(threshold)
+    documents, sets = _profiled(docs, width, ratio, orders, block_bytes)
+    return _with_leaders(documents, _connect(sets, ratio))
+
+
+def _ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _profiled(
+    docs: DataFrame, width: int, ratio: Fraction, orders: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``node``, if it can link at all, and the set of each node."""
+    if width < 1 or orders < 2:
+        raise ValueError("need a positive width and two or more orders")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
     blocks = TextBlocks(texts.toDF("doc_id", "text_key", "text"), block_bytes)
     profiles = materialize(shingle_profiles(blocks, width, ratio, orders))
@@ -99,10 +141,12 @@ def _grouped(
         .select("node", F.col("n_shingles").alias("size"), "shared", "prefixes")
         .dropDuplicates(["node"])
     )
+    return profiles.select("doc_id", "text_key", "n_shingles", "node"), sets
+
 
-    documents = profiles.select("doc_id", "text_key", "n_shingles", "node")
+def _with_leaders(documents: DataFrame, components: DataFrame) -> DataFrame:
     alone = documents.where(F.col("node").isNull()).withColumn("leader", _seniority())
-    linked = with_component(documents.where(F.col("node").isNotNull()), _connect(sets, ratio))
+    linked = with_component(documents.where(F.col("node").isNotNull()), components)
     leaders = linked.groupBy("component").agg(
         F.min(_seniority()).alias("leader"), F.count("*").alias("members")
     )
@@ -112,7 +156,7 @@ def _grouped(
 
 def _connect(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The connected components of the distinct sets."""
-    members = _postings(sets, ratio).withColumn("component", F.col("node"))
+    members = _postings(sets, ratio)
     components = members.select("node", "component").limit(0)
     comparisons = []
     for attempt in count():
@@ -128,7 +172,7 @@ def _connect(sets: DataFrame, ratio: Fraction) -> DataFrame:
         is_last = stalled or left <= affordable
         pairs = _remaining_pairs(outsiders, members) if is_last else _hub_pairs(outsiders, attempt)
         links = _verified(_passing_all_orders(pairs, sets), sets, ratio)
-        components = connected_components(components.union(links))
+        components = connected_components(components.union(links.drop("similarity")))
         if is_last:
             return components
         members = with_component(members.select("token", "node", "size", "room"), components)
@@ -145,7 +189,8 @@ def _postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     counted = sets.withColumns({"n_shared": F.size("shared"), "prefix": prefix})
     tokens = counted.select("*", F.posexplode("prefix").alias("place", "token"))
     room = F.expr(f"bigint(n_shared - place) * {top + bottom} div {top} - size")
-    return tokens.select("token", "node", "size", room.alias("room"))
+    alone = F.col("node").alias("component")
+    return tokens.select("token", "node", "size", room.alias("room"), alone)
 
 
 def _open_buckets(members: DataFrame, attempt: int) -> DataFrame:
@@ -194,25 +239,25 @@ def _remaining_pairs(outsiders: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _passing_all_orders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose prefixes also meet under every further order; only prefixes travel."""
     overlaps = F.zip_with("a.prefixes", "b.prefixes", F.arrays_overlap)
-    return _filter_pairs(pairs, sets, F.struct("prefixes"), F.array_min(overlaps))
+    passing = _with_facts(pairs, sets, "prefixes").where(F.array_min(overlaps))
+    return passing.select("node", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     top, bottom = ratio.numerator, ratio.denominator
     common = F.size(F.array_intersect("a.shared", "b.shared")).cast("long")
-    similar = common * (top + bottom) >= top * (F.col("a.size") + F.col("b.size"))
-    return _filter_pairs(pairs, sets, F.struct("size", "shared"), similar)
+    sizes = F.col("a.size") + F.col("b.size")
+    is_similar = common * (top + bottom) >= top * sizes
+    similar = _with_facts(pairs, sets, "size", "shared").where(is_similar)
+    return similar.select("node", "other", (common / (sizes - common)).alias("similarity"))
 
 
-def _filter_pairs(pairs: DataFrame, sets: DataFrame, facts: Column, test: Column) -> DataFrame:
-    """The pairs whose ``facts``, as ``a`` and ``b``, pass the test.
+def _with_facts(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add some columns of both sets, as the structs ``a`` and ``b``.
 
     Hubs are joined last, when their pairs are wide rows that adaptive execution splits by size.
     """
-    return (
-        pairs.join(sets.select("node", facts.alias("a")), "node")
-        .join(sets.select(F.col("node").alias("other"), facts.alias("b")), "other")
-        .where(test)
-        .select("node", "other")
-    )
+    facts = sets.select("node", F.struct(*columns))
+    return pairs.join(facts.toDF("node", "a"), "node").join(facts.toDF("other", "b"), "other")
