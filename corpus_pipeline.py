@@ -5,6 +5,8 @@ which holds the ``labels``. All but the last return rows of their input with all
 whatever those are named, and an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from winnowry.llm import queries
@@ -12,6 +14,7 @@ from winnowry.llm.jaccard_join import drop_near_duplicates
 from winnowry.llm.mixing import Mixture, cyclic_weights
 from winnowry.llm.quality_classifier import train_classifier
 from winnowry.llm.quality_rules import filter_by_rules, select_cutoffs
+from winnowry.session import get_session
 from winnowry.workspace import materialize
 
 
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the places of the pieces")
+    arguments = parser.parse_args()
+    with get_session() as spark:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
