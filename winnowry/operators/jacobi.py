@@ -61,13 +61,13 @@ def orthogonal_column_lengths(cells: DataFrame, side: int) -> DataFrame:
     tiles, finished = map_records(sized, dense, _TILE_SCHEMA), []
 
     # A matrix is finished when every pair has met without needing a rotation.
-    calm = matrices.select("matrix_id", F.col("blocks").alias("rounds_left"))
-    for round_no in count():
-        tiles, rotated = _rotate_pairs(tiles, round_no)
-        rounds_left = F.when(F.col("rotated"), F.col("blocks")).otherwise(F.col("rounds_left") - 1)
-        calm = calm.join(rotated, "matrix_id").select("matrix_id", rounds_left.alias("rounds_left"))
+    calm = matrices.select("matrix_id", F.col("blocks").alias("steps_left"))
+    for step_no in count():
+        tiles, rotated = _rotate_pairs(tiles, step_no)
+        steps_left = F.when(F.col("rotated"), F.col("blocks")).otherwise(F.col("steps_left") - 1)
+        calm = calm.join(rotated, "matrix_id").select("matrix_id", steps_left.alias("steps_left"))
         calm = checkpoint(calm)
-        is_done = F.col("rounds_left") == 0
+        is_done = F.col("steps_left") == 0
         n_done, n_open = calm.agg(F.count_if(is_done), F.count_if(~is_done)).first()
         if not n_open:
             return _column_lengths(reduce(DataFrame.unionByName, finished, tiles), side)
@@ -76,20 +76,20 @@ def orthogonal_column_lengths(cells: DataFrame, side: int) -> DataFrame:
             tiles = tiles.join(calm.where(~is_done), "matrix_id", "semi")
 
 
-def _pair_in_round(round_no: int) -> Column:
+def _pair_in_step(step_no: int) -> Column:
     """The lower block of a tile's pair. The number of blocks is odd, so one stays by itself."""
-    return F.least("block", F.pmod(round_no - F.col("block"), "blocks"))
+    return F.least("block", F.pmod(step_no - F.col("block"), "blocks"))
 
 
-def _rotate_pairs(tiles: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame]:
-    """The tiles after one round, and per matrix whether anything was ``rotated``."""
+def _rotate_pairs(tiles: DataFrame, step_no: int) -> tuple[DataFrame, DataFrame]:
+    """The tiles after one step, and per matrix whether anything was ``rotated``."""
     keys = [*_STRIP, "pair"]
-    paired = fan_out(tiles.withColumn("pair", _pair_in_round(round_no)), *keys)
+    paired = fan_out(tiles.withColumn("pair", _pair_in_step(step_no)), *keys)
 
     def side_by_side(key: Record, own: Iterator[Record]) -> Iterator[Chunk]:
         parts = {tile.block: unpack(tile.cells) for tile in own}
         tallest = max(parts.values(), key=len)
-        members = sorted({key.pair, (round_no - key.pair) % key.blocks})
+        members = sorted({key.pair, (step_no - key.pair) % key.blocks})
         halves = [with_columns(parts.get(b, tallest[:0]).T, len(tallest)).T for b in members]
         yield {"members": np.array([members]), "cells": pack(np.hstack(halves))}
 

@@ -14,9 +14,10 @@ from functools import partial, reduce
 from itertools import count, islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.functions.numbers import ceil_div, div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
 from winnowry.operators.partitioning import fixed_partitioning
@@ -26,6 +27,7 @@ from winnowry.workspace import checkpoint
 _DIRECTIONS_PER_VECTOR = 4
 _STEPS_PER_WIDENING = 5
 _WIDEST_BLOCK = 256
+_PANELS_PER_PLAN = 16
 
 # In a nearly flat spectrum even random vectors have small residuals. Only an exact result ends the
 # iteration before it has had this many steps to bring the greatest values out.
@@ -47,7 +49,7 @@ def leading_right_vectors(
     """
     block = _block_size(k, 0)
     panels = matrices.random_vectors(block).withColumn("kept", F.lit(None).cast("binary"))
-    spectra, vectors, done = [], [], F.col("converged")
+    spectra, found, done = [], [], F.col("converged")
     for step_no in islice(count(), max_steps):
         previous, block = block, _block_size(k, step_no + 1)
         plan = partial(
@@ -57,21 +59,20 @@ def leading_right_vectors(
             tolerance=tolerance if step_no >= _TRIAL_STEPS else 0.0,
             noise=_NOISE * (step_no + 1),
         )
-        progress = Observation()
-        counts = F.count_if(done).alias("done"), F.count_if(~done).alias("open")
         with fixed_partitioning(panels.sparkSession):
-            bases = checkpoint(_extend(matrices, panels))
+            bases = checkpoint(_extend(matrices, checkpoint(panels)))
             steps = aggregate_blocks(bases, ["matrix_id"], _bases, fold_exactly, plan, _STEP_SCHEMA)
-            steps = checkpoint(steps.observe(progress, *counts))
-        planned = bases.join(steps, "matrix_id")
-        if progress.get["done"] or not progress.get["open"]:
+            steps = checkpoint(steps)
+            n_done, n_open = steps.agg(F.count_if(done), F.count_if(~done)).first()
+        planned = _with_plans(bases, steps, matrices)
+        if n_done or not n_open:
             spectra.append(steps.where(done).select("matrix_id", "sigmas"))
-            vectors.append(map_records(planned.where(done), _final_vectors, PANEL_SCHEMA))
-        if not progress.get["open"]:
-            return reduce(DataFrame.union, spectra), checkpoint(reduce(DataFrame.union, vectors))
+            found.append(map_records(planned.where(done), _final_vectors, PANEL_SCHEMA))
+        if not n_open:
+            with fixed_partitioning(panels.sparkSession):
+                return reduce(DataFrame.union, spectra), checkpoint(reduce(DataFrame.union, found))
         restart = partial(_restart, blocks=(previous, block), step_no=step_no)
         panels = map_records(planned.where(~done), restart, f"{PANEL_SCHEMA}, kept binary")
-        panels = checkpoint(panels)
     raise RuntimeError(f"the singular vectors did not converge in {max_steps} steps")
 
 
@@ -96,6 +97,14 @@ def _extend(matrices: TiledMatrices, panels: DataFrame) -> DataFrame:
     return map_records(paired, extended, schema)
 
 
+def _with_plans(bases: DataFrame, steps: DataFrame, matrices: TiledMatrices) -> DataFrame:
+    """Give every panel its matrix's step. A matrix with many panels gets many copies of it."""
+    copies = F.explode(indexes(ceil_div(F.col("n_j"), _PANELS_PER_PLAN))).alias("copy")
+    plans = steps.join(matrices.layouts.select("matrix_id", copies).hint("merge"), "matrix_id")
+    grouped = bases.withColumn("copy", div(F.col("panel"), _PANELS_PER_PLAN))
+    return grouped.join(plans.hint("merge"), ["matrix_id", "copy"])
+
+
 def _bases(matrix: Record, panels: Iterator[Record]) -> Iterator[np.ndarray]:
     return (unpack(panel.basis) for panel in panels)
 

@@ -31,7 +31,10 @@ _DENSE_SHARE = 0.03
 
 
 class TiledMatrices:
-    """All matrices of a table of ``matrix_id, i, j, v``. The indexes may be any longs."""
+    """All matrices of a table of ``matrix_id, i, j, v``. The indexes may be any longs.
+
+    ``layouts`` tells each matrix's numbers of panels, ``n_i`` and ``n_j``.
+    """
 
     def __init__(self, cells: DataFrame, panel_rows: int = PANEL_ROWS):
         counts = [ceil_div(F.approx_count_distinct(a), panel_rows).alias(f"n_{a}") for a in "ij"]
@@ -39,7 +42,8 @@ class TiledMatrices:
         panels = [F.pmod(F.xxhash64(a), f"n_{a}").alias(f"panel_{a}") for a in "ij"]
         schema = f"{_TILE_KEYS}, keys_i array<long>, keys_j array<long>, places binary, v binary"
         with fixed_partitioning(cells.sparkSession):
-            placed = lookup(cells, layouts, ["matrix_id"], weight=F.col("n_cells"))
+            self.layouts, load = checkpoint(layouts), F.col("n_cells")
+            placed = lookup(cells, self.layouts, ["matrix_id"], weight=load, stored=True)
             gathered = (
                 fan_out(placed.select("matrix_id", *panels, *"ijv"), *_TILE)
                 .groupBy(*_TILE)
