@@ -17,11 +17,11 @@ from winnowry.functions.text import (
     SENTENCE_MARK,
     cut_after,
     join_tokens,
-    mentions_any,
     prose_sentence_end,
     remove_stopwords,
     tokenize,
     without_blanks,
+    words_like,
 )
 from winnowry.operators.joins import lookup, values_if_few
 from winnowry.operators.ordering import row_ordinal, running_total, top_per_group
@@ -141,22 +141,22 @@ def sentences_mentioning(
 ) -> tuple[DataFrame, int]:
     """The sentences that hold any of ``terms``, and the number of all sentences.
 
-    The columns are ``sent_id, doc_id, n_tokens`` and ``found``, the tokens among ``terms``. The
-    text is read once and stays where it lies: only a count and the finds of each passage are
-    sorted.
+    The columns are ``sent_id``, ``doc_id``, ``found``, the tokens among ``terms``, and for
+    sentences with all terms ``n_tokens``. The text is read once and stays where it lies: only a
+    count and the finds of each passage are sorted.
     """
     texts = documents.select("doc_id", "text")
     if analyzer.stop_table is None:
         summary = partial(_mentions, analyzer=analyzer, terms=terms)
         parts = summarize_passages(texts, summary, analyzer.sentence_end, analyzer.passage_chars)
     else:
-        alone = F.array(_mention(F.col("tokens"), F.lit(0), terms))
+        alone = F.array(_mention(F.col("tokens"), F.col("tokens"), F.lit(0), terms))
         parts = document_sentences(texts, analyzer).select("doc_id", "sent_no", alone)
     parts = parts.toDF("doc_id", "part", "sentences").select(
         "doc_id",
         "part",
         F.size("sentences").alias("n_sentences"),
-        F.filter("sentences", lambda sentence: F.size(sentence["found"]) > 0).alias("mentions"),
+        F.array_compact("sentences").alias("mentions"),
     )
     numbered = row_ordinal(parts.orderBy("doc_id", "part"), "first_id", span="n_sentences")
     found = numbered.select("first_id", "doc_id", F.inline("mentions"))
@@ -165,13 +165,20 @@ def sentences_mentioning(
     return found.select(sent_id, "doc_id", "n_tokens", "found"), n_sentences
 
 
-def _mention(tokens: Column, place: Column, terms: Collection[str]) -> Column:
-    found = F.filter(tokens, lambda token: token.isin(list(terms)))
-    return F.struct(place.alias("place"), F.size(tokens).alias("n_tokens"), found.alias("found"))
+def _mention(likely: Column, tokens: Column, place: Column, terms: Collection[str]) -> Column:
+    """What a sentence has of ``terms``, or null. Its ``tokens`` are needed only if it has all."""
+
+    def describe(found: Column) -> Column:
+        n_tokens = F.when(F.size(F.array_distinct(found)) == len(set(terms)), F.size(tokens))
+        facts = F.struct(place.alias("place"), n_tokens.alias("n_tokens"), found.alias("found"))
+        return F.when(F.size(found) > 0, facts)
+
+    # Passing through an array of one computes the finds once for all their uses.
+    return F.transform(F.array(F.filter(likely, lambda t: t.isin(list(terms)))), describe)[0]
 
 
 def _mentions(text: Column, analyzer: Analyzer, terms: Collection[str]) -> Column:
-    """An entry for each sentence of a text: its `_mention`, or null if it cannot hold a term."""
+    """The `_mention` of each sentence of a text."""
     # Few pieces have to be tokenized: most show at once a word that is longer than any stop word.
     long_word = f"[{analyzer.letters}]{{{max(map(len, analyzer.stop_words), default=0) + 1}}}"
 
@@ -179,9 +186,8 @@ def _mentions(text: Column, analyzer: Analyzer, terms: Collection[str]) -> Colum
         return piece.rlike(long_word) | (F.size(_tokens(piece, analyzer)) > 0)
 
     def entry(piece: Column, place: Column) -> Column:
-        # Passing through an array of one makes both uses of the tokens share one tokenization.
-        once = F.transform(F.array(_tokens(piece, analyzer)), lambda t: _mention(t, place, terms))
-        return F.when(mentions_any(piece, terms, analyzer.letters), once[0])
+        likely = _tokens(words_like(piece, terms, analyzer.letters), analyzer)
+        return _mention(likely, _tokens(piece, analyzer), place, terms)
 
     return F.transform(F.filter(F.split(text, analyzer.sentence_end), is_sentence), entry)
 
