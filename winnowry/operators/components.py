@@ -86,17 +86,19 @@ def latent_topics(
     Returns the documents, as ``doc_id, component, sigma, coordinate``, and the terms, as
     ``component, term, weight``. Neither all documents nor all terms are ever in one place.
     """
-    scores = materialize(scores)
-    length = F.sqrt(F.sum(F.col("score") * F.col("score")))
-    lengths = scores.groupBy("doc_id").agg(length.alias("length"), F.count("*").alias("n_terms"))
+    length = F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length")
     with fixed_partitioning(scores.sparkSession):
-        cells = lookup(scores, lengths, ["doc_id"], weight=F.col("n_terms")).select(
-            F.lit(0).cast("long").alias("matrix_id"),
-            F.xxhash64("term").alias("i"),
-            F.col("doc_id").alias("j"),
-            _ratio_or_zero(F.col("score"), F.col("length")).alias("v"),
+        scores = materialize(scores)
+        lengths = scores.groupBy("doc_id").agg(length, F.count("*").alias("n_terms"))
+        cells = materialize(
+            lookup(scores, lengths, ["doc_id"], weight=F.col("n_terms")).select(
+                F.lit(0).cast("long").alias("matrix_id"),
+                F.xxhash64("term").alias("i"),
+                F.col("doc_id").alias("j"),
+                _ratio_or_zero(F.col("score"), F.col("length")).alias("v"),
+            )
         )
-        n_components = min(k, *scores.agg(*map(F.count_distinct, ("doc_id", "term"))).first())
+        n_components = min(k, *cells.agg(*map(F.count_distinct, "ij")).first())
     matrix = TiledMatrices(cells, _TOPIC_PANEL_ROWS)
     # A singular value is off by half as large a share as its square.
     spectra, document_axes = leading_right_vectors(matrix, k, 2 * tolerance)
