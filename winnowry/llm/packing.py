@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from winnowry.llm import ragged
 from winnowry.llm.bins import best_fit_decreasing, lower_bound
 from winnowry.llm.columns import restore, set_aside
-from winnowry.llm.texts import slices
+from winnowry.llm.texts import keep_batches_small, slices
 from winnowry.llm.tokenizing import share_encoder
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files
 from winnowry.workspace import materialize
@@ -72,6 +72,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (cut(batch[rows]) for batch in batches for rows in slices(batch["text"]))
 
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text"))
     return fan_out_if_few_files(texts.toDF("doc_id", "text")).mapInArrow(cut_all, _PIECES)
 

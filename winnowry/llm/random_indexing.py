@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
-from winnowry.llm.texts import repeated, scramble, slices, split_words, windows
+from winnowry.llm.texts import keep_batches_small, repeated, scramble, slices, split_words, windows
 
 _NONZEROS = 2
 _PHRASE_WORDS = 3
@@ -88,6 +88,7 @@ def learn_word_vectors(docs: DataFrame, words: int = 1 << 15, dimensions: int =
         for first, sums in stripes.items():
             yield pa.record_batch({"first": [first], "sums": [sums.tobytes()]})
 
+    keep_batches_small(docs.sparkSession)
     schema = "first long, sums binary"
     partial = docs.select(F.col("text").alias("text")).mapInArrow(add_up, schema)
     table = np.zeros(rows * dimensions, np.float32)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
-from winnowry.llm.texts import slices
+from winnowry.llm.texts import keep_batches_small, slices
 from winnowry.operators.partitioning import fan_out, task_count
 from winnowry.workspace import materialize
 
@@ -49,6 +49,7 @@ class TextBlocks:
                 for block in slices(batch["text"], block_bytes):
                     yield pa.record_batch({"content": [_compress(batch[block])]})
 
+        keep_batches_small(rows.sparkSession)
         blocks = rows.mapInArrow(cut, "content binary")
         self._blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         self._shards = max(self._blocks.count(), _SHARDS_PER_TASK * task_count(rows.sparkSession))

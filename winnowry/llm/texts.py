@@ -12,13 +12,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Kernels allocate some 30 times the text they are given, so they get about this much at a time.
 SLICE_BYTES = 1 << 20
 
@@ -35,10 +38,21 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold ``max_bytes`` plus one text at most."""
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit Arrow batches to `BATCH_BYTES`, unless the session has a limit of its own.
+
+    A batch is copied several times outside the heap on its way to Python, and both processes hold
+    on to that memory. With Spark's default of 64 MB this adds up to hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into even runs of whole texts, of about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-    run = ragged.bounds_of(sizes)[:-1] // max_bytes
+    bounds = ragged.bounds_of(sizes)
+    run = bounds[:-1] * round(bounds[-1] / slice_bytes) // bounds[-1]
     cuts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
@@ -51,6 +65,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
             for rows in slices(texts):
                 yield kernel(texts[rows].fill_null(""))
 
+    keep_batches_small(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
