@@ -23,6 +23,7 @@ from winnowry.llm import ragged
 from winnowry.llm.backoff_automaton import BackoffAutomaton, Grams
 from winnowry.llm.tallies import BLOCK_BYTES, TextBlocks
 from winnowry.llm.texts import STEP, scramble, split_words
+from winnowry.workspace import materialize
 
 _START, _END = scramble(np.array([1, 2], np.uint64))
 
@@ -63,7 +64,9 @@ def score_documents(
     unigrams = _Unigrams(total - start_marks, distinct - bool(start_marks))
 
     evidence = blocks.map(partial(_left_out_ratios, unigrams), tallies, "cell long, tokens double")
-    trust = _fit_weights(evidence.groupBy("cell").sum("tokens").collect(), order)
+    # Storing the histogram releases the shuffled blocks before scoring shuffles them again.
+    histogram = materialize(evidence.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
+    trust = _fit_weights(histogram.collect(), order)
     scores = blocks.map(partial(_score_block, unigrams, trust), tallies, _SCORES)
     return scores.withColumns(
         {

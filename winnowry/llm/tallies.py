@@ -23,9 +23,10 @@ from winnowry.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
 
-_MESSAGES = "block long, shard int, keys binary, counts binary"
-_ANSWERS = "block long, shard int, totals binary, shard_keys long, shard_total long"
+_MESSAGES = "block long, shard int, keys binary, counts binary, large binary"
+_ANSWERS = "block long, shard int, counts binary, large binary, shard_keys long, shard_total long"
 _SHARDS_PER_TASK = 2
+_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -78,14 +79,11 @@ class TextBlocks:
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("shard")
             part = answers["part"].to_numpy()
-            totals = [
-                ragged.from_binary(answers["totals"].filter(part == wanted), np.int64)[0]
-                for wanted in range(parts)
-            ]
+            totals = [_read_counts(answers.filter(part == wanted)) for wanted in range(parts)]
             return work(_decompress(block["content"][0]), totals)
 
         labelled = (
-            tally.answers.select("block", "shard", "totals", F.lit(part).alias("part"))
+            tally.answers.select("block", "shard", "counts", "large", F.lit(part).alias("part"))
             for part, tally in enumerate(tallies)
         )
         answers = fan_out(reduce(DataFrame.union, labelled), "block").groupBy("block")
@@ -106,6 +104,21 @@ def _decompress(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_buffer(), options=options).read_next_batch()
 
 
+def _write_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts fit in a byte. The others are marked there and listed apart."""
+    is_large = counts >= _LARGE
+    return {
+        "counts": ragged.to_binary(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large": ragged.to_binary(counts[is_large], ragged.bounds_of(is_large)[bounds]),
+    }
+
+
+def _read_counts(rows: pa.Table) -> np.ndarray:
+    counts = ragged.from_binary(rows["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = ragged.from_binary(rows["large"], np.int64)[0]
+    return counts
+
+
 def _messages(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int):
     owner = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
     bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=shards))
@@ -114,22 +127,21 @@ def _messages(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: in
             "block": pa.repeat(block, len(bounds) - 1),
             "shard": owner[bounds[:-1]],
             "keys": ragged.to_binary(keys, bounds),
-            "counts": ragged.to_binary(counts.astype(np.uint32), bounds),
+            **_write_counts(counts, bounds),
         }
     )
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     keys, bounds = ragged.from_binary(messages["keys"], np.uint64)
-    counts, _ = ragged.from_binary(messages["counts"], np.uint32)
     _, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, counts).astype(np.int64)
+    totals = np.bincount(which, _read_counts(messages)).astype(np.int64)
     is_first_row = np.arange(len(messages)) == 0
     return pa.table(
         {
             "block": messages["block"],
             "shard": messages["shard"],
-            "totals": ragged.to_binary(totals[which], bounds),
+            **_write_counts(totals[which], bounds),
             "shard_keys": is_first_row * np.int64(np.count_nonzero(totals)),
             "shard_total": is_first_row * totals.sum(),
         }
