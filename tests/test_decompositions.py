@@ -164,6 +164,12 @@ def test_a_clustered_spectrum_is_resolved_beside_a_small_matrix(spark):
         assert_allclose(approximations.query(f"matrix_id == {matrix_id}").v, best.flat, atol=1e-6)
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark):
+    tiled = TiledMatrices(as_cells(spark, np.random.default_rng(8).normal(size=(60, 60))))
+    spectra, _ = leading_right_vectors(tiled, 1, 0.1)
+    assert spectra._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
+
+
 def test_a_product_shuffles_vectors_but_no_cells(spark, no_broadcasts):
     tiled = TiledMatrices(as_cells(spark, np.ones((9, 9))), panel_rows=4)
     product = tiled.multiply(tiled.random_vectors(2), "j")

@@ -19,7 +19,7 @@ from winnowry.operators.arrays import Chunk, Record, map_records, map_runs, pack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
 from winnowry.operators.joins import lookup
 from winnowry.operators.partitioning import fan_out
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, materialize
 
 # Two columns are orthogonal if the longer takes no more than this share of the matrix's norm from
 # the shorter one.
@@ -94,7 +94,7 @@ def _rotate_pairs(tiles: DataFrame, step_no: int) -> tuple[DataFrame, DataFrame]
         yield {"members": np.array([members]), "cells": pack(np.hstack(halves))}
 
     schema = f"{_STRIP_KEYS}, pair bigint, members array<bigint>, cells binary"
-    strips = checkpoint(map_runs(paired, keys, side_by_side, schema))
+    strips = materialize(map_runs(paired, keys, side_by_side, schema))
     rotations = checkpoint(
         aggregate_blocks(
             strips,

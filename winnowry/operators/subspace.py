@@ -22,7 +22,7 @@ from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
 from winnowry.operators.partitioning import fixed_partitioning
 from winnowry.operators.tiles import PANEL, PANEL_SCHEMA, TiledMatrices
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, materialize
 
 _DIRECTIONS_PER_VECTOR = 4
 _STEPS_PER_WIDENING = 5
@@ -60,7 +60,7 @@ def leading_right_vectors(
             noise=_NOISE * (step_no + 1),
         )
         with fixed_partitioning(panels.sparkSession):
-            bases = checkpoint(_extend(matrices, checkpoint(panels)))
+            bases = checkpoint(_extend(matrices, materialize(panels)))
             steps = aggregate_blocks(bases, ["matrix_id"], _bases, fold_exactly, plan, _STEP_SCHEMA)
             steps = checkpoint(steps)
             n_done, n_open = steps.agg(F.count_if(done), F.count_if(~done)).first()

@@ -71,7 +71,9 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint in the shared folder.
 
-    This has less overhead than `materialize`, and suits summaries that are always read in full.
+    This has less overhead than `materialize`, and suits summaries that are always read in full. A
+    checkpoint inherits its plan's size estimate, which a loop of joins squares at every step until
+    planning stalls, so such a loop needs one `materialize` per step.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
