@@ -78,8 +78,8 @@ def tokenize(text: Column, letters: str = LETTERS) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"[{letters}]+"), 0), F.lower)
 
 
-def words_like(text: Column, terms: Collection[str], letters: str = LETTERS) -> Column:
-    """A text cut down to the few words that may be among ``terms`` once they are tokenized."""
+def words_like(terms: Collection[str], letters: str = LETTERS) -> str:
+    """A pattern for the few words that may be among ``terms`` once they are tokenized."""
 
     def literal(characters: str) -> str:
         return "".join(f"\\x{{{ord(character):x}}}" for character in characters)
@@ -87,12 +87,11 @@ def words_like(text: Column, terms: Collection[str], letters: str = LETTERS) ->
     # The dotted capital I is the one letter whose lower case is two characters.
     spellings = sorted({s for term in terms for s in (term, term.replace("İ".lower(), "İ")) if s})
     if not spellings:
-        return F.lit("")
+        return "(?!)"
     # Starting with a plain character class lets the matcher pass quickly over most positions.
     firsts = literal("".join(spelling[0] for spelling in spellings))
     rests = "|".join(literal(spelling[1:]) for spelling in spellings)
-    pattern = f"(?iu:[{firsts}])(?<![{letters}].)(?iu:{rests})(?![{letters}])"
-    return join_tokens(F.regexp_extract_all(text, F.lit(pattern), 0))
+    return f"(?iu:[{firsts}])(?<![{letters}].)(?iu:{rests})(?![{letters}])"
 
 
 def remove_stopwords(tokens: Column, stop_words: Collection[str]) -> Column:

@@ -20,6 +20,7 @@ HTTP_OK = 200
 # Variants keep a field's JSON type; as a string, a number of 81 digits would pass for a board.
 _REPLY_SCHEMA = "array<struct<puzzle: variant, solution: variant, seal: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LONGEST_NUMBER = 1000
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # of two array items, and is well-formed only if the second, its own digest, comes out intact.
     seal = F.md5("payload")
     # The parser refuses very long numbers. Shortened, they are as well-formed and still no board.
-    shortened = F.regexp_replace("payload", r"(?<!\d)(\d{100})\d+", "$1")
+    shortened = F.when(F.octet_length("payload") <= _LONGEST_NUMBER, F.col("payload")).otherwise(
+        F.regexp_replace("payload", r"(?<!\d)(\d{100})\d+", "$1")
+    )
     sealed = F.concat(F.lit("["), shortened, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = replies.withColumn("_items", F.from_json(sealed, _REPLY_SCHEMA, _STRICT_JSON))
 

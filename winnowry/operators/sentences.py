@@ -186,8 +186,10 @@ def _mentions(text: Column, analyzer: Analyzer, terms: Collection[str]) -> Colum
         return piece.rlike(long_word) | (F.size(_tokens(piece, analyzer)) > 0)
 
     def entry(piece: Column, place: Column) -> Column:
-        likely = _tokens(words_like(piece, terms, analyzer.letters), analyzer)
-        return _mention(likely, _tokens(piece, analyzer), place, terms)
+        pattern = words_like(terms, analyzer.letters)
+        likely = _tokens(join_tokens(F.regexp_extract_all(piece, F.lit(pattern), 0)), analyzer)
+        mention = _mention(likely, _tokens(piece, analyzer), place, terms)
+        return F.when(piece.rlike(pattern), mention)
 
     return F.transform(F.filter(F.split(text, analyzer.sentence_end), is_sentence), entry)
 
