@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, rows_of
 from tests.llm import corpora
@@ -92,6 +93,16 @@ def test_a_large_group_is_connected_without_its_pairs(spark, monkeypatch):
     assert sum(compared) < 5000
 
 
+def test_the_members_of_a_heavy_token_are_spread_over_tasks(spark, no_broadcasts, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    members = spark.range(4000).selectExpr(
+        "bigint(id >= 3990) as token", "id as node", "99L as size", "99L as room", "id as component"
+    )
+    opened = jaccard_join._open_buckets(members, 0)
+    loads = [load for _, load in opened.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000 and max(loads) < 2400
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, no_broadcasts):
     text, other = "a b c d e f g h i j k l", "m n o p"
     rows = [(5, text), (5, text), (7, text + " m"), (None, text), (None, other), (None, other)]

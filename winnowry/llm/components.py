@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.operators.joins import lookup
 from winnowry.workspace import materialize
 
 
@@ -15,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node has no row of its own, like a node without links. Large-star and small-star
     steps alternate (Kiveris et al., 2014) until only stars are left, which takes a logarithmic
-    number of passes. A hub's links are only ever aggregated or joined, never gathered in a list.
+    number of passes. A hub's links are aggregated or joined with a salt, never put in one list.
     """
     edges = materialize(_contract(links))
     while not _are_stars(edges):
@@ -57,7 +58,7 @@ def _contract(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("component")).toDF("component", "lowest")
-    moved = edges.join(lowest, "component", "left")
+    moved = lookup(edges, lowest, ["component"], "left")
     return moved.select("node", F.coalesce("lowest", "component").alias("component")).distinct()
 
 

@@ -211,8 +211,12 @@ def _open_buckets(members: DataFrame, attempt: int) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.max(F.struct("members", "hub"))["hub"].dropFields("merit").alias("hub"),
     )
-    mixed = members.join(buckets.where("components > 1"), "token")
-    return mixed.where("room >= smallest").drop("components", "smallest")
+    spanning = buckets.where("components > 1").drop("components")
+    # Adaptive execution cannot split a heavy key in a join with an aggregate, so it is salted.
+    mixed = lookup(
+        members, spanning, ["token"], weight=F.col("bucket_size"), rows_per_salt=_MEMBERS_PER_SALT
+    )
+    return mixed.where("room >= smallest").drop("smallest")
 
 
 def _hub_pairs(outsiders: DataFrame, attempt: int) -> DataFrame:
