@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.operators.boxes import MIN_FACE_SIDE, descent_frames, overlay_placement
+from winnowry.operators.boxes import MIN_FACE_SIDE, descent_frames, overlay_placement, overlay_uses
 from winnowry.operators.compression import RANKS, compress, restore
 from winnowry.operators.detection import detect_faces_and_eyes
 from winnowry.operators.images import unusable_pictures
@@ -100,10 +100,12 @@ def overlay_faces(
     if overlay_id is not None:
         pictures = pictures.withColumn("overlay_id", F.lit(overlay_id).cast("long"))
     found = read_as(spark, boxes, "boxes") if boxes else detect_faces_and_eyes(pictures, min_side)
-    placements = overlay_placement(found, pictures)
+    uses = overlay_uses(pictures)
+    placements = overlay_placement(found, pictures, uses=uses)
     large = materialize(placements.where(F.least("w", "h") >= min_side))
+    frames = descent_frames(large, n_frames)
     with Versions(spark, output).publish() as path:
-        alpha_overlay(pictures, descent_frames(large, n_frames)).write.parquet(f"{path}/finished")
+        alpha_overlay(pictures, frames, uses).write.parquet(f"{path}/finished")
         unusable_pictures(pictures).write.parquet(f"{path}/unusable")
         finished = spark.read.parquet(f"{path}/finished")
         if png_files:

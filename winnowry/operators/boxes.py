@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.numbers import div, floor_div, indexes
 from winnowry.operators.joins import ROWS_PER_SALT, lookup
 from winnowry.operators.ordering import top_per_group
+from winnowry.workspace import checkpoint
 
 # The least width and height, in pixels, of a face that is looked for or decorated.
 MIN_FACE_SIDE = 150
@@ -56,19 +57,29 @@ def leftmost_pair(boxes: DataFrame) -> DataFrame:
     return faces(boxes).join(pairs.withColumnRenamed("parent_id", "box_id"), ["image_id", "box_id"])
 
 
+def overlay_uses(images: DataFrame) -> DataFrame:
+    """How many pictures name each overlay, stored: ``overlay_id, n_uses``."""
+    named = images.where(F.col("overlay_id").isNotNull())
+    return checkpoint(named.groupBy("overlay_id").agg(F.count("*").alias("n_uses")))
+
+
 def overlay_placement(
-    boxes: DataFrame, images: DataFrame, shift: tuple[int, int] = OVERLAY_SHIFT
+    boxes: DataFrame,
+    images: DataFrame,
+    shift: tuple[int, int] = OVERLAY_SHIFT,
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Size and place an overlay on each face with a `leftmost_pair` of eyes.
 
     Adds ``first_eye_id, second_eye_id, overlay_w, overlay_h`` and the corner ``gx, gy`` within the
     face. The overlay is twice as wide as the eyes are apart and keeps its proportions; without
-    them, ``overlay_h`` and ``gy`` are null.
+    them, ``overlay_h`` and ``gy`` are null. ``uses`` saves counting the `overlay_uses` again.
     """
     sizes = images.where((F.col("height") > 0) & (F.col("width") > 0)).select(
         F.col("image_id").alias("overlay_id"), "height", "width"
     )
-    proportions = with_overlays(images.select("image_id", "overlay_id"), images, sizes)
+    uses = overlay_uses(images) if uses is None else uses
+    proportions = with_overlays(images.select("image_id", "overlay_id"), uses, sizes)
     paired = lookup(leftmost_pair(boxes), proportions, ["image_id"], "left")
 
     pair = [F.col("eyes")[place] for place in (0, 1)]
@@ -103,10 +114,9 @@ def descent_frames(placements: DataFrame, n_frames: int = 30) -> DataFrame:
 
 
 def with_overlays(
-    rows: DataFrame, images: DataFrame, overlays: DataFrame, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, uses: DataFrame, overlays: DataFrame, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join on ``overlay_id`` those ``overlays`` that a picture names, of which a few serve most."""
-    uses = images.groupBy("overlay_id").agg(F.count("*").alias("_uses"))
+    """Join on ``overlay_id`` the ``overlays`` with `overlay_uses`, of which a few serve most."""
     used = overlays.join(uses, "overlay_id")
-    joined = lookup(rows, used, ["overlay_id"], weight=F.col("_uses"), rows_per_salt=rows_per_salt)
-    return joined.drop("_uses")
+    joined = lookup(rows, used, ["overlay_id"], weight=F.col("n_uses"), rows_per_salt=rows_per_salt)
+    return joined.drop("n_uses")

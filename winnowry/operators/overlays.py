@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.colors import BACKGROUND_LEVEL, gray_levels
 from winnowry.operators.arrays import Chunk, Record, map_records
-from winnowry.operators.boxes import with_overlays
+from winnowry.operators.boxes import overlay_uses, with_overlays
 from winnowry.operators.images import (
     as_array,
     bilinear,
@@ -18,6 +18,7 @@ from winnowry.operators.images import (
     pixel_chunks,
     with_boxes,
 )
+from winnowry.operators.joins import possible_matches
 
 _PICTURES_PER_TASK = 256
 
@@ -27,22 +28,31 @@ _FINISHED_SCHEMA = (
 )
 
 
-def alpha_overlay(images: DataFrame, placements: DataFrame) -> DataFrame:
+def alpha_overlay(
+    images: DataFrame, placements: DataFrame, uses: DataFrame | None = None
+) -> DataFrame:
     """One finished picture per row of `overlay_placement` or of its `descent_frames`.
 
     Each is blended onto the original, and the overlay's white background is transparent.
     ``top, bottom, left, right`` bound the pixels that it covers within the face and the picture.
+    ``uses`` saves counting the `overlay_uses` again.
     """
     if "frame_no" not in placements.columns:
         placements = placements.withColumn("frame_no", F.lit(0))
-    overlays = images.where(is_usable()).select(
+    uses = overlay_uses(images) if uses is None else uses
+    boxed = with_boxes(images, placements.where(F.col("overlay_h").isNotNull()))
+    paired = with_overlays(boxed, uses, _likely_overlays(images, uses), _PICTURES_PER_TASK)
+    return map_records(paired, _finish, _FINISHED_SCHEMA)
+
+
+def _likely_overlays(images: DataFrame, uses: DataFrame) -> DataFrame:
+    """Few pictures serve as overlays, so the others are dropped before their bytes are shuffled."""
+    pictures = images.where(is_usable()).select(
         F.col("image_id").alias("overlay_id"),
         F.col("width").alias("source_width"),
         F.col("bgr").alias("source_bgr"),
     )
-    boxed = with_boxes(images, placements.where(F.col("overlay_h").isNotNull()))
-    paired = with_overlays(boxed, images, overlays, _PICTURES_PER_TASK)
-    return map_records(paired, _finish, _FINISHED_SCHEMA)
+    return possible_matches(pictures, uses, "overlay_id")
 
 
 def _finish(row: Record) -> Iterator[Chunk]:
