@@ -61,6 +61,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute a result, with adaptive execution off, and add up a metric of its shuffles."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        assert node.nodeName() != "AdaptiveSparkPlan"
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return total
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """All rows of a standard table, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.comparison import plan_of, run_sql, table_rows, to_pandas
+from tests.comparison import plan_of, run_sql, shuffled, table_rows, to_pandas
 from tests.odd_tables import cells_of, to_arrow
 from winnowry.operators import jacobi, matrices, svd
 from winnowry.operators.basis import approximate_basis
@@ -17,6 +17,7 @@ from winnowry.operators.tiles import TiledMatrices, vector_rows
 from winnowry.plans import matrices as queries
 from winnowry.plans.text import book_latent_topics
 from winnowry.plans.text_sql import SCORED_BOOKS
+from winnowry.workspace import checkpoint
 
 
 def dense_matrices(data_dir: str) -> dict[int, tuple[np.ndarray, list[int]]]:
@@ -253,6 +254,21 @@ def test_a_decomposition_survives_failures_to_converge(monkeypatch):
     assert_allclose(right @ right.T, np.eye(5), atol=1e-12)
 
 
+def test_a_product_does_not_send_the_vectors_to_every_tile(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    dice = np.random.default_rng(5)
+    matrix = dice.normal(size=(240, 240)) * (dice.random((240, 240)) < 0.1)
+    tiled = TiledMatrices(as_cells(spark, matrix).where("v <> 0"), panel_rows=10)
+    vectors = checkpoint(tiled.random_vectors(40))
+    given = np.stack(to_pandas(vector_rows(vectors, "j"), "j").weights)
+
+    product = tiled.multiply(vectors, "j")
+    assert shuffled(product, "dataSize") < 7 * given.nbytes
+    back = to_pandas(vector_rows(tiled.multiply(product, "i"), "j"), "j")
+    assert_allclose(np.stack(back.weights), matrix.T @ matrix @ given, atol=1e-9)
+
+
 def test_blocks_are_merged_in_a_tree(spark):
     rows = spark.range(200, numPartitions=8).selectExpr("id % 3 AS key", "id")
     totals = aggregate_blocks(

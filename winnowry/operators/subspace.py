@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.numbers import ceil_div, div, indexes
 from winnowry.operators.arrays import Chunk, Record, map_records, pack, unpack
 from winnowry.operators.blocks import aggregate_blocks, fold_exactly, thin_svd, with_columns
-from winnowry.operators.partitioning import fixed_partitioning
+from winnowry.operators.partitioning import fan_out, fixed_partitioning
 from winnowry.operators.tiles import PANEL, PANEL_SCHEMA, TiledMatrices
 from winnowry.workspace import checkpoint, materialize
 
@@ -82,31 +82,31 @@ def _block_size(k: int, step_no: int) -> int:
 
 
 def _extend(matrices: TiledMatrices, panels: DataFrame) -> DataFrame:
-    """Apply G to the fresh directions and add both to the ``basis`` [S | GS] of each panel."""
+    """Give each panel the ``images`` of its fresh directions under G."""
     images = matrices.multiply(matrices.multiply(panels, "j"), "i")
-
-    def extended(panel: Record) -> Iterator[Chunk]:
-        fresh = unpack(panel.values)
-        kept, kept_images = np.hsplit(fresh[:, :0] if panel.kept is None else unpack(panel.kept), 2)
-        basis = np.hstack([kept, fresh, kept_images, unpack(panel.images)])
-        yield vars(panel) | {"keys": panel.keys[None], "basis": pack(basis)}
-
     images = images.select(*PANEL, F.col("values").alias("images"))
-    paired = panels.join(images.hint("merge"), PANEL)
-    schema = "matrix_id bigint, panel bigint, keys array<bigint>, basis binary"
-    return map_records(paired, extended, schema)
+    return panels.join(images.hint("merge"), PANEL)
 
 
 def _with_plans(bases: DataFrame, steps: DataFrame, matrices: TiledMatrices) -> DataFrame:
-    """Give every panel its matrix's step. A matrix with many panels gets many copies of it."""
+    """Bring every panel its matrix's step. Many tasks copy the step, and the panels stay put."""
     copies = F.explode(indexes(ceil_div(F.col("n_j"), _PANELS_PER_PLAN))).alias("copy")
-    plans = steps.join(matrices.layouts.select("matrix_id", copies).hint("merge"), "matrix_id")
-    grouped = bases.withColumn("copy", div(F.col("panel"), _PANELS_PER_PLAN))
-    return grouped.join(plans.hint("merge"), ["matrix_id", "copy"])
+    copied = matrices.layouts.select("matrix_id", "n_j", copies)
+    plans = fan_out(steps.join(copied.hint("merge"), "matrix_id"), "matrix_id", "copy")
+    first = F.col("copy") * _PANELS_PER_PLAN
+    served = F.explode(F.sequence(first, F.least(first + _PANELS_PER_PLAN, F.col("n_j")) - 1))
+    return bases.join(fan_out(plans.withColumn("panel", served), *PANEL).hint("merge"), PANEL)
+
+
+def _basis(panel: Record) -> np.ndarray:
+    """A panel's rows of [S | GS]."""
+    fresh = unpack(panel.values)
+    kept, kept_images = np.hsplit(fresh[:, :0] if panel.kept is None else unpack(panel.kept), 2)
+    return np.hstack([kept, fresh, kept_images, unpack(panel.images)])
 
 
 def _bases(matrix: Record, panels: Iterator[Record]) -> Iterator[np.ndarray]:
-    return (unpack(panel.basis) for panel in panels)
+    return map(_basis, panels)
 
 
 def _orthonormalizer(columns: np.ndarray, cutoff: float) -> np.ndarray:
@@ -153,7 +153,7 @@ def _plan_step(
 def _restart(panel: Record, blocks: tuple[int, int], step_no: int) -> Iterator[Chunk]:
     """The residuals are tried next, together with random directions if the block widens."""
     previous, block = blocks
-    updated = unpack(panel.basis) @ unpack(panel.update)
+    updated = _basis(panel) @ unpack(panel.update)
     random = np.random.default_rng([panel.panel, step_no + 1])
     added = random.standard_normal((len(updated), block - previous)) / np.sqrt(len(updated))
     fresh, kept = np.hstack([updated[:, -previous:], added]), updated[:, :-previous]
@@ -161,5 +161,5 @@ def _restart(panel: Record, blocks: tuple[int, int], step_no: int) -> Iterator[C
 
 
 def _final_vectors(panel: Record) -> Iterator[Chunk]:
-    vectors = unpack(panel.basis) @ unpack(panel.update)
+    vectors = _basis(panel) @ unpack(panel.update)
     yield vars(panel) | {"keys": panel.keys[None], "values": pack(vectors)}

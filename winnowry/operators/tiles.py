@@ -2,20 +2,24 @@
 
 The rows and the columns of a matrix are hashed into panels, and a tile holds the cells of one row
 panel and one column panel. Vectors are tables of `PANEL_SCHEMA`: a panel's ascending ``keys`` (its
-values of ``i`` or ``j``) and a row of ``values`` for each. The tiles stay where they are; a product
-sends each tile only the vector rows that it uses.
+values of ``i`` or ``j``) and a row of ``values`` for each.
+
+A sparse tile has hardly more cells than rows and columns, so vectors sent tile by tile would far
+outweigh the matrix. The tiles therefore stay together in a few rectangular regions. A product sends
+each region the vector rows that it uses once, and gets one sum back for each row of the result.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import ceil_div
+from winnowry.functions.numbers import ceil_div, div
 from winnowry.operators.arrays import Chunk, Record, map_records, map_runs, pack, unpack
 from winnowry.operators.joins import lookup
-from winnowry.operators.partitioning import fan_out, fixed_partitioning
+from winnowry.operators.partitioning import fan_out, fixed_partitioning, task_count
 from winnowry.workspace import checkpoint
 
 PANEL_ROWS = 1024
@@ -23,12 +27,19 @@ PANEL_ROWS = 1024
 PANEL = ["matrix_id", "panel"]
 PANEL_SCHEMA = "matrix_id bigint, panel bigint, keys array<bigint>, values binary"
 
+_REGION = ["task", "matrix_id", "region"]
+_REGION_KEYS = "task int, matrix_id bigint, region bigint"
 _TILE = ["matrix_id", "panel_i", "panel_j"]
-_TILE_KEYS = "matrix_id bigint, panel_i bigint, panel_j bigint"
+_TILE_KEYS = f"{_REGION_KEYS}, panel_i bigint, panel_j bigint"
+
+# A task holds the vectors of one region, which is at most this many panels high and wide.
+_REGION_PANELS = 64
 
 # A tile with at least this share of its cells is multiplied as a dense block.
 _DENSE_SHARE = 0.03
 
+_KeyedRows = tuple[np.ndarray, np.ndarray]
+
 
 class TiledMatrices:
     """All matrices of a table of ``matrix_id, i, j, v``. The indexes may be any longs.
@@ -41,16 +52,21 @@ class TiledMatrices:
         layouts = cells.groupBy("matrix_id").agg(F.count("*").alias("n_cells"), *counts)
         panels = [F.pmod(F.xxhash64(a), f"n_{a}").alias(f"panel_{a}") for a in "ij"]
         schema = f"{_TILE_KEYS}, keys_i array<long>, keys_j array<long>, places binary, v binary"
+        self._n_tasks = task_count(cells.sparkSession)
+        region = _region(cells.sparkSession.sparkContext.defaultParallelism)
+        task = F.pmod(F.hash("matrix_id") + region, F.lit(self._n_tasks)).cast("int")
         with fixed_partitioning(cells.sparkSession):
             self.layouts, load = checkpoint(layouts), F.col("n_cells")
             placed = lookup(cells, self.layouts, ["matrix_id"], weight=load, stored=True)
             gathered = (
-                fan_out(placed.select("matrix_id", *panels, *"ijv"), *_TILE)
-                .groupBy(*_TILE)
+                fan_out(placed.select("matrix_id", "n_i", "n_j", *panels, *"ijv"), *_TILE)
+                .groupBy(*_TILE, "n_i", "n_j")
                 .agg(F.collect_list(F.struct(*"ijv")).alias("cells"))
-                .select(*_TILE, "cells.i", "cells.j", "cells.v")
+                .withColumns({"task": task, "region": region})
+                .select("task", "region", *_TILE, "cells.i", "cells.j", "cells.v")
             )
-            self._tiles = checkpoint(fan_out(map_records(gathered, _pack_tile, schema), *_TILE))
+            tiles = self._to_regions(map_records(gathered, _pack_tile, schema))
+            self._tiles = checkpoint(tiles.sortWithinPartitions(*_REGION, "panel_i", "panel_j"))
             self._routes = {axis: checkpoint(self._routes_along(axis)) for axis in "ij"}
 
     def random_vectors(self, count: int) -> DataFrame:
@@ -71,24 +87,53 @@ class TiledMatrices:
 
         def pick(route: Record) -> Iterator[Chunk]:
             rows = unpack(route.values)[np.searchsorted(route.keys, route.wanted)]
-            yield vars(route) | {"values": pack(rows)}
-
-        def product(tile: Record) -> Iterator[Chunk]:
-            places, keys = dict(zip("ij", unpack(tile.places))), getattr(tile, f"keys_{across}")
-            values = _times(places[across], places[along], unpack(tile.v), unpack(tile.values))
-            panel = getattr(tile, f"panel_{across}")
-            yield vars(tile) | {"panel": panel, "keys": keys[None], "values": pack(values)}
+            yield vars(route) | {"wanted": route.wanted[None], "values": pack(rows)}
+
+        def product(region: Record, tiles: Iterator[Record]) -> Iterator[Chunk]:
+            received, sums = {}, {}
+            for tile in tiles:
+                source, target = (getattr(tile, f"panel_{axis}") for axis in (along, across))
+                if tile.values is not None:
+                    received[source] = tile.wanted.copy(), unpack(tile.values)
+                if source in received:
+                    part = _tile_product(tile, along, across, *received[source])
+                    sums[target] = _plus(sums[target], part) if target in sums else part
+            for panel, (keys, values) in sums.items():
+                yield {"panel": panel, "keys": keys[None], "values": pack(values)}
 
         wanted = fan_out(vectors.select(*PANEL, "keys", "values"), *PANEL).hint("merge")
         routed = self._routes[along].join(wanted, PANEL)
-        picked = map_records(routed, pick, f"{_TILE_KEYS}, values binary")
-        paired = self._tiles.join(fan_out(picked, *_TILE).hint("merge"), _TILE)
-        partial = map_records(paired, product, PANEL_SCHEMA)
+        picked = map_records(routed, pick, f"{_TILE_KEYS}, wanted array<bigint>, values binary")
+        paired = self._with_tiles(picked)
+        partial = map_runs(paired, _REGION, product, PANEL_SCHEMA, ["panel_i", "panel_j"])
         return map_runs(fan_out(partial, *PANEL), PANEL, _add_up, PANEL_SCHEMA)
 
+    def _to_regions(self, rows: DataFrame) -> DataFrame:
+        """Regions are too few to spread evenly by their hashes, so they take the tasks in turn."""
+        return rows.repartitionById(self._n_tasks, "task")
+
     def _routes_along(self, axis: str) -> DataFrame:
+        """The keys that each region wants of a panel, and the first of its tiles to need any."""
+
+        def unite(route: Record, tiles: Iterator[Record]) -> Iterator[Chunk]:
+            first = next(tiles)
+            wanted = reduce(np.union1d, (tile.wanted for tile in tiles), first.wanted)
+            yield vars(first) | {"wanted": wanted[None]}
+
         own = F.col(f"panel_{axis}").alias("panel"), F.col(f"keys_{axis}").alias("wanted")
-        return fan_out(self._tiles.select(*_TILE, *own), *PANEL)
+        needs = self._tiles.select("task", "region", *_TILE, *own)
+        schema = f"{_TILE_KEYS}, panel bigint, wanted array<bigint>"
+        routes = map_runs(needs, [*_REGION, "panel"], unite, schema, ["panel_i", "panel_j"])
+        return fan_out(routes, *PANEL)
+
+    def _with_tiles(self, picked: DataFrame) -> DataFrame:
+        """All tiles, with the picked ``wanted, values`` beside the tile that their route names."""
+        tiles, picked = self._tiles, self._to_regions(picked).hint("merge")
+        same_region = [tiles[key] == picked[key] for key in _REGION]
+        # Equalities would become keys of the join, and the tiles would be shuffled by them.
+        same_tile = [tiles[key].between(picked[key], picked[key]) for key in ("panel_i", "panel_j")]
+        paired = tiles.join(picked, same_region + same_tile, "left")
+        return paired.select(*(tiles[name] for name in tiles.columns), "wanted", "values")
 
 
 def vector_rows(vectors: DataFrame, key: str) -> DataFrame:
@@ -100,6 +145,15 @@ def vector_rows(vectors: DataFrame, key: str) -> DataFrame:
     return map_records(vectors, rows, f"matrix_id bigint, {key} bigint, weights array<double>")
 
 
+def _region(cores: int) -> Column:
+    """The region of a tile. A matrix has about one per core, as square as they can be."""
+    n_i, n_j = F.col("n_i"), F.col("n_j")
+    square = F.round(F.sqrt(cores * n_i / n_j)).cast("long")
+    down = F.greatest(F.least(square, n_i, F.lit(cores)), ceil_div(n_i, _REGION_PANELS))
+    across = F.greatest(F.least(div(F.lit(cores), down), n_j), ceil_div(n_j, _REGION_PANELS))
+    return F.col("panel_i") % down * across + F.col("panel_j") % across
+
+
 def _pack_tile(tile: Record) -> Iterator[Chunk]:
     (keys_i, i), (keys_j, j) = (np.unique(axis, return_inverse=True) for axis in (tile.i, tile.j))
     once = np.unique(i * len(keys_j) + j, return_index=True)[1]
@@ -107,6 +161,16 @@ def _pack_tile(tile: Record) -> Iterator[Chunk]:
     yield vars(tile) | cells | {"keys_i": keys_i[None], "keys_j": keys_j[None]}
 
 
+def _tile_product(
+    tile: Record, along: str, across: str, keys: np.ndarray, values: np.ndarray
+) -> _KeyedRows:
+    places = dict(zip("ij", unpack(tile.places)))
+    used = values[np.searchsorted(keys, getattr(tile, f"keys_{along}"))]
+    product = _times(places[across], places[along], unpack(tile.v), used)
+    # A view of the keys would keep the tile's whole Arrow batch in memory.
+    return getattr(tile, f"keys_{across}").copy(), product
+
+
 def _times(rows: np.ndarray, columns: np.ndarray, v: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     shape = int(rows.max()) + 1, len(vectors)
     if len(v) < _DENSE_SHARE * shape[0] * shape[1]:
@@ -116,13 +180,16 @@ def _times(rows: np.ndarray, columns: np.ndarray, v: np.ndarray, vectors: np.nda
     return dense @ vectors
 
 
+def _plus(total: _KeyedRows, part: _KeyedRows) -> _KeyedRows:
+    (keys, values), (part_keys, part_values) = total, part
+    united = np.union1d(keys, part_keys)
+    if len(united) > len(keys):
+        earlier, values = values, np.zeros((len(united), values.shape[1]))
+        values[np.searchsorted(united, keys)] = earlier
+    values[np.searchsorted(united, part_keys)] += part_values
+    return united, values
+
+
 def _add_up(panel: Record, parts: Iterator[Record]) -> Iterator[Chunk]:
-    first = next(parts)
-    keys, values = first.keys, unpack(first.values)
-    for part in parts:
-        united = np.union1d(keys, part.keys)
-        if len(united) > len(keys):
-            earlier, values = values, np.zeros((len(united), values.shape[1]))
-            values[np.searchsorted(united, keys)], keys = earlier, united
-        values[np.searchsorted(keys, part.keys)] += unpack(part.values)
+    keys, values = reduce(_plus, ((part.keys, unpack(part.values)) for part in parts))
     yield {"keys": keys[None], "values": pack(values)}
