@@ -13,6 +13,7 @@ class InvertedIndex:
     """Postings ``term, sent_id, doc_id, tf`` and the number of sentences that they cover.
 
     A posting is a row, not an entry of a list, so a common term spreads over many tasks and files.
+    The sentences of a document have consecutive numbers.
     """
 
     postings: DataFrame

@@ -4,17 +4,21 @@ Terms are compared exactly as given, so a capitalized, unknown or stop word find
 order and repeats do not matter, and a search without terms has no hits.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import div
 from winnowry.functions.text import idf, matching_searches
 from winnowry.operators.index import InvertedIndex
-from winnowry.operators.joins import lookup, values_if_few
+from winnowry.operators.joins import lookup, possible_matches, values_if_few
 from winnowry.operators.ordering import running_total, top_per_group
 from winnowry.operators.sentences import Analyzer, sentences_mentioning
+from winnowry.operators.shards import summarize_hits
 from winnowry.workspace import checkpoint, materialize
 
 _SENTENCES_PER_STRETCH = 1_000_000
@@ -80,17 +84,15 @@ def answer_requests(index: InvertedIndex, requests: DataFrame) -> DataFrame:
     """
     requests = _canonical(requests)
     searches = _distinct_searches(requests)
-    totals = (
-        _hits(index, searches)
-        .groupBy("search_id", "doc_id")
-        .agg(F.count("*").alias("n"), F.min("sent_id").alias("low"), F.max("sent_id").alias("high"))
-        .groupBy("search_id")
-        .agg(
-            F.sum("n").alias("n_hits"),
-            F.count("*").alias("n_documents"),
-            F.min("low").alias("first_sent_id"),
-            F.max("high").alias("last_sent_id"),
-        )
+    id_type = dict(index.postings.dtypes)["doc_id"]
+    schema = f"n_hits bigint, low bigint, high bigint, n_inner bigint, outer array<{id_type}>"
+    counts = _shard_summaries(index, searches, "doc_id", _count_hits, schema)
+    n_outer = F.size(F.array_distinct(F.flatten(F.collect_list("outer"))))
+    totals = counts.groupBy("search_id").agg(
+        F.sum("n_hits").alias("n_hits"),
+        (F.sum("n_inner") + n_outer).alias("n_documents"),
+        F.min("low").alias("first_sent_id"),
+        F.max("high").alias("last_sent_id"),
     )
     return _hand_out(requests, searches, totals, "left").fillna(0, ["n_hits", "n_documents"])
 
@@ -133,12 +135,56 @@ def _hand_out(requests: DataFrame, searches: DataFrame, answers: DataFrame, how:
 
 
 def _postings_of(index: InvertedIndex, terms: DataFrame) -> DataFrame:
+    """The postings of the terms, and perhaps a few others."""
     few = values_if_few(terms, PUSHED_TERMS)
     if few is None:
-        return lookup(index.postings, terms, ["term"])
+        return possible_matches(index.postings, terms, "term")
     return index.postings.where(F.col("term").isin(few))
 
 
+def _shard_summaries(
+    index: InvertedIndex,
+    searches: DataFrame,
+    needed: str,
+    summarize: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """`summarize_hits` on the postings of the searches' terms, with one ``needed`` column."""
+    wanted = searches.select("search_id", F.explode("terms").alias("term"))
+    postings = _postings_of(index, wanted.select("term").distinct())
+    relevant = replace(index, postings=postings.select("term", "sent_id", needed))
+    key = searches.select("search_id").schema.toDDL()
+    return summarize_hits(relevant, wanted, summarize, f"{key}, {schema}")
+
+
+def _starts_run(column: pa.Array) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    codes = column.dictionary_encode(null_encoding="encode").indices
+    return np.diff(codes, prepend=-1) != 0
+
+
+def _count_hits(hits: pa.RecordBatch) -> pa.RecordBatch:
+    """Each search's hits and documents in one shard.
+
+    A document's sentences are consecutive, so only the first and the last document can also have
+    hits in another shard. These ``outer`` ones are listed, and those between them counted.
+    """
+    first = np.flatnonzero(_starts_run(hits["search_id"]))
+    last = np.append(first[1:], len(hits)) - 1
+    documents = np.cumsum(_starts_run(hits["doc_id"]))
+    outer = hits["doc_id"].take(np.column_stack([first, last]).ravel())
+    return pa.record_batch(
+        {
+            "search_id": hits["search_id"].take(first),
+            "n_hits": last - first + 1,
+            "low": hits["sent_id"].take(first),
+            "high": hits["sent_id"].take(last),
+            "n_inner": (documents[last] - documents[first] - 1).clip(0),
+            "outer": pa.ListArray.from_arrays(np.arange(0, len(outer) + 1, 2), outer),
+        }
+    )
+
+
 def _hits(index: InvertedIndex, searches: DataFrame) -> DataFrame:
     """All hits of all searches: ``search_id, sent_id, doc_id, score``.
 
