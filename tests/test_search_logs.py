@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from math import log
 
 import pytest
 
@@ -52,3 +53,24 @@ def test_a_stream_is_answered_without_shuffling_its_hits(spark, index, shuffled_
         expected.append((request_id, len(sent_ids), len(set(doc_ids)), sent_ids[0], sent_ids[-1]))
     assert rows_of(answers) == expected
     assert shuffled_rows[0] < 2 * N_POSTINGS
+
+
+def test_hits_are_ranked_without_shuffling_them(spark, index, shuffled_rows):
+    ranked = search.rank_requests(index, log_of(spark, SEARCHES), k=3)
+    idf = {w: log(len(SENTENCES) / (1 + sum(w in row[2] for row in SENTENCES))) for w in WORDS}
+    expected = []
+    for request_id, terms in enumerate(SEARCHES):
+        hits = sorted(
+            (-round(sum(tokens.count(t) / len(tokens) * idf[t] for t in terms), 9), sent_id)
+            for sent_id, _, tokens in SENTENCES
+            if set(terms) <= set(tokens)
+        )
+        expected += [(request_id, place, hit[1]) for place, hit in enumerate(hits[:3], 1)]
+    assert rows_of(ranked, "request_id", "place", "sent_id") == expected
+    assert shuffled_rows[0] < 2 * N_POSTINGS
+
+
+def test_scores_equal_to_nine_decimals_go_by_position_within_a_shard(spark):
+    postings = spark.range(400).selectExpr("'a' term", "id sent_id", "0L doc_id", "id / 1e14 tf")
+    ranked = search.rank_requests(InvertedIndex(postings, 1000), log_of(spark, [["a"]]), k=2)
+    assert rows_of(ranked, "place", "sent_id") == [(1, 0), (2, 1)]

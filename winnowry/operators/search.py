@@ -6,10 +6,11 @@ order and repeats do not matter, and a search without terms has no hits.
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.numbers import div
@@ -19,9 +20,10 @@ from winnowry.operators.joins import lookup, possible_matches, values_if_few
 from winnowry.operators.ordering import running_total, top_per_group
 from winnowry.operators.sentences import Analyzer, sentences_mentioning
 from winnowry.operators.shards import summarize_hits
-from winnowry.workspace import checkpoint, materialize
+from winnowry.workspace import checkpoint
 
 _SENTENCES_PER_STRETCH = 1_000_000
+_SCORE_DECIMALS = 9
 
 # Up to this many terms are pushed into the scan as a filter; more are joined.
 PUSHED_TERMS = 200
@@ -104,9 +106,11 @@ def rank_requests(index: InvertedIndex, requests: DataFrame, k: int = 10) -> Dat
     """
     requests = _canonical(requests)
     searches = _distinct_searches(requests)
-    order = [F.round("score", 9).desc(), "sent_id"]
+    schema = "sent_id bigint, score double"
+    leading = _shard_summaries(index, searches, "tf", partial(_leading_hits, k=k), schema)
+    order = [F.round("score", _SCORE_DECIMALS).desc(), "sent_id"]
     best = (
-        top_per_group(_hits(index, searches), ["search_id"], order, k)
+        top_per_group(leading, ["search_id"], order, k)
         .groupBy("search_id")
         .agg(F.collect_list(F.struct("place", "sent_id", "score")).alias("hits"))
     )
@@ -185,42 +189,14 @@ def _count_hits(hits: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _hits(index: InvertedIndex, searches: DataFrame) -> DataFrame:
-    """All hits of all searches: ``search_id, sent_id, doc_id, score``.
-
-    Only the postings of a search's rarest term are candidates. Its other terms are then checked by
-    a join on term and sentence, so a common word costs a search no more than its rarest one.
-    """
-    wanted = searches.select("search_id", F.explode("terms").alias("term"))
-    postings = materialize(_postings_of(index, wanted.select("term").distinct()))
-    spread = postings.groupBy("term").agg(F.count("*").alias("df"))
-
-    term_weight = F.struct("df", "term", idf(index.n_sentences, F.col("df")).alias("idf"))
-    rarest_first = (
-        lookup(wanted, spread, ["term"], "left")
-        .fillna(0, ["df"])
-        .groupBy("search_id")
-        .agg(F.sort_array(F.collect_list(term_weight)).alias("terms"))
-    )
-    anchors = rarest_first.select(
-        "search_id",
-        *(F.col("terms")[0][field].alias(field) for field in ("term", "df", "idf")),
-        F.slice("terms", 2, F.size("terms")).alias("others"),
-    ).where(F.col("df") > 0)
-    candidates = lookup(postings, anchors, ["term"], weight=F.col("df")).select(
-        "search_id", "sent_id", "doc_id", "others", _term_score().alias("score")
-    )
-
-    checks = candidates.select("*", F.size("others").alias("n_others"), F.inline("others"))
-    confirmed = (
-        checks.join(postings.drop("doc_id").hint("merge"), ["term", "sent_id"])
-        .groupBy("search_id", "sent_id", "doc_id", "score", "n_others")
-        .agg(F.count("*").alias("n_found"), F.sum(_term_score()).alias("rest"))
-        .where(F.col("n_found") == F.col("n_others"))
-        .select("search_id", "sent_id", "doc_id", (F.col("score") + F.col("rest")).alias("score"))
-    )
-    return confirmed.unionByName(candidates.where(F.size("others") == 0).drop("others"))
-
-
-def _term_score() -> Column:
-    return F.col("tf") * F.col("idf")
+def _leading_hits(hits: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The hits of one shard that can be among a search's best ``k``, however scores are rounded."""
+    new_search = _starts_run(hits["search_id"])
+    first, search = np.flatnonzero(new_search), np.cumsum(new_search) - 1
+    order = np.lexsort([-hits["score"].to_numpy(), search])
+    scores, places = hits["score"].to_numpy()[order], np.arange(len(hits))
+    kth = np.minimum(first + max(k, 1), np.append(first[1:], len(hits))) - 1
+    close = scores >= scores[kth][search] - 2 * 10.0**-_SCORE_DECIMALS
+    new_score = new_search | (np.diff(scores, prepend=np.inf) != 0)
+    n_equal_before = places - np.maximum.accumulate(places * new_score)
+    return hits.take(order[close & (n_equal_before < k)])
