@@ -74,3 +74,11 @@ def test_scores_equal_to_nine_decimals_go_by_position_within_a_shard(spark):
     postings = spark.range(400).selectExpr("'a' term", "id sent_id", "0L doc_id", "id / 1e14 tf")
     ranked = search.rank_requests(InvertedIndex(postings, 1000), log_of(spark, [["a"]]), k=2)
     assert rows_of(ranked, "place", "sent_id") == [(1, 0), (2, 1)]
+
+
+def test_a_longer_log_shuffles_hardly_more_rows(spark, index, shuffled_rows, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    for length in 1, 3:
+        search.answer_requests(index, log_of(spark, [*map(list, combinations(WORDS, length))]))
+    short_log, long_log = shuffled_rows
+    assert long_log < 1.5 * short_log
