@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from winnowry.llm import ragged
 from winnowry.llm.bins import best_fit_decreasing, lower_bound
 from winnowry.llm.columns import restore, set_aside
-from winnowry.llm.texts import keep_batches_small, slices
+from winnowry.llm.texts import slices
 from winnowry.llm.tokenizing import share_encoder
+from winnowry.operators.arrays import keep_batches_small
 from winnowry.operators.partitioning import fan_out, fan_out_if_few_files
 from winnowry.workspace import materialize
 

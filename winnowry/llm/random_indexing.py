@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
-from winnowry.llm.texts import keep_batches_small, repeated, scramble, slices, split_words, windows
+from winnowry.llm.texts import repeated, scramble, slices, split_words, windows
+from winnowry.operators.arrays import keep_batches_small
 
 _NONZEROS = 2
 _PHRASE_WORDS = 3

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
-from winnowry.llm.texts import keep_batches_small, slices
+from winnowry.llm.texts import slices
+from winnowry.operators.arrays import keep_batches_small
 from winnowry.operators.partitioning import fan_out, task_count
 from winnowry.workspace import materialize
 

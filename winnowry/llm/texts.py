@@ -16,12 +16,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.llm import ragged
+from winnowry.operators.arrays import keep_batches_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-BATCH_BYTES = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # Kernels allocate some 30 times the text they are given, so they get about this much at a time.
 SLICE_BYTES = 1 << 20
 
@@ -38,16 +36,6 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Limit Arrow batches to `BATCH_BYTES`, unless the session has a limit of its own.
-
-    A batch is copied several times outside the heap on its way to Python, and both processes hold
-    on to that memory. With Spark's default of 64 MB this adds up to hundreds of megabytes per core.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into even runs of whole texts, of about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
