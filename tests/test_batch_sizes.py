@@ -1,5 +1,7 @@
 """What a Python worker holds must not grow with its partition."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -40,3 +42,19 @@ def small_batches_only(spark, set_conf, monkeypatch) -> None:
 def test_pictures_are_resized_a_few_at_a_time(flat_pictures, small_batches_only):
     pixels = images.resize_images(flat_pictures, 2, 2)
     assert pixels.where(F.col("red") == 65 + F.col("image_id") % 26).count() == 40 * 4
+
+
+def test_tiny_results_such_as_file_names_do_not_pile_up(spark):
+    made = []
+
+    def name_of(record: arrays.Record) -> list[arrays.Chunk]:
+        made.append(record.id)
+        return [{"name": f"{record.id}.png"}]
+
+    ids = pa.record_batch({"id": range(5000)})
+    rows = Mock(sparkSession=spark, mapInArrow=lambda function, schema: function(iter([ids])))
+    batches = arrays.map_records(rows, name_of, "name string")
+    first = next(batches)
+    assert len(made) < 2000
+    assert pa.concat_batches([first, *batches])["name"].to_pylist() == [f"{n}.png" for n in made]
+    assert made == list(range(5000))

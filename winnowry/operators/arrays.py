@@ -21,6 +21,9 @@ Chunk = dict[str, object]
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A waiting chunk takes a kilobyte or more of memory, however few bytes its values have.
+_BATCH_CHUNKS = 1024
+
 
 def keep_batches_small(spark: SparkSession) -> None:
     """Limit Arrow batches to `BATCH_BYTES`, unless the session has a limit of its own.
@@ -88,7 +91,7 @@ def _map_partitions(
         for chunk in function(_records(batches)):
             pending.append(_to_batch(chunk, arrow_schema))
             size += pending[-1].get_total_buffer_size()
-            if size >= BATCH_BYTES:
+            if size >= BATCH_BYTES or len(pending) >= _BATCH_CHUNKS:
                 yield pa.concat_batches(pending)
                 pending, size = [], 0
         if pending:
