@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from winnowry.operators import arrays, images
+from winnowry.operators import arrays, compression, images
+from winnowry.sources import picture_files
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -58,3 +59,13 @@ def test_tiny_results_such_as_file_names_do_not_pile_up(spark):
     assert len(made) < 2000
     assert pa.concat_batches([first, *batches])["name"].to_pylist() == [f"{n}.png" for n in made]
     assert made == list(range(5000))
+
+
+def test_pictures_are_compressed_and_restored_a_few_at_a_time(
+    spark, flat_pictures, small_batches_only, tmp_path
+):
+    restored = compression.restore(compression.compress(flat_pictures, [2]), [1, 2])
+    assert picture_files.write_restored_images(restored, str(tmp_path)) == 40 * 2
+    rows = picture_files.read_restored_rows(spark, str(tmp_path))
+    flat = F.array_repeat((65 + F.col("image_id") % 26).cast("int"), 512)
+    assert rows.where(F.col("levels") == flat).count() == 40 * 2 * 512
