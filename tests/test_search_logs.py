@@ -7,7 +7,7 @@ from math import log
 import pytest
 
 from tests.comparison import rows_of, shuffled
-from winnowry.operators import search
+from winnowry.operators import search, shards
 from winnowry.operators.index import InvertedIndex, build_index
 from winnowry.sources.index_files import save_index
 from winnowry.streaming.text import SearchAnswers
@@ -82,3 +82,27 @@ def test_a_longer_log_shuffles_hardly_more_rows(spark, index, shuffled_rows, mon
         search.answer_requests(index, log_of(spark, [*map(list, combinations(WORDS, length))]))
     short_log, long_log = shuffled_rows
     assert long_log < 1.5 * short_log
+
+
+@pytest.mark.parametrize("answer", [search.answer_requests, search.rank_requests])
+def test_searches_are_not_shuffled_once_per_shard(spark, index, shuffled_rows, monkeypatch, answer):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    in_two_shards = rows_of(answer(index, log_of(spark, SEARCHES)))
+    monkeypatch.setattr(shards, "_POSTINGS_PER_SHARD", N_POSTINGS // 20 + 1)
+    assert rows_of(answer(index, log_of(spark, SEARCHES))) == in_two_shards
+    assert shuffled_rows[1] - shuffled_rows[0] < len(SEARCHES)
+
+
+def test_blocks_of_searches_count_documents_across_shards_and_gaps(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(shards, "_POSTINGS_PER_SHARD", 700)
+    monkeypatch.setattr(shards, "_TERMS_PER_BLOCK", 50)
+    sentences = SENTENCES[:100] + SENTENCES[400:]
+    schema = "sent_id long, doc_id long, tokens array<string>"
+    searches = [*SEARCHES, list("abcdefg")]
+    expected = []
+    for request_id, terms in enumerate(searches):
+        sent_ids, doc_ids, _ = zip(*(row for row in sentences if set(terms) <= set(row[2])))
+        expected.append((request_id, len(sent_ids), len(set(doc_ids)), sent_ids[0], sent_ids[-1]))
+    index = build_index(spark.createDataFrame(sentences, schema))
+    assert rows_of(search.answer_requests(index, log_of(spark, searches))) == expected

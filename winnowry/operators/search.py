@@ -4,7 +4,7 @@ Terms are compared exactly as given, so a capitalized, unknown or stop word find
 order and repeats do not matter, and a search without terms has no hits.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -19,7 +19,7 @@ from winnowry.operators.index import InvertedIndex
 from winnowry.operators.joins import lookup, possible_matches, values_if_few
 from winnowry.operators.ordering import running_total, top_per_group
 from winnowry.operators.sentences import Analyzer, sentences_mentioning
-from winnowry.operators.shards import summarize_hits
+from winnowry.operators.shards import Summarizer, summarize_hits
 from winnowry.workspace import checkpoint
 
 _SENTENCES_PER_STRETCH = 1_000_000
@@ -88,7 +88,7 @@ def answer_requests(index: InvertedIndex, requests: DataFrame) -> DataFrame:
     searches = _distinct_searches(requests)
     id_type = dict(index.postings.dtypes)["doc_id"]
     schema = f"n_hits bigint, low bigint, high bigint, n_inner bigint, outer array<{id_type}>"
-    counts = _shard_summaries(index, searches, "doc_id", _count_hits, schema)
+    counts = _shard_summaries(index, searches, "doc_id", _count_hits, _merge_counts, schema)
     n_outer = F.size(F.array_distinct(F.flatten(F.collect_list("outer"))))
     totals = counts.groupBy("search_id").agg(
         F.sum("n_hits").alias("n_hits"),
@@ -107,7 +107,8 @@ def rank_requests(index: InvertedIndex, requests: DataFrame, k: int = 10) -> Dat
     requests = _canonical(requests)
     searches = _distinct_searches(requests)
     schema = "sent_id bigint, score double"
-    leading = _shard_summaries(index, searches, "tf", partial(_leading_hits, k=k), schema)
+    keep_leading = partial(_leading_hits, k=k)
+    leading = _shard_summaries(index, searches, "tf", keep_leading, keep_leading, schema)
     order = [F.round("score", _SCORE_DECIMALS).desc(), "sent_id"]
     best = (
         top_per_group(leading, ["search_id"], order, k)
@@ -150,7 +151,8 @@ def _shard_summaries(
     index: InvertedIndex,
     searches: DataFrame,
     needed: str,
-    summarize: Callable[[pa.RecordBatch], pa.RecordBatch],
+    summarize: Summarizer,
+    merge: Summarizer,
     schema: str,
 ) -> DataFrame:
     """`summarize_hits` on the postings of the searches' terms, with one ``needed`` column."""
@@ -158,7 +160,7 @@ def _shard_summaries(
     postings = _postings_of(index, wanted.select("term").distinct())
     relevant = replace(index, postings=postings.select("term", "sent_id", needed))
     key = searches.select("search_id").schema.toDDL()
-    return summarize_hits(relevant, wanted, summarize, f"{key}, {schema}")
+    return summarize_hits(relevant, wanted, summarize, merge, f"{key}, {schema}")
 
 
 def _starts_run(column: pa.Array) -> np.ndarray:
@@ -167,24 +169,54 @@ def _starts_run(column: pa.Array) -> np.ndarray:
     return np.diff(codes, prepend=-1) != 0
 
 
+def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last place of each run of equal values."""
+    first = np.flatnonzero(_starts_run(column))
+    return first, np.append(first[1:], len(column)) - 1
+
+
+def _inner_and_outer(
+    doc_ids: pa.Array, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray]:
+    """How many documents lie between those at ``first`` and at ``last``, and these two."""
+    documents = np.cumsum(_starts_run(doc_ids))
+    outer = doc_ids.take(np.column_stack([first, last]).ravel())
+    n_inner = (documents[last] - documents[first] - 1).clip(0)
+    return n_inner, pa.ListArray.from_arrays(np.arange(0, len(outer) + 1, 2), outer)
+
+
 def _count_hits(hits: pa.RecordBatch) -> pa.RecordBatch:
     """Each search's hits and documents in one shard.
 
     A document's sentences are consecutive, so only the first and the last document can also have
     hits in another shard. These ``outer`` ones are listed, and those between them counted.
     """
-    first = np.flatnonzero(_starts_run(hits["search_id"]))
-    last = np.append(first[1:], len(hits)) - 1
-    documents = np.cumsum(_starts_run(hits["doc_id"]))
-    outer = hits["doc_id"].take(np.column_stack([first, last]).ravel())
+    first, last = _runs(hits["search_id"])
+    n_inner, outer = _inner_and_outer(hits["doc_id"], first, last)
     return pa.record_batch(
         {
             "search_id": hits["search_id"].take(first),
             "n_hits": last - first + 1,
             "low": hits["sent_id"].take(first),
             "high": hits["sent_id"].take(last),
-            "n_inner": (documents[last] - documents[first] - 1).clip(0),
-            "outer": pa.ListArray.from_arrays(np.arange(0, len(outer) + 1, 2), outer),
+            "n_inner": n_inner,
+            "outer": outer,
+        }
+    )
+
+
+def _merge_counts(counts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of `_count_hits` per search, from those of adjacent shards."""
+    first, last = _runs(counts["search_id"])
+    n_inner, outer = _inner_and_outer(counts["outer"].flatten(), 2 * first, 2 * last + 1)
+    return pa.record_batch(
+        {
+            "search_id": counts["search_id"].take(first),
+            "n_hits": np.add.reduceat(counts["n_hits"].to_numpy(), first),
+            "low": counts["low"].take(first),
+            "high": counts["high"].take(last),
+            "n_inner": n_inner + np.add.reduceat(counts["n_inner"].to_numpy(), first),
+            "outer": outer,
         }
     )
 

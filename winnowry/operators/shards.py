@@ -1,12 +1,15 @@
 """Matching many searches against an index that is cut into shards of consecutive sentences.
 
-The hits of a log grow with its searches times the size of the corpus, so they are never shuffled.
-A shard has all postings of its sentences. Its task intersects them for each search and passes on
-only a summary of the hits.
+Hits, and even pairs of a search and a shard, grow with the log times the corpus, so neither is
+shuffled. Each shard of postings and each block of searches is packed into one row. A task matches
+the blocks against a region of consecutive shards, one pair at a time, and passes on one summary per
+search. There is a region per core, and more only if a task could not hold its packed shards.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,86 +17,126 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.functions.numbers import div
+from winnowry.functions.numbers import div, indexes
 from winnowry.functions.text import idf
+from winnowry.operators.arrays import keep_batches_small
 from winnowry.operators.index import InvertedIndex
 from winnowry.operators.joins import lookup
 from winnowry.workspace import materialize
 
+Summarizer = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 _POSTINGS_PER_SHARD = 2_000_000
+_SHARDS_PER_REGION = 32
+_TERMS_PER_BLOCK = 250_000
 _CANDIDATES_PER_PASS = 250_000
 
 
 def summarize_hits(
-    index: InvertedIndex,
-    wanted: DataFrame,
-    summarize: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    index: InvertedIndex, wanted: DataFrame, summarize: Summarizer, merge: Summarizer, schema: str
 ) -> DataFrame:
     """Find the sentences that hold all ``wanted`` rows ``search_id, term`` of a search.
 
     ``summarize`` gets all hits of some searches in one shard, search by search in corpus order. A
     hit has ``search_id`` and the columns of a posting but ``term``. Postings that have ``tf`` give
-    a ``score`` in its place, the summed TF-IDF of the search's terms.
+    a ``score`` in its place, the summed TF-IDF of the search's terms. ``merge`` gets the summaries
+    of adjacent shards in that order too, and returns what one shard in their place would give.
     """
     postings = materialize(index.postings)
+    shards, n_regions = _shards(postings)
+    blocks = (
+        _search_blocks(wanted, postings, index.n_sentences)
+        .withColumn("region", F.explode(indexes(F.lit(n_regions)).cast("array<int>")))
+        .repartitionById(n_regions, "region")
+    )
+
+    def in_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in batch.to_pylist())
+        for _, adjacent in groupby(pairs, itemgetter("block", "stretch")):
+            so_far = []
+            for pair in adjacent:
+                hits = _Shard(_unpack(pair["postings"])).hits(_unpack(pair["searches"]))
+                if found := [*map(summarize, filter(len, hits))]:
+                    so_far = [merge(pa.concat_batches(so_far + found).sort_by("search_id"))]
+            yield from so_far
+
+    keep_batches_small(postings.sparkSession)
+    return blocks.join(shards.hint("merge"), "region").mapInArrow(in_region, schema)
+
+
+def _shards(postings: DataFrame) -> tuple[DataFrame, int]:
+    """Packed ``postings`` in order, a ``region`` per partition, and the number of regions.
+
+    Shards that follow each other without a gap share a ``stretch``.
+    """
     n_postings, low, high = postings.agg(F.count("*"), F.min("sent_id"), F.max("sent_id")).first()
     low, high = low or 0, high or 0
     cores = postings.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_postings / _POSTINGS_PER_SHARD), cores)
+    n_regions = max(math.ceil(n_postings / _POSTINGS_PER_SHARD / _SHARDS_PER_REGION), cores)
+    shards_per_region = math.ceil(n_postings / n_regions / _POSTINGS_PER_SHARD) or 1
+    n_shards = n_regions * shards_per_region
     sentences_per_shard = (high - low) // n_shards + 1
-    postings = postings.withColumn("shard", div(F.col("sent_id") - low, sentences_per_shard))
-
-    def in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, shard = [], None
-        for batch in batches:
-            n_leading = len(batch) - batch["sent_id"].null_count
-            if n_leading:
-                parts.append(batch[:n_leading].drop_columns(["search_id", "terms", "idfs"]))
-            if n_leading < len(batch):
-                shard, parts = shard or _Shard(pa.concat_batches(parts)), []
-                yield from map(summarize, filter(len, shard.hits(batch[n_leading:])))
-
-    # Spark converts long runs of null arrays to Arrow many times slower than empty ones.
-    padded = postings.withColumns({"terms": F.array(), "idfs": F.array()})
-    return (
-        padded.unionByName(_routed(wanted, postings, index.n_sentences), allowMissingColumns=True)
-        .repartitionById(n_shards, F.col("shard").cast("int"))
-        .drop("shard")
-        .sortWithinPartitions(F.col("sent_id").isNull())
-        .mapInArrow(in_shard, schema)
+    numbered = postings.withColumn("shard", div(F.col("sent_id") - low, sentences_per_shard))
+    in_order = (
+        _packed(numbered, "shard", n_shards, "postings")
+        .withColumn("region", div(F.col("shard"), shards_per_region).cast("int"))
+        .repartitionById(n_regions, "region")
+        .sortWithinPartitions("region", "shard")
+        .withColumn("stretch", F.col("shard") - F.monotonically_increasing_id())
     )
+    return in_order.drop("shard"), n_regions
 
 
-def _routed(wanted: DataFrame, postings: DataFrame, n_sentences: int) -> DataFrame:
-    """Each search with its ``terms``, rarest first, for every ``shard`` that holds the rarest."""
-    spread = postings.groupBy("term").agg(
-        F.count("*").alias("df"), F.collect_set("shard").alias("shards")
-    )
+def _search_blocks(wanted: DataFrame, postings: DataFrame, n_sentences: int) -> DataFrame:
+    """Packed ``searches`` by ``block``. Each search has its ``terms``, rarest first."""
+    n_blocks = math.ceil(wanted.count() / _TERMS_PER_BLOCK) or 1
+    spread = postings.groupBy("term").agg(F.count("*").alias("df"))
     term_weight = F.struct("df", "term", idf(n_sentences, F.col("df")).alias("idf"))
     idfs = F.col("weights.idf") if "tf" in postings.columns else F.array().cast("array<double>")
-    return (
+    searches = (
         lookup(wanted, spread, ["term"], "left")
         .fillna(0, ["df"])
         .groupBy("search_id")
-        .agg(
-            F.sort_array(F.collect_list(term_weight)).alias("weights"),
-            F.min_by("shards", F.struct("df", "term")).alias("shards"),
-        )
+        .agg(F.sort_array(F.collect_list(term_weight)).alias("weights"))
+        .where(F.col("weights")[0]["df"] > 0)
         .select(
-            F.explode("shards").alias("shard"),
+            F.pmod(F.xxhash64("search_id"), F.lit(n_blocks)).alias("block"),
             "search_id",
             F.col("weights.term").alias("terms"),
             idfs.alias("idfs"),
         )
     )
+    return _packed(searches, "block", n_blocks, "searches")
+
+
+def _packed(rows: DataFrame, key: str, n_keys: int, name: str) -> DataFrame:
+    """A partition per ``key`` below ``n_keys``, with all its rows in the one value ``name``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := [*filter(len, batches)]):
+            return
+        table = pa.Table.from_batches(parts).drop_columns(key)
+        if "term" in table.column_names:
+            terms = table["term"].dictionary_encode()
+            table = table.drop_columns("term").append_column("term", terms)
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+            writer.write_table(table.combine_chunks())
+        yield pa.record_batch({key: parts[0][key][:1], name: [sink.getvalue().to_pybytes()]})
+
+    dealt = rows.repartitionById(n_keys, F.col(key).cast("int"))
+    return dealt.mapInArrow(pack, f"{key} bigint, {name} binary")
+
+
+def _unpack(value: bytes) -> pa.RecordBatch:
+    return pa.concat_batches(list(pa.ipc.open_stream(value)))
 
 
 class _Shard:
     """Postings sorted by one integer key, made of their term's and their sentence's number."""
 
     def __init__(self, postings: pa.RecordBatch):
-        terms = postings["term"].dictionary_encode()
+        terms = postings["term"]
         sent_ids, sentences = np.unique(postings["sent_id"].to_numpy(), return_inverse=True)
         self._terms, self._n_sentences = terms.dictionary, len(sent_ids)
         keys = terms.indices.to_numpy().astype(np.int64) * self._n_sentences + sentences
