@@ -69,3 +69,16 @@ def test_pictures_are_compressed_and_restored_a_few_at_a_time(
     rows = picture_files.read_restored_rows(spark, str(tmp_path))
     flat = F.array_repeat((65 + F.col("image_id") % 26).cast("int"), 512)
     assert rows.where(F.col("levels") == flat).count() == 40 * 2 * 512
+
+
+def test_small_picture_files_are_read_many_to_a_task(spark, set_conf, monkeypatch, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "16m")
+    set_conf("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    levels = "CAST(chr(id % 100) AS binary) levels"
+    dots = spark.range(600).selectExpr("id image_id", "1 k", "1 height", "1 width", levels)
+    picture_files.write_restored_images(dots, str(tmp_path))
+    rows = picture_files.read_restored_rows(spark, str(tmp_path))
+    found = rows.select("image_id", "levels", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n, [n % 100]) for n in range(600)]
+    assert len({row.task for row in found}) == 2

@@ -1,5 +1,6 @@
 """Spreading work whose cost the size of its input does not show."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,7 @@ from winnowry.workspace import is_local, session_setting
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _POSITIONS_PER_CHUNK = 65_536
+_FILES_PER_TASK = 500
 
 
 def task_count(spark: SparkSession) -> int:
@@ -50,6 +52,16 @@ def fan_out_if_few_files(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return fan_out(rows, *keys)
 
 
+def bundle_files(scan: DataFrame) -> DataFrame:
+    """Give each task of a scan hundreds of files, as long as the stage keeps its full width.
+
+    Spark counts even a tiny file as megabytes, so a task gets only a few, and starting it and its
+    Python function costs far more than reading them.
+    """
+    n_bundles = math.ceil(len(scan._jdf.inputFiles()) / _FILES_PER_TASK)
+    return scan.coalesce(max(n_bundles, task_count(scan.sparkSession)))
+
+
 def explode_range(rows: DataFrame, key: str, count: str, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 0 to ``count - 1``, long ranges in many tasks."""
     chunks = rows.withColumn(

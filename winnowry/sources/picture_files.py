@@ -17,6 +17,7 @@ from winnowry.operators.images import (
     pixel_chunks,
     usable_pictures,
 )
+from winnowry.operators.partitioning import bundle_files
 from winnowry.sources.files import id_from_path, list_files, refuse_shared_ids, write_files
 from winnowry.sources.tables import SCHEMAS, is_table, read_as
 
@@ -61,7 +62,8 @@ def _as_png(pixels: np.ndarray, color_type: int) -> bytes:
 
 def _decode(spark: SparkSession, path: str, **listing: object) -> DataFrame:
     """One, three or four channels per pixel; a file that is no picture has a negative size."""
-    images = spark.read.format("image").options(**listing).load(path).select("image.*")
+    files = spark.read.format("image").options(**listing).load(path)
+    images = bundle_files(files).select("image.*")
     image_id = id_from_path(F.col("origin")).alias("image_id")
     return images.select(image_id, "origin", "height", "width", F.col("data").alias("bgr"))
 
